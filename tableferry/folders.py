@@ -8,7 +8,8 @@ class Folders:
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._fs = self._path(root).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._fs = self._path(root).getFileSystem(settings)
         self.root = self._fs.makeQualified(self._path(root)).toString()
 
     def exists(self, path: str) -> bool:

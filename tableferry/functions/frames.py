@@ -11,9 +11,12 @@ from pyspark.sql.types import StructType
 from tableferry.functions.names import column
 
 
-def local_frame(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+def local_frame(
+    spark: SparkSession, rows: Iterable[Sequence], schema: StructType | str
+) -> DataFrame:
     """A report or settings table as a DataFrame that needs no Python worker to read."""
-    schema = StructType.fromDDL(ddl)
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 

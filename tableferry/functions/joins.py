@@ -2,47 +2,68 @@
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 from tableferry.functions.frequency import frequent_values
 from tableferry.functions.names import column
 from tableferry.functions.rows import row_bytes
 
 # A key set is broadcast only if its measured size stays below this.
-BROADCAST_BYTES = 64 * 1024 * 1024
+BROADCAST_BYTES = 32 * 1024 * 1024
 HASH_ENTRY_BYTES = 24
 HOT_KEY_SHARE = 0.002
 
 
-def keep_keys(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
-    """The rows whose ``key`` is among the values of the one-column frame ``keys``."""
-    return _join_keys(rows, key, keys, "left_semi")
+class KeySet:
+    """The non-null values of a one-column frame, measured once to choose how to join them.
 
+    A small set is broadcast, so the rows matched against it never move. A large one is joined
+    by a shuffle in which the rows of hot keys are spread over many tasks.
+    """
 
-def drop_keys(rows: DataFrame, key: str, keys: DataFrame) -> DataFrame:
-    """The rows whose ``key`` is null or not among ``keys``."""
-    return _join_keys(rows, key, keys, "left_anti")
+    def __init__(self, keys: DataFrame, broadcast_bytes: int = BROADCAST_BYTES):
+        keys = keys.toDF("_key")
+        size, nulls, self._lo, self._hi = keys.agg(
+            F.sum(row_bytes(keys.schema) + HASH_ENTRY_BYTES),
+            F.count_if(F.col("_key").isNull()),
+            F.min("_key"),
+            F.max("_key"),
+        ).collect()[0]
+        self.has_nulls, self.is_empty = nulls > 0, self._lo is None
+        self._keys = keys.where(F.col("_key").isNotNull())
+        self._is_small = self.is_empty or size <= broadcast_bytes
 
+    def keep(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``key`` is in the set."""
+        if self.is_empty:
+            return rows.limit(0)
+        if isinstance(self._keys.schema[0].dataType, IntegralType):
+            # Unlike the join, this reaches the scan and lets it skip row groups or use an index.
+            rows = rows.where(column(key).between(self._lo, self._hi))
+        return self._join(rows, key, "left_semi")
 
-def flag_keys(rows: DataFrame, key: str, keys: DataFrame, flag: str) -> DataFrame:
-    """All rows, with a boolean column that says whether their ``key`` is among ``keys``."""
-    joined = _join_keys(rows, key, keys, "left")
-    return joined.withColumn(flag, F.col("_key").isNotNull()).drop("_key")
+    def drop(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``key`` is null or not in the set."""
+        return rows if self.is_empty else self._join(rows, key, "left_anti")
 
+    def flag(self, rows: DataFrame, key: str, flag: str) -> DataFrame:
+        """All rows, with a boolean column that says whether their ``key`` is in the set."""
+        joined = self._join(rows, key, "left")
+        return joined.withColumn(flag, F.col("_key").isNotNull()).drop("_key")
 
-def _join_keys(rows: DataFrame, key: str, keys: DataFrame, how: str) -> DataFrame:
-    keys = keys.toDF("_key").where(F.col("_key").isNotNull())
-    matches = column(key) == F.col("_key")
-    size = keys.agg(F.sum(row_bytes(keys.schema) + HASH_ENTRY_BYTES)).first()[0] or 0
-    if size <= BROADCAST_BYTES:
-        return rows.join(F.broadcast(keys.distinct()), matches, how)
+    def _join(self, rows: DataFrame, key: str, how: str) -> DataFrame:
+        matches = column(key) == F.col("_key")
+        if self._is_small:
+            keys = self._keys.distinct() if how == "left" else self._keys
+            return rows.join(F.broadcast(keys), matches, how)
 
-    # Rows of a hot or null key are spread by the task that read them, and only the hot keys are
-    # repeated on the other side to meet them.
-    hot = [row.key_value for row in frequent_values(rows, [key], HOT_KEY_SHARE).collect()]
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = column(key).isNull() | column(key).isin(hot)
-    salted_rows = rows.withColumn("_salt", F.when(spread, F.spark_partition_id() % salts).otherwise(0))
-    last_salt = F.when(F.col("_key").isin(hot), salts - 1).otherwise(0)
-    salted_keys = keys.distinct().withColumn("_key_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    joined = salted_rows.join(salted_keys, matches & (F.col("_salt") == F.col("_key_salt")), how)
-    return joined.drop("_salt", "_key_salt")
+        # Rows of a hot or null key are spread by the task that read them, which a retry repeats
+        # exactly. On the other side, only the hot keys are copied to meet them.
+        hot = [row.key_value for row in frequent_values(rows, [key], HOT_KEY_SHARE).collect()]
+        salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        is_spread = column(key).isNull() | column(key).isin(hot)
+        salt = F.when(is_spread, F.spark_partition_id() % salts).otherwise(0)
+        last_salt = F.when(F.col("_key").isin(hot), salts - 1).otherwise(0)
+        keys = self._keys.distinct().withColumn("_copy", F.explode(F.sequence(F.lit(0), last_salt)))
+        meets = matches & (F.col("_salt") == F.col("_copy"))
+        return rows.withColumn("_salt", salt).join(keys, meets, how).drop("_salt", "_copy")

@@ -5,14 +5,13 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.functions.frames import labelled, union_all
-from tableferry.jobs.incremental import HEADER_SIDES_SQL
-from tableferry.jobs.refresh import SOURCE_COLUMNS_SQL
 from tableferry.jobs.shop import (
     CHANGED_AT,
     CUSTOMER_ADDRESSES,
     FOREIGN_KEYS,
+    HEADER_SIDES_SQL,
     HEADERS,
-    LINE_KEY,
+    INTENDED_KEYS,
     LINES,
     MODEL_DESCRIPTIONS,
     OLD_COPY,
@@ -20,18 +19,23 @@ from tableferry.jobs.shop import (
     REVISION,
     SHARED_HEADER_COLUMNS,
     STANDARD_REFRESH,
+    TABLE_COLUMNS_SQL,
     Shop,
 )
 from tableferry.operators.audit import mismatched_totals, orphans, repeated_keys
 from tableferry.operators.load import load_tables
 from tableferry.operators.profile import profile_columns
-from tableferry.operators.reconcile import compare_by_month, compare_extents, diff_rows, schema_drift
+from tableferry.operators.reconcile import (
+    compare_by_month,
+    compare_extents,
+    diff_rows,
+    schema_drift,
+)
 
-INTENDED_KEYS = {
+KEY_AUDITED = (LINES, CUSTOMER_ADDRESSES, MODEL_DESCRIPTIONS)
+AUDITED_KEYS = {
     OLD_COPY: (ORDER_KEY,),
-    LINES.source_table: (LINE_KEY,),
-    CUSTOMER_ADDRESSES.source_table: ("customer_id", "address_id"),
-    MODEL_DESCRIPTIONS.source_table: ("product_model_id", "product_description_id", "culture"),
+    **{spec.source_table: INTENDED_KEYS[spec.source_table] for spec in KEY_AUDITED},
 }
 TOTAL_TOLERANCE = Decimal("0.01")
 
@@ -49,8 +53,10 @@ SOURCE_AND_TARGET_EXTENTS_SQL = " UNION ALL ".join(
     f"""
     SELECT '{spec.target}' AS target, source_rows, target_rows, source_newest, target_newest,
            source_rows = target_rows AND source_newest IS NOT DISTINCT FROM target_newest AS in_step
-    FROM (SELECT count(*) AS source_rows, max(modified_date) AS source_newest FROM {spec.source_table})
-    POSITIONAL JOIN (
+    FROM (
+        SELECT count(*) AS source_rows, max(modified_date) AS source_newest
+        FROM {spec.source_table}
+    ) POSITIONAL JOIN (
         SELECT count(*) AS target_rows, max(modified_date) AS target_newest
         FROM {OLD_COPY if spec is HEADERS else spec.source_table}
     )
@@ -66,24 +72,43 @@ def reconcile_content_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return months.withColumnRenamed("month", "order_month")
 
 
+MONTH_DIFFERENCES_SQL = f"""
+    WITH {HEADER_SIDES_SQL}, entries AS (
+        SELECT order_date, 'source_rows' AS kind FROM source
+        UNION ALL SELECT order_date, 'copy_rows' FROM held
+        UNION ALL SELECT order_date, 'source_only' FROM (FROM source EXCEPT FROM held)
+        UNION ALL SELECT order_date, 'copy_only' FROM (FROM held EXCEPT FROM source)
+    )
+    SELECT date_trunc('month', order_date)::DATE AS order_month,
+           count(*) FILTER (kind = 'source_rows') AS source_rows,
+           count(*) FILTER (kind = 'copy_rows') AS copy_rows,
+           count(*) FILTER (kind = 'source_only') AS source_only,
+           count(*) FILTER (kind = 'copy_only') AS copy_only,
+           source_only + copy_only = 0 AS in_sync
+    FROM entries GROUP BY order_month
+"""
+
+
 def diff_copy_against_source(spark: SparkSession, folder: str) -> DataFrame:
-    """List the orders that a refresh would insert, update or delete, and the columns that differ."""
+    """List the orders that a refresh would insert, update or delete, and what changed in them."""
     shop = Shop(spark, folder)
     return diff_rows(shop.rows(HEADERS), shop.newest_old_headers(), ORDER_KEY)
 
 
 _CHANGED_NAMES_SQL = ", ".join(
-    f"CASE WHEN s.{name} IS DISTINCT FROM h.{name} THEN '{name}' END" for name in SHARED_HEADER_COLUMNS[1:]
+    f"CASE WHEN s.{name} IS DISTINCT FROM h.{name} THEN '{name}' END"
+    for name in SHARED_HEADER_COLUMNS[1:]
 )
 
 ORDER_CHANGES_SQL = f"""
     WITH {HEADER_SIDES_SQL}, differences AS (
-        SELECT sales_order_id, s.revision_number IS NULL AS is_gone, h.revision_number IS NULL AS is_new,
+        SELECT sales_order_id,
+               s.revision_number IS NULL AS is_gone, h.revision_number IS NULL AS is_new,
                concat_ws(',', {_CHANGED_NAMES_SQL}) AS names
         FROM source s FULL JOIN held h USING (sales_order_id)
     )
     SELECT sales_order_id,
-           CASE WHEN is_new THEN 'insert' WHEN is_gone THEN 'delete' ELSE 'update' END AS change_type,
+           if(is_new, 'insert', if(is_gone, 'delete', 'update')) AS change_type,
            CASE WHEN change_type = 'update' THEN names END AS changed_columns
     FROM differences WHERE names <> ''
 """
@@ -98,17 +123,19 @@ def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
 HEADER_COLUMN_DRIFT_SQL = f"""
     WITH counted AS (
         SELECT 'old_sales_order_header' AS table_name, *
-        FROM (SELECT count(COLUMNS(*)) FROM old_sales_order_header) UNPIVOT (n FOR column_name IN (*))
+        FROM (SELECT count(COLUMNS(*)) FROM old_sales_order_header)
+        UNPIVOT (n FOR column_name IN (*))
         UNION ALL
         SELECT 'src_sales_order_header', *
-        FROM (SELECT count(COLUMNS(*)) FROM src_sales_order_header) UNPIVOT (n FOR column_name IN (*))
+        FROM (SELECT count(COLUMNS(*)) FROM src_sales_order_header)
+        UNPIVOT (n FOR column_name IN (*))
     ), sides AS (
         SELECT column_name,
                max(data_type) FILTER (table_name LIKE 'old%') AS target_type,
                max(data_type) FILTER (table_name LIKE 'src%') AS source_type,
                max(n) FILTER (table_name LIKE 'old%') AS target_values,
                max(n) FILTER (table_name LIKE 'src%') AS source_values
-        FROM counted JOIN ({SOURCE_COLUMNS_SQL}) USING (table_name, column_name)
+        FROM counted JOIN ({TABLE_COLUMNS_SQL}) USING (table_name, column_name)
         GROUP BY column_name
     )
     SELECT column_name,
@@ -122,9 +149,10 @@ HEADER_COLUMN_DRIFT_SQL = f"""
 def audit_repeated_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Measure repeated keys and rows in four tables, since no constraint guards a copy."""
     shop = Shop(spark, folder)
-    tables = {OLD_COPY: shop.old_copy, **shop.tables([LINES, CUSTOMER_ADDRESSES, MODEL_DESCRIPTIONS])}
+    tables = {OLD_COPY: shop.old_copy, **shop.tables(KEY_AUDITED)}
     return union_all(
-        labelled(repeated_keys(tables[name], keys), table_name=name) for name, keys in INTENDED_KEYS.items()
+        labelled(repeated_keys(tables[name], keys), table_name=name)
+        for name, keys in AUDITED_KEYS.items()
     )
 
 
@@ -136,7 +164,7 @@ KEY_REPEATS_SQL = " UNION ALL ".join(
            coalesce(max(n), 0) AS most_rows_per_key
     FROM (SELECT count(*) AS n FROM {name} GROUP BY {", ".join(keys)})
     """
-    for name, keys in INTENDED_KEYS.items()
+    for name, keys in AUDITED_KEYS.items()
 )
 
 
@@ -162,7 +190,7 @@ ORPHAN_COUNTS_SQL = " UNION ALL ".join(
 
 
 def audit_order_totals(spark: SparkSession, folder: str) -> DataFrame:
-    """Find orders whose header and lines disagree, the sign of a load that caught them mid-change."""
+    """Find orders whose header and lines disagree, as when a load caught them mid-change."""
     shop = Shop(spark, folder)
     return mismatched_totals(
         shop.rows(HEADERS), shop.rows(LINES), ORDER_KEY, "sub_total", "line_total", TOTAL_TOLERANCE
@@ -173,7 +201,8 @@ DISAGREEING_ORDERS_SQL = f"""
     SELECT sales_order_id,
            CASE WHEN revision_number IS NULL THEN 'no_header' WHEN n IS NULL THEN 'no_lines'
                 WHEN sub_total IS NULL THEN 'no_total'
-                WHEN abs(sub_total - coalesce(total, 0)) > {TOTAL_TOLERANCE} THEN 'mismatch' END AS problem,
+                WHEN abs(sub_total - coalesce(total, 0)) > {TOTAL_TOLERANCE} THEN 'mismatch'
+           END AS problem,
            sub_total, coalesce(n, 0) AS line_count, coalesce(total, 0)::DECIMAL(31, 6) AS line_sum
     FROM src_sales_order_header FULL JOIN (
         SELECT sales_order_id, count(*) AS n, sum(line_total) AS total

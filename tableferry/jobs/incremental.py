@@ -1,4 +1,4 @@
-"""Jobs that take over the old copy of the order headers and bring it up to date without a reload."""
+"""Jobs that take over the old copy of the order headers and update it without a full reload."""
 
 from dataclasses import replace
 from datetime import timedelta
@@ -6,38 +6,38 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tableferry.jobs.audits import MONTH_DIFFERENCES_SQL
 from tableferry.jobs.shop import (
     BY_ORDER_MONTH,
     CHANGED_AT,
+    HEADER_SIDES_SQL,
     HEADERS,
-    NEWEST_OLD_HEADERS_SQL,
     ORDER_KEY,
     REVISION,
     SHARED_HEADER_COLUMNS_SQL,
     Shop,
 )
 from tableferry.operators.history import version_history
-from tableferry.operators.incremental import append_new_keys, audit_lookback, merge_recent_changes
+from tableferry.operators.incremental import (
+    append_missing_keys,
+    append_new_keys,
+    audit_lookback,
+    merge_recent_changes,
+)
 from tableferry.operators.load import read_source
 from tableferry.operators.merge import compact_revisions, mirror_with_soft_deletes
 from tableferry.operators.monthly import repair_months
 from tableferry.plans.specs import LoadSpec, Target
-from tableferry.sinks.schemas import project_to
 
 LOOKBACK = timedelta(days=3)
 LOOKBACK_CANDIDATES = (0, 1, 3, 7, 30)
 HISTORY_COLUMNS = (ORDER_KEY, REVISION, "order_status", "ship_date", "freight", CHANGED_AT)
 
-HEADER_SIDES_SQL = f"""
-    source AS (SELECT {SHARED_HEADER_COLUMNS_SQL} FROM src_sales_order_header),
-    held AS (SELECT {SHARED_HEADER_COLUMNS_SQL} FROM ({NEWEST_OLD_HEADERS_SQL}))
-"""
-
 
 def incremental_append_by_key(spark: SparkSession, folder: str) -> DataFrame:
     """Add the orders that are newer than any in the old copy, and return the whole target."""
     shop = Shop(spark, folder)
-    shop.warehouse.overwrite(project_to(shop.old_copy, shop.shared_header_schema), HEADERS.target)
+    shop.warehouse.overwrite(shop.old_headers(), HEADERS.target)
     append_new_keys(shop.source, shop.warehouse, _shared_columns_of_headers(shop), ORDER_KEY)
     return shop.warehouse.read(HEADERS.target)
 
@@ -50,6 +50,22 @@ OLD_HEADERS_AND_NEW_KEYS_SQL = f"""
 """
 
 
+def append_missing_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Add every order that the old copy lacks, also those of skipped nights; return the target."""
+    shop = Shop(spark, folder)
+    shop.warehouse.overwrite(shop.old_headers(), HEADERS.target)
+    append_missing_keys(shop.source, shop.warehouse, _shared_columns_of_headers(shop), ORDER_KEY)
+    return shop.warehouse.read(HEADERS.target)
+
+
+OLD_HEADERS_AND_MISSING_KEYS_SQL = f"""
+    SELECT {SHARED_HEADER_COLUMNS_SQL} FROM old_sales_order_header
+    UNION ALL
+    SELECT {SHARED_HEADER_COLUMNS_SQL}
+    FROM src_sales_order_header ANTI JOIN old_sales_order_header USING (sales_order_id)
+"""
+
+
 def incremental_upsert_by_date(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the orders changed since three days before the copy's newest change, and return all.
 
@@ -58,14 +74,17 @@ def incremental_upsert_by_date(spark: SparkSession, folder: str) -> DataFrame:
     shop = Shop(spark, folder)
     _store_by_month(shop)
     spec = _shared_columns_of_headers(shop)
-    merge_recent_changes(shop.source, shop.warehouse, spec, ORDER_KEY, CHANGED_AT, LOOKBACK, BY_ORDER_MONTH)
+    merge_recent_changes(
+        shop.source, shop.warehouse, spec, ORDER_KEY, CHANGED_AT, LOOKBACK, BY_ORDER_MONTH
+    )
     return shop.warehouse.read(HEADERS.target).drop(BY_ORDER_MONTH.name)
 
 
 HEADERS_AFTER_MERGE_SQL = f"""
     WITH {HEADER_SIDES_SQL}, fetched AS (
         SELECT * FROM source
-        WHERE coalesce(modified_date >= (SELECT max(modified_date) FROM held) - INTERVAL 72 HOURS, true)
+        WHERE modified_date >= (SELECT max(modified_date) FROM held) - INTERVAL 72 HOURS
+           OR NOT EXISTS (FROM held)
     )
     SELECT * FROM fetched UNION ALL SELECT * FROM held ANTI JOIN fetched USING (sales_order_id)
 """
@@ -74,7 +93,9 @@ HEADERS_AFTER_MERGE_SQL = f"""
 def incremental_lookback_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Count the order changes that a merge by modification time would miss at each look-back."""
     shop = Shop(spark, folder)
-    return audit_lookback(shop.rows(HEADERS), shop.old_copy, ORDER_KEY, REVISION, CHANGED_AT, LOOKBACK_CANDIDATES)
+    return audit_lookback(
+        shop.rows(HEADERS), shop.old_copy, ORDER_KEY, REVISION, CHANGED_AT, LOOKBACK_CANDIDATES
+    )
 
 
 MISSES_BY_LOOKBACK_SQL = f"""
@@ -88,7 +109,10 @@ MISSES_BY_LOOKBACK_SQL = f"""
     SELECT {days} AS lookback_days, count(*) FILTER (fetched) AS fetched_rows,
            count(*) FILTER (pending) AS pending_rows,
            count(*) FILTER (pending AND NOT fetched) AS missed_rows
-    FROM (SELECT *, coalesce(modified_date >= mark - INTERVAL {days} DAYS, true) AS fetched FROM compared)
+    FROM (
+        SELECT *, coalesce(modified_date >= mark - INTERVAL {days} DAYS, true) AS fetched
+        FROM compared
+    )
     """
     for days in LOOKBACK_CANDIDATES
 )
@@ -97,7 +121,8 @@ MISSES_BY_LOOKBACK_SQL = f"""
 def sync_with_soft_deletes(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the copy level with the source, keeping the orders deleted there under a flag."""
     shop = Shop(spark, folder)
-    shop.warehouse.overwrite(shop.newest_old_headers().withColumn("is_deleted", F.lit(False)), HEADERS.target)
+    held = shop.newest_old_headers().withColumn("is_deleted", F.lit(False))
+    shop.warehouse.overwrite(held, HEADERS.target)
     rows = read_source(shop.source, _shared_columns_of_headers(shop))
     mirror_with_soft_deletes(shop.warehouse, HEADERS.target, rows, ORDER_KEY)
     return shop.warehouse.read(HEADERS.target)
@@ -121,8 +146,10 @@ def compact_appended_copy(spark: SparkSession, folder: str) -> DataFrame:
 def build_version_history(spark: SparkSession, folder: str) -> DataFrame:
     """Store when each known revision of an order was valid, for questions about past states."""
     shop, target = Shop(spark, folder), Target("sales", "sales_order_history")
-    collected, current = (rows.select(*HISTORY_COLUMNS) for rows in (shop.old_copy, shop.rows(HEADERS)))
-    shop.warehouse.overwrite(version_history(collected, current, ORDER_KEY, REVISION, CHANGED_AT), target)
+    collected = shop.old_copy.select(*HISTORY_COLUMNS)
+    current = shop.rows(HEADERS).select(*HISTORY_COLUMNS)
+    history = version_history(collected, current, ORDER_KEY, REVISION, CHANGED_AT)
+    shop.warehouse.overwrite(history, target)
     return shop.warehouse.read(target)
 
 
@@ -132,14 +159,15 @@ ORDER_HISTORY_SQL = f"""
             SELECT {SHARED_HEADER_COLUMNS_SQL}, false AS live FROM old_sales_order_header
             UNION ALL SELECT {SHARED_HEADER_COLUMNS_SQL}, true FROM src_sales_order_header
         )
-        QUALIFY row_number() OVER (PARTITION BY sales_order_id, revision_number ORDER BY live DESC) = 1
+        QUALIFY row_number()
+            OVER (PARTITION BY sales_order_id, revision_number ORDER BY live DESC) = 1
     ), periods AS (
         SELECT *, max(modified_date) OVER revisions AS valid_from
         FROM versions WINDOW revisions AS (PARTITION BY sales_order_id ORDER BY revision_number)
     )
     SELECT sales_order_id, revision_number, order_status, ship_date, freight, valid_from,
            lead(valid_from) OVER revisions AS valid_to,
-           lead(revision_number) OVER revisions IS NULL AND bool_or(live) OVER revisions AS is_current
+           valid_to IS NULL AND bool_or(live) OVER revisions AS is_current
     FROM periods WINDOW revisions AS (PARTITION BY sales_order_id ORDER BY revision_number)
 """
 
@@ -148,24 +176,9 @@ def repair_drifted_months(spark: SparkSession, folder: str) -> DataFrame:
     """Reload only the order months in which the copy differs from the source, and report each."""
     shop = Shop(spark, folder)
     _store_by_month(shop)
-    return repair_months(shop.source, shop.warehouse, _shared_columns_of_headers(shop), BY_ORDER_MONTH)
-
+    spec = _shared_columns_of_headers(shop)
+    return repair_months(shop.source, shop.warehouse, spec, BY_ORDER_MONTH)
 
-MONTH_DIFFERENCES_SQL = f"""
-    WITH {HEADER_SIDES_SQL}, entries AS (
-        SELECT order_date, 'source_rows' AS kind FROM source
-        UNION ALL SELECT order_date, 'copy_rows' FROM held
-        UNION ALL SELECT order_date, 'source_only' FROM (FROM source EXCEPT FROM held)
-        UNION ALL SELECT order_date, 'copy_only' FROM (FROM held EXCEPT FROM source)
-    )
-    SELECT date_trunc('month', order_date)::DATE AS order_month,
-           count(*) FILTER (kind = 'source_rows') AS source_rows,
-           count(*) FILTER (kind = 'copy_rows') AS copy_rows,
-           count(*) FILTER (kind = 'source_only') AS source_only,
-           count(*) FILTER (kind = 'copy_only') AS copy_only,
-           source_only + copy_only = 0 AS in_sync
-    FROM entries GROUP BY order_month
-"""
 
 MONTH_REPAIRS_SQL = f"""
     SELECT order_month,

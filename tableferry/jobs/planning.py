@@ -1,7 +1,6 @@
 """Jobs that look at the source before a load: what is there, and how it is best read."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import LongType
 
 from tableferry.functions.frames import labelled, union_all
@@ -9,9 +8,10 @@ from tableferry.functions.frequency import frequent_values
 from tableferry.jobs.shop import HEADERS, LINES, SOURCE_SCHEMA, SPLIT_LOADS, STANDARD_REFRESH, Shop
 from tableferry.operators.load import open_table
 from tableferry.operators.tuning import tune_loads
+from tableferry.plans.bisection import bisect_ranges
 from tableferry.plans.sizing import measure_rows
 from tableferry.plans.specs import LoadSpec
-from tableferry.plans.splits import bisect_ranges, range_skew, rank_columns
+from tableferry.plans.splits import equal_width_counts, rank_columns, with_load_factor
 from tableferry.session import run_concurrently
 
 SPLIT_COLUMNS = (
@@ -19,11 +19,11 @@ SPLIT_COLUMNS = (
     (HEADERS.source_table, "ship_to_address_id"),
 )
 CANDIDATE_RANGES = 16
-HOT_KEY_CANDIDATES = {LINES.source_table: ("product_id", "sales_order_id"), HEADERS.source_table: ("customer_id",)}
+HOT_KEY_CANDIDATES = {LINES: ("product_id", "sales_order_id"), HEADERS: ("customer_id",)}
 HOT_KEY_SHARE = 0.01
 BISECT_PARTS = 64
 # What the standard refresh can open at once: all ranges of its five split tables.
-TOLERATED_CONNECTIONS = sum(spec.num_partitions for spec in SPLIT_LOADS)
+MOST_CONNECTIONS = sum(spec.num_partitions for spec in SPLIT_LOADS)
 
 
 def list_source_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -39,13 +39,13 @@ SOURCE_TABLES_SQL = """
 
 def preview_source_table(spark: SparkSession, folder: str) -> DataFrame:
     """Show any five order lines, numbered, without reading the rest."""
-    rows = open_table(Shop(spark, folder).source, LINES).preview(5).coalesce(1)
-    return rows.select((F.monotonically_increasing_id() + 1).cast("int").alias("row_no"), "*")
+    return open_table(Shop(spark, folder).source, LINES).preview(5)
 
 
 def split_key_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Ask the source for the least and greatest value of each split column."""
-    tables = Shop(spark, folder).source.open_all([(SOURCE_SCHEMA, spec.source_table) for spec in SPLIT_LOADS])
+    source = Shop(spark, folder).source
+    tables = source.open_all([(SOURCE_SCHEMA, spec.source_table) for spec in SPLIT_LOADS])
     return union_all(
         labelled(tables[SOURCE_SCHEMA, table].bounds(name), table_name=table, column_name=name)
         for table, name in SPLIT_COLUMNS
@@ -53,8 +53,8 @@ def split_key_bounds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 KEY_BOUNDS_SQL = " UNION ALL ".join(
-    f"SELECT '{table}' AS table_name, '{name}' AS column_name, min({name}) AS lo, max({name}) AS hi "
-    f"FROM {table}"
+    f"SELECT '{table}' AS table_name, '{name}' AS column_name, "
+    f"min({name}) AS lo, max({name}) AS hi FROM {table}"
     for table, name in SPLIT_COLUMNS
 )
 
@@ -63,11 +63,12 @@ def equal_width_range_skew(spark: SparkSession, folder: str) -> DataFrame:
     """Show how unevenly the standard refresh's ranges spread the rows of its five split tables."""
     shop = Shop(spark, folder)
 
-    def skew(spec: LoadSpec) -> DataFrame:
-        ranges = range_skew(shop.rows(spec), spec.partition_column, spec.num_partitions)
-        return labelled(ranges, table_name=spec.source_table)
+    def counts(spec: LoadSpec) -> DataFrame:
+        key, ranges = spec.partition_column, spec.num_partitions
+        return equal_width_counts(shop.rows(spec), spec.source_table, [key], ranges)
 
-    return union_all(run_concurrently(spark, skew, SPLIT_LOADS))
+    loads = with_load_factor(union_all(run_concurrently(spark, counts, SPLIT_LOADS)))
+    return loads.select("table_name", "range_no", "row_count", "load_factor")
 
 
 def _rows_per_range_sql(table: str, name: str, count: int) -> str:
@@ -98,56 +99,59 @@ def rank_split_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Rank the id columns of the two largest tables by how evenly they would split a read."""
     shop = Shop(spark, folder)
 
-    def ranking(spec: LoadSpec) -> DataFrame:
+    def counts(spec: LoadSpec) -> DataFrame:
         rows = shop.rows(spec)
         ids = [field.name for field in rows.schema if isinstance(field.dataType, LongType)]
-        return labelled(rank_columns(rows, ids, CANDIDATE_RANGES), table_name=spec.source_table)
+        return equal_width_counts(rows, spec.source_table, ids, CANDIDATE_RANGES)
 
-    return union_all(run_concurrently(spark, ranking, [LINES, HEADERS]))
+    return rank_columns(union_all(run_concurrently(spark, counts, [LINES, HEADERS])))
 
 
 _CANDIDATE_RANGES_SQL = " UNION ALL ".join(
-    _rows_per_range_sql(table, name, CANDIDATE_RANGES)
-    for table, names in {
-        LINES.source_table: ("sales_order_detail_id", "sales_order_id", "product_id"),
-        HEADERS.source_table: ("sales_order_id", "customer_id", "ship_to_address_id", "bill_to_address_id"),
+    _rows_per_range_sql(spec.source_table, name, CANDIDATE_RANGES)
+    for spec, names in {
+        LINES: ("sales_order_detail_id", "sales_order_id", "product_id"),
+        HEADERS: ("sales_order_id", "customer_id", "ship_to_address_id", "bill_to_address_id"),
     }.items()
     for name in names
 )
 
 SPLIT_COLUMN_RANKING_SQL = f"""
     SELECT table_name, column_name, sum(null_rows)::BIGINT AS null_rows,
-           (count(*) FILTER (row_count > 0))::INTEGER AS used_ranges, max(row_count) AS largest_range_rows,
-           (row_number() OVER (PARTITION BY table_name ORDER BY max(row_count), column_name))::INTEGER
+           (count(*) FILTER (row_count > 0))::INTEGER AS used_ranges,
+           max(row_count) AS largest_range_rows,
+           row_number() OVER (PARTITION BY table_name ORDER BY max(row_count), column_name)::INTEGER
                AS choice_no
     FROM ({_CANDIDATE_RANGES_SQL}) GROUP BY table_name, column_name
 """
 
 
 def find_hot_split_keys(spark: SparkSession, folder: str) -> DataFrame:
-    """Find the values on at least 1% of a table's rows, which no cuts on their column can divide."""
+    """Find the values on at least 1% of a table's rows, which no cut can divide."""
     shop = Shop(spark, folder)
 
     def hot_keys(spec: LoadSpec) -> DataFrame:
-        values = frequent_values(shop.rows(spec), HOT_KEY_CANDIDATES[spec.source_table], HOT_KEY_SHARE)
-        return labelled(values.withColumnRenamed("row_count", "approx_rows"), table_name=spec.source_table)
+        values = frequent_values(shop.rows(spec), HOT_KEY_CANDIDATES[spec], HOT_KEY_SHARE)
+        return labelled(values, table_name=spec.source_table)
 
-    return union_all(run_concurrently(spark, hot_keys, [LINES, HEADERS]))
+    found = union_all(run_concurrently(spark, hot_keys, HOT_KEY_CANDIDATES))
+    return found.withColumnRenamed("row_count", "approx_rows")
 
 
 HOT_KEYS_SQL = " UNION ALL ".join(
     f"""
-    SELECT '{table}' AS table_name, '{name}' AS column_name, {name} AS key_value, count(*) AS approx_rows
-    FROM {table} WHERE {name} IS NOT NULL
-    GROUP BY {name} HAVING count(*) >= {HOT_KEY_SHARE} * (SELECT count(*) FROM {table})
+    SELECT '{spec.source_table}' AS table_name, '{name}' AS column_name,
+           {name} AS key_value, count(*) AS approx_rows
+    FROM {spec.source_table} WHERE {name} IS NOT NULL
+    GROUP BY {name} HAVING count(*) >= {HOT_KEY_SHARE} * (SELECT count(*) FROM {spec.source_table})
     """
-    for table, names in HOT_KEY_CANDIDATES.items()
+    for spec, names in HOT_KEY_CANDIDATES.items()
     for name in names
 )
 
 
 def bisect_ranges_to_size(spark: SparkSession, folder: str) -> DataFrame:
-    """Plan ranges of the order lines' product that each hold at most 1/64 of the rows, or one key."""
+    """Plan product ranges that each hold at most 1/64 of the order lines, or a single product."""
     return bisect_ranges(Shop(spark, folder).rows(LINES), "product_id", BISECT_PARTS)
 
 
@@ -167,8 +171,8 @@ BISECTED_RANGES_SQL = f"""
         WHERE lo < hi AND row_count > (SELECT most FROM cap)
         GROUP BY 1, 2, 3
     )
-    SELECT (row_number() OVER (ORDER BY lo))::INTEGER AS range_no, lo::BIGINT AS lo, hi::BIGINT AS hi,
-           depth, row_count::BIGINT AS row_count
+    SELECT row_number() OVER (ORDER BY lo)::INTEGER AS range_no,
+           lo::BIGINT AS lo, hi::BIGINT AS hi, depth, row_count::BIGINT AS row_count
     FROM spans WHERE lo = hi OR row_count <= (SELECT most FROM cap)
     UNION ALL
     SELECT 0, NULL, NULL, 0, count(*) FROM src_sales_order_detail
@@ -185,14 +189,16 @@ def size_source_tables(spark: SparkSession, folder: str) -> DataFrame:
 TABLE_SIZES_SQL = " UNION ALL ".join(
     f"""
     SELECT '{spec.source_table}' AS table_name, count(*) AS row_count,
-           coalesce(sum(size), 0)::BIGINT AS total_bytes, coalesce(max(size), 0)::BIGINT AS max_row_bytes,
+           coalesce(sum(size), 0)::BIGINT AS total_bytes,
+           coalesce(max(size), 0)::BIGINT AS max_row_bytes,
            least(greatest(67108864 // greatest(max_row_bytes, 1), 1), 10000)::INTEGER AS fetch_rows
     FROM (
         SELECT list_sum([*COLUMNS(*)]) AS size
         FROM (
             SELECT CASE WHEN COLUMNS(*) IS NULL THEN 0
                         WHEN typeof(COLUMNS(*)) = 'VARCHAR' THEN strlen(COLUMNS(*)::VARCHAR)
-                        WHEN typeof(COLUMNS(*)) = 'BLOB' THEN octet_length(COLUMNS(*)::VARCHAR::BLOB)
+                        WHEN typeof(COLUMNS(*)) = 'BLOB'
+                            THEN octet_length(COLUMNS(*)::VARCHAR::BLOB)
                         ELSE 8 END
             FROM {spec.source_table}
         )
@@ -208,4 +214,4 @@ def tune_fetch_and_ranges(spark: SparkSession, folder: str) -> DataFrame:
     No trial may need more connections than the standard refresh does.
     """
     shop = Shop(spark, folder)
-    return tune_loads(shop.source, shop.warehouse, SPLIT_LOADS, max_connections=TOLERATED_CONNECTIONS)
+    return tune_loads(shop.source, shop.warehouse, SPLIT_LOADS, max_connections=MOST_CONNECTIONS)

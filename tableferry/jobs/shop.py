@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 from tableferry.functions.frames import newest_rows
 from tableferry.operators.audit import ForeignKey
 from tableferry.operators.load import load_table
-from tableferry.plans.specs import DEFAULT_FETCH_SIZE, LoadSpec, Target
+from tableferry.plans.specs import LoadSpec, Target
 from tableferry.sinks import ByMonth, ParquetWarehouse
 from tableferry.sinks.schemas import project_to, shared_schema
 from tableferry.sources import FileSource
@@ -19,11 +19,9 @@ SOURCE_PREFIX = "src_"
 TARGET_SCHEMAS = ("sales", "reference")
 
 
-def _copy(
-    target: str, key: str | None = None, ranges: int | None = None, fetchsize: int = DEFAULT_FETCH_SIZE
-) -> LoadSpec:
-    parsed = Target.parse(target)
-    return LoadSpec(SOURCE_SCHEMA, SOURCE_PREFIX + parsed.table, parsed, key, ranges, fetchsize)
+def _copy(name: str, key: str | None = None, ranges: int | None = None, **settings) -> LoadSpec:
+    target = Target.parse(name)
+    return LoadSpec(SOURCE_SCHEMA, SOURCE_PREFIX + target.table, target, key, ranges, **settings)
 
 
 # The standard refresh: target, and for large tables the split column, ranges and fetch size.
@@ -39,7 +37,18 @@ MODEL_DESCRIPTIONS = _copy("reference.product_model_product_description")
 CUSTOMER_ADDRESSES = _copy("sales.customer_address")
 
 SPLIT_LOADS = (CUSTOMERS, HEADERS, LINES, ADDRESSES, PRODUCTS)
-STANDARD_REFRESH = (*SPLIT_LOADS, CATEGORIES, MODELS, DESCRIPTIONS, MODEL_DESCRIPTIONS, CUSTOMER_ADDRESSES)
+UNSPLIT_LOADS = (CATEGORIES, MODELS, DESCRIPTIONS, MODEL_DESCRIPTIONS, CUSTOMER_ADDRESSES)
+STANDARD_REFRESH = SPLIT_LOADS + UNSPLIT_LOADS
+
+# What should identify a row. The source enforces this for all but the two link tables.
+INTENDED_KEYS = {
+    **{spec.source_table: (spec.partition_column,) for spec in SPLIT_LOADS},
+    CATEGORIES.source_table: ("product_category_id",),
+    MODELS.source_table: ("product_model_id",),
+    DESCRIPTIONS.source_table: ("product_description_id",),
+    MODEL_DESCRIPTIONS.source_table: ("product_model_id", "product_description_id", "culture"),
+    CUSTOMER_ADDRESSES.source_table: ("customer_id", "address_id"),
+}
 
 # Child table and column, then the parent table and its key.
 FOREIGN_KEYS = tuple(
@@ -91,7 +100,8 @@ SHARED_HEADER_COLUMNS = (
 )
 
 SHARED_HEADER_COLUMNS_SQL = ", ".join(
-    "freight::DECIMAL(19, 4) AS freight" if name == "freight" else name for name in SHARED_HEADER_COLUMNS
+    "freight::DECIMAL(19, 4) AS freight" if name == "freight" else name
+    for name in SHARED_HEADER_COLUMNS
 )
 
 NEWEST_OLD_HEADERS_SQL = """
@@ -99,6 +109,21 @@ NEWEST_OLD_HEADERS_SQL = """
     QUALIFY row_number() OVER (PARTITION BY sales_order_id ORDER BY revision_number DESC) = 1
 """
 
+# The source's headers and the old copy's newest ones, in the shared columns, for a WITH clause.
+HEADER_SIDES_SQL = f"""
+    source AS (SELECT {SHARED_HEADER_COLUMNS_SQL} FROM src_sales_order_header),
+    held AS (SELECT {SHARED_HEADER_COLUMNS_SQL} FROM ({NEWEST_OLD_HEADERS_SQL}))
+"""
+
+# Every table's columns, with their types as Spark spells them.
+TABLE_COLUMNS_SQL = """
+    SELECT table_name, ordinal_position::INTEGER AS ordinal, column_name,
+           CASE data_type WHEN 'INTEGER' THEN 'int' WHEN 'VARCHAR' THEN 'string'
+                          WHEN 'BLOB' THEN 'binary' WHEN 'TIMESTAMP' THEN 'timestamp_ntz'
+                          ELSE lower(data_type) END AS data_type
+    FROM information_schema.columns
+"""
+
 
 class Shop:
     """An extract of the shop's database, and a scratch warehouse to load it into."""
@@ -133,9 +158,13 @@ class Shop:
         tables = self.source.open_all([(spec.source_schema, spec.source_table) for spec in specs])
         return {name: table.read() for (_, name), table in tables.items()}
 
+    def old_headers(self) -> DataFrame:
+        """The old copy in the columns and types that it shares with the source."""
+        return project_to(self.old_copy, self.shared_header_schema)
+
     def newest_old_headers(self) -> DataFrame:
-        """Each order's highest revision in the old copy, in the columns shared with the source."""
-        return newest_rows(project_to(self.old_copy, self.shared_header_schema), [ORDER_KEY], [REVISION])
+        """Each order's highest revision among the ``old_headers``."""
+        return newest_rows(self.old_headers(), [ORDER_KEY], [REVISION])
 
     def restore_old_copy(self, target: Target = HEADERS.target) -> None:
         """Make the old copy, as it is, the current content of a target."""

@@ -8,8 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.functions.frames import labelled, local_frame
-from tableferry.jobs.shop import CUSTOMERS, HEADERS, LINE_KEY, LINES, ORDER_KEY, PRODUCTS, SOURCE_SCHEMA, Shop
-from tableferry.operators.balanced import load_balanced
+from tableferry.jobs.shop import (
+    CUSTOMERS,
+    HEADERS,
+    LINE_KEY,
+    LINES,
+    ORDER_KEY,
+    PRODUCTS,
+    SOURCE_SCHEMA,
+    Shop,
+)
+from tableferry.operators.balanced import load_balanced, load_spread
 from tableferry.operators.load import load_from_parameters, load_query
 from tableferry.operators.quarantine import REASON, NotAmong, load_or_quarantine
 from tableferry.plans.specs import LoadResult, Target
@@ -83,7 +92,7 @@ def load_with_stale_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """
     shop = Shop(spark, folder)
     recent = shop.old_copy.where(F.col("order_date").cast("date") >= STALE_BOUNDS_SINCE)
-    lo, hi = recent.agg(F.min(ORDER_KEY), F.max(ORDER_KEY)).first()
+    lo, hi = recent.agg(F.min(ORDER_KEY), F.max(ORDER_KEY)).collect()[0]
     landed = shop.load(replace(HEADERS, bounds=(lo, hi)))
 
     key = F.col(ORDER_KEY)
@@ -118,6 +127,15 @@ def load_in_balanced_ranges(spark: SparkSession, folder: str) -> DataFrame:
     return load_balanced(shop.source, shop.warehouse, LINES)
 
 
+def load_spreading_hot_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the order lines by product, dividing the best sellers' lines further by their id.
+
+    Returns what each read held; none is much above a sixteenth of the table.
+    """
+    shop, by_product = Shop(spark, folder), replace(LINES, partition_column="product_id")
+    return load_spread(shop.source, shop.warehouse, by_product, spread_by=LINE_KEY)
+
+
 def load_filtered_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Land four columns of the orders shipped by courier, choosing both in the source."""
     spec = replace(
@@ -181,7 +199,8 @@ def load_with_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     load_or_quarantine(shop.source, shop.warehouse, LINES, faults, quarantine)
     sound = labelled(shop.warehouse.read(LINES.target), destination="target")
     set_aside = labelled(shop.warehouse.read(quarantine), destination="quarantine")
-    return sound.unionByName(set_aside, allowMissingColumns=True).select(LINE_KEY, "destination", REASON)
+    landed = sound.unionByName(set_aside, allowMissingColumns=True)
+    return landed.select(LINE_KEY, "destination", REASON)
 
 
 LINE_DESTINATIONS_SQL = """
@@ -191,7 +210,8 @@ LINE_DESTINATIONS_SQL = """
         SELECT sales_order_detail_id, CASE
             WHEN order_qty IS NULL OR order_qty < 1 THEN 'quantity'
             WHEN unit_price IS NULL OR unit_price < 0 THEN 'price'
-            WHEN sales_order_id NOT IN (SELECT sales_order_id FROM src_sales_order_header) THEN 'order'
+            WHEN sales_order_id NOT IN (SELECT sales_order_id FROM src_sales_order_header)
+                THEN 'order'
         END AS reason
         FROM src_sales_order_detail
     )
@@ -200,5 +220,6 @@ LINE_DESTINATIONS_SQL = """
 
 def _run_task(shop: Shop, **parameters: str) -> DataFrame:
     """Load as a scheduler would, and read back the table that the JSON result names."""
-    result = LoadResult(**json.loads(load_from_parameters(shop.source, shop.warehouse, **parameters)))
-    return shop.warehouse.read(Target.parse(result.raise_if_failed().table))
+    output = load_from_parameters(shop.source, shop.warehouse, **parameters)
+    result = LoadResult(**json.loads(output)).raise_if_failed()
+    return shop.warehouse.read(Target.parse(result.table))

@@ -36,7 +36,9 @@ def append_keeps_repeats(spark: SparkSession, folder: str) -> DataFrame:
     return shop.load(replace(spec, columns=tuple(reversed(first.columns))))
 
 
-DOUBLED_LINKS_SQL = "SELECT * FROM src_customer_address UNION ALL SELECT * FROM src_customer_address"
+DOUBLED_LINKS_SQL = """
+    SELECT * FROM src_customer_address UNION ALL SELECT * FROM src_customer_address
+"""
 
 
 def append_rejects_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
@@ -82,9 +84,13 @@ def load_only_if_absent(spark: SparkSession, folder: str) -> DataFrame:
 
     results = load_tables(shop.source, warehouse, list(cases.values()))
     stored = dict(warehouse.row_counts(spec.target for spec in cases.values()).collect())
+    report = [
+        (*case, result.status, result.row_count, stored[result.table])
+        for case, result in zip(cases, results)
+    ]
     return local_frame(
         spark,
-        [(*case, result.status, result.row_count, stored[result.table]) for case, result in zip(cases, results)],
+        report,
         "write_mode string, target_state string, status string, row_count bigint, "
         "rows_in_target bigint",
     )

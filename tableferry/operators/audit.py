@@ -58,9 +58,12 @@ def orphans(tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey])
             (link.child_table, link.child_column, True),
             (link.parent_table, link.parent_column, False),
         ):
-            uses[kind, table].append(
-                F.struct(F.lit(number).alias("link"), column(name).alias("key"), F.lit(is_child).alias("is_child"))
+            use = F.struct(
+                F.lit(number).alias("link"),
+                column(name).alias("key"),
+                F.lit(is_child).alias("is_child"),
             )
+            uses[kind, table].append(use)
 
     def per_link(kind: str) -> DataFrame:
         values = union_all(
@@ -91,11 +94,13 @@ def orphans(tables: Mapping[str, DataFrame], foreign_keys: Sequence[ForeignKey])
 def mismatched_totals(
     headers: DataFrame, lines: DataFrame, key: str, total: str, amount: str, tolerance: Decimal
 ) -> DataFrame:
-    """The keys whose header and lines disagree, with the ``total``, ``line_count`` and ``line_sum``.
+    """The keys whose header and lines disagree, with ``total``, ``line_count`` and ``line_sum``.
 
     ``problem`` is the first of no_header, no_lines, no_total and mismatch that applies.
     """
-    sums = lines.groupBy(column(key)).agg(F.count("*").alias("line_count"), F.sum(column(amount)).alias("line_sum"))
+    sums = lines.groupBy(column(key)).agg(
+        F.count("*").alias("line_count"), F.sum(column(amount)).alias("line_sum")
+    )
     stated = headers.select(column(key), column(total), F.lit(True).alias("has_header"))
     line_sum = F.coalesce("line_sum", F.lit(0).cast(sums.schema["line_sum"].dataType))
     problem = (

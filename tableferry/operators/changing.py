@@ -4,33 +4,34 @@ Ranges and tables are read at different moments, so a plain load can pair an ord
 with its old lines. Here all tables are read in ranges of the key they share, and then read
 again. A key whose rows are the same in two passes had exactly those rows, in all tables, at the
 moment between the passes; it is settled. Later passes visit only the ranges of keys that moved.
-Single keys rarely change twice in a row, so this ends even if the source never falls quiet.
+A single key rarely changes twice in a row, so this ends even if the source never falls quiet.
 """
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from contextlib import ExitStack
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.errors import InvalidSpec, LoadFailed
 from tableferry.functions.frames import union_all
-from tableferry.functions.joins import drop_keys, keep_keys
+from tableferry.functions.joins import KeySet
 from tableferry.functions.names import column
 from tableferry.functions.rows import checksum, row_digest
 from tableferry.operators.load import open_table, prepare_targets, read_table
-from tableferry.operators.release import publish_release, restore_release
+from tableferry.operators.release import complete_release, publish_release
 from tableferry.plans.ranges import KeyRange
 from tableferry.plans.specs import LoadSpec, Target
+from tableferry.plans.splits import rows_per_range
 from tableferry.session import run_concurrently
-from tableferry.sinks import ParquetWarehouse, Version
+from tableferry.sinks import ParquetWarehouse
 from tableferry.sources import Source
-from tableferry.sources.dialects import range_number
 
 
 @dataclass(frozen=True)
 class Settlement:
-    """How a load went: ``moved_keys`` has the keys that differed, for each pass after the first."""
+    """How a load went: ``moved_keys`` counts the keys that differed in each repeated pass."""
 
     moved_keys: tuple[int, ...]
 
@@ -53,71 +54,69 @@ def load_settled(
 ) -> Settlement:
     """Overwrite the targets so that each key's rows show one moment, and publish them together.
 
-    Every spec's ``partition_column`` must be the shared key, which must be filled and never
-    change for a row. The first spec sets the ranges. If keys still move after ``max_passes``,
+    Every spec's ``partition_column`` must be the shared key, and the first spec sets the ranges.
+    Rows without a key land as the second pass saw them. If keys still move after ``max_passes``,
     nothing is published, unless ``allow_unsettled`` accepts their rows as last read.
     """
     if max_passes < 2 or not all(spec.is_split and spec.mode == "overwrite" for spec in specs):
-        raise InvalidSpec("settling needs two passes, and overwriting specs split on the shared key")
+        raise InvalidSpec("settling needs two passes, and overwriting specs split on a shared key")
     prepare_targets(warehouse, specs)
-    restore_release(warehouse, release)
+    complete_release(warehouse, release)
     spark, lead = warehouse.spark, specs[0]
     keys = [spec.partition_column for spec in specs]
     ranges = open_table(source, lead).equal_ranges(keys[0], lead.num_partitions, lead.bounds)
-    work: list[Version] = []
-
-    def keep(rows: DataFrame, target: Target) -> DataFrame:
-        version = warehouse.stage(rows, target)
-        work.append(version)
-        return warehouse.read_version(version)
-
-    def read_pass(pending: Sequence[KeyRange], only: DataFrame | None) -> list[DataFrame]:
-        def read(spec: LoadSpec) -> DataFrame:
-            table = open_table(source, spec)
-            key = table.split_field(spec.partition_column).name
-            rows = read_table(table, spec, [KeyRange(key, part.start, part.end) for part in pending])
-            return keep(rows if only is None else keep_keys(rows, key, only), spec.target)
-
-        return run_concurrently(spark, read, specs)
-
-    try:
-        settled: list[list[DataFrame]] = []
-        moved_counts: list[int] = []
-        previous, pending, moved = read_pass(ranges, None), ranges, None
-        while pending and len(moved_counts) + 1 < max_passes:
-            current = read_pass(pending, moved)
-            moved = keep(_moved_keys(previous, current, keys), release)
-            per_range = moved.groupBy(range_number("key", [part.start for part in ranges[1:]])).count()
-            moved_in = dict(per_range.collect())
-            moved_counts.append(sum(moved_in.values()))
-            pending = [ranges[number] for number in sorted(moved_in)]
-            settled.append([drop_keys(rows, key, moved) for rows, key in zip(current, keys)])
-            previous = [keep_keys(rows, key, moved) for rows, key in zip(current, keys)]
+
+    def read(spec: LoadSpec, parts: Sequence[KeyRange], only: KeySet | None = None) -> DataFrame:
+        table = open_table(source, spec)
+        key = table.split_field(spec.partition_column).name
+        rows = read_table(table, spec, [replace(part, column=key) for part in parts])
+        return only.keep(rows, key) if only else rows
+
+    with ExitStack() as work:
+
+        def stored(rows: DataFrame, target: Target = release) -> DataFrame:
+            return work.enter_context(warehouse.working_copy(rows, target))
+
+        # The first pass is only there to be compared with, so digests are all that it stores.
+        digests = stored(_digests([read(spec, ranges) for spec in specs], keys))
+        pending, moved, moved_counts, passes = ranges, None, [], []
+        while pending and len(passes) + 1 < max_passes:
+            tables = run_concurrently(
+                spark, lambda spec: stored(read(spec, pending, moved), spec.target), specs
+            )
+            digests = stored(_moved(digests, _digests(tables, keys)))
+            moved, counts = KeySet(digests.select("key")), rows_per_range(digests, "key", ranges)
+            pending = list(counts)
+            moved_counts.append(sum(counts.values()))
+            passes.append((tables, moved))
         if pending and not allow_unsettled:
-            raise LoadFailed(f"{moved_counts[-1]} keys were still changing after {max_passes} passes")
+            raise LoadFailed(f"{moved_counts[-1]} keys still changed in pass {max_passes}")
+
+        def settled(number: int) -> DataFrame:
+            """Each key's rows from the last pass that read it."""
+            *earlier, (last, _) = passes
+            parts = [again.drop(rows[number], keys[number]) for rows, again in earlier]
+            return union_all([*parts, last[number]])
 
-        copies = [union_all(parts) for parts in zip(*settled, previous)]
         versions = run_concurrently(
-            spark, lambda pair: warehouse.stage(*pair), zip(copies, (spec.target for spec in specs))
+            spark, lambda n: warehouse.stage(settled(n), specs[n].target), range(len(specs))
         )
-        publish_release(warehouse, versions, release)
-        return Settlement(tuple(moved_counts))
-    finally:
-        for version in work:
-            warehouse.discard(version)
-
-
-def _moved_keys(
-    previous: Sequence[DataFrame], current: Sequence[DataFrame], keys: Sequence[str]
-) -> DataFrame:
-    """The keys whose rows, over all tables, differ between two passes."""
-    digests = union_all(
-        rows.select(
-            column(key).alias("key"),
-            (row_digest(rows.columns, seed=number).cast("decimal(20,0)") * sign).alias("digest"),
-        )
-        for sign, tables in ((-1, previous), (1, current))
+    publish_release(warehouse, versions, release)
+    return Settlement(tuple(moved_counts))
+
+
+def _digests(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
+    """``key`` and ``digest`` of every keyed row of all tables."""
+    return union_all(
+        rows.select(column(key).alias("key"), row_digest(rows.columns, number).alias("digest"))
         for number, (rows, key) in enumerate(zip(tables, keys))
+    ).where(F.col("key").isNotNull())
+
+
+def _moved(before: DataFrame, now: DataFrame) -> DataFrame:
+    """The keys whose digests add up differently in two passes, with their sum in the later one."""
+    both = before.withColumnRenamed("digest", "before").unionByName(now, allowMissingColumns=True)
+    sums = both.groupBy("key").agg(
+        checksum(F.col("before")).alias("before"), checksum(F.col("digest")).alias("digest")
     )
-    balance = digests.groupBy("key").agg(checksum(F.col("digest")).alias("balance"))
-    return balance.where((F.col("balance") != 0) & F.col("key").isNotNull()).select("key")
+    return sums.where(~F.col("before").eqNullSafe(F.col("digest"))).drop("before")

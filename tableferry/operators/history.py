@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.functions.frames import newest_rows
+from tableferry.functions.joins import KeySet
 from tableferry.functions.names import column
 
 REVISIONS_PER_BLOCK = 10_000
@@ -30,18 +31,26 @@ def version_history(
     pooled = collected.select("*", block, F.lit(False).alias("_live")).unionByName(
         current.select("*", block, F.lit(True).alias("_live"))
     )
-    versions = newest_rows(pooled, [key, revision], ["_live"])
+    # Wrapped, so that "no next revision" differs from "a next revision without a time".
+    change = F.struct(column(changed_at).alias("at"))
+
+    def versions(rows: DataFrame) -> DataFrame:
+        return newest_rows(rows, [key, revision], ["_live"])
 
     # Nearly all keys stay inside block 0 and have no neighbours to hear from.
-    long_keys = pooled.where(F.col("_block") != 0).select(column(key)).distinct()
-    blocks = versions.groupBy(column(key), "_block").agg(
-        F.max(column(changed_at)).alias("latest"),
-        F.min_by(F.struct(column(changed_at).alias("at")), column(revision)).alias("opening"),
-        F.bool_or("_live").alias("live"),
+    long_keys = KeySet(pooled.where(F.col("_block") != 0).select(column(key)).distinct())
+    blocks = (
+        versions(long_keys.keep(pooled, key))
+        .groupBy(column(key), "_block")
+        .agg(
+            F.max(column(changed_at)).alias("latest"),
+            F.min_by(change, column(revision)).alias("opening"),
+            F.bool_or("_live").alias("live"),
+        )
     )
     by_block = Window.partitionBy(column(key)).orderBy("_block")
     earlier_blocks = by_block.rowsBetween(Window.unboundedPreceding, -1)
-    neighbours = blocks.join(long_keys, key, "left_semi").select(
+    neighbours = blocks.select(
         column(key),
         "_block",
         F.max("latest").over(earlier_blocks).alias("_latest_before"),
@@ -52,11 +61,16 @@ def version_history(
     in_block = Window.partitionBy(column(key), "_block").orderBy(column(revision))
     so_far = in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     valid_from = F.greatest(F.max(column(changed_at)).over(so_far), "_latest_before")
-    following = F.coalesce(F.lead(F.struct(column(changed_at).alias("at"))).over(in_block), "_opening_after")
+    following = F.coalesce(F.lead(change).over(in_block), "_opening_after")
+    valid_to = F.when(following.isNotNull(), F.greatest(valid_from, following["at"]))
     is_live = F.bool_or("_live").over(so_far) | F.coalesce("_live_before", F.lit(False))
-    return versions.join(neighbours, [key, "_block"], "left").select(
-        *(column(name) for name in current.columns if name != changed_at),
-        valid_from.alias("valid_from"),
-        F.when(following.isNotNull(), F.greatest(valid_from, following["at"])).alias("valid_to"),
-        (following.isNull() & is_live).alias("is_current"),
+    return (
+        versions(pooled)
+        .join(neighbours, [key, "_block"], "left")
+        .select(
+            *(column(name) for name in current.columns if name != changed_at),
+            valid_from.alias("valid_from"),
+            valid_to.alias("valid_to"),
+            (following.isNull() & is_live).alias("is_current"),
+        )
     )

@@ -1,4 +1,4 @@
-"""Loading only what is new, with the mark taken from the target instead of from saved state."""
+"""Loading only what is new, as told by the target itself instead of by saved state."""
 
 from collections.abc import Sequence
 from datetime import timedelta
@@ -7,11 +7,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.frames import newest_rows
+from tableferry.functions.joins import KeySet
 from tableferry.functions.names import column
 from tableferry.operators.load import open_table, read_table
 from tableferry.operators.merge import upsert
 from tableferry.plans.ranges import KeyRange
 from tableferry.plans.specs import LoadSpec, Target
+from tableferry.plans.splits import rows_per_range
 from tableferry.sinks import ByMonth, ParquetWarehouse, Warehouse
 from tableferry.sources import Source
 from tableferry.sources.base import as_key
@@ -23,7 +25,7 @@ def high_mark(warehouse: Warehouse, target: Target, name: str) -> object:
     if not warehouse.exists(target):
         return None
     marks = warehouse.read(target).agg(F.max(column(name)))
-    return as_key(marks.schema[0], marks.first()[0])
+    return as_key(marks.schema[0], marks.collect()[0][0])
 
 
 def append_new_keys(source: Source, warehouse: Warehouse, spec: LoadSpec, key: str) -> None:
@@ -42,6 +44,24 @@ def append_new_keys(source: Source, warehouse: Warehouse, spec: LoadSpec, key: s
     warehouse.append(rows.where(f"{SPARK.quote(name)} > {SPARK.literal(mark)}"), spec.target)
 
 
+def append_missing_keys(
+    source: Source, warehouse: ParquetWarehouse, spec: LoadSpec, key: str
+) -> None:
+    """Append the source rows whose unique key the target lacks, also below its greatest.
+
+    This closes the holes that a skipped night or a late commit leaves, and that a mark never
+    revisits. The source hands over its keys, and whole rows only from the ranges with a hole.
+    """
+    table = open_table(source, spec)
+    ranges = table.equal_ranges(key, spec.num_partitions or 1)
+    held = warehouse.read(spec.target).select(column(key)).distinct()
+    absent = table.read(ranges, spec.fetchsize).select(column(key)).join(held, key, "left_anti")
+    with warehouse.working_copy(absent, spec.target) as missing:
+        if with_holes := list(rows_per_range(missing, key, ranges)):
+            rows = KeySet(missing).keep(read_table(table, spec, with_holes), key)
+            warehouse.append(rows, spec.target)
+
+
 def merge_recent_changes(
     source: Source,
     warehouse: ParquetWarehouse,
@@ -54,14 +74,9 @@ def merge_recent_changes(
     """Upsert the source rows changed since the target's newest change, less ``lookback``.
 
     The look-back catches changes that were committed late or dated early; ``audit_lookback``
-    helps to choose it. Deletions are not seen. A missing target gets a full load.
+    helps to choose it. Deletions are not seen. A missing or empty target gets every row.
     """
-    table = open_table(source, spec)
-    if not warehouse.exists(spec.target):
-        rows = read_table(table, spec)
-        warehouse.overwrite(layout.gathered(rows) if layout else rows, spec.target, layout and layout.name)
-        return
-    mark = high_mark(warehouse, spec.target, changed_at)
+    table, mark = open_table(source, spec), high_mark(warehouse, spec.target, changed_at)
     if mark is not None:
         table = table.within([KeyRange(table.field(changed_at).name, start=mark - lookback)])
     upsert(warehouse, spec.target, read_table(table, spec), key, layout)
@@ -107,4 +122,5 @@ def audit_lookback(
             F.count_if(F.col("pending") & ~fetched).alias("missed_rows"),
         )
 
-    return compared.agg(F.array(*map(counts, lookback_days)).alias("counts")).select(F.inline("counts"))
+    all_counts = compared.agg(F.array(*map(counts, lookback_days)).alias("counts"))
+    return all_counts.select(F.inline("counts"))

@@ -4,6 +4,7 @@ import logging
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import astuple
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,7 +24,9 @@ REPORT_COLUMNS = "target string, row_count bigint, status string, error string"
 log = logging.getLogger(__name__)
 
 
-def read_table(table: SourceTable, spec: LoadSpec, ranges: Sequence[KeyRange] | None = None) -> DataFrame:
+def read_table(
+    table: SourceTable, spec: LoadSpec, ranges: Sequence[KeyRange] | None = None
+) -> DataFrame:
     """The rows that a spec asks for, in the given ranges or else split as the spec says."""
     if ranges is None and spec.is_split:
         ranges = table.equal_ranges(spec.partition_column, spec.num_partitions, spec.bounds)
@@ -39,6 +42,11 @@ def read_source(source: Source, spec: LoadSpec) -> DataFrame:
     return read_table(open_table(source, spec), spec)
 
 
+def counted(warehouse: Warehouse, target: Target) -> LoadResult:
+    """The result of a finished load, with the rows found by reading its target back."""
+    return LoadResult(str(target), warehouse.read(target).count(), SUCCESS)
+
+
 def attempt_load(
     source: Source,
     warehouse: Warehouse,
@@ -61,16 +69,18 @@ def attempt_load(
             else:
                 warehouse.write(rows, target, mode)
         step = "count"
-        result = LoadResult(str(target), warehouse.read(target).count(), SUCCESS)
+        result = counted(warehouse, target)
     except Exception as error:
-        result = LoadResult(str(target), 0, FAILED, f"{step}: {describe_error(error, source.secrets)}")
+        message = f"{step}: {describe_error(error, source.secrets)}"
+        result = LoadResult(str(target), 0, FAILED, message)
     log.info("%s", result.to_json())
     return result
 
 
 def load_table(source: Source, warehouse: Warehouse, spec: LoadSpec) -> LoadResult:
     """Copy one table and count the target. Rows go from the scan to the files with no shuffle."""
-    return attempt_load(source, warehouse, spec.target, spec.mode, lambda: read_source(source, spec))
+    read = partial(read_source, source, spec)
+    return attempt_load(source, warehouse, spec.target, spec.mode, read)
 
 
 def load_from_parameters(source: Source, warehouse: Warehouse, **parameters: str) -> str:
@@ -82,7 +92,7 @@ def load_query(
     source: Source, warehouse: Warehouse, sql: str, target: Target, mode: str = DEFAULT_MODE
 ) -> LoadResult:
     """Land the result of a SELECT that the source evaluates."""
-    return attempt_load(source, warehouse, target, mode, lambda: source.query(sql))
+    return attempt_load(source, warehouse, target, mode, partial(source.query, sql))
 
 
 def prepare_targets(warehouse: Warehouse, specs: Sequence[LoadSpec]) -> None:
@@ -108,9 +118,8 @@ def load_tables(
     ranges per table in connections, as far as the cluster has free cores.
     """
     prepare_targets(warehouse, specs)
-    results = run_concurrently(
-        warehouse.spark, lambda spec: load_table(source, warehouse, spec), specs, concurrency
-    )
+    load = partial(load_table, source, warehouse)
+    results = run_concurrently(warehouse.spark, load, specs, concurrency)
     failures = [f"{result.table}: {result.error}" for result in results if result.failed]
     if failures and raise_on_failure:
         raise LoadFailed("; ".join(failures))

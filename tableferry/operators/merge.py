@@ -2,71 +2,81 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.frames import newest_rows
-from tableferry.functions.names import column, quoted
+from tableferry.functions.joins import KeySet
+from tableferry.functions.names import column
 from tableferry.plans.specs import Target
 from tableferry.sinks import ByMonth, ParquetWarehouse, Warehouse
 from tableferry.sinks.months import partition_values
 from tableferry.sinks.schemas import fit_to
 
 
+def create_for_upserts(
+    warehouse: ParquetWarehouse,
+    target: Target,
+    changes: DataFrame,
+    layout: ByMonth | None = None,
+    wins_ties: str | None = None,
+) -> None:
+    """Create the empty table that such changes, batch or stream, are merged into, if missing."""
+    rows = changes.drop(wins_ties) if wins_ties else changes
+    if layout:
+        warehouse.create_if_missing(layout.add_to(rows).schema, target, layout.name)
+    else:
+        warehouse.create_if_missing(rows.schema, target)
+
+
 def upsert(
     warehouse: ParquetWarehouse,
     target: Target,
     changes: DataFrame,
     key: str,
     layout: ByMonth | None = None,
-    replace_if: Column | None = None,
-    hints: Sequence[str] = (),
+    revision: str | None = None,
+    wins_ties: str | None = None,
 ) -> None:
-    """Insert new keys and replace the stored rows of known ones, whole.
+    """Insert the rows of new keys and replace the stored rows of known ones, whole.
 
-    ``changes`` has one row per key and is evaluated once. ``replace_if`` can protect stored rows:
-    it is a condition on ``incoming.*`` and ``stored.*``, and may use ``hints``, columns of
-    ``changes`` that aren't stored.
+    ``changes`` is evaluated once. Without ``revision`` it has one row per key, which always wins.
+    With it, each key keeps its highest revision; at a tie the stored row stays, unless the
+    boolean column ``wins_ties``, which is not stored, is true.
 
-    With a ``layout``, the work on whole rows is limited to the months that gain or lose a row.
-    Of the other months only the key and the columns of the condition are read.
+    With a ``layout`` only the months that hold or get a changed key are rewritten. They are found
+    from the stored keys alone, and the other months keep their files.
     """
+    create_for_upserts(warehouse, target, changes, layout, wins_ties)
     table = warehouse.read(target)
-    stored = table.drop(layout.name) if layout else table
-
-    def same_key(left: str, right: str) -> Column:
-        return F.col(quoted(left, key)).eqNullSafe(F.col(quoted(right, key)))
-
-    accepted = changes
-    if layout or replace_if is not None:
-        accepted = (
-            changes.alias("incoming")
-            .join(table.withColumn("_stored", F.lit(True)).alias("stored"), same_key("incoming", "stored"), "left")
-            .where(F.col("_stored").isNull() | (F.lit(True) if replace_if is None else replace_if))
-            .select("incoming.*", "_stored", *([F.col(quoted("stored", layout.name)).alias("_month")] if layout else []))
-        )
-    batch = warehouse.stage(accepted.drop(*hints), target)
-    try:
-        accepted = warehouse.read_version(batch)
-        incoming = fit_to(accepted.drop("_stored", "_month"), stored.schema)
+    # Among equal revisions the higher rank wins, and stored rows have rank 1.
+    rank = F.when(column(wins_ties), 2).otherwise(0) if wins_ties else F.lit(0)
+    ranked = changes.withColumn("_rank", rank).drop(*filter(None, [wins_ties]))
+    columns = (table.drop(layout.name) if layout else table).withColumn("_rank", F.lit(1)).schema
+
+    with warehouse.working_copy(fit_to(ranked, columns), target) as batch:
+        changed = KeySet(batch.select(column(key)))
+        if changed.has_nulls:
+            raise ValueError(f"a change has no {key}, so it can't be matched")
+        if changed.is_empty:
+            return
 
-        def untouched(rows: DataFrame) -> DataFrame:
-            return rows.alias("stored").join(
-                accepted.select(column(key)).alias("incoming"), same_key("incoming", "stored"), "left_anti"
-            )
+        def merged(stored: DataFrame) -> DataFrame:
+            winners = batch
+            if revision:
+                rivals = changed.keep(stored, key).withColumn("_rank", F.lit(1))
+                winners = newest_rows(batch.unionByName(rivals), [key], [revision, "_rank"])
+            return changed.drop(stored, key).unionByName(winners.drop("_rank"))
 
         if layout is None:
-            warehouse.overwrite(untouched(stored).unionByName(incoming), target)
+            warehouse.overwrite(merged(table), target)
             return
-        gaining = layout.add_to(incoming).select(layout.name)
-        losing = accepted.where("_stored").select("_month")
+        gaining = layout.add_to(batch).select(column(layout.name))
+        losing = changed.keep(table, key).select(column(layout.name))
         months = [month for (month,) in gaining.union(losing).distinct().collect()]
-        if months:
-            merged = untouched(table.where(layout.is_among(months))).drop(layout.name).unionByName(incoming)
-            staged = warehouse.stage(layout.gathered(merged), target, layout.name)
-            warehouse.replace_partitions(staged, partition_values(months))
-    finally:
-        warehouse.discard(batch)
+        rows = merged(table.where(layout.is_among(months)).drop(layout.name))
+        staged = warehouse.stage(layout.gathered(rows), target, layout.name)
+        warehouse.replace_partitions(staged, partition_values(months))
 
 
 def mirror_with_soft_deletes(
@@ -79,24 +89,19 @@ def mirror_with_soft_deletes(
     """
     stored = warehouse.read(target)
     live = warehouse.stage(fit_to(rows.withColumn(flag, F.lit(False)), stored.schema), target)
-    parts = [live]
     try:
-        live_keys = warehouse.read_version(live).select(column(key).alias("_live"))
-        gone_keys = stored.select(column(key).alias("_gone")).join(
-            live_keys, F.col("_gone").eqNullSafe(F.col("_live")), "left_anti"
-        )
-        # Written first, so that the next join knows their size before it moves any wide row.
-        parts.append(warehouse.stage(gone_keys, target))
-        gone = stored.join(warehouse.read_version(parts[1]), column(key).eqNullSafe(F.col("_gone")), "left_semi")
-        deleted = warehouse.stage(gone.withColumn(flag, F.lit(True)), target)
-        parts.append(deleted)
-        folders = {"live": live.folder, "deleted": deleted.folder}
-        warehouse.publish(warehouse.combine(target, stored.schema, folders))
+        gone = stored.select(column(key)).join(warehouse.read_version(live), key, "left_anti")
+        with warehouse.working_copy(gone, target) as gone_keys:
+            kept = KeySet(gone_keys).keep(stored, key).withColumn(flag, F.lit(True))
+            deleted = warehouse.stage(kept, target)
+        parts = {"live": live.folder, "deleted": deleted.folder}
+        warehouse.publish(warehouse.combine(target, stored.schema, parts))
     finally:
-        for part in parts:
-            warehouse.discard(part)
+        warehouse.discard(live)
 
 
-def compact_revisions(warehouse: Warehouse, target: Target, keys: Sequence[str], revision: str) -> None:
+def compact_revisions(
+    warehouse: Warehouse, target: Target, keys: Sequence[str], revision: str
+) -> None:
     """Rewrite a table that grew by appends so that each key keeps only its highest revision."""
     warehouse.overwrite(newest_rows(warehouse.read(target), keys, [revision]), target)

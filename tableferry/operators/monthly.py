@@ -19,8 +19,10 @@ from tableferry.sources import Source, SourceTable
 BACKFILL_LOG_COLUMNS = "run_no int, month date, folder string"
 
 
-def repair_months(source: Source, warehouse: ParquetWarehouse, spec: LoadSpec, layout: ByMonth) -> DataFrame:
-    """Reload the months whose content differs from the source's, and leave the others' files alone.
+def repair_months(
+    source: Source, warehouse: ParquetWarehouse, spec: LoadSpec, layout: ByMonth
+) -> DataFrame:
+    """Reload the months whose content differs from the source's; the others keep their files.
 
     Months are compared by row count and checksum, which shuffles one row per month and task.
     Returns the month, ``repair`` (added, removed, replaced or kept), ``rows_before`` and, read
@@ -85,11 +87,11 @@ def backfill_months(
     run_no = max((entry.run_no for entry in entries), default=0) + 1
     committed = {entry.month: entry.folder for entry in entries if entry.folder}
 
-    def record(entries: list[tuple[Month, str | None]]) -> None:
-        rows = local_frame(spark, [(run_no, *entry) for entry in entries], BACKFILL_LOG_COLUMNS)
-        warehouse.append(rows.coalesce(1), log)
+    def record(folders: dict[Month, str | None]) -> None:
+        rows = [(run_no, month, folder) for month, folder in folders.items()]
+        warehouse.append(local_frame(spark, rows, BACKFILL_LOG_COLUMNS).coalesce(1), log)
 
-    record([(None, None)])
+    record({None: None})
     schema = layout.add_to(read_table(table, spec, ranges=[])).schema
     version = warehouse.create_if_missing(schema, spec.target, layout.name)
     # The last run may have stopped between logging a month and adding its partition.
@@ -100,7 +102,7 @@ def backfill_months(
     for first in range(0, len(missing), months_per_write):
         rows = _read_months(table, spec, layout, missing[first : first + months_per_write])
         staged = warehouse.stage(fit_to(rows, version.schema), spec.target, layout.name)
-        record([(month_from(value), folder) for value, folder in staged.partitions.items()])
+        record({month_from(value): folder for value, folder in staged.partitions.items()})
         warehouse.add_partitions(staged)
     return missing
 
@@ -108,7 +110,7 @@ def backfill_months(
 def backfill_report(
     warehouse: ParquetWarehouse, target: Target, layout: ByMonth, log: Target, key: str
 ) -> DataFrame:
-    """Per stored month: the ``run_no`` that committed it, ``row_count``, ``first_id`` and ``last_id``."""
+    """Per stored month: the ``run_no`` that committed it, and its rows and key bounds."""
     months = (
         warehouse.read(target)
         .groupBy(column(layout.name))
@@ -124,6 +126,8 @@ def backfill_report(
     )
 
 
-def _read_months(table: SourceTable, spec: LoadSpec, layout: ByMonth, months: list[Month]) -> DataFrame:
+def _read_months(
+    table: SourceTable, spec: LoadSpec, layout: ByMonth, months: list[Month]
+) -> DataFrame:
     rows = read_table(layout.narrow(table, months), spec)
     return layout.add_to(rows).where(layout.is_among(months))

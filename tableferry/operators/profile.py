@@ -22,11 +22,13 @@ def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:
     ``row_count``, ``null_count`` and ``max_bytes`` (for text and binary) are exact, and
     ``approx_distinct`` estimates the number of different non-null values.
     """
-    partial = union_all(labelled(_partial_profiles(rows), table_name=name) for name, rows in tables.items())
+    partial = union_all(
+        labelled(_partial_profiles(rows), table_name=table) for table, rows in tables.items()
+    )
     # Keeps the columns of empty tables in the result.
     columns = local_frame(
         partial.sparkSession,
-        [(name, column_name, 0, 0) for name, rows in tables.items() for column_name in rows.columns],
+        [(table, name, 0, 0) for table, rows in tables.items() for name in rows.columns],
         "table_name string, column_name string, row_count bigint, value_count bigint",
     )
     return (

@@ -6,9 +6,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.joins import flag_keys
-from tableferry.operators.load import read_source
-from tableferry.plans.specs import SUCCESS, LoadResult, LoadSpec, Target
+from tableferry.functions.joins import KeySet
+from tableferry.operators.load import counted, read_source
+from tableferry.plans.specs import LoadResult, LoadSpec, Target
 from tableferry.sinks import ParquetWarehouse
 from tableferry.sources import Source
 
@@ -34,7 +34,7 @@ def with_reason(rows: DataFrame, faults: Mapping[str, str | NotAmong]) -> DataFr
     for name, fault in faults.items():
         if isinstance(fault, NotAmong):
             flags.append(f"_known_{len(flags)}")
-            rows = flag_keys(rows, fault.column, fault.keys, flags[-1])
+            rows = KeySet(fault.keys).flag(rows, fault.column, flags[-1])
             cases.append(F.when(~F.col(flags[-1]), name))
         else:
             cases.append(F.when(F.expr(fault), name))
@@ -48,14 +48,15 @@ def load_or_quarantine(
     faults: Mapping[str, str | NotAmong],
     quarantine: Target,
 ) -> list[LoadResult]:
-    """Overwrite the target with the sound rows and ``quarantine`` with the rest and their reasons.
+    """Overwrite the target with the sound rows, and ``quarantine`` with the rest and why.
 
     One read and one write fill both tables, so each row lands in exactly one even if the source
     changes meanwhile. Returns the results of the target and of the quarantine.
     """
     rows = read_source(source, spec)
-    judged = with_reason(rows, faults)
-    staged = warehouse.stage(judged.withColumn("_sound", F.col(REASON).isNull()), spec.target, "_sound")
+    checked = with_reason(rows, faults)
+    sorted_out = checked.withColumn("_sound", F.col(REASON).isNull())
+    staged = warehouse.stage(sorted_out, spec.target, "_sound")
 
     def side(is_sound: str) -> dict[str, str]:
         return {"rows": folder for value, folder in staged.partitions.items() if value == is_sound}
@@ -63,8 +64,8 @@ def load_or_quarantine(
     try:
         warehouse.publish(
             warehouse.combine(spec.target, rows.schema, side("true")),
-            warehouse.combine(quarantine, judged.schema, side("false")),
+            warehouse.combine(quarantine, checked.schema, side("false")),
         )
     finally:
         warehouse.discard(staged)
-    return [LoadResult(str(t), warehouse.read(t).count(), SUCCESS) for t in (spec.target, quarantine)]
+    return [counted(warehouse, target) for target in (spec.target, quarantine)]

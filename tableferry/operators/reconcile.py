@@ -37,6 +37,7 @@ def compare_extents(
     def of(side: str, measure: str) -> Column:
         return F.max(F.when(F.col("side") == side, F.col(measure)))
 
+    in_step = F.expr("source_rows <=> target_rows AND source_newest <=> target_newest")
     return (
         union_all(run_concurrently(warehouse.spark, measures, specs))
         .groupBy("target")
@@ -46,7 +47,7 @@ def compare_extents(
             of("source", "newest").alias("source_newest"),
             of("target", "newest").alias("target_newest"),
         )
-        .withColumn("in_step", F.expr("source_rows <=> target_rows AND source_newest <=> target_newest"))
+        .withColumn("in_step", in_step)
     )
 
 
@@ -55,9 +56,10 @@ def compare_by_month(
 ) -> DataFrame:
     """Per month, how many rows each side has and how many have no equal on the other side.
 
-    Only the shared columns count, and of each key only its highest revision. Rows are reduced to
-    digests before the one shuffle, which both picks the revision and pairs the sides. Returns
-    ``month``, ``source_rows``, ``copy_rows``, ``source_only``, ``copy_only`` and ``in_sync``.
+    Only the shared columns count, and of each key only its highest revision, which must be
+    filled. Rows are reduced to digests before the one shuffle, which both picks the revision and
+    pairs the sides. Returns ``month``, ``source_rows``, ``copy_rows``, ``source_only``,
+    ``copy_only`` and ``in_sync``.
     """
     schema = shared_schema(current.schema, copy.schema)
     sides = {"source": current, "copy": copy}
@@ -87,13 +89,14 @@ def compare_by_month(
         for side in sides
     ]
     differs = ~F.col("source_digest").eqNullSafe(F.col("copy_digest"))
+    on_side = {side: F.col("side") == side for side in sides}
     return (
         pairs.select(F.inline(F.array(*entries)), differs.alias("differs"))
         .where("present")
         .groupBy("month")
         .agg(
-            *(F.count_if(F.col("side") == side).alias(f"{side}_rows") for side in sides),
-            *(F.count_if((F.col("side") == side) & F.col("differs")).alias(f"{side}_only") for side in sides),
+            *(F.count_if(on_side[side]).alias(f"{side}_rows") for side in sides),
+            *(F.count_if(on_side[side] & F.col("differs")).alias(f"{side}_only") for side in sides),
             F.bool_and(~F.col("differs")).alias("in_sync"),
         )
     )
@@ -115,19 +118,21 @@ def diff_rows(current: DataFrame, copy: DataFrame, key: str) -> DataFrame:
     def both(name: str) -> tuple[Column, Column]:
         return F.col(quoted("source", name)), F.col(quoted("copy", name))
 
-    def same(name: str) -> Column:
+    def if_changed(name: str) -> Column:
         ours, theirs = both(name)
-        return ours.eqNullSafe(theirs)
+        return F.when(~ours.eqNullSafe(theirs), name)
 
-    changed = F.concat_ws(",", *(F.when(~same(name), name) for name in schema.names if name != key))
+    changed = F.concat_ws(",", *(if_changed(name) for name in schema.names if name != key))
     in_source, in_copy = both("_present")
     change_type = (
-        F.when(in_copy.isNull(), "insert").when(in_source.isNull(), "delete").when(changed != "", "update")
+        F.when(in_copy.isNull(), "insert")
+        .when(in_source.isNull(), "delete")
+        .when(changed != "", "update")
     )
     return (
-        source_side.join(copy_side, same(key), "full")
+        source_side.join(copy_side, key, "full")
         .select(
-            F.coalesce(*both(key)).alias(key),
+            column(key),
             change_type.alias("change_type"),
             F.when(in_source & in_copy, changed).alias("changed_columns"),
         )
@@ -159,8 +164,7 @@ def schema_drift(current: DataFrame, stored: DataFrame) -> DataFrame:
         .when(F.col("target_type") != F.col("source_type"), "retyped")
         .otherwise("same")
     )
-    return (
-        columns(stored, "target")
-        .join(columns(current, "source"), "column_name", "full")
-        .select("column_name", drift.alias("drift"), "target_type", "source_type", "target_values", "source_values")
+    both = columns(stored, "target").join(columns(current, "source"), "column_name", "full")
+    return both.withColumn("drift", drift).select(
+        "column_name", "drift", "target_type", "source_type", "target_values", "source_values"
     )

@@ -1,24 +1,27 @@
 """Refreshing tables that belong together, such as headers and their lines, as one unit.
 
 A release is a small catalog table that names the folder of each member. It changes in a single
-catalog call, so ``read_release`` never mixes two refreshes. The members' own names are switched
-just before it, one after the other, and are switched back if that fails.
+catalog call, so ``read_release`` never mixes two refreshes. The members' own names follow within
+moments, one after the other. If one of them can't, all are taken back; if the process dies
+between them, the next run first brings the remaining names along.
 """
 
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql.types import StructType
 
 from tableferry.errors import InvalidSpec, describe_error
 from tableferry.functions.frames import local_frame
-from tableferry.operators.load import TABLES_IN_FLIGHT, prepare_targets, read_source
-from tableferry.plans.specs import FAILED, SUCCESS, LoadResult, LoadSpec, Target
+from tableferry.operators.load import TABLES_IN_FLIGHT, counted, prepare_targets, read_source
+from tableferry.plans.specs import FAILED, LoadResult, LoadSpec, Target
 from tableferry.session import run_concurrently
 from tableferry.sinks import ParquetWarehouse, Version
 from tableferry.sources import Source
 
+RELEASE_COLUMNS = "target string, columns string, folder string, replaces string"
+
 
 def load_together(
     source: Source,
@@ -31,7 +34,8 @@ def load_together(
     if any(spec.mode != "overwrite" for spec in specs):
         raise InvalidSpec("only overwriting loads can be published together")
     prepare_targets(warehouse, specs)
-    restore_release(warehouse, release)
+    complete_release(warehouse, release)
+    targets = [spec.target for spec in specs]
     errors: dict[Target, str] = {}
 
     def stage(spec: LoadSpec) -> Version | None:
@@ -42,40 +46,47 @@ def load_together(
             return None
 
     staged = run_concurrently(warehouse.spark, stage, specs, concurrency)
-    if errors:
-        for version in filter(None, staged):
-            warehouse.discard(version)
-        withheld = f"publish: withheld because {', '.join(map(str, errors))} failed"
-        return [LoadResult(str(s.target), 0, FAILED, errors.get(s.target, withheld)) for s in specs]
-
-    publish_release(warehouse, staged, release)
-    return [LoadResult(str(s.target), warehouse.read(s.target).count(), SUCCESS) for s in specs]
-
-
-def publish_release(warehouse: ParquetWarehouse, versions: Sequence[Version], release: Target) -> None:
-    """Publish staged versions, and last of all the release that names them."""
-    members = local_frame(
-        warehouse.spark,
-        [(str(version.target), version.schema.json(), version.folder) for version in versions],
-        "target string, columns string, folder string",
-    )
-    warehouse.publish(*versions, warehouse.stage(members.coalesce(1), release))
+    if not errors:
+        publish_release(warehouse, staged, release)
+        return [counted(warehouse, target) for target in targets]
+
+    for version in filter(None, staged):
+        warehouse.discard(version)
+    withheld = f"publish: withheld because {', '.join(map(str, errors))} failed"
+    return [LoadResult(str(target), 0, FAILED, errors.get(target, withheld)) for target in targets]
+
+
+def publish_release(
+    warehouse: ParquetWarehouse, versions: Sequence[Version], release: Target
+) -> None:
+    """Commit a release of the staged versions, and point the members' names at them."""
+    members = [
+        (str(new.target), new.schema.json(), new.folder, _current_folder(warehouse, new.target))
+        for new in versions
+    ]
+    record = local_frame(warehouse.spark, members, RELEASE_COLUMNS).coalesce(1)
+    warehouse.publish(warehouse.stage(record, release), *versions)
 
 
 def read_release(warehouse: ParquetWarehouse, release: Target) -> dict[Target, DataFrame]:
     """Every member as of one and the same refresh, whatever is published meanwhile."""
-    return {version.target: warehouse.read_version(version) for version in _members(warehouse, release)}
+    versions = map(_version, warehouse.read(release).collect())
+    return {version.target: warehouse.read_version(version) for version in versions}
 
 
-def restore_release(warehouse: ParquetWarehouse, release: Target) -> None:
-    """Point the members' names back at the release, should a process have died between them."""
-    if warehouse.exists(release):
-        members = _members(warehouse, release)
-        warehouse.publish(*(member for member in members if warehouse.current(member.target) != member))
+def complete_release(warehouse: ParquetWarehouse, release: Target) -> None:
+    """Publish the members that still show what the release replaced. Later loads are left alone."""
+    for member in warehouse.read(release).collect() if warehouse.exists(release) else []:
+        version = _version(member)
+        if _current_folder(warehouse, version.target) == member.replaces:
+            warehouse.publish(version)
 
 
-def _members(warehouse: ParquetWarehouse, release: Target) -> list[Version]:
-    return [
-        Version(Target.parse(row.target), StructType.fromJson(json.loads(row.columns)), row.folder)
-        for row in warehouse.read(release).collect()
-    ]
+def _version(member: Row) -> Version:
+    schema = StructType.fromJson(json.loads(member.columns))
+    return Version(Target.parse(member.target), schema, member.folder)
+
+
+def _current_folder(warehouse: ParquetWarehouse, target: Target) -> str | None:
+    version = warehouse.current(target)
+    return version.folder if version else None

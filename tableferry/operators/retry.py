@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import astuple
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -48,12 +49,12 @@ def load_outstanding(
         def append_once(rows: DataFrame) -> None:
             warehouse.append(rows, spec.target, load_id=run_id)
 
+        read = partial(read_source, source, spec)
         write = append_once if spec.mode == "append" else None
-        result = attempt_load(
-            source, warehouse, spec.target, spec.mode, lambda: read_source(source, spec), write
-        )
+        result = attempt_load(source, warehouse, spec.target, spec.mode, read, write)
         attempt = earlier[result.table].attempts + 1 if result.table in earlier else 1
-        warehouse.append(local_frame(spark, [(run_id, attempt, *astuple(result))], LOG_COLUMNS), result_log)
+        entry = local_frame(spark, [(run_id, attempt, *astuple(result))], LOG_COLUMNS)
+        warehouse.append(entry, result_log)
         return result
 
     done = {target for target, row in earlier.items() if row.status == SUCCESS}
@@ -61,7 +62,9 @@ def load_outstanding(
     return run_concurrently(spark, load_and_record, outstanding, concurrency)
 
 
-def run_status(warehouse: ParquetWarehouse, run_id: str, result_log: Target = RESULT_LOG) -> DataFrame:
+def run_status(
+    warehouse: ParquetWarehouse, run_id: str, result_log: Target = RESULT_LOG
+) -> DataFrame:
     """Per target of a run: ``first_status``, ``attempts``, and the last attempt's result."""
     return (
         warehouse.read(result_log)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 
 from tableferry.errors import InvalidSpec
 from tableferry.functions.frames import union_all
-from tableferry.functions.joins import keep_keys
+from tableferry.functions.joins import KeySet
 from tableferry.functions.names import column
 from tableferry.operators.load import TABLES_IN_FLIGHT, prepare_targets, read_source
 from tableferry.plans.specs import LoadSpec
@@ -48,7 +48,7 @@ def copy_subset(
             warehouse.read_version(taken[table]).select(column(name).alias("key"))
             for table, name in take.named_by
         ]
-        rows = keep_keys(read_source(source, take.spec), take.column, union_all(named or [seed]))
+        rows = KeySet(union_all(named or [seed])).keep(read_source(source, take.spec), take.column)
         taken[take.spec.source_table] = warehouse.stage(rows, take.spec.target)
 
     try:

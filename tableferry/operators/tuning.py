@@ -71,8 +71,9 @@ def tune_loads(
             if _is_better(trials[candidate], trials[best]):
                 best = candidate
 
+    chosen = best if trials[best].status == SUCCESS else None
     report = [
-        (number, *astuple(settings), connections(settings), *astuple(trial), settings == best and trial.status == SUCCESS)
+        (number, *astuple(settings), connections(settings), *astuple(trial), settings == chosen)
         for number, (settings, trial) in enumerate(trials.items(), start=1)
     ]
     return local_frame(
@@ -89,7 +90,9 @@ def _is_better(trial: Trial, best: Trial) -> bool:
     return best.status != SUCCESS or trial.seconds < best.seconds * (1 - REQUIRED_GAIN)
 
 
-def _time_copy(source: Source, warehouse: ParquetWarehouse, specs: Sequence[LoadSpec], settings: Settings) -> Trial:
+def _time_copy(
+    source: Source, warehouse: ParquetWarehouse, specs: Sequence[LoadSpec], settings: Settings
+) -> Trial:
     staged: list[Version] = []
 
     def copy(spec: LoadSpec) -> int:

@@ -29,9 +29,10 @@ def discover_specs(
         spec = LoadSpec(*name, Target(target_schema, re.sub(r"\W", "_", name[1], flags=re.ASCII)))
         try:
             table = source.open(*name)
-            ranges = min(math.ceil(table.extent().first().row_count / rows_per_range), max_ranges)
+            row_count = table.extent().collect()[0].row_count
         except Exception:
             return spec
+        ranges = min(math.ceil(row_count / rows_per_range), max_ranges)
         key = next((field.name for field in table.schema if is_splittable(field.dataType)), None)
         if ranges <= 1 or key is None:
             return spec

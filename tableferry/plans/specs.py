@@ -70,7 +70,7 @@ class LoadSpec:
     mode: str = DEFAULT_MODE
     bounds: tuple | None = None
     columns: tuple[str, ...] | None = None
-    matching: Mapping[str, object] = field(default_factory=dict)
+    matching: Mapping[str, object] = field(default_factory=dict, hash=False)
     where: str | None = None
 
     def __post_init__(self):

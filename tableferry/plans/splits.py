@@ -1,14 +1,10 @@
-"""Judging and planning splits from how a key's values are distributed.
+"""Measuring and planning splits from how a key's values are distributed.
 
 A parallel read is as slow as its fullest range. Every function here reads only the key columns
 and reduces them inside each task, so its shuffles don't grow with the number of distinct keys.
 """
 
-import math
-from bisect import bisect_left, bisect_right
 from collections.abc import Sequence
-from itertools import accumulate
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +12,8 @@ from pyspark.sql.types import IntegralType
 
 from tableferry.functions.frames import local_frame
 from tableferry.functions.names import column
-from tableferry.plans.ranges import integer_cuts
+from tableferry.plans.ranges import KeyRange, integer_cuts
+from tableferry.sources.base import as_key
 from tableferry.sources.dialects import range_number
 
 # Sketch sizes that keep a quantile within about 0.1% of its rank.
@@ -24,16 +21,24 @@ KLL_SIZE = 4096
 PERCENTILE_ACCURACY = 10_000
 # Sketches of the scan tasks are merged in this many groups before the final merge.
 MERGE_GROUPS = 64
-LEVELS_PER_PASS = 10
 
 
-def equal_width_counts(rows: DataFrame, names: Sequence[str], count: int) -> DataFrame:
-    """How ``count`` ranges of equal width would divide the rows, for each integer column.
+def rows_per_range(rows: DataFrame, name: str, ranges: Sequence[KeyRange]) -> dict[KeyRange, int]:
+    """The ranges of a complete split that hold any of the rows, ascending, with their counts."""
+    range_no = range_number(name, [key_range.start for key_range in ranges[1:]])
+    counts = rows.select(range_no.alias("range_no")).groupBy("range_no").count().collect()
+    return {ranges[number]: count for number, count in sorted(counts)}
 
-    Returns ``column_name``, ``range_no``, ``row_count`` and ``null_rows``, empty ranges
-    included. Nulls fall into range 0, as they do in a load.
+
+def equal_width_counts(
+    rows: DataFrame, table_name: str, names: Sequence[str], count: int
+) -> DataFrame:
+    """How ``count`` ranges of equal width would divide a table, for each of its integer columns.
+
+    Returns ``table_name``, ``column_name``, ``range_no``, ``row_count`` and ``null_rows``, empty
+    ranges included. Nulls fall into range 0, as they do in a load.
     """
-    bounds = rows.select(*(F.array(F.min(column(n)), F.max(column(n))) for n in names)).first()
+    bounds = rows.select(*(F.array(F.min(column(n)), F.max(column(n))) for n in names)).collect()
     placed = [
         F.struct(
             F.lit(name).alias("column_name"),
@@ -41,7 +46,7 @@ def equal_width_counts(rows: DataFrame, names: Sequence[str], count: int) -> Dat
             F.lit(1).cast("bigint").alias("row_count"),
             column(name).isNull().cast("bigint").alias("null_rows"),
         )
-        for name, (lo, hi) in zip(names, bounds)
+        for name, (lo, hi) in zip(names, bounds[0])
     ]
     empty_ranges = local_frame(
         rows.sparkSession,
@@ -51,32 +56,29 @@ def equal_width_counts(rows: DataFrame, names: Sequence[str], count: int) -> Dat
     return (
         rows.select(F.inline(F.array(*placed)))
         .unionByName(empty_ranges)
-        .groupBy("column_name", "range_no")
+        .groupBy(F.lit(table_name).alias("table_name"), "column_name", "range_no")
         .agg(F.sum("row_count").alias("row_count"), F.sum("null_rows").alias("null_rows"))
     )
 
 
-def range_skew(rows: DataFrame, name: str, count: int) -> DataFrame:
-    """``range_no``, ``row_count`` and ``load_factor``, which is 1 for a fair share of the rows."""
-    table_rows = F.sum("row_count").over(Window.partitionBy("column_name"))
-    load_factor = F.try_divide(F.col("row_count") * count, table_rows)
-    counts = equal_width_counts(rows, [name], count)
-    return counts.select("range_no", "row_count", load_factor.alias("load_factor"))
+def with_load_factor(counts: DataFrame) -> DataFrame:
+    """Add to ``equal_width_counts`` each range's ``load_factor``: 1 is a fair share of the rows."""
+    split = Window.partitionBy("table_name", "column_name")
+    ranges, table_rows = F.count("*").over(split), F.sum("row_count").over(split)
+    return counts.withColumn("load_factor", F.try_divide(F.col("row_count") * ranges, table_rows))
 
 
-def rank_columns(rows: DataFrame, names: Sequence[str], count: int) -> DataFrame:
-    """Rank split candidates by their fullest range; ``choice_no`` 1 would be read fastest."""
-    summary = (
-        equal_width_counts(rows, names, count)
-        .groupBy("column_name")
-        .agg(
-            F.sum("null_rows").alias("null_rows"),
-            F.count_if(F.col("row_count") > 0).cast("int").alias("used_ranges"),
-            F.max("row_count").alias("largest_range_rows"),
-        )
+def rank_columns(counts: DataFrame) -> DataFrame:
+    """Rank each table's columns in ``equal_width_counts`` by their fullest range.
+
+    The column with ``choice_no`` 1 would be read fastest.
+    """
+    summary = counts.groupBy("table_name", "column_name").agg(
+        F.sum("null_rows").alias("null_rows"),
+        F.count_if(F.col("row_count") > 0).cast("int").alias("used_ranges"),
+        F.max("row_count").alias("largest_range_rows"),
     )
-    # One row per candidate column, so a single window is small.
-    order = Window.partitionBy(F.lit(0)).orderBy("largest_range_rows", "column_name")
+    order = Window.partitionBy("table_name").orderBy("largest_range_rows", "column_name")
     return summary.withColumn("choice_no", F.row_number().over(order))
 
 
@@ -85,94 +87,20 @@ def balanced_cuts(rows: DataFrame, name: str, count: int) -> list:
 
     A cut repeats where one value holds more than a range's share.
     """
+    if count == 1:
+        return []
     shares = [number / count for number in range(1, count)]
     keys = rows.select(column(name).alias("key")).where(F.col("key").isNotNull())
-    if not shares:
-        return []
-    if not isinstance(keys.schema["key"].dataType, IntegralType):
-        return keys.agg(F.percentile_approx("key", shares, PERCENTILE_ACCURACY)).first()[0] or []
+    field = keys.schema["key"]
+    if not isinstance(field.dataType, IntegralType):
+        cuts = keys.agg(F.percentile_approx("key", shares, PERCENTILE_ACCURACY)).collect()[0][0]
+        return [as_key(field, cut) for cut in cuts or []]
 
     # percentile_approx works on doubles, which can't tell large 64-bit ids apart.
     sketches = keys.groupBy(F.spark_partition_id() % MERGE_GROUPS).agg(
         F.kll_sketch_agg_bigint(F.col("key").cast("bigint"), KLL_SIZE).alias("sketch")
     )
-    merged = sketches.agg(F.kll_merge_agg_bigint("sketch").alias("sketch"), F.count("*").alias("parts"))
-    quantiles = F.kll_sketch_get_quantile_bigint("sketch", F.lit(shares))
-    last_keys = merged.select(F.when(F.col("parts") > 0, quantiles)).first()[0] or []
+    quantiles = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch"), F.lit(shares))
+    last_keys = sketches.agg(F.when(F.count("*") > 0, quantiles)).collect()[0][0]
     # A quantile is the last key of its range, so the next range starts just above it.
-    return [key + 1 for key in last_keys]
-
-
-class Span(NamedTuple):
-    """Integer keys from ``lo`` to ``hi`` inclusive, reached after ``depth`` halvings."""
-
-    lo: int
-    hi: int
-    depth: int
-    row_count: int
-
-    def exceeds(self, limit: int) -> bool:
-        return self.row_count > limit and self.lo < self.hi
-
-
-def bisect_ranges(rows: DataFrame, name: str, parts: int) -> DataFrame:
-    """Halve an integer key's span until no range holds more than 1/``parts`` of the keyed rows.
-
-    Only a range of one value can stay larger, which isolates hot keys, and empty stretches are
-    left out. Returns ``range_no`` (from 1; 0 for the rows without a key), ``lo``, ``hi``,
-    ``depth`` and ``row_count``.
-
-    Fewer than ``parts`` ranges can be too large at a time. Each pass counts their descendants
-    ten levels down, so 64-bit keys need at most seven passes.
-    """
-    keys = rows.select(column(name).cast("bigint").alias("key"))
-    lo, hi, keyed, total = keys.agg(F.min("key"), F.max("key"), F.count("key"), F.count("*")).first()
-    limit = math.ceil(keyed / parts)
-
-    spans = [Span(lo, hi, 0, keyed)] if keyed else []
-    while too_large := [span for span in spans if span.exceeds(limit)]:
-        cells = _count_descendants(keys, too_large)
-        spans = sorted([*(set(spans) - set(too_large)), *_descend(too_large, cells, limit)])
-
-    ranges = [(number, *span) for number, span in enumerate(spans, start=1)]
-    unkeyed = [(0, None, None, 0, total - keyed)] if total > keyed else []
-    return local_frame(
-        rows.sparkSession,
-        unkeyed + ranges,
-        "range_no int, lo bigint, hi bigint, depth int, row_count bigint",
-    )
-
-
-def _count_descendants(keys: DataFrame, spans: Sequence[Span]) -> list[tuple[int, int]]:
-    """The ascending (lo, rows) of the spans' non-empty descendants ``LEVELS_PER_PASS`` down."""
-    starts, ends = (", ".join(f"{end}L" for end in ends) for ends in list(zip(*spans))[:2])
-    cells = (
-        keys.withColumn("span", range_number("key", [span.lo for span in spans[1:]]))
-        .selectExpr("key", f"array({starts})[span] AS lo", f"array({ends})[span] AS hi")
-        .where("key BETWEEN lo AND hi")
-    )
-    # floor((lo + hi) / 2) without leaving 64 bits.
-    middle = "((lo & hi) + shiftright(lo ^ hi, 1))"
-    for _ in range(LEVELS_PER_PASS):
-        cells = cells.selectExpr(
-            "key", f"IF(key > {middle}, {middle} + 1, lo) AS lo", f"IF(key > {middle}, hi, {middle}) AS hi"
-        )
-    return sorted(map(tuple, cells.groupBy("lo").count().collect()))
-
-
-def _descend(spans: Sequence[Span], cells: list[tuple[int, int]], limit: int) -> list[Span]:
-    """Halve the spans that exceed the limit, as far as the counted cells reach."""
-    starts = [start for start, _ in cells]
-    rows_before = [0, *accumulate(rows for _, rows in cells)]
-
-    def halves(span: Span) -> list[Span]:
-        middle = (span.lo + span.hi) // 2
-        return [
-            Span(lo, hi, span.depth + 1, rows)
-            for lo, hi in ((span.lo, middle), (middle + 1, span.hi))
-            if (rows := rows_before[bisect_right(starts, hi)] - rows_before[bisect_left(starts, lo)])
-        ]
-
-    for _ in range(LEVELS_PER_PASS):
-        spans = [part for span in spans for part in (halves(span) if span.exceeds(limit) else [span])]
-    return list(spans)
+    return [key + 1 for key in last_keys or []]

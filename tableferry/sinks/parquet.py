@@ -13,7 +13,8 @@ appends to an existing table may overlap.
 """
 
 import json
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from urllib.parse import unquote
 from uuid import uuid4
@@ -32,6 +33,8 @@ from tableferry.sinks.warehouse import Warehouse
 SESSION_CATALOG = "spark_catalog"
 LAYOUT_PROPERTY = "tableferry.layout"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Readers skip folders whose name starts with an underscore.
+PENDING = "_pending-"
 
 # Suffixes of the two catalog entries that exist while a table's definition is exchanged.
 INCOMING = "__ferry_incoming"
@@ -82,9 +85,9 @@ class ParquetWarehouse(Warehouse):
         return self.spark.table(self._visible_name(target) or self.name(target))
 
     def targets(self, schema: str, catalog: str = "") -> list[Target]:
-        entries = super().targets(schema, catalog)
-        tables = {entry.table.removesuffix(OUTGOING) for entry in entries}
-        return [Target(schema, name, catalog) for name in sorted(tables) if not name.endswith(INCOMING)]
+        entries = [entry.table for entry in super().targets(schema, catalog)]
+        tables = {entry.removesuffix(OUTGOING) for entry in entries if not entry.endswith(INCOMING)}
+        return [Target(schema, table, catalog) for table in sorted(tables)]
 
     def create_if_missing(
         self, schema: StructType, target: Target, partition_column: str | None = None
@@ -94,9 +97,12 @@ class ParquetWarehouse(Warehouse):
         if version is None:
             version = replace(self.combine(target, schema, {}), partition_column=partition_column)
             self.publish(version)
+        _expect_layout(version, partition_column)
         return version
 
-    def overwrite(self, rows: DataFrame, target: Target, partition_column: str | None = None) -> None:
+    def overwrite(
+        self, rows: DataFrame, target: Target, partition_column: str | None = None
+    ) -> None:
         self.publish(self.stage(rows, target, partition_column))
 
     def append(
@@ -109,18 +115,17 @@ class ParquetWarehouse(Warehouse):
         types as needed; its old files are widened as they are read.
         """
         before = self._describe(target)
-        if before and before.partition_column:
-            raise InvalidSpec(f"{target} is stored in partitions, which are replaced, not appended to")
         part = f"load-{check_name(load_id) if load_id else uuid4().hex}"
         if before is None:
             first = self.stage(rows, target)
             self.publish(self.combine(target, first.schema, {part: first.folder}))
             return
+        _expect_layout(before, None)
         if self._folders.exists(f"{before.folder}/{part}"):
             return
 
-        after = replace(before, schema=grown_schema(before.schema, rows.schema)) if grow_schema else before
-        pending = f"{before.folder}/_pending-{uuid4().hex}"
+        schema = grown_schema(before.schema, rows.schema) if grow_schema else before.schema
+        after, pending = replace(before, schema=schema), f"{before.folder}/{PENDING}{uuid4().hex}"
         self._write_files(fit_to(rows, after.schema), pending)
         try:
             if after != before:
@@ -134,7 +139,9 @@ class ParquetWarehouse(Warehouse):
         self._unpublished.discard(pending)
         self.spark.catalog.refreshTable(self.name(target))
 
-    def stage(self, rows: DataFrame, target: Target, partition_column: str | None = None) -> Version:
+    def stage(
+        self, rows: DataFrame, target: Target, partition_column: str | None = None
+    ) -> Version:
         """Write rows as a version of the target that no reader sees until it is published."""
         folder = self._new_folder(target)
         self._write_files(rows, folder, partition_column)
@@ -162,6 +169,15 @@ class ParquetWarehouse(Warehouse):
         reader = self.spark.read.schema(version.schema).option("recursiveFileLookup", "true")
         return reader.parquet(version.folder)
 
+    @contextmanager
+    def working_copy(self, rows: DataFrame, target: Target) -> Iterator[DataFrame]:
+        """The rows, evaluated once and kept beside the target's files until the block ends."""
+        version = self.stage(rows, target)
+        try:
+            yield self.read_version(version)
+        finally:
+            self.discard(version)
+
     def discard(self, version: Version) -> None:
         """Remove a version that this warehouse object staged and never published."""
         self._remove_unpublished(version.folder)
@@ -204,17 +220,24 @@ class ParquetWarehouse(Warehouse):
     def unused_folders(self, target: Target) -> list[str]:
         """The target's superseded or abandoned folders.
 
-        The library leaves them in place. They can be expired once no reader or load is using them.
+        The library leaves them in place. Expire them once no reader or load can be using them.
         """
         table_folder = self._table_folder(target)
         if not self._folders.exists(table_folder):
             return []
         version = self.current(target)
-        in_use = {version.folder} if version else set()
-        if version:
-            in_use.update(folder.rpartition("/")[0] for folder in version.partitions.values())
-        folders = [f"{table_folder}/{name}" for name in self._folders.children(table_folder)]
-        return [folder for folder in folders if folder not in in_use]
+        in_use = {version.folder, *version.partitions.values()} if version else set()
+
+        def unused_below(parent: str) -> Iterator[str]:
+            for name in self._folders.children(parent):
+                folder = f"{parent}/{name}"
+                if name.startswith(PENDING) or ("=" in name and folder not in in_use):
+                    yield folder
+                elif parent == table_folder:
+                    is_used = any(used.startswith(folder) for used in in_use)
+                    yield from unused_below(folder) if is_used else [folder]
+
+        return list(unused_below(table_folder))
 
     def _stored_schema_name(self, schema: str, catalog: str) -> str:
         scope = "" if catalog.lower() in ("", SESSION_CATALOG) else f"{catalog}__"
@@ -229,10 +252,10 @@ class ParquetWarehouse(Warehouse):
     def _new_folder(self, target: Target) -> str:
         return f"{self._table_folder(target)}/v-{uuid4().hex}"
 
-    def _write_files(self, rows: DataFrame, folder: str, partition_column: str | None = None) -> None:
+    def _write_files(self, rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
         self._unpublished.add(folder)
         try:
-            rows.write.parquet(folder, partitionBy=partition_column)
+            rows.write.parquet(folder, partitionBy=partition_by)
         except Exception:
             self._remove_unpublished(folder)
             raise
@@ -262,10 +285,11 @@ class ParquetWarehouse(Warehouse):
             raise TargetExists(f"{target} exists but is not a table of this warehouse")
         partition_column = next(iter(details.get("partition_columns", [])), None)
         schema = stored_schema(self.spark.table(name).schema)
-        return Version(target, schema, unquote(details["location"]), partition_column)
+        return Version(target, schema, details["location"], partition_column)
 
     def _details(self, subject: str) -> dict:
-        return json.loads(self.spark.sql(f"DESCRIBE TABLE EXTENDED {subject} AS JSON").collect()[0][0])
+        [(details,)] = self.spark.sql(f"DESCRIBE TABLE EXTENDED {subject} AS JSON").collect()
+        return json.loads(details)
 
     def _partition_folders(
         self, version: Version, skip: Iterable[str | None] = ()
@@ -275,7 +299,7 @@ class ParquetWarehouse(Warehouse):
         values = list({_partition_value(partition) for (partition,) in listing} - set(skip))
 
         def folder_of(value: str | None) -> str:
-            return unquote(self._details(f"{name} {_partition_clause(version, value)}")["location"])
+            return self._details(f"{name} {_partition_clause(version, value)}")["location"]
 
         return dict(zip(values, run_concurrently(self.spark, folder_of, values)))
 
@@ -334,6 +358,12 @@ class ParquetWarehouse(Warehouse):
         self.spark.sql(f"ALTER TABLE {name} RENAME TO {new_name.partition('.')[2]}")
 
 
+def _expect_layout(version: Version, partition_column: str | None) -> None:
+    if version.partition_column != partition_column:
+        layout = version.partition_column or "no column"
+        raise InvalidSpec(f"{version.target} is partitioned by {layout}, unlike this write")
+
+
 def _partition_value(folder_name: str) -> str | None:
     value = unquote(folder_name.partition("=")[2])
     return None if value == NULL_PARTITION else value

@@ -74,16 +74,13 @@ class Warehouse(ABC):
 
     def row_counts(self, targets: Iterable[Target]) -> DataFrame:
         """``target`` and ``row_count`` of stored tables; the count is null for a missing one."""
-        missing = local_frame(self.spark, [(None,)], "row_count bigint")
-        return union_all(
-            labelled(
-                self.read(target).agg(F.count("*").alias("row_count"))
-                if self.exists(target)
-                else missing,
-                target=str(target),
-            )
-            for target in targets
-        )
+
+        def count(target: Target) -> DataFrame:
+            if self.exists(target):
+                return self.read(target).agg(F.count("*").alias("row_count"))
+            return local_frame(self.spark, [(None,)], "row_count bigint")
+
+        return union_all(labelled(count(target), target=str(target)) for target in targets)
 
     def column_catalog(self, schemas: Iterable[str], catalog: str = "") -> DataFrame:
         """One row per column of every table in the schemas, as the catalog records it."""

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, StructField, StructType, TimestampType
 
 from tableferry.errors import InvalidSpec, UnknownName
 from tableferry.functions.frames import local_frame
@@ -42,8 +42,19 @@ class SourceTable(ABC):
         """Have the source compute expressions, written in its dialect, over the table."""
 
     @abstractmethod
+    def _first_rows(self, count: int) -> DataFrame:
+        """A read that is cheap to take ``count`` rows from."""
+
     def preview(self, count: int = 5) -> DataFrame:
-        """Any ``count`` rows, fetched without reading the rest."""
+        """Any ``count`` rows, numbered in ``row_no``, fetched without reading the rest."""
+        rows = self._first_rows(count)
+        # take() stops at the first split with enough rows; a limit inside a plan opens them all.
+        numbered = [
+            (number, *map(as_key, rows.schema, row))
+            for number, row in enumerate(rows.take(count), start=1)
+        ]
+        schema = StructType([StructField("row_no", IntegerType()), *rows.schema])
+        return local_frame(rows.sparkSession, numbered, schema)
 
     def field(self, name: str) -> StructField:
         """The column that a caller means by ``name``, in the source's spelling."""
@@ -94,7 +105,7 @@ class SourceTable(ABC):
         count = min(count, self.max_ranges)
         if count == 1:
             return ranges_at(field.name, [])
-        lo, hi = (as_key(field, bound) for bound in bounds or self.bounds(field.name).first())
+        lo, hi = (as_key(field, bound) for bound in bounds or self.bounds(name).collect()[0])
         return ranges_at(field.name, equal_width_cuts(lo, hi, count))
 
 
@@ -123,12 +134,12 @@ class Source(ABC):
     def table(self, schema: str, table: str) -> SourceTable:
         """Open a table, ignoring case where that is unambiguous.
 
-        Names are looked up in the source's own listing, so a caller's text never reaches SQL or
-        a file path.
+        The names are only ever names: a caller's text is never run as SQL or used as a path.
         """
         listing = self.table_names(schema)
         stored_schema = match_name(schema, (owner for owner, _ in listing))
-        stored_table = match_name(table, (name for owner, name in listing if owner == stored_schema))
+        in_schema = (name for owner, name in listing if owner == stored_schema)
+        stored_table = match_name(table, in_schema)
         if stored_table is None:
             raise UnknownName(f"the source has no table {table!r} in schema {schema!r}")
         return self.open(stored_schema, stored_table)
@@ -149,7 +160,7 @@ class Source(ABC):
 
 
 def as_key(field: StructField, value: object) -> object:
-    """A collected value as the end of a key range.
+    """A collected value in a form that can go back into Spark or SQL unchanged.
 
     Spark hands zoned timestamps to Python in local time, which daylight saving makes ambiguous.
     """

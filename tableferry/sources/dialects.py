@@ -1,6 +1,6 @@
 """The few places where the SQL sent to a source differs between products."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, timezone
 from decimal import Decimal
@@ -24,6 +24,9 @@ class Dialect:
         opening, closing = self.quotes
         return ".".join(opening + part.replace(closing, closing * 2) + closing for part in parts)
 
+    def aliased(self, expressions: Mapping[str, str]) -> list[str]:
+        return [f"{sql} AS {self.quote(name)}" for name, sql in expressions.items()]
+
     def function(self, name: str, argument: str) -> str:
         return f"{{fn {name}({argument})}}"
 

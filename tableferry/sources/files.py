@@ -50,12 +50,11 @@ class FrameTable(SourceTable):
         return replace(self, rows=self.rows.where(SPARK.condition(join_adjacent(ranges))))
 
     def evaluate(self, distinct: bool = False, **expressions: str) -> DataFrame:
-        rows = self.rows.selectExpr(*(f"{sql} AS {quoted(name)}" for name, sql in expressions.items()))
+        rows = self.rows.selectExpr(*SPARK.aliased(expressions))
         return rows.distinct() if distinct else rows
 
-    def preview(self, count: int = 5) -> DataFrame:
-        # take() stops at the first split with enough rows; a limit inside a plan opens them all.
-        return self.rows.sparkSession.createDataFrame(self.rows.take(count), self.schema)
+    def _first_rows(self, count: int) -> DataFrame:
+        return self.rows
 
 
 class FileSource(Source):

@@ -8,8 +8,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tableferry.functions.frames import newest_rows
-from tableferry.functions.names import column, quoted
-from tableferry.operators.merge import upsert
+from tableferry.functions.joins import KeySet
+from tableferry.functions.names import column
+from tableferry.operators.merge import create_for_upserts, upsert
 from tableferry.plans.specs import Target
 from tableferry.sinks import ByMonth, ParquetWarehouse
 
@@ -31,31 +32,35 @@ def append_stream(
     warehouse.create_if_missing(stream.schema, target)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        # Batch numbers start again with every new checkpoint; the query's id tells them apart.
-        query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        warehouse.append(batch, target, load_id=f"{query_id.replace('-', '')}_{batch_id}")
+        warehouse.append(batch, target, load_id=_load_id(warehouse.spark, batch_id))
 
     return for_each_batch(stream, land, checkpoint)
 
 
 def append_unseen_stream(
-    stream: DataFrame, warehouse: ParquetWarehouse, target: Target, checkpoint: str, keys: Sequence[str]
+    stream: DataFrame,
+    warehouse: ParquetWarehouse,
+    target: Target,
+    checkpoint: str,
+    keys: Sequence[str],
 ) -> DataStreamWriter:
     """Append only rows whose ``keys`` have not landed yet, however long ago that was.
 
     The target itself is the memory, so no streaming state grows with it and rows of other loads
-    count too. Only its key columns are read, and only between the batch's least and greatest
-    first key, which lets Parquet skip the rest when keys rise with time.
+    count too. Only its key columns are read, and only for the batch's values of the first key,
+    which must be filled.
     """
     warehouse.create_if_missing(stream.schema, target)
-    lead = column(keys[0])
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        lo, hi = batch.agg(F.min(lead), F.max(lead)).first()
-        landed = warehouse.read(target).where(lead.between(lo, hi) | lead.isNull())
-        seen = [F.col(quoted("new", key)).eqNullSafe(F.col(quoted("landed", key))) for key in keys]
-        unseen = batch.dropDuplicates(list(keys)).alias("new").join(landed.alias("landed"), seen, "left_anti")
-        warehouse.append(unseen, target)
+        stored_keys = warehouse.read(target).select(*map(column, keys))
+        landed = KeySet(batch.select(column(keys[0]))).keep(stored_keys, keys[0])
+        # One aggregate drops both the repeats inside the batch and the rows that have landed.
+        pooled = batch.withColumn("_landed", F.lit(False)).unionByName(
+            landed.withColumn("_landed", F.lit(True)), allowMissingColumns=True
+        )
+        unseen = newest_rows(pooled, keys, ["_landed"]).where(~F.col("_landed")).drop("_landed")
+        warehouse.append(unseen, target, load_id=_load_id(warehouse.spark, batch_id))
 
     return for_each_batch(stream, land, checkpoint)
 
@@ -73,20 +78,12 @@ def upsert_stream(
     """Keep each key's highest revision, in whatever order and however often versions arrive.
 
     ``wins_ties`` names a boolean column, not stored, that marks rows which also replace a row
-    of the same revision. With a ``layout`` a batch rewrites only the months that it changes.
+    of the same revision. With a ``layout`` a batch rewrites only the months that it touches.
     """
-    hints = [wins_ties] if wins_ties else []
-    stored = stream.drop(*hints)
-    warehouse.create_if_missing((layout.add_to(stored) if layout else stored).schema, target, layout and layout.name)
-
-    incoming, held = F.col(quoted("incoming", revision)), F.col(quoted("stored", revision))
-    is_newer = incoming > held
-    if wins_ties:
-        is_newer |= (incoming == held) & F.col(quoted("incoming", wins_ties))
+    create_for_upserts(warehouse, target, stream, layout, wins_ties)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        changes = newest_rows(batch, [key], [revision, *hints])
-        upsert(warehouse, target, changes, key, layout, is_newer, hints)
+        upsert(warehouse, target, batch, key, layout, revision, wins_ties)
 
     return for_each_batch(stream, land, checkpoint)
 
@@ -95,3 +92,9 @@ def for_each_batch(
     stream: DataFrame, land: Callable[[DataFrame, int], None], checkpoint: str
 ) -> DataStreamWriter:
     return stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
+
+
+def _load_id(spark: SparkSession, batch_id: int) -> str:
+    """Batch numbers start again with every new checkpoint; the query's id tells them apart."""
+    query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+    return f"{query_id.replace('-', '')}_{batch_id}"

@@ -11,7 +11,7 @@ from tableferry.streaming.landing import for_each_batch
 
 
 def daily_progress(rows: DataFrame, key: str, changed_at: str) -> DataFrame:
-    """``load_day``, ``row_count``, ``first_id``, ``last_id`` and ``newest`` of a stream or table."""
+    """Rows, key bounds and newest change per day, of a stream or of the table to check it by."""
     return rows.groupBy(column(changed_at).cast("date").alias("load_day")).agg(
         F.count("*").alias("row_count"),
         F.min(column(key)).alias("first_id"),
@@ -21,7 +21,12 @@ def daily_progress(rows: DataFrame, key: str, changed_at: str) -> DataFrame:
 
 
 def progress_stream(
-    stream: DataFrame, warehouse: ParquetWarehouse, target: Target, checkpoint: str, key: str, changed_at: str
+    stream: DataFrame,
+    warehouse: ParquetWarehouse,
+    target: Target,
+    checkpoint: str,
+    key: str,
+    changed_at: str,
 ) -> DataStreamWriter:
     """Keep ``daily_progress`` in a table that is replaced after every batch.
 
