@@ -44,7 +44,9 @@ def read_source(source: Source, spec: LoadSpec) -> DataFrame:
 
 def counted(warehouse: Warehouse, target: Target) -> LoadResult:
     """The result of a finished load, with the rows found by reading its target back."""
-    return LoadResult(str(target), warehouse.read(target).count(), SUCCESS)
+    result = LoadResult(str(target), warehouse.read(target).count(), SUCCESS)
+    log.info("%s", result.to_json())
+    return result
 
 
 def attempt_load(
@@ -69,11 +71,11 @@ def attempt_load(
             else:
                 warehouse.write(rows, target, mode)
         step = "count"
-        result = counted(warehouse, target)
+        return counted(warehouse, target)
     except Exception as error:
         message = f"{step}: {describe_error(error, source.secrets)}"
-        result = LoadResult(str(target), 0, FAILED, message)
-    log.info("%s", result.to_json())
+    result = LoadResult(str(target), 0, FAILED, message)
+    log.warning("%s", result.to_json())
     return result
 
 

@@ -19,11 +19,13 @@ class KeyRange:
     """The rows with ``start <= column < end``.
 
     None leaves a side open, and a range that is open below also takes the rows without a value.
+    ``part`` narrows the range further, by a range of another column.
     """
 
     column: str
     start: Any = None
     end: Any = None
+    part: "KeyRange | None" = None
 
 
 def is_splittable(data_type: DataType) -> bool:
@@ -40,8 +42,10 @@ def join_adjacent(ranges: Sequence[KeyRange]) -> list[KeyRange]:
     """The same rows in fewer ranges, given ranges of one column in ascending order."""
     joined: list[KeyRange] = []
     for current in ranges:
-        if joined and joined[-1].end is not None and joined[-1].end == current.start:
-            joined[-1] = replace(joined[-1], end=current.end)
+        last = joined[-1] if joined else None
+        touches = last and last.end is not None and last.end == current.start
+        if touches and last.part == current.part:
+            joined[-1] = replace(last, end=current.end)
         else:
             joined.append(current)
     return joined

@@ -78,7 +78,7 @@ class SourceTable(ABC):
 
     def extent(self, changed_at: str | None = None) -> DataFrame:
         """One row with ``row_count`` and, given a column, its greatest value as ``newest``."""
-        measures = {"row_count": f"CAST({self.dialect.count_rows} AS DECIMAL(19, 0))"}
+        measures = {"row_count": self.dialect.count_rows}
         if changed_at:
             measures["newest"] = f"MAX({self.dialect.quote(self.field(changed_at).name)})"
         extent = self.evaluate(**measures)
@@ -159,6 +159,11 @@ class Source(ABC):
         )
 
 
+def as_subquery(sql: str) -> str:
+    """A caller's statement in parentheses, even if it ends in a semicolon or a comment."""
+    return f"(\n{sql.strip().removesuffix(';')}\n)"
+
+
 def as_key(field: StructField, value: object) -> object:
     """A collected value in a form that can go back into Spark or SQL unchanged.
 

@@ -1,7 +1,7 @@
 """The few places where the SQL sent to a source differs between products."""
 
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
@@ -49,6 +49,9 @@ class Dialect:
         return " OR ".join(f"({self._in_range(key_range)})" for key_range in ranges) or "1 = 0"
 
     def _in_range(self, key_range: KeyRange) -> str:
+        if key_range.part:
+            whole = self._in_range(replace(key_range, part=None))
+            return f"({whole}) AND ({self._in_range(key_range.part)})"
         name, start, end = self.quote(key_range.column), key_range.start, key_range.end
         if start is None:
             return "1 = 1" if end is None else f"{name} < {self.literal(end)} OR {name} IS NULL"

@@ -14,7 +14,7 @@ from tableferry.functions.frames import union_all
 from tableferry.functions.names import quoted
 from tableferry.plans.ranges import KeyRange, join_adjacent
 from tableferry.plans.specs import DEFAULT_FETCH_SIZE
-from tableferry.sources.base import Source, SourceTable
+from tableferry.sources.base import Source, SourceTable, as_subquery
 from tableferry.sources.dialects import SPARK
 
 SUFFIX = ".parquet"
@@ -78,6 +78,13 @@ class FileSource(Source):
             if owner.lower() == schema.lower() and fnmatchcase(table, pattern)
         ][:limit]
 
+    def table(self, schema: str, table: str) -> SourceTable:
+        # A plain name can't lead out of the folder, so it needs no listing to be trusted.
+        is_plain = re.fullmatch(r"\w+", table) and fnmatchcase(table, self._schemas.get(schema, ""))
+        if is_plain and self._folders.exists(self._path(table)):
+            return self.open(schema, table)
+        return super().table(schema, table)
+
     def open(self, schema: str, table: str) -> FrameTable:
         path = self._path(table)
         is_small = self._folders.size(path) <= SMALL_TABLE_BYTES
@@ -95,7 +102,7 @@ class FileSource(Source):
             if re.search(re.escape(table), sql, re.IGNORECASE)
         ]
         prefix = f"WITH {', '.join(bindings)} " if bindings else ""
-        return self.spark.sql(f"{prefix}SELECT * FROM (\n{sql}\n)")
+        return self.spark.sql(f"{prefix}SELECT * FROM {as_subquery(sql)}")
 
     def _path(self, table: str) -> str:
         return f"{self._folders.root}/{table}{SUFFIX}"

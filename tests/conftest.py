@@ -25,7 +25,9 @@ def spark(tmp_path_factory):
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("OFF")
-    session._jvm.java.lang.System.setProperty("derby.stream.error.file", str(scratch / "derby.log"))
+    java = session._jvm.java
+    java.lang.System.setProperty("derby.stream.error.file", str(scratch / "derby.log"))
+    java.util.TimeZone.setDefault(java.util.TimeZone.getTimeZone("UTC"))
     return session
 
 

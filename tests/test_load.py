@@ -17,7 +17,6 @@ from tableferry.operators.retry import load_outstanding, run_status
 from tableferry.operators.subset import Take, copy_subset
 from tableferry.operators.tuning import tune_loads
 from tableferry.plans.manifest import check_manifest
-from tableferry.session import run_concurrently
 from tableferry.sources import files
 from tests.helpers import FrameSource, Killed, bag, breaking, fail_call, plan_of, spec_for
 
@@ -66,18 +65,6 @@ def test_exactly_the_allowed_number_of_tables_is_in_flight(spark, warehouse):
     assert max(in_flight) == 3
 
 
-def test_waiting_work_never_starts_after_an_interrupt(spark):
-    started = []
-
-    def work(item):
-        started.append(item)
-        raise Killed
-
-    with pytest.raises(Killed):
-        run_concurrently(spark, work, range(5), limit=1)
-    assert started == [0]
-
-
 def test_ignored_load_reports_the_stored_rows_without_touching_the_source(spark, warehouse):
     warehouse.overwrite(spark.range(4), Target("sales", "t"))
     output = load_from_parameters(

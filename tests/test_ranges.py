@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
@@ -58,6 +59,14 @@ def test_only_touching_ranges_are_joined():
     assert join_adjacent([first, second, last]) == [KeyRange("k", None, 2), KeyRange("k", 3, None)]
 
 
+def test_a_divided_range_is_not_joined_with_its_neighbours():
+    first, last = ranges_at("k", [5])
+    parts = [replace(first, part=part) for part in ranges_at("id", [1])]
+
+    assert join_adjacent([*parts, last]) == [*parts, last]
+    assert Dialect().condition(parts[1:]) == '(("k" < 5 OR "k" IS NULL) AND ("id" >= 1))'
+
+
 def test_outer_ranges_are_open_and_the_first_takes_nulls():
     conditions = [Dialect().condition([part]) for part in ranges_at("k", [10, 20])]
     assert conditions == ['("k" < 10 OR "k" IS NULL)', '("k" >= 10 AND "k" < 20)', '("k" >= 20)']
