@@ -31,16 +31,16 @@ class KeySet:
         ).collect()[0]
         self.has_nulls, self.is_empty = nulls > 0, self._lo is None
         self._keys = keys.where(F.col("_key").isNotNull())
-        self._is_small = self.is_empty or size <= broadcast_bytes
+        self.is_small = self.is_empty or size <= broadcast_bytes
 
-    def keep(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose ``key`` is in the set."""
+    def keep(self, rows: DataFrame, key: str, is_unique: bool = False) -> DataFrame:
+        """The rows whose ``key`` is in the set. If it ``is_unique``, no key can be hot."""
         if self.is_empty:
             return rows.limit(0)
         if isinstance(self._keys.schema[0].dataType, IntegralType):
             # Unlike the join, this reaches the scan and lets it skip row groups or use an index.
             rows = rows.where(column(key).between(self._lo, self._hi))
-        return self._join(rows, key, "left_semi")
+        return self._join(rows, key, "left_semi", is_unique)
 
     def drop(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose ``key`` is null or not in the set."""
@@ -51,11 +51,13 @@ class KeySet:
         joined = self._join(rows, key, "left")
         return joined.withColumn(flag, F.col("_key").isNotNull()).drop("_key")
 
-    def _join(self, rows: DataFrame, key: str, how: str) -> DataFrame:
+    def _join(self, rows: DataFrame, key: str, how: str, is_unique: bool = False) -> DataFrame:
         matches = column(key) == F.col("_key")
-        if self._is_small:
+        if self.is_small:
             keys = self._keys.distinct() if how == "left" else self._keys
             return rows.join(F.broadcast(keys), matches, how)
+        if is_unique:
+            return rows.join(self._keys.distinct(), matches, how)
 
         # Rows of a hot or null key are spread by the task that read them, which a retry repeats
         # exactly. On the other side, only the hot keys are copied to meet them.

@@ -54,11 +54,12 @@ def append_missing_keys(
     """
     table = open_table(source, spec)
     ranges = table.equal_ranges(key, spec.num_partitions or 1)
+    warehouse.create_if_missing(read_table(table, spec, ranges).schema, spec.target)
     held = warehouse.read(spec.target).select(column(key)).distinct()
     absent = table.read(ranges, spec.fetchsize).select(column(key)).join(held, key, "left_anti")
     with warehouse.working_copy(absent, spec.target) as missing:
         if with_holes := list(rows_per_range(missing, key, ranges)):
-            rows = KeySet(missing).keep(read_table(table, spec, with_holes), key)
+            rows = KeySet(missing).keep(read_table(table, spec, with_holes), key, is_unique=True)
             warehouse.append(rows, spec.target)
 
 

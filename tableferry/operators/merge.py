@@ -40,7 +40,7 @@ def upsert(
 ) -> None:
     """Insert the rows of new keys and replace the stored rows of known ones, whole.
 
-    ``changes`` is evaluated once. Without ``revision`` it has one row per key, which always wins.
+    ``changes`` is evaluated once. Without ``revision`` a change always wins.
     With it, each key keeps its highest revision; at a tie the stored row stays, unless the
     boolean column ``wins_ties``, which is not stored, is true.
 
@@ -49,36 +49,42 @@ def upsert(
     """
     create_for_upserts(warehouse, target, changes, layout, wins_ties)
     table = warehouse.read(target)
-    # Among equal revisions the higher rank wins, and stored rows have rank 1.
-    rank = F.when(column(wins_ties), 2).otherwise(0) if wins_ties else F.lit(0)
-    ranked = changes.withColumn("_rank", rank).drop(*filter(None, [wins_ties]))
-    columns = (table.drop(layout.name) if layout else table).withColumn("_rank", F.lit(1)).schema
-
-    with warehouse.working_copy(fit_to(ranked, columns), target) as batch:
+    layout_columns = [layout.name] if layout else []
+    # Among equal revisions the higher rank wins.
+    stored = table.withColumn("_rank", F.lit(1))
+    wins = column(wins_ties) if wins_ties else F.lit(revision is None)
+    ranked = changes.withColumn("_rank", F.when(wins, 2).otherwise(0))
+    ranked = fit_to(ranked.drop(*filter(None, [wins_ties])), stored.drop(*layout_columns).schema)
+
+    with warehouse.working_copy(ranked, target) as batch:
         changed = KeySet(batch.select(column(key)))
         if changed.has_nulls:
             raise ValueError(f"a change has no {key}, so it can't be matched")
         if changed.is_empty:
             return
-
-        def merged(stored: DataFrame) -> DataFrame:
-            winners = batch
-            if revision:
-                rivals = changed.keep(stored, key).withColumn("_rank", F.lit(1))
-                winners = newest_rows(batch.unionByName(rivals), [key], [revision, "_rank"])
-            return changed.drop(stored, key).unionByName(winners.drop("_rank"))
-
         if layout is None:
-            warehouse.overwrite(merged(table), target)
+            warehouse.overwrite(_merged(stored, batch, changed, key, revision), target)
             return
         gaining = layout.add_to(batch).select(column(layout.name))
-        losing = changed.keep(table, key).select(column(layout.name))
+        losing = changed.keep(table, key, is_unique=True).select(column(layout.name))
         months = [month for (month,) in gaining.union(losing).distinct().collect()]
-        rows = merged(table.where(layout.is_among(months)).drop(layout.name))
-        staged = warehouse.stage(layout.gathered(rows), target, layout.name)
+        touched = stored.where(layout.is_among(months)).drop(layout.name)
+        rows = layout.gathered(_merged(touched, batch, changed, key, revision))
+        staged = warehouse.stage(rows, target, layout.name)
         warehouse.replace_partitions(staged, partition_values(months))
 
 
+def _merged(
+    stored: DataFrame, batch: DataFrame, changed: KeySet, key: str, revision: str | None
+) -> DataFrame:
+    """One row per key. Beside a small batch, stored rows without a change pass straight through."""
+    order = [revision, "_rank"] if revision else ["_rank"]
+    if not changed.is_small:
+        return newest_rows(stored.unionByName(batch), [key], order).drop("_rank")
+    rivals = changed.keep(stored, key).unionByName(batch) if revision else batch
+    return changed.drop(stored, key).unionByName(newest_rows(rivals, [key], order)).drop("_rank")
+
+
 def mirror_with_soft_deletes(
     warehouse: ParquetWarehouse, target: Target, rows: DataFrame, key: str, flag: str = "is_deleted"
 ) -> None:
@@ -87,13 +93,15 @@ def mirror_with_soft_deletes(
     The source is read once and lands without a shuffle. Only keys are compared to find the
     deleted rows, which then join the new files as a part of their own.
     """
+    rows = rows.withColumn(flag, F.lit(False))
+    warehouse.create_if_missing(rows.schema, target)
     stored = warehouse.read(target)
-    live = warehouse.stage(fit_to(rows.withColumn(flag, F.lit(False)), stored.schema), target)
+    live = warehouse.stage(fit_to(rows, stored.schema), target)
     try:
         gone = stored.select(column(key)).join(warehouse.read_version(live), key, "left_anti")
         with warehouse.working_copy(gone, target) as gone_keys:
-            kept = KeySet(gone_keys).keep(stored, key).withColumn(flag, F.lit(True))
-            deleted = warehouse.stage(kept, target)
+            kept = KeySet(gone_keys).keep(stored, key, is_unique=True)
+            deleted = warehouse.stage(kept.withColumn(flag, F.lit(True)), target)
         parts = {"live": live.folder, "deleted": deleted.folder}
         warehouse.publish(warehouse.combine(target, stored.schema, parts))
     finally:

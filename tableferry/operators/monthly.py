@@ -29,8 +29,10 @@ def repair_months(
     back from the target, ``rows_after``.
     """
     table = open_table(source, spec)
+    current = read_table(table, spec)
+    warehouse.create_if_missing(layout.add_to(current).schema, spec.target, layout.name)
     stored = warehouse.read(spec.target).drop(layout.name)
-    sides = labelled(fit_to(read_table(table, spec), stored.schema), _side="source").unionByName(
+    sides = labelled(fit_to(current, stored.schema), _side="source").unionByName(
         labelled(stored, _side="target")
     )
     summaries = (

@@ -1,15 +1,18 @@
 """Loading a table while setting unusable rows aside, instead of failing on them."""
 
 from collections.abc import Mapping
+from contextlib import ExitStack
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.errors import InvalidSpec
 from tableferry.functions.joins import KeySet
+from tableferry.functions.names import column, match_name
 from tableferry.operators.load import counted, read_source
 from tableferry.plans.specs import LoadResult, LoadSpec, Target
-from tableferry.sinks import ParquetWarehouse
+from tableferry.sinks import ParquetWarehouse, Version
 from tableferry.sources import Source
 
 REASON = "reason"
@@ -22,23 +25,9 @@ class NotAmong:
     column: str
     keys: DataFrame
 
-
-def with_reason(rows: DataFrame, faults: Mapping[str, str | NotAmong]) -> DataFrame:
-    """Add ``reason``: the name of the first fault that applies to a row, or null.
-
-    A fault is a SQL condition or a ``NotAmong``.
-    """
-    if REASON in (name.lower() for name in rows.columns):
-        raise ValueError(f"the rows already have a column {REASON!r}")
-    flags, cases = [], []
-    for name, fault in faults.items():
-        if isinstance(fault, NotAmong):
-            flags.append(f"_known_{len(flags)}")
-            rows = KeySet(fault.keys).flag(rows, fault.column, flags[-1])
-            cases.append(F.when(~F.col(flags[-1]), name))
-        else:
-            cases.append(F.when(F.expr(fault), name))
-    return rows.withColumn(REASON, F.coalesce(*cases)).drop(*flags)
+    def unknown_values(self, rows: DataFrame) -> DataFrame:
+        values = rows.select(column(self.column).alias("value")).distinct()
+        return values.join(self.keys.toDF("value"), "value", "left_anti")
 
 
 def load_or_quarantine(
@@ -50,22 +39,37 @@ def load_or_quarantine(
 ) -> list[LoadResult]:
     """Overwrite the target with the sound rows, and ``quarantine`` with the rest and why.
 
-    One read and one write fill both tables, so each row lands in exactly one even if the source
-    changes meanwhile. Returns the results of the target and of the quarantine.
+    ``faults`` maps each reason to a SQL condition or a ``NotAmong``, and a row gets the first that
+    applies. One write fills both tables, so each row lands in exactly one of them even if the
+    source changes meanwhile. Returns the results of the target and of the quarantine.
     """
     rows = read_source(source, spec)
-    checked = with_reason(rows, faults)
-    sorted_out = checked.withColumn("_sound", F.col(REASON).isNull())
-    staged = warehouse.stage(sorted_out, spec.target, "_sound")
+    if match_name(REASON, rows.columns):
+        raise InvalidSpec(f"the source table has a column {REASON!r} of its own")
 
-    def side(is_sound: str) -> dict[str, str]:
-        return {"rows": folder for value, folder in staged.partitions.items() if value == is_sound}
-
-    try:
+    with ExitStack() as work:
+        flagged, cases = rows, []
+        for reason, fault in faults.items():
+            if isinstance(fault, NotAmong):
+                # The parent's keys grow with the data, but the unknown ones are usually few.
+                # Finding those from the key column first spares the whole rows a shuffle.
+                unknown = warehouse.working_copy(fault.unknown_values(rows), spec.target)
+                flag = f"_unknown_{len(cases)}"
+                flagged = KeySet(work.enter_context(unknown)).flag(flagged, fault.column, flag)
+                cases.append(F.when(F.col(flag) | column(fault.column).isNull(), reason))
+            else:
+                cases.append(F.when(F.expr(fault), reason))
+        checked = flagged.select(*map(column, rows.columns), F.coalesce(*cases).alias(REASON))
+        sorted_out = checked.withColumn("_sound", F.col(REASON).isNull())
+        staged = warehouse.stage(sorted_out, spec.target, "_sound")
+        work.callback(warehouse.discard, staged)
         warehouse.publish(
-            warehouse.combine(spec.target, rows.schema, side("true")),
-            warehouse.combine(quarantine, checked.schema, side("false")),
+            warehouse.combine(spec.target, rows.schema, _part(staged, "true")),
+            warehouse.combine(quarantine, checked.schema, _part(staged, "false")),
         )
-    finally:
-        warehouse.discard(staged)
     return [counted(warehouse, target) for target in (spec.target, quarantine)]
+
+
+def _part(staged: Version, value: str) -> dict[str, str]:
+    """The folder of one partition, if it got any rows."""
+    return {"rows": staged.partitions[value]} if value in staged.partitions else {}

@@ -240,6 +240,13 @@ def test_logical_catalogs_are_kept_apart(warehouse, old, new):
     assert bag(warehouse.read(in_lake)) == bag(NEW)
 
 
+def test_names_that_look_like_hidden_files_or_numbers_are_stored(warehouse, old):
+    target = Target("1", "_select")
+    for _ in range(2):
+        warehouse.append(old, target)
+    assert bag(warehouse.read(target)) == bag(OLD + OLD)
+
+
 def test_scratch_warehouses_live_in_the_shared_folder(spark, warehouse):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     assert Path(warehouse.root.removeprefix("file:")).is_relative_to(shared)
