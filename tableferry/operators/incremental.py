@@ -11,12 +11,11 @@ from tableferry.functions.joins import KeySet
 from tableferry.functions.names import column
 from tableferry.operators.load import open_table, read_table
 from tableferry.operators.merge import upsert
-from tableferry.plans.ranges import KeyRange
+from tableferry.plans.ranges import KeyRange, as_key
 from tableferry.plans.specs import LoadSpec, Target
 from tableferry.plans.splits import rows_per_range
 from tableferry.sinks import ByMonth, ParquetWarehouse, Warehouse
 from tableferry.sources import Source
-from tableferry.sources.base import as_key
 from tableferry.sources.dialects import SPARK
 
 

@@ -40,9 +40,9 @@ def upsert(
 ) -> None:
     """Insert the rows of new keys and replace the stored rows of known ones, whole.
 
-    ``changes`` is evaluated once. Without ``revision`` a change always wins.
-    With it, each key keeps its highest revision; at a tie the stored row stays, unless the
-    boolean column ``wins_ties``, which is not stored, is true.
+    ``changes`` is evaluated once. Without ``revision`` a change always wins. With it, each key
+    keeps its highest revision; at a tie the stored row stays, unless the boolean column
+    ``wins_ties``, which is not stored, is true.
 
     With a ``layout`` only the months that hold or get a changed key are rewritten. They are found
     from the stored keys alone, and the other months keep their files.

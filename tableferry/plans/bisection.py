@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tableferry.functions.frames import local_frame
 from tableferry.functions.names import column
-from tableferry.sources.dialects import range_number
+from tableferry.plans.splits import range_number
 
 LEVELS_PER_PASS = 10
 

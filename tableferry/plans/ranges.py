@@ -3,11 +3,18 @@
 import math
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, timedelta, timezone
 from decimal import Context, Decimal
 from typing import Any
 
-from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType, TimestampType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    NumericType,
+    StructField,
+    TimestampNTZType,
+    TimestampType,
+)
 
 SPLITTABLE_TYPES = (NumericType, DateType, TimestampType, TimestampNTZType)
 
@@ -32,6 +39,16 @@ def is_splittable(data_type: DataType) -> bool:
     return isinstance(data_type, SPLITTABLE_TYPES)
 
 
+def as_key(field: StructField, value: object) -> object:
+    """A collected value in a form that can go back into Spark or SQL unchanged.
+
+    Spark hands zoned timestamps to Python in local time, which daylight saving makes ambiguous.
+    """
+    if isinstance(field.dataType, TimestampType) and isinstance(value, datetime):
+        return value.astimezone(timezone.utc)
+    return value
+
+
 def ranges_at(column: str, cuts: Iterable) -> list[KeyRange]:
     """The ranges on either side of the cuts. Every row is in exactly one, wherever they lie."""
     edges = [None, *sorted(set(cuts)), None]

@@ -6,15 +6,14 @@ and reduces them inside each task, so its shuffles don't grow with the number of
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tableferry.functions.frames import local_frame
 from tableferry.functions.names import column
-from tableferry.plans.ranges import KeyRange, integer_cuts
-from tableferry.sources.base import as_key
-from tableferry.sources.dialects import range_number
+from tableferry.plans.ranges import KeyRange, as_key, integer_cuts
+from tableferry.sources.dialects import SPARK
 
 # Sketch sizes that keep a quantile within about 0.1% of its rank.
 KLL_SIZE = 4096
@@ -23,6 +22,23 @@ PERCENTILE_ACCURACY = 10_000
 MERGE_GROUPS = 64
 
 
+def range_number(name: str, cuts: Sequence) -> Column:
+    """How many of the ascending cuts a column's value has reached; 0 for null.
+
+    The expression is a binary search, so a row costs a handful of comparisons however many
+    ranges there are, and 64-bit keys are never converted or subtracted.
+    """
+
+    def search(first: int, last: int) -> str:
+        if first == last:
+            return str(first)
+        middle = (first + last) // 2
+        reached = f"{SPARK.quote(name)} >= {SPARK.literal(cuts[middle])}"
+        return f"IF({reached}, {search(middle + 1, last)}, {search(first, middle)})"
+
+    return F.expr(search(0, len(cuts)))
+
+
 def rows_per_range(rows: DataFrame, name: str, ranges: Sequence[KeyRange]) -> dict[KeyRange, int]:
     """The ranges of a complete split that hold any of the rows, ascending, with their counts."""
     range_no = range_number(name, [key_range.start for key_range in ranges[1:]])

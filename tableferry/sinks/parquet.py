@@ -12,48 +12,33 @@ and a lost executor can re-read its input. Each table expects one writer at a ti
 appends to an existing table may overlap.
 """
 
-import json
-from collections.abc import Collection, Iterable, Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import dataclass, field, replace
-from urllib.parse import unquote
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import ExitStack, contextmanager
+from dataclasses import replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tableferry.errors import InvalidSpec, TargetExists
+from tableferry.errors import InvalidSpec
 from tableferry.folders import Folders
-from tableferry.functions.names import quoted, text_literal
+from tableferry.functions.names import quoted
 from tableferry.plans.specs import Target, check_name
-from tableferry.session import run_concurrently, shared_folder
+from tableferry.session import shared_folder
+from tableferry.sinks.entries import (
+    INCOMING,
+    OUTGOING,
+    SESSION_CATALOG,
+    CatalogEntry,
+    Version,
+    partition_value,
+)
 from tableferry.sinks.schemas import fit_to, grown_schema, stored_schema
 from tableferry.sinks.warehouse import Warehouse
 
-SESSION_CATALOG = "spark_catalog"
-LAYOUT_PROPERTY = "tableferry.layout"
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # Readers skip folders whose name starts with an underscore.
 PENDING = "_pending-"
 
-# Suffixes of the two catalog entries that exist while a table's definition is exchanged.
-INCOMING = "__ferry_incoming"
-OUTGOING = "__ferry_outgoing"
-
-
-@dataclass(frozen=True)
-class Version:
-    """One state of a table, published or not: its schema and where its files are.
-
-    ``partitions`` maps each value of ``partition_column``, as text, to its folder.
-    """
-
-    target: Target
-    schema: StructType
-    folder: str
-    partition_column: str | None = None
-    partitions: Mapping[str | None, str] = field(default_factory=dict)
-
 
 class ParquetWarehouse(Warehouse):
     """External Parquet tables below ``root``, a folder that all executors share.
@@ -79,10 +64,13 @@ class ParquetWarehouse(Warehouse):
         return quoted(SESSION_CATALOG, self._stored_schema_name(schema, catalog))
 
     def exists(self, target: Target) -> bool:
-        return self._visible_name(target) is not None
+        return self._entry(target).visible_name() is not None
 
     def read(self, target: Target) -> DataFrame:
-        return self.spark.table(self._visible_name(target) or self.name(target))
+        name = self._entry(target).visible_name() or self.name(target)
+        # A session remembers a table's files, but another process may have published since.
+        self.spark.catalog.refreshTable(name)
+        return self.spark.table(name)
 
     def targets(self, schema: str, catalog: str = "") -> list[Target]:
         entries = [entry.table for entry in super().targets(schema, catalog)]
@@ -93,7 +81,7 @@ class ParquetWarehouse(Warehouse):
         self, schema: StructType, target: Target, partition_column: str | None = None
     ) -> Version:
         """Create an empty table unless the target exists. A partition column must come last."""
-        version = self._describe(target)
+        version = self._entry(target).describe()
         if version is None:
             version = replace(self.combine(target, schema, {}), partition_column=partition_column)
             self.publish(version)
@@ -105,6 +93,16 @@ class ParquetWarehouse(Warehouse):
     ) -> None:
         self.publish(self.stage(rows, target, partition_column))
 
+    def overwrite_once(self, rows: DataFrame, target: Target, load_id: str) -> None:
+        """Overwrite, unless the table's content already stems from a load with this id.
+
+        This makes an overwrite safe to repeat even if its rows are computed from the table.
+        """
+        before, part = self._entry(target).describe(), _part_name(load_id)
+        if before is None or not self._folders.exists(f"{before.folder}/{part}"):
+            staged = self.stage(rows, target)
+            self.publish(self.combine(target, staged.schema, {part: staged.folder}))
+
     def append(
         self, rows: DataFrame, target: Target, load_id: str | None = None, grow_schema: bool = False
     ) -> None:
@@ -114,11 +112,10 @@ class ParquetWarehouse(Warehouse):
         not overwritten in between. With ``grow_schema`` the table gains new columns and wider
         types as needed; its old files are widened as they are read.
         """
-        before = self._describe(target)
-        part = f"load-{check_name(load_id) if load_id else uuid4().hex}"
+        load_id = load_id or uuid4().hex
+        before, part = self._entry(target).describe(), _part_name(load_id)
         if before is None:
-            first = self.stage(rows, target)
-            self.publish(self.combine(target, first.schema, {part: first.folder}))
+            self.overwrite_once(rows, target, load_id)
             return
         _expect_layout(before, None)
         if self._folders.exists(f"{before.folder}/{part}"):
@@ -129,10 +126,10 @@ class ParquetWarehouse(Warehouse):
         self._write_files(fit_to(rows, after.schema), pending)
         try:
             if after != before:
-                self._point(after, before)
+                self.publish(after)
             self._folders.rename(pending, f"{before.folder}/{part}")
         except Exception:
-            if after != before:
+            if after != before and self._folders.exists(pending):
                 self.publish(before)
             self._remove_unpublished(pending)
             raise
@@ -149,7 +146,7 @@ class ParquetWarehouse(Warehouse):
         if partition_column is None:
             return Version(target, schema, folder)
         children = [name for name in self._folders.children(folder) if "=" in name]
-        partitions = {_partition_value(name): f"{folder}/{name}" for name in children}
+        partitions = {partition_value(name): f"{folder}/{name}" for name in children}
         fields = sorted(schema, key=lambda column: column.name == partition_column)
         return Version(target, StructType(fields), folder, partition_column, partitions)
 
@@ -185,37 +182,31 @@ class ParquetWarehouse(Warehouse):
     def publish(self, *versions: Version) -> None:
         """Make the versions current. If one can't be, those before it are taken back."""
         self._unpublished.difference_update(version.folder for version in versions)
-        done: list[tuple[Version, Version | None]] = []
-        try:
+        with ExitStack() as undo:
             for version in versions:
-                look_up = self._describe if version is versions[-1] else self.current
-                before = look_up(version.target)
-                self._point(version, before)
-                done.append((version, before))
-        except Exception:
-            for version, before in reversed(done):
+                target, entry = version.target, self._entry(version.target)
+                # Only a version that may have to be restored needs its partitions looked up.
+                before = entry.describe() if version is versions[-1] else self.current(target)
                 if before is None:
-                    self.spark.sql(f"DROP TABLE {self.name(version.target)}")
-                else:
-                    self._point(before, version)
-            raise
+                    self.create_schema(target.schema, target.catalog)
+                entry.point_at(version, before)
+                undo.callback(entry.point_at, before, version)
+            undo.pop_all()
 
     def replace_partitions(self, staged: Version, values: Collection[str | None]) -> None:
         """Give the named partitions the staged rows, or none, and keep the others, in one step."""
-        kept = self._partition_folders(staged, skip={*values, *staged.partitions})
-        self.publish(replace(staged, partitions={**kept, **staged.partitions}))
+        self.publish(self._entry(staged.target).with_partitions(staged, skip=values))
 
     def add_partitions(self, version: Version) -> None:
         """Publish those of the version's partitions that the table lacks, in one catalog call."""
         self._unpublished.discard(version.folder)
-        self._add_partitions(self.name(version.target), version)
+        self._entry(version.target).add_partitions(version)
 
     def current(self, target: Target) -> Version | None:
         """The published version, which can be published again later to undo a load."""
-        version = self._describe(target)
-        if version is None or version.partition_column is None:
-            return version
-        return replace(version, partitions=self._partition_folders(version))
+        entry = self._entry(target)
+        version = entry.describe()
+        return entry.with_partitions(version) if version and version.partition_column else version
 
     def unused_folders(self, target: Target) -> list[str]:
         """The target's superseded or abandoned folders.
@@ -239,6 +230,10 @@ class ParquetWarehouse(Warehouse):
 
         return list(unused_below(table_folder))
 
+    def _entry(self, target: Target) -> CatalogEntry:
+        stored_name = self._stored_schema_name(target.schema, target.catalog)
+        return CatalogEntry(self.spark, stored_name, target)
+
     def _stored_schema_name(self, schema: str, catalog: str) -> str:
         scope = "" if catalog.lower() in ("", SESSION_CATALOG) else f"{catalog}__"
         return f"{self.schema_prefix}{scope}{schema}".lower()
@@ -265,110 +260,13 @@ class ParquetWarehouse(Warehouse):
             self._folders.remove(folder)
             self._unpublished.discard(folder)
 
-    def _side_name(self, target: Target, suffix: str) -> str:
-        return self.name(replace(target, table=target.table + suffix))
-
-    def _visible_name(self, target: Target) -> str | None:
-        """The table's entry, which is the outgoing one in the middle of an exchange."""
-        names = (self.name(target), self._side_name(target, OUTGOING))
-        return next((name for name in names if self.spark.catalog.tableExists(name)), None)
-
-    def _describe(self, target: Target) -> Version | None:
-        """The published version without its partitions, after undoing a broken-off exchange."""
-        name, visible = self.name(target), self._visible_name(target)
-        if visible is None:
-            return None
-        if visible != name:
-            self._rename(visible, name)
-        details = self._details(name)
-        if LAYOUT_PROPERTY not in details.get("table_properties", {}):
-            raise TargetExists(f"{target} exists but is not a table of this warehouse")
-        partition_column = next(iter(details.get("partition_columns", [])), None)
-        schema = stored_schema(self.spark.table(name).schema)
-        return Version(target, schema, details["location"], partition_column)
-
-    def _details(self, subject: str) -> dict:
-        [(details,)] = self.spark.sql(f"DESCRIBE TABLE EXTENDED {subject} AS JSON").collect()
-        return json.loads(details)
-
-    def _partition_folders(
-        self, version: Version, skip: Iterable[str | None] = ()
-    ) -> dict[str | None, str]:
-        name = self.name(version.target)
-        listing = self.spark.sql(f"SHOW PARTITIONS {name}").collect()
-        values = list({_partition_value(partition) for (partition,) in listing} - set(skip))
-
-        def folder_of(value: str | None) -> str:
-            return self._details(f"{name} {_partition_clause(version, value)}")["location"]
-
-        return dict(zip(values, run_concurrently(self.spark, folder_of, values)))
-
-    def _point(self, version: Version, before: Version | None) -> None:
-        """Make the catalog entry, which now describes ``before``, describe ``version``."""
-        target, name = version.target, self.name(version.target)
-        if before is None:
-            self.create_schema(target.schema, target.catalog)
-        if version.partition_column is None:
-            if before is None:
-                self._register(name, version)
-                return
-            if before.partition_column is None and before.schema == version.schema:
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {text_literal(version.folder)}")
-                return
-
-        # The catalog can't change types or several partitions in one call, so a complete new
-        # entry takes the old one's name. Entries are external: dropping one removes no file.
-        incoming, outgoing = self._side_name(target, INCOMING), self._side_name(target, OUTGOING)
-        for leftover in (incoming, outgoing):
-            self.spark.sql(f"DROP TABLE IF EXISTS {leftover}")
-        self._register(incoming, version)
-        if before is None:
-            self._rename(incoming, name)
-            return
-        self._rename(name, outgoing)
-        try:
-            self._rename(incoming, name)
-        except Exception:
-            self._rename(outgoing, name)
-            raise
-        self.spark.sql(f"DROP TABLE {outgoing}")
-
-    def _register(self, name: str, version: Version) -> None:
-        layout = (
-            f"PARTITIONED BY ({quoted(version.partition_column)})"
-            if version.partition_column
-            else "OPTIONS (recursiveFileLookup 'true')"
-        )
-        self.spark.sql(
-            f"CREATE TABLE {name} ({version.schema.toDDL()}) USING parquet {layout} "
-            f"LOCATION {text_literal(version.folder)} "
-            f"TBLPROPERTIES ('{LAYOUT_PROPERTY}' = 'versions')"
-        )
-        self._add_partitions(name, version)
-
-    def _add_partitions(self, name: str, version: Version) -> None:
-        clauses = [
-            f"{_partition_clause(version, value)} LOCATION {text_literal(folder)}"
-            for value, folder in version.partitions.items()
-        ]
-        if clauses:
-            self.spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {' '.join(clauses)}")
-
-    def _rename(self, name: str, new_name: str) -> None:
-        self.spark.sql(f"ALTER TABLE {name} RENAME TO {new_name.partition('.')[2]}")
+
+def _part_name(load_id: str) -> str:
+    """The subfolder of a load's files, whose presence is the record that the load has landed."""
+    return f"load-{check_name(load_id)}"
 
 
 def _expect_layout(version: Version, partition_column: str | None) -> None:
     if version.partition_column != partition_column:
         layout = version.partition_column or "no column"
         raise InvalidSpec(f"{version.target} is partitioned by {layout}, unlike this write")
-
-
-def _partition_value(folder_name: str) -> str | None:
-    value = unquote(folder_name.partition("=")[2])
-    return None if value == NULL_PARTITION else value
-
-
-def _partition_clause(version: Version, value: str | None) -> str:
-    literal = "NULL" if value is None else text_literal(value)
-    return f"PARTITION ({quoted(version.partition_column)} = {literal})"

@@ -2,15 +2,15 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from datetime import date, datetime, timezone
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StructField, StructType, TimestampType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from tableferry.errors import InvalidSpec, UnknownName
 from tableferry.functions.frames import local_frame
 from tableferry.functions.names import match_name
-from tableferry.plans.ranges import KeyRange, equal_width_cuts, is_splittable, ranges_at
+from tableferry.plans.ranges import KeyRange, as_key, equal_width_cuts, is_splittable, ranges_at
 from tableferry.plans.specs import DEFAULT_FETCH_SIZE
 from tableferry.session import run_concurrently
 from tableferry.sources.dialects import Dialect
@@ -162,13 +162,3 @@ class Source(ABC):
 def as_subquery(sql: str) -> str:
     """A caller's statement in parentheses, even if it ends in a semicolon or a comment."""
     return f"(\n{sql.strip().removesuffix(';')}\n)"
-
-
-def as_key(field: StructField, value: object) -> object:
-    """A collected value in a form that can go back into Spark or SQL unchanged.
-
-    Spark hands zoned timestamps to Python in local time, which daylight saving makes ambiguous.
-    """
-    if isinstance(field.dataType, TimestampType) and isinstance(value, datetime):
-        return value.astimezone(timezone.utc)
-    return value

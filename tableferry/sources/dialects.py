@@ -5,9 +5,6 @@ from dataclasses import dataclass, replace
 from datetime import date, datetime, timezone
 from decimal import Decimal
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from tableferry.plans.ranges import KeyRange
 
 
@@ -107,20 +104,3 @@ def dialect_for(url: str) -> Dialect:
     """The dialect of a JDBC URL. Unknown products, and PostgreSQL, get standard SQL."""
     scheme = url.lower().removeprefix("jdbc:").partition(":")[0]
     return _BY_URL_SCHEME.get(scheme, Dialect())
-
-
-def range_number(name: str, cuts: Sequence) -> Column:
-    """How many of the ascending cuts a column's value has reached; 0 for null.
-
-    The expression is a binary search, so a row costs a handful of comparisons however many
-    ranges there are, and 64-bit keys are never converted or subtracted.
-    """
-
-    def search(first: int, last: int) -> str:
-        if first == last:
-            return str(first)
-        middle = (first + last) // 2
-        reached = f"{SPARK.quote(name)} >= {SPARK.literal(cuts[middle])}"
-        return f"IF({reached}, {search(middle + 1, last)}, {search(first, middle)})"
-
-    return F.expr(search(0, len(cuts)))

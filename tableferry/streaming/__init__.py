@@ -6,12 +6,8 @@ replayed after a stop without changing the result. There are no watermarks: howe
 is, it lands.
 """
 
-from tableferry.streaming.landing import (
-    append_stream,
-    append_unseen_stream,
-    read_extracts,
-    upsert_stream,
-)
+from tableferry.streaming.batches import read_extracts
+from tableferry.streaming.landing import append_stream, append_unseen_stream, upsert_stream
 from tableferry.streaming.progress import daily_progress, progress_stream
 
 __all__ = [

@@ -1,11 +1,10 @@
 """Appending, deduplicating and upserting a stream into a catalog table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from tableferry.functions.frames import newest_rows
 from tableferry.functions.joins import KeySet
@@ -13,16 +12,7 @@ from tableferry.functions.names import column
 from tableferry.operators.merge import create_for_upserts, upsert
 from tableferry.plans.specs import Target
 from tableferry.sinks import ByMonth, ParquetWarehouse
-
-
-def read_extracts(
-    spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
-    """The Parquet files that arrive anywhere below a folder, as a stream of a declared schema."""
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(folder)
+from tableferry.streaming.batches import for_each_batch
 
 
 def append_stream(
@@ -31,8 +21,8 @@ def append_stream(
     """Append every row exactly once. A batch lands under its own id, so a replay adds nothing."""
     warehouse.create_if_missing(stream.schema, target)
 
-    def land(batch: DataFrame, batch_id: int) -> None:
-        warehouse.append(batch, target, load_id=_load_id(warehouse.spark, batch_id))
+    def land(batch: DataFrame, load_id: str) -> None:
+        warehouse.append(batch, target, load_id)
 
     return for_each_batch(stream, land, checkpoint)
 
@@ -52,7 +42,7 @@ def append_unseen_stream(
     """
     warehouse.create_if_missing(stream.schema, target)
 
-    def land(batch: DataFrame, batch_id: int) -> None:
+    def land(batch: DataFrame, load_id: str) -> None:
         stored_keys = warehouse.read(target).select(*map(column, keys))
         landed = KeySet(batch.select(column(keys[0]))).keep(stored_keys, keys[0])
         # One aggregate drops both the repeats inside the batch and the rows that have landed.
@@ -60,7 +50,7 @@ def append_unseen_stream(
             landed.withColumn("_landed", F.lit(True)), allowMissingColumns=True
         )
         unseen = newest_rows(pooled, keys, ["_landed"]).where(~F.col("_landed")).drop("_landed")
-        warehouse.append(unseen, target, load_id=_load_id(warehouse.spark, batch_id))
+        warehouse.append(unseen, target, load_id)
 
     return for_each_batch(stream, land, checkpoint)
 
@@ -82,19 +72,7 @@ def upsert_stream(
     """
     create_for_upserts(warehouse, target, stream, layout, wins_ties)
 
-    def land(batch: DataFrame, batch_id: int) -> None:
+    def land(batch: DataFrame, load_id: str) -> None:
         upsert(warehouse, target, batch, key, layout, revision, wins_ties)
 
     return for_each_batch(stream, land, checkpoint)
-
-
-def for_each_batch(
-    stream: DataFrame, land: Callable[[DataFrame, int], None], checkpoint: str
-) -> DataStreamWriter:
-    return stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
-
-
-def _load_id(spark: SparkSession, batch_id: int) -> str:
-    """Batch numbers start again with every new checkpoint; the query's id tells them apart."""
-    query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-    return f"{query_id.replace('-', '')}_{batch_id}"

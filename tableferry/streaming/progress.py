@@ -7,11 +7,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from tableferry.functions.names import column
 from tableferry.plans.specs import Target
 from tableferry.sinks import ParquetWarehouse
-from tableferry.streaming.landing import for_each_batch
+from tableferry.streaming.batches import for_each_batch
 
 
 def daily_progress(rows: DataFrame, key: str, changed_at: str) -> DataFrame:
-    """Rows, key bounds and newest change per day, of a stream or of the table to check it by."""
+    """Rows, key bounds and newest change per day, of a batch or of the table to check it by."""
     return rows.groupBy(column(changed_at).cast("date").alias("load_day")).agg(
         F.count("*").alias("row_count"),
         F.min(column(key)).alias("first_id"),
@@ -28,15 +28,21 @@ def progress_stream(
     key: str,
     changed_at: str,
 ) -> DataStreamWriter:
-    """Keep ``daily_progress`` in a table that is replaced after every batch.
+    """Keep ``daily_progress`` of everything that has arrived in a table, updated after each batch.
 
-    The state is one row per day, so it needs no expiry, and Spark rolls it back with a batch
-    that is replayed.
+    The table is its own state. It has one row per day, for which Spark's streaming aggregation
+    would keep and checkpoint a state store on every shuffle partition of the cluster.
     """
-    progress = daily_progress(stream, key, changed_at)
-    warehouse.create_if_missing(progress.schema, target)
-
-    def land(days: DataFrame, batch_id: int) -> None:
-        warehouse.overwrite(days.repartition(1), target)
-
-    return for_each_batch(progress, land, checkpoint).outputMode("complete")
+    warehouse.create_if_missing(daily_progress(stream, key, changed_at).schema, target)
+
+    def land(batch: DataFrame, load_id: str) -> None:
+        days = warehouse.read(target).unionByName(daily_progress(batch, key, changed_at))
+        totals = days.groupBy("load_day").agg(
+            F.sum("row_count").alias("row_count"),
+            F.min("first_id").alias("first_id"),
+            F.max("last_id").alias("last_id"),
+            F.max("newest").alias("newest"),
+        )
+        warehouse.overwrite_once(totals, target, load_id)
+
+    return for_each_batch(stream, land, checkpoint)

@@ -2,6 +2,7 @@
 
 import json
 from dataclasses import replace
+from itertools import count
 from threading import Barrier, Lock
 
 import pytest
@@ -17,6 +18,7 @@ from tableferry.operators.retry import load_outstanding, run_status
 from tableferry.operators.subset import Take, copy_subset
 from tableferry.operators.tuning import tune_loads
 from tableferry.plans.manifest import check_manifest
+from tableferry.sinks.entries import CatalogEntry
 from tableferry.sources import files
 from tests.helpers import FrameSource, Killed, bag, breaking, fail_call, plan_of, spec_for
 
@@ -185,9 +187,18 @@ def test_release_stays_whole_if_the_process_dies_between_its_tables(spark, wareh
         return FrameSource(**{name: spark.range(size) for name in "abc"})
 
     load_together(source(1), warehouse, specs, RELEASE)
-    fail_call(monkeypatch, ParquetWarehouse, "_point", 3, Killed())
-    with pytest.raises(Killed):
+    point_at, calls = CatalogEntry.point_at, count(1)
+
+    def dead_after_two(*arguments) -> None:
+        # A dead process can't take anything back either.
+        if next(calls) > 2:
+            raise Killed
+        point_at(*arguments)
+
+    with monkeypatch.context() as process, pytest.raises(Killed):
+        process.setattr(CatalogEntry, "point_at", dead_after_two)
         load_together(source(2), warehouse, specs, RELEASE)
+    assert counts(warehouse, specs) == [2, 1, 1]
     assert [rows.count() for rows in read_release(warehouse, RELEASE).values()] == [2, 2, 2]
 
     warehouse.overwrite(spark.range(7), specs[2].target)

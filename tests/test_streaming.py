@@ -18,6 +18,7 @@ from tableferry.streaming import (
     read_extracts,
     upsert_stream,
 )
+from tableferry.streaming.batches import for_each_batch
 from tests.helpers import TARGET, bag
 
 COLUMNS = "id bigint, revision int, changed timestamp_ntz, is_live boolean, note string"
@@ -35,12 +36,12 @@ def stream_through(spark, warehouse, tmp_path, monkeypatch):
     """Run one query per delivery. The first two die after their batch has landed."""
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    for_each_batch = landing.for_each_batch
 
     def dying(stream, land, checkpoint):
-        def land_and_die(batch, batch_id):
-            land(batch, batch_id)
-            if batch_id == len(list(inbox.iterdir())) - 1 < 2:
+        def land_and_die(batch, load_id):
+            land(batch, load_id)
+            newest_batch = len(list(inbox.iterdir())) - 1
+            if newest_batch < 2 and load_id.endswith(f"_{newest_batch}"):
                 raise RuntimeError("killed")
 
         return for_each_batch(stream, land_and_die, checkpoint)

@@ -13,6 +13,7 @@ from tableferry import ParquetWarehouse, TableFormatWarehouse, Target
 from tableferry.errors import InvalidSpec, SchemaMismatch, TargetExists
 from tableferry.folders import Folders
 from tableferry.functions.frames import local_frame
+from tableferry.sinks.entries import CatalogEntry
 from tests.helpers import TARGET, Killed, bag, breaking, fail_call
 
 OLD = [(1, "a"), (1, "a"), (2, None)]
@@ -70,6 +71,18 @@ def test_a_running_reader_keeps_its_rows_and_a_load_can_be_undone(warehouse, old
     assert bag(warehouse.read(TARGET)) == bag(OLD)
 
 
+def test_a_long_lived_session_sees_what_another_has_published(spark, warehouse, old, new):
+    other = ParquetWarehouse(spark.newSession(), warehouse.root, warehouse.schema_prefix)
+    warehouse.overwrite(old, TARGET)
+    assert bag(warehouse.read(TARGET)) == bag(OLD)
+
+    other.append(new, TARGET)
+    assert bag(warehouse.read(TARGET)) == bag(OLD + NEW)
+    other.overwrite(new.drop("v"), TARGET)
+    warehouse.append(old.drop("v"), TARGET)
+    assert bag(other.read(TARGET)) == bag((k,) for k, _ in OLD + NEW)
+
+
 @pytest.mark.parametrize("mode", ["overwrite", "append"])
 def test_broken_write_changes_nothing_and_leaves_nothing(warehouse, old, new, mode):
     with pytest.raises(Exception, match="connection lost"):
@@ -122,7 +135,6 @@ def test_killed_append_is_invisible_and_can_be_repeated(warehouse, old, new, mon
     fail_call(monkeypatch, Folders, "rename", 1, Killed())
     with pytest.raises(Killed):
         warehouse.append(new, TARGET, "night")
-    warehouse.spark.catalog.refreshTable(warehouse.name(TARGET))
 
     assert bag(warehouse.read(TARGET)) == bag(OLD)
     assert len(warehouse.unused_folders(TARGET)) == 1
@@ -173,7 +185,7 @@ def test_failed_growth_restores_the_schema(warehouse, old, new, monkeypatch):
 @pytest.mark.parametrize("error", [OSError("catalog is away"), Killed()])
 def test_broken_exchange_keeps_the_old_table(warehouse, old, new, monkeypatch, rename_no, error):
     warehouse.overwrite(old, TARGET)
-    fail_call(monkeypatch, ParquetWarehouse, "_rename", rename_no, error)
+    fail_call(monkeypatch, CatalogEntry, "_rename", rename_no, error)
     with pytest.raises(type(error)):
         warehouse.overwrite(new.drop("v"), TARGET)
 
@@ -187,7 +199,7 @@ def test_joint_publication_is_taken_back_if_a_part_fails(warehouse, old, new, mo
     warehouse.overwrite(old, TARGET)
     third = Target("sales", "notes")
     versions = [warehouse.stage(new, target) for target in (TARGET, OTHER, third)]
-    fail_call(monkeypatch, ParquetWarehouse, "_point", 3, OSError("catalog is away"))
+    fail_call(monkeypatch, CatalogEntry, "point_at", 3, OSError("catalog is away"))
     with pytest.raises(OSError):
         warehouse.publish(*versions)
 
