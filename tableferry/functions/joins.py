@@ -37,10 +37,11 @@ class KeySet:
         """The rows whose ``key`` is in the set. If it ``is_unique``, no key can be hot."""
         if self.is_empty:
             return rows.limit(0)
-        if isinstance(self._keys.schema[0].dataType, IntegralType):
-            # Unlike the join, this reaches the scan and lets it skip row groups or use an index.
-            rows = rows.where(column(key).between(self._lo, self._hi))
-        return self._join(rows, key, "left_semi", is_unique)
+        return self._join(self._within_bounds(rows, key), key, "left_semi", is_unique)
+
+    def narrow(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows that ``keep`` gives, and any others that only a shuffle could rule out."""
+        return self.keep(rows, key) if self.is_small else self._within_bounds(rows, key)
 
     def drop(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose ``key`` is null or not in the set."""
@@ -51,6 +52,12 @@ class KeySet:
         joined = self._join(rows, key, "left")
         return joined.withColumn(flag, F.col("_key").isNotNull()).drop("_key")
 
+    def _within_bounds(self, rows: DataFrame, key: str) -> DataFrame:
+        """Unlike a join, this reaches the scan and lets it skip row groups or use an index."""
+        if isinstance(self._keys.schema[0].dataType, IntegralType):
+            return rows.where(column(key).between(self._lo, self._hi))
+        return rows
+
     def _join(self, rows: DataFrame, key: str, how: str, is_unique: bool = False) -> DataFrame:
         matches = column(key) == F.col("_key")
         if self.is_small:

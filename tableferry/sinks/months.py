@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType
 
 from tableferry.errors import InvalidSpec
@@ -15,6 +16,8 @@ from tableferry.sources.base import SourceTable
 
 Month = date | None
 
+SLICES_PER_MONTH = 8
+
 
 @dataclass(frozen=True)
 class ByMonth:
@@ -32,10 +35,13 @@ class ByMonth:
     def gathered(self, rows: DataFrame) -> DataFrame:
         """Like ``add_to``, for rows that a shuffle has scattered over all tasks.
 
-        Without it every task would write a small file for every month. Spark splits a month that
-        is too large for one task.
+        Without it every task would write a small file for every month. Each month is gathered in
+        a few slices, so that a busy one never fills a single task; Spark merges slices that are
+        small and splits those that are still too large.
         """
-        return self.add_to(rows).hint("rebalance", column(self.name))
+        spread = F.xxhash64(column(rows.columns[0]), column(self.date_column))
+        sliced = self.add_to(rows).withColumn("_slice", F.pmod(spread, F.lit(SLICES_PER_MONTH)))
+        return sliced.hint("rebalance", column(self.name), "_slice").drop("_slice")
 
     def is_among(self, months: Collection[Month]) -> Column:
         dated = column(self.name).isin([month for month in months if month])

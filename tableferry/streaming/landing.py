@@ -37,14 +37,14 @@ def append_unseen_stream(
     """Append only rows whose ``keys`` have not landed yet, however long ago that was.
 
     The target itself is the memory, so no streaming state grows with it and rows of other loads
-    count too. Only its key columns are read, and only for the batch's values of the first key,
-    which must be filled.
+    count too. Only its key columns are read, and only around the batch's values of the first
+    key, which must be filled.
     """
     warehouse.create_if_missing(stream.schema, target)
 
     def land(batch: DataFrame, load_id: str) -> None:
         stored_keys = warehouse.read(target).select(*map(column, keys))
-        landed = KeySet(batch.select(column(keys[0]))).keep(stored_keys, keys[0])
+        landed = KeySet(batch.select(column(keys[0]))).narrow(stored_keys, keys[0])
         # One aggregate drops both the repeats inside the batch and the rows that have landed.
         pooled = batch.withColumn("_landed", F.lit(False)).unionByName(
             landed.withColumn("_landed", F.lit(True)), allowMissingColumns=True

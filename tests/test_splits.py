@@ -2,11 +2,13 @@
 
 import random
 from collections import Counter
+from contextlib import contextmanager
 from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from tableferry import ByMonth
 from tableferry.functions.frames import local_frame
 from tableferry.functions.frequency import frequent_values
 from tableferry.functions.joins import KeySet
@@ -43,6 +45,26 @@ def frame(spark, keys, kind="bigint"):
     return local_frame(spark, [(key,) for key in keys], f"k {kind}")
 
 
+def task_sizes(rows) -> list[int]:
+    return [size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()]
+
+
+@contextmanager
+def every_shuffle_as_written(spark):
+    """Keep Spark from hiding skew in small data by broadcasting or merging partitions."""
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+
+
 def test_equal_width_counts_follow_the_exact_formula(spark, keys):
     values = [key for key in keys if key is not None]
     lo, hi = min(values, default=0), max(values, default=0)
@@ -105,25 +127,30 @@ def test_key_set_matches_the_same_rows_either_way(spark, keys, broadcast_bytes):
 
     assert bag(key_set.flag(rows, "k", "known")) == bag(flagged)
     assert bag(key_set.keep(rows, "k")) == bag((key,) for key, known in flagged if known)
+    assert bag(key_set.keep(rows, "k")) <= bag(key_set.narrow(rows, "k"))
     assert bag(key_set.drop(rows, "k")) == bag((key,) for key, known in flagged if not known)
 
 
 def test_a_large_key_set_is_not_broadcast_and_spreads_a_hot_key(spark):
     rows = spark.range(0, 48_000, 1, 16).select(F.expr("IF(id % 3 = 0, 7, id) AS k"))
     key_set = KeySet(spark.range(48_000), broadcast_bytes=1024)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
+    with every_shuffle_as_written(spark):
         kept = key_set.keep(rows, "k")
-        plan, sizes = plan_of(kept), kept.groupBy(F.spark_partition_id()).count().collect()
-    finally:
-        for name in settings:
-            spark.conf.unset(name)
+        plan, sizes = plan_of(kept), task_sizes(kept)
 
     assert "Broadcast" not in plan
-    assert sum(size for _, size in sizes) == 48_000
-    assert max(size for _, size in sizes) < 48_000 / 4
+    assert sum(sizes) == 48_000
+    assert max(sizes) < 48_000 / 4
+
+
+def test_a_busy_month_is_gathered_in_several_tasks(spark):
+    day = "DATE '2024-01-01' + CAST(IF(id % 3 = 0, 0, id % 700) AS INT) AS day"
+    rows = spark.range(48_000).selectExpr("id", day)
+    with every_shuffle_as_written(spark):
+        sizes = task_sizes(ByMonth("day", "month").gathered(rows))
+
+    assert sum(sizes) == 48_000
+    assert max(sizes) < 48_000 / 4
 
 
 def test_fetch_size_fits_the_widest_row_into_a_batch(spark):
