@@ -3,9 +3,12 @@
 import logging
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import suppress
 from dataclasses import astuple
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.errors import InvalidSpec, LoadFailed, describe_error
@@ -103,7 +106,9 @@ def prepare_targets(warehouse: Warehouse, specs: Sequence[LoadSpec]) -> None:
     if repeated := sorted(name for name, count in claims.items() if count > 1):
         raise InvalidSpec(f"more than one load writes to {', '.join(repeated)}")
     for schema, catalog in {(spec.target.schema, spec.target.catalog) for spec in specs}:
-        warehouse.create_schema(schema, catalog)
+        # A schema that can't be created must fail only its own loads, which try again and say why.
+        with suppress(PySparkException, Py4JJavaError):
+            warehouse.create_schema(schema, catalog)
 
 
 def load_tables(

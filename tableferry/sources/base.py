@@ -1,5 +1,6 @@
 """What every source offers to the operators."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from datetime import date
@@ -7,7 +8,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import IntegerType, StructField, StructType
 
-from tableferry.errors import InvalidSpec, UnknownName
+from tableferry.errors import InvalidSpec, UnknownName, describe_error
 from tableferry.functions.frames import local_frame
 from tableferry.functions.names import match_name
 from tableferry.plans.ranges import KeyRange, as_key, equal_width_cuts, is_splittable, ranges_at
@@ -15,6 +16,8 @@ from tableferry.plans.specs import DEFAULT_FETCH_SIZE
 from tableferry.session import run_concurrently
 from tableferry.sources.dialects import Dialect
 
+log = logging.getLogger(__name__)
+
 
 class SourceTable(ABC):
     """A table of a source, with the columns it had when it was opened."""
@@ -149,12 +152,25 @@ class Source(ABC):
         tables = run_concurrently(self.spark, lambda name: self.open(*name), names)
         return dict(zip(names, tables))
 
+    def columns_of(self, names: Sequence[tuple[str, str]]) -> list[StructType | None]:
+        """The columns of several tables; None for one that is listed but can't be opened."""
+
+        def columns(name: tuple[str, str]) -> StructType | None:
+            try:
+                return self.open(*name).schema
+            except Exception as error:
+                log.warning("cannot open %s.%s: %s", *name, describe_error(error, self.secrets))
+                return None
+
+        return run_concurrently(self.spark, columns, names)
+
     def describe(self, *schemas: str) -> DataFrame:
         """``table_schema``, ``table_name`` and ``column_count`` of every table in the schemas."""
-        tables = self.open_all([name for schema in schemas for name in self.table_names(schema)])
+        names = [name for schema in schemas for name in self.table_names(schema)]
+        counts = [None if columns is None else len(columns) for columns in self.columns_of(names)]
         return local_frame(
             self.spark,
-            [(*name, len(table.schema)) for name, table in tables.items()],
+            [(*name, count) for name, count in zip(names, counts)],
             "table_schema string, table_name string, column_count int",
         )
 

@@ -25,8 +25,8 @@ def select_rows(
     matching = matching or {}
     if matching or where:
         for name, value in matching.items():
-            # Drivers may mangle other characters in literals. BETWEEN is used because Spark would
-            # treat an equality as settled and drop the exact test below.
+            # A database may convert other characters in a literal. BETWEEN is used because Spark
+            # would treat an equality as settled and drop the exact test below.
             if isinstance(value, str) and value.isascii():
                 rows = rows.where(column(name).between(value, value))
         text = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]

@@ -4,10 +4,18 @@ import json
 from dataclasses import replace
 from itertools import count
 from threading import Barrier, Lock
+from uuid import uuid4
 
 import pytest
 
-from tableferry import FileSource, ParquetWarehouse, Target, load_tables, run_manifest
+from tableferry import (
+    FileSource,
+    ParquetWarehouse,
+    TableFormatWarehouse,
+    Target,
+    load_tables,
+    run_manifest,
+)
 from tableferry.errors import InvalidSpec, LoadFailed, UnknownName
 from tableferry.functions.frames import local_frame
 from tableferry.operators.guard import GuardedLoad, refresh_guarded
@@ -43,6 +51,35 @@ def test_a_failing_table_stops_no_other(spark, warehouse):
     assert (good.status, good.row_count, good.error) == ("success", 3, None)
 
 
+def test_an_unknown_catalog_fails_only_its_own_load(spark):
+    schema = f"managed_{uuid4().hex}"
+    specs = [replace(spec_for("t"), target=Target(schema, "t", name)) for name in ("absent", "")]
+    results = load_tables(FrameSource(t=spark.range(1)), TableFormatWarehouse(spark, "orc"), specs)
+    assert [result.status for result in results] == ["failed", "success"]
+
+
+def test_an_unreadable_table_fails_only_its_own_request(spark, warehouse, tmp_path):
+    spark.range(2).write.parquet(str(tmp_path / "good.parquet"))
+    # Deliberately corrupted, made up for the test.
+    (tmp_path / "bad.parquet").write_text("no Parquet file")
+    source = FileSource(spark, str(tmp_path), {"app": "*"})
+    manifest = local_frame(spark, [(1, "bad"), (2, "good")], "spec_id int, name string").selectExpr(
+        "spec_id",
+        "'app' AS source_schema",
+        "name AS source_table",
+        "'lake' AS target_catalog",
+        "'s' AS target_schema",
+        "name AS target_table",
+        "'id' AS partition_column",
+        "2 AS num_partitions",
+    )
+    bad, good = run_manifest(source, warehouse, manifest).orderBy("spec_id").collect()
+
+    assert "not a Parquet file" in bad.error
+    assert good.row_count == 2
+    assert bag(source.describe("app")) == bag([("app", "bad", None), ("app", "good", 1)])
+
+
 def test_two_loads_of_one_target_are_refused_before_either_runs(spark, warehouse):
     specs = [spec_for("t"), replace(spec_for("t"), target=Target("Sales", "T", "spark_catalog"))]
     with pytest.raises(InvalidSpec):
