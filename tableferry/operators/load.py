@@ -62,7 +62,8 @@ def attempt_load(
 ) -> LoadResult:
     """Read, write and count one target, turning any error into a failed result.
 
-    The error starts with the step that broke. Only after ``count`` has the target changed.
+    The error starts with the step that broke: prepare, copy or count. Only in the last case
+    has the target been changed.
     """
     step = "prepare"
     try:

@@ -1,7 +1,5 @@
 """Filling and repairing a table that is stored by month, one whole month at a time."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,8 +13,9 @@ from tableferry.sinks.months import Month, month_from, partition_values
 from tableferry.sinks.schemas import fit_to
 from tableferry.sources import Source, SourceTable
 
-# A row without a folder marks the start of a run.
-BACKFILL_LOG_COLUMNS = "run_no int, month date, folder string"
+LOG_COLUMNS = "run_no int, event string, month date"
+STARTED = "started"
+COMMITTED = "committed"
 
 
 def repair_months(
@@ -76,36 +75,36 @@ def backfill_months(
     log: Target,
     months_per_write: int = 1,
 ) -> list[Month]:
-    """Copy the months that the ``log`` table doesn't list yet, oldest first, and return them.
+    """Copy the months that the target doesn't have yet, oldest first, and return them.
 
-    A month is committed by logging its finished folder, and then becomes a partition of the
-    target. A run that stops leaves at most unlisted folders, which nothing ever reads.
+    A month is committed by adding its finished folder as a partition, and the ``log`` table then
+    records which run did so. A run that stops leaves at most folders that are no partition, which
+    nothing ever reads.
 
     Every write is a pass over the source. Raise ``months_per_write`` if the source can't seek
     to a month; a stop then costs at most that many months of work.
     """
-    spark, table = warehouse.spark, open_table(source, spec)
-    entries = warehouse.read(log).collect() if warehouse.exists(log) else []
-    run_no = max((entry.run_no for entry in entries), default=0) + 1
-    committed = {entry.month: entry.folder for entry in entries if entry.folder}
+    table = open_table(source, spec)
+    schema = layout.add_to(read_table(table, spec, ranges=[])).schema
+    warehouse.create_if_missing(schema, spec.target, layout.name)
+    stored = warehouse.current(spec.target)
+    committed = set(map(month_from, stored.partitions))
 
-    def record(folders: dict[Month, str | None]) -> None:
-        rows = [(run_no, month, folder) for month, folder in folders.items()]
-        warehouse.append(local_frame(spark, rows, BACKFILL_LOG_COLUMNS).coalesce(1), log)
+    def record(entries: list[tuple[int, str, Month]]) -> None:
+        warehouse.append(local_frame(warehouse.spark, entries, LOG_COLUMNS).coalesce(1), log)
 
-    record({None: None})
-    schema = layout.add_to(read_table(table, spec, ranges=[])).schema
-    version = warehouse.create_if_missing(schema, spec.target, layout.name)
-    # The last run may have stopped between logging a month and adding its partition.
-    partitions = dict(zip(partition_values(committed), committed.values()))
-    warehouse.add_partitions(replace(version, partitions=partitions))
+    logged = warehouse.read(log).collect() if warehouse.exists(log) else []
+    run_no = max((entry.run_no for entry in logged), default=0) + 1
+    # The last run may have stopped between committing a month and recording it.
+    unrecorded = committed - {entry.month for entry in logged if entry.event == COMMITTED}
+    record([*((run_no - 1, COMMITTED, month) for month in unrecorded), (run_no, STARTED, None)])
 
     missing = [month for month in table.months(layout.date_column) if month not in committed]
     for first in range(0, len(missing), months_per_write):
         rows = _read_months(table, spec, layout, missing[first : first + months_per_write])
-        staged = warehouse.stage(fit_to(rows, version.schema), spec.target, layout.name)
-        record({month_from(value): folder for value, folder in staged.partitions.items()})
+        staged = warehouse.stage(fit_to(rows, stored.schema), spec.target, layout.name)
         warehouse.add_partitions(staged)
+        record([(run_no, COMMITTED, month_from(value)) for value in staged.partitions])
     return missing
 
 
@@ -122,7 +121,12 @@ def backfill_report(
             F.max(column(key)).alias("last_id"),
         )
     )
-    commits = warehouse.read(log).where(F.col("folder").isNotNull())
+    commits = (
+        warehouse.read(log)
+        .where(F.col("event") == COMMITTED)
+        .groupBy("month")
+        .agg(F.max("run_no").alias("run_no"))
+    )
     return months.join(commits, months[layout.name].eqNullSafe(commits["month"])).select(
         months[layout.name], "run_no", "row_count", "first_id", "last_id"
     )
