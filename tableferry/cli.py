@@ -85,6 +85,14 @@ def _count(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _unused(spark: SparkSession, options: argparse.Namespace) -> int:
+    warehouse = ParquetWarehouse(spark, options.root)
+    for target in options.targets:
+        for folder in warehouse.unused_folders(Target.parse(target)):
+            print(json.dumps({"target": target, "folder": folder}))
+    return 0
+
+
 def _print(report: DataFrame) -> list[dict]:
     rows = [row.asDict() for row in report.collect()]
     for row in rows:
@@ -163,4 +171,8 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--concurrency", type=int, default=TABLES_IN_FLIGHT)
 
     command("count", _count, "count loaded tables", warehouse).add_argument("targets", nargs="+")
+
+    unused = command("unused", _unused, "list the superseded folders of Parquet tables")
+    unused.add_argument("--root", required=True)
+    unused.add_argument("targets", nargs="+")
     return parser

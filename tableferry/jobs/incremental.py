@@ -23,6 +23,7 @@ from tableferry.operators.incremental import (
     append_new_keys,
     audit_lookback,
     merge_recent_changes,
+    sync_by_revision,
 )
 from tableferry.operators.load import read_source
 from tableferry.operators.merge import compact_revisions, mirror_with_soft_deletes
@@ -118,6 +119,25 @@ MISSES_BY_LOOKBACK_SQL = f"""
 )
 
 
+def sync_orders_by_revision(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every new, revised and deleted order to the copy, found by revision numbers alone.
+
+    This catches the back-dated changes that any look-back would miss. Returns the target.
+    """
+    shop = Shop(spark, folder)
+    _store_by_month(shop)
+    spec = _shared_columns_of_headers(shop)
+    sync_by_revision(shop.source, shop.warehouse, spec, ORDER_KEY, REVISION, BY_ORDER_MONTH)
+    return shop.warehouse.read(HEADERS.target).drop(BY_ORDER_MONTH.name)
+
+
+HEADERS_AT_SOURCE_REVISIONS_SQL = f"""
+    WITH {HEADER_SIDES_SQL}
+    SELECT * FROM source ANTI JOIN held USING (sales_order_id, revision_number)
+    UNION ALL SELECT * FROM held SEMI JOIN source USING (sales_order_id, revision_number)
+"""
+
+
 def sync_with_soft_deletes(spark: SparkSession, folder: str) -> DataFrame:
     """Bring the copy level with the source, keeping the orders deleted there under a flag."""
     shop = Shop(spark, folder)

@@ -10,7 +10,7 @@ from tableferry.functions.frames import newest_rows
 from tableferry.functions.joins import KeySet
 from tableferry.functions.names import column
 from tableferry.operators.load import open_table, read_table
-from tableferry.operators.merge import upsert
+from tableferry.operators.merge import create_for_upserts, replace_keys, upsert
 from tableferry.plans.ranges import KeyRange, as_key
 from tableferry.plans.specs import LoadSpec, Target
 from tableferry.plans.splits import rows_per_range
@@ -82,6 +82,35 @@ def merge_recent_changes(
     upsert(warehouse, spec.target, read_table(table, spec), key, layout)
 
 
+def sync_by_revision(
+    source: Source,
+    warehouse: ParquetWarehouse,
+    spec: LoadSpec,
+    key: str,
+    revision: str,
+    layout: ByMonth | None = None,
+) -> None:
+    """Apply the source's inserts, updates and deletes, found by a column that each change raises.
+
+    Unlike a merge by time this misses nothing, however a change was dated. The source hands over
+    key and revision of every row, and whole rows only from the ranges in which they differ.
+    """
+    table = open_table(source, spec)
+    ranges = table.equal_ranges(key, spec.num_partitions or 1)
+    live = read_table(table, spec, ranges)
+    create_for_upserts(warehouse, spec.target, live, layout)
+
+    def versions(rows: DataFrame, name: str) -> DataFrame:
+        return rows.select(column(key), F.struct(column(revision)).alias(name))
+
+    pairs = versions(live, "live").join(versions(warehouse.read(spec.target), "held"), key, "full")
+    differing = pairs.where(~F.col("live").eqNullSafe(F.col("held"))).select(column(key))
+    with warehouse.working_copy(differing, spec.target) as keys:
+        if pending := list(rows_per_range(keys, key, ranges)):
+            rows = KeySet(keys).keep(read_table(table, spec, pending), key, is_unique=True)
+            replace_keys(warehouse, spec.target, keys, rows, key, layout)
+
+
 def audit_lookback(
     current: DataFrame,
     copy: DataFrame,

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.frames import newest_rows
+from tableferry.functions.frames import newest_rows, union_all
 from tableferry.functions.joins import KeySet
 from tableferry.functions.names import column
 from tableferry.plans.specs import Target
@@ -13,6 +13,9 @@ from tableferry.sinks import ByMonth, ParquetWarehouse, Warehouse
 from tableferry.sinks.months import partition_values
 from tableferry.sinks.schemas import fit_to
 
+# Among a key's rows of equal revision, the one with the highest rank survives.
+YIELDING, STORED, DELETING, WINNING = range(4)
+
 
 def create_for_upserts(
     warehouse: ParquetWarehouse,
@@ -48,41 +51,68 @@ def upsert(
     from the stored keys alone, and the other months keep their files.
     """
     create_for_upserts(warehouse, target, changes, layout, wins_ties)
-    table = warehouse.read(target)
-    layout_columns = [layout.name] if layout else []
-    # Among equal revisions the higher rank wins.
-    stored = table.withColumn("_rank", F.lit(1))
     wins = column(wins_ties) if wins_ties else F.lit(revision is None)
-    ranked = changes.withColumn("_rank", F.when(wins, 2).otherwise(0))
-    ranked = fit_to(ranked.drop(*filter(None, [wins_ties])), stored.drop(*layout_columns).schema)
+    ranked = changes.withColumn("_rank", F.when(wins, WINNING).otherwise(YIELDING))
+    if wins_ties:
+        ranked = ranked.drop(wins_ties)
+    _merge(warehouse, target, ranked, key, layout, revision)
+
+
+def replace_keys(
+    warehouse: ParquetWarehouse,
+    target: Target,
+    keys: DataFrame,
+    rows: DataFrame,
+    key: str,
+    layout: ByMonth | None = None,
+) -> None:
+    """Like ``upsert``, but those of the one-column ``keys`` that have no row are deleted."""
+    create_for_upserts(warehouse, target, rows, layout)
+    deletions = keys.toDF(key).withColumn("_rank", F.lit(DELETING))
+    ranked = rows.withColumn("_rank", F.lit(WINNING))
+    _merge(warehouse, target, ranked.unionByName(deletions, allowMissingColumns=True), key, layout)
 
-    with warehouse.working_copy(ranked, target) as batch:
+
+def _merge(
+    warehouse: ParquetWarehouse,
+    target: Target,
+    ranked: DataFrame,
+    key: str,
+    layout: ByMonth | None,
+    revision: str | None = None,
+) -> None:
+    stored = warehouse.read(target).withColumn("_rank", F.lit(STORED))
+    columns = (stored.drop(layout.name) if layout else stored).schema
+    with warehouse.working_copy(fit_to(ranked, columns), target) as batch:
         changed = KeySet(batch.select(column(key)))
         if changed.has_nulls:
             raise ValueError(f"a change has no {key}, so it can't be matched")
         if changed.is_empty:
             return
         if layout is None:
-            warehouse.overwrite(_merged(stored, batch, changed, key, revision), target)
+            warehouse.overwrite(_winners(stored, batch, changed, key, revision), target)
             return
-        gaining = layout.add_to(batch).select(column(layout.name))
-        losing = changed.keep(table, key, is_unique=True).select(column(layout.name))
-        months = [month for (month,) in gaining.union(losing).distinct().collect()]
+        arriving = layout.add_to(batch.where(F.col("_rank") != DELETING))
+        leaving = changed.keep(stored, key, is_unique=True)
+        both = union_all(rows.select(column(layout.name)) for rows in (arriving, leaving))
+        months = [month for (month,) in both.distinct().collect()]
         touched = stored.where(layout.is_among(months)).drop(layout.name)
-        rows = layout.gathered(_merged(touched, batch, changed, key, revision))
+        rows = layout.gathered(_winners(touched, batch, changed, key, revision))
         staged = warehouse.stage(rows, target, layout.name)
         warehouse.replace_partitions(staged, partition_values(months))
 
 
-def _merged(
+def _winners(
     stored: DataFrame, batch: DataFrame, changed: KeySet, key: str, revision: str | None
 ) -> DataFrame:
-    """One row per key. Beside a small batch, stored rows without a change pass straight through."""
+    """Each key's surviving row. Beside a small batch, unchanged rows pass without a shuffle."""
     order = [revision, "_rank"] if revision else ["_rank"]
-    if not changed.is_small:
-        return newest_rows(stored.unionByName(batch), [key], order).drop("_rank")
-    rivals = changed.keep(stored, key).unionByName(batch) if revision else batch
-    return changed.drop(stored, key).unionByName(newest_rows(rivals, [key], order)).drop("_rank")
+    if changed.is_small:
+        rivals = changed.keep(stored, key).unionByName(batch) if revision else batch
+        rows = changed.drop(stored, key).unionByName(newest_rows(rivals, [key], order))
+    else:
+        rows = newest_rows(stored.unionByName(batch), [key], order)
+    return rows.where(F.col("_rank") != DELETING).drop("_rank")
 
 
 def mirror_with_soft_deletes(

@@ -31,6 +31,7 @@ JOBS_WITH_SQL = [
     (incremental.append_missing_orders, incremental.OLD_HEADERS_AND_MISSING_KEYS_SQL),
     (incremental.incremental_upsert_by_date, incremental.HEADERS_AFTER_MERGE_SQL),
     (incremental.incremental_lookback_audit, incremental.MISSES_BY_LOOKBACK_SQL),
+    (incremental.sync_orders_by_revision, incremental.HEADERS_AT_SOURCE_REVISIONS_SQL),
     (incremental.sync_with_soft_deletes, incremental.HEADERS_WITH_DELETED_FLAG_SQL),
     (incremental.compact_appended_copy, shop.NEWEST_OLD_HEADERS_SQL),
     (incremental.build_version_history, incremental.ORDER_HISTORY_SQL),
