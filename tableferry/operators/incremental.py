@@ -6,7 +6,6 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.frames import newest_rows
 from tableferry.functions.joins import KeySet
 from tableferry.functions.names import column
 from tableferry.operators.load import open_table, read_table
@@ -125,20 +124,14 @@ def audit_lookback(
     absent. Returns ``lookback_days``, ``fetched_rows``, ``pending_rows`` and ``missed_rows``; all
     look-backs are counted in the same pass.
     """
-
-    def versions(rows: DataFrame, prefix: str) -> DataFrame:
-        names = ("key", f"{prefix}revision", f"{prefix}changed_at")
-        return rows.select(*map(column, (key, revision, changed_at))).toDF(*names)
-
-    held = newest_rows(versions(copy, "held_"), ["key"], ["held_revision"])
-    compared = (
-        versions(current, "")
-        .join(held.select("key", "held_revision"), "key", "left")
-        .select(
-            (~F.col("revision").eqNullSafe(F.col("held_revision"))).alias("pending"),
-            "changed_at",
-            held.agg(F.max("held_changed_at")).scalar().alias("mark"),
-        )
+    held = copy.groupBy(column(key)).agg(
+        F.max(column(revision)).alias("_held_revision"),
+        F.max_by(column(changed_at), column(revision)).alias("_held_at"),
+    )
+    compared = current.join(held, key, "left").select(
+        F.coalesce(column(revision) != F.col("_held_revision"), F.lit(True)).alias("pending"),
+        column(changed_at).alias("changed_at"),
+        held.agg(F.max("_held_at")).scalar().alias("mark"),
     )
 
     def counts(days: int) -> Column:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, TimestampNTZType
 
 from tableferry.errors import InvalidSpec
-from tableferry.functions.names import column
+from tableferry.functions.names import column, quoted
 from tableferry.functions.rows import month_of
 from tableferry.plans.ranges import KeyRange
 from tableferry.sources.base import SourceTable
+from tableferry.sources.dialects import SPARK
 
 Month = date | None
 
@@ -44,7 +45,9 @@ class ByMonth:
         return sliced.hint("rebalance", column(self.name), "_slice").drop("_slice")
 
     def is_among(self, months: Collection[Month]) -> Column:
-        dated = column(self.name).isin([month for month in months if month])
+        # As text, because PySpark can't hand a date before the year 1000 to the JVM.
+        firsts = ", ".join(SPARK.literal(month) for month in months if month)
+        dated = F.expr(f"{quoted(self.name)} IN ({firsts})") if firsts else F.lit(False)
         return dated | column(self.name).isNull() if None in months else dated
 
     def narrow(self, table: SourceTable, months: Collection[Month]) -> SourceTable:

@@ -36,7 +36,7 @@ class Dialect:
         if isinstance(value, Decimal):
             return f"{value:f}"
         if isinstance(value, float):
-            return f"{value:.17E}"
+            return f"{value:.16E}"
         if isinstance(value, int):
             return str(value)
         raise TypeError(f"a key range cannot end at a {type(value).__name__}")

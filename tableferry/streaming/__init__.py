@@ -3,7 +3,8 @@
 Each function returns a configured ``DataStreamWriter``; the caller picks the trigger and starts
 it. Progress is kept in ``checkpoint``, a folder that all executors share, and every batch can be
 replayed after a stop without changing the result. There are no watermarks: however late a row
-is, it lands.
+is, it lands. The stream that is passed in should keep no state of its own, because a replayed
+batch that has landed already is not read again.
 """
 
 from tableferry.streaming.batches import read_extracts

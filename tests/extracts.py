@@ -14,6 +14,11 @@ ALWAYS_FILLED = {
     "revision_number",
     "sales_order_id",
 }
+EXTREMES = {
+    "DATE": ("0001-01-01", "9999-12-31"),
+    "DECIMAL(19,4)": ("-999999999999999.9999", "999999999999999.9999"),
+    "TIMESTAMP": ("0001-01-01 00:00:00", "9999-12-31 23:59:59.999999"),
+}
 MAY_REPEAT = {
     "old_sales_order_header",
     "src_customer_address",
@@ -34,13 +39,17 @@ def write_empty_extract(original: Path, folder: Path) -> None:
 
 
 def write_awkward_extract(original: Path, folder: Path) -> None:
-    """Ids at both ends of 64 bits, far-apart revisions, more nulls and repeats, in no order."""
+    """Ids, dates and amounts at their types' ends, more nulls and repeats, and no order."""
 
     def value(name: str, kind: str, is_first: bool) -> str:
         sql = name
         if kind == "BIGINT":
             sql = f"CASE {name} % 3 WHEN 0 THEN {name} - {2**63} WHEN 1 THEN {2**63} - {name} "
             sql = f"({sql} ELSE {name} END)::BIGINT"
+        if kind in EXTREMES:
+            least, greatest = (f"'{end}'::{kind}" for end in EXTREMES[kind])
+            sql = f"CASE hash({name}) % 30 WHEN 0 THEN {least} WHEN 1 THEN {greatest} "
+            sql += f"ELSE {name} END"
         if name == "revision_number":
             sql = f"({name} - 2) * 9999"
         if not is_first and name not in ALWAYS_FILLED:
