@@ -2,6 +2,7 @@
 
 from tableferry.operators.load import load_query, load_report, load_table, load_tables, run_manifest
 from tableferry.operators.setup import set_up
+from tableferry.plans.ranges import KeyRange
 from tableferry.plans.specs import LoadResult, LoadSpec, Target
 from tableferry.sinks import ByMonth, ParquetWarehouse, TableFormatWarehouse
 from tableferry.sources import FileSource, JdbcSource
@@ -10,6 +11,7 @@ __all__ = [
     "ByMonth",
     "FileSource",
     "JdbcSource",
+    "KeyRange",
     "LoadResult",
     "LoadSpec",
     "ParquetWarehouse",

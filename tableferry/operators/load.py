@@ -4,7 +4,7 @@ import logging
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import suppress
-from dataclasses import astuple
+from dataclasses import astuple, replace
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -37,7 +37,11 @@ def read_table(
 
 
 def open_table(source: Source, spec: LoadSpec) -> SourceTable:
-    return source.table(spec.source_schema, spec.source_table)
+    """A spec's source table, narrowed to its window."""
+    table = source.table(spec.source_schema, spec.source_table)
+    if spec.window is None:
+        return table
+    return table.within([replace(spec.window, column=table.split_field(spec.window.column).name)])
 
 
 def read_source(source: Source, spec: LoadSpec) -> DataFrame:

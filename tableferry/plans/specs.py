@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import asdict, dataclass, field
 
 from tableferry.errors import InvalidSpec, LoadFailed
+from tableferry.plans.ranges import KeyRange
 
 DEFAULT_FETCH_SIZE = 10_000
 DEFAULT_MODE = "overwrite"
@@ -58,7 +59,8 @@ class LoadSpec:
     lie at equal distances between the column's least and greatest value, or between ``bounds``
     if given. Bounds only place the cuts: rows outside them arrive too.
 
-    ``columns``, ``matching`` and ``where`` narrow the copy; see ``sources.selection``.
+    ``columns``, ``matching`` and ``where`` narrow the copy; see ``sources.selection``. So does
+    ``window``, a range that the source always applies itself, before the bounds are found.
     """
 
     source_schema: str
@@ -72,6 +74,7 @@ class LoadSpec:
     columns: tuple[str, ...] | None = None
     matching: Mapping[str, object] = field(default_factory=dict, hash=False)
     where: str | None = None
+    window: KeyRange | None = None
 
     def __post_init__(self):
         if self.mode not in SAVE_MODES:
