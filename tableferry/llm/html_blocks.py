@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from html import unescape
 from itertools import accumulate
@@ -91,7 +92,7 @@ def page_blocks(html: str) -> list[tuple[str, tuple[float, ...]]]:
                 *shallow[at + 2],
                 headlines[at],
                 furniture[at],
-                densest is None or at in densest,
+                densest is not None and at in densest,
                 article is not None and at in article,
                 article is not None,
             ),
@@ -206,14 +207,14 @@ def _covered(n_blocks: int, elements: list[_Element]) -> list[bool]:
     return [depth > 0 for depth in accumulate(changes[:-1])]
 
 
-def _totals(values: list):
+def _totals(values: list) -> Callable[[_Element], float]:
     """A function that sums the values of the blocks in an element."""
     sums = [0, *accumulate(values)]
     return lambda element: sums[element.end] - sums[element.first]
 
 
 def _furniture(elements: list[_Element], words: list[int], headlines: list[bool]) -> list[_Element]:
-    """Elements named as furniture, but not a wrapper, such as a form, around the page's substance."""
+    """Elements named as furniture, but no wrapper, such as a form, around most of the page."""
     words_in, headlines_in, half = _totals(words), _totals(headlines), sum(words) / 2
     return [
         element
@@ -227,7 +228,9 @@ def _furniture(elements: list[_Element], words: list[int], headlines: list[bool]
     ]
 
 
-def _article(elements: list[_Element], prose: list[float], headlines: list[bool]) -> _Element | None:
+def _article(
+    elements: list[_Element], prose: list[float], headlines: list[bool]
+) -> _Element | None:
     """The element marked as an article that has a headline or much of the prose, if any."""
     prose_in, headlines_in, quarter = _totals(prose), _totals(headlines), sum(prose) / 4
     marked = [
@@ -250,7 +253,9 @@ def _densest(
     best, best_weight = None, 0.0
     for element in elements:
         is_named = element.tag in ("main", "article") or element.names & CONTENT_NAMES
-        if element.tag in PARAGRAPHS or (element.end - element.first == 1 and not is_named):
+        # An unnamed element around a single block is a paragraph in all but name.
+        is_paragraph = element.end - element.first == 1 and element.tag and not is_named
+        if is_paragraph or element.tag in PARAGRAPHS:
             continue
         weight = prose_in(element)
         while inner and inner[-1].first >= element.first:

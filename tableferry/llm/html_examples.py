@@ -1,8 +1,8 @@
 """The small labelled table from which the default tree for HTML extraction learns.
 
 The layouts are made up after common ways to build a page. ``{+n}`` stands for up to n words of
-the article and ``{-n}`` for up to n words of anything else. Each layout is filled several times
-with other lengths, so that the tree can't learn a length by heart.
+the article, ``{-n}`` for up to n words of anything else, and a part in brackets may be missing.
+Each layout is filled several times, so that the tree can't learn lengths or neighbours by heart.
 """
 
 import random
@@ -12,53 +12,63 @@ from tableferry.llm.html_blocks import page_blocks
 
 FILLINGS = 24
 SLOT = re.compile(r"\{([+-])(\d+)\}")
+OPTIONAL = re.compile(r"\[([^\[\]]*)\]")
 
 LINKS = "<ul>" + "<li><a href=/>{-4}</a>" * 3 + "</ul>"
-BODY = """<p>{+150}<p>{+4}<h2>{+8}</h2><p>{+60} <a href=/>{+4}</a> {+40}<p>{+20}
-    <ul><li>{+10}<li>{+10}</ul><blockquote>{+30}</blockquote><p>{+120}"""
-SHORT_BODY = "<p>{+40}<p>{+8}"
+BODY = """<p>{+150}[<p>{+4}][<h2>{+8}</h2>]<p>{+60} <a href=/>{+4}</a> {+40}[<p>{+20}]
+    [<p>{+3} <a href=/>{+9}</a>][<ul><li>{+10}<li>{+10}</ul>][<blockquote>{+30}</blockquote>]
+    <p>{+120}"""
+SHORT_BODY = "<p>{+40}[<p>{+8}]"
 STORY = "<h1>{+12}</h1>" + BODY
 
 LAYOUTS = (
     # Semantic elements.
-    f"""<header><h1>{{-3}}</h1><nav>{LINKS}</nav></header><div class=ad>{{-40}}</div>
-    <article>{STORY}</article><aside><h3>{{-3}}</h3><p>{{-90}}</aside><footer>{{-30}}</footer>""",
-    f"<nav>{LINKS}</nav><div>{{-30}}</div><article><h1>{{+9}}</h1>{SHORT_BODY}</article><p>{{-40}}",
+    f"""[<header><h1>{{-3}}</h1><nav>{LINKS}</nav></header>][<div class=ad>{{-40}}</div>]
+    <article>{STORY}</article>[<aside><h3>{{-3}}</h3><p>{{-90}}</aside>]<footer>{{-30}}</footer>""",
+    f"""[<nav>{LINKS}</nav>][<div>{{-30}}</div>]<article><h1>{{+9}}</h1>{SHORT_BODY}</article>
+    [<p>{{-40}}]""",
     # Furniture and comments inside the article.
-    f"""<main><article><header><h1>{{+12}}</h1></header>{BODY}<div class=advert>{{-60}}</div>
-    <p>{{+90}}<aside>{{-50}}</aside><p>{{+5}}{LINKS}<form><p>{{-25}}</form><footer>{{-9}}</footer>
-    <section id=comments><h2>{{-2}}</h2><article><p>{{-120}}</article></section></article></main>""",
+    f"""[{LINKS}]<main><article>[<div class=notice>{{-30}}</div>]<header><h1>{{+12}}</h1></header>
+    {BODY}[<div class=advert>{{-60}}</div>]<p>{{+90}}[<aside>{{-50}}</aside>]<p>{{+5}}[{LINKS}]
+    [<form><p>{{-25}}</form>][<footer>{{-9}}</footer>]
+    <section id=comments><h2>{{-2}}</h2><article><p>{{-120}}</article></section></article>""",
+    f"""[<nav>{LINKS}</nav>]<article><header><h1>{{+12}}</h1></header>[<p>{{+30}}]
+    [<div class=share>{{-6}}</div>]<div>{BODY}</div>[{LINKS}][<div class=promo>{{-60}}</div>]
+    <div class=comments><p>{{-3}}<p>{{-120}}</div></article>""",
     # An article in sections, beside unnamed notices, teasers and comments.
-    f"""<div><p>{{-50}}</div><article><h1>{{+9}}</h1><p>{{+30}}<section>{BODY}</section>
+    f"""[<div><p>{{-50}}</div>]<article><h1>{{+9}}</h1><p>{{+30}}<section>{BODY}</section>
     <section><h2>{{+5}}</h2>{SHORT_BODY}</section></article>
-    <div><h3>{{-3}}</h3><div><p>{{-2}}<p>{{-140}}</div><div><p>{{-2}}<p>{{-60}}</div></div>
-    <article><h2><a href=/>{{-9}}</a></h2><p>{{-30}}</article>""",
+    [<div><h3>{{-3}}</h3><div><p>{{-2}}<p>{{-140}}</div><div><p>{{-2}}<p>{{-60}}</div></div>]
+    [<article><h2><a href=/>{{-9}}</a></h2><p>{{-30}}</article>]""",
     # Named divisions, with the headline above the text.
-    f"""<div id=masthead><h1>{{-3}}</h1>{{-8}}</div><div class=menu>{LINKS}</div>
-    <div class=cookie-notice>{{-50}}</div><div id=content><h1>{{+12}}</h1>
-    <div class=entry-content>{BODY}</div><div class=comments><p>{{-130}}<p>{{-9}}</div></div>
-    <div class=sidebar><p>{{-80}}{LINKS}</div><div class=footer>{{-20}}</div>""",
-    f"""<div class=navbar>{LINKS}</div><div class=main>{STORY}<div class=share>{{-6}}</div>
-    <p>{{+50}}</div><div class=related>{LINKS}</div><div><p>{{-30}}<p>{{-6}}</div>""",
+    f"""[<div class=cookie-notice>{{-50}}</div>][<div id=masthead><h1>{{-3}}</h1>{{-8}}</div>]
+    [<div class=menu>{LINKS}</div>]<div id=content><h1>{{+12}}</h1>
+    <div class=entry-content>{BODY}</div>[<div class=comments><p>{{-130}}<p>{{-9}}</div>]</div>
+    [<div class=sidebar><p>{{-80}}{LINKS}</div>]<div class=footer>{{-20}}</div>""",
+    f"""[<div class=navbar>{LINKS}</div>]<div class=main>{STORY}[<div class=share>{{-6}}</div>]
+    <p>{{+50}}</div>[<div class=related>{LINKS}</div>][<div><p>{{-30}}<p>{{-6}}</div>]""",
     # No names at all.
-    f"""<div>{LINKS}</div><div>{{-30}}</div><div>{STORY}{LINKS}</div>
-    <div><h3>{{-3}}</h3><div><p>{{-2}}<p>{{-70}}</div><div><p>{{-2}}<p>{{-40}}</div></div>
+    f"""[<h1><a href=/>{{-3}}</a></h1>][<div>{LINKS}</div>][<div>{{-30}}</div>]
+    <div>{STORY}[{LINKS}]</div>
+    [<div><h3>{{-3}}</h3><div><p>{{-2}}<p>{{-70}}</div><div><p>{{-2}}<p>{{-40}}</div></div>]
     <div>{{-6}} <a href=/>{{-2}}</a> {{-12}}</div>""",
-    f"""<div><a href=/>{{-2}}</a> {{-1}} <a href=/>{{-2}}</a></div><h1>{{+10}}</h1><div>{BODY}</div>
-    <div><div>{{-3}}</div><div>{{-40}}</div>{LINKS}</div><div>{{-15}}</div>""",
-    # A table as the layout, and a bare page.
-    f"""<table><tr><td>{{-6}}<tr><td>{LINKS}<td><h2>{{+9}}</h2>{{+160}}<br><br>{{+9}}<br><br>{{+90}}
-    <td>{{-20}}<tr><td>{{-12}}</table>""",
-    f"<p><a href=/>{{-2}}</a> <a href=/>{{-2}}</a>{STORY}<p><a href=/>{{-4}}</a>",
+    f"""[<div><a href=/>{{-2}}</a> {{-1}} <a href=/>{{-2}}</a></div>]<h1>{{+10}}</h1>
+    <div>{BODY}</div>[<div><div>{{-3}}</div><div>{{-40}}</div>{LINKS}</div>]<div>{{-15}}</div>""",
+    # A table as the layout, a bare page, and a page without an article.
+    f"""<table>[<tr><td>{{-6}}]<tr><td>{LINKS}<td><h2>{{+9}}</h2>{{+160}}<br><br>{{+9}}<br><br>
+    {{+90}}[<td>{{-20}}]<tr><td>{{-12}}</table>""",
+    f"[<header><h1>{{-3}}</h1><p>{{-9}}</header>][{LINKS}]{STORY}[<footer>{{-20}}</footer>]",
+    f"[<header><h1>{{-3}}</h1></header>][{LINKS}][<aside>{{-60}}</aside>]<footer>{{-20}}</footer>",
 )
 
 
 def example_blocks() -> list[tuple[tuple[float, ...], bool]]:
     """The features of each example block, and whether it belongs to the article."""
-    lengths = random.Random(0)
+    choose = random.Random(0)
 
-    def fill(slot: re.Match) -> str:
-        return " ".join(slot[1] * lengths.randint(1, int(slot[2])))
+    def fill(layout: str) -> str:
+        page = OPTIONAL.sub(lambda part: choose.choice((part[1], part[1], "")), layout)
+        return SLOT.sub(lambda slot: " ".join(slot[1] * choose.randint(1, int(slot[2]))), page)
 
-    pages = (SLOT.sub(fill, layout) for layout in LAYOUTS for _ in range(FILLINGS))
+    pages = (fill(layout) for layout in LAYOUTS for _ in range(FILLINGS))
     return [(values, text[0] == "+") for page in pages for text, values in page_blocks(page)]
