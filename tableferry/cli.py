@@ -1,4 +1,4 @@
-"""The command line: set up, look at a source, load tables and count them."""
+"""The command line: set up, look at a source, load tables, count them and undo a load."""
 
 import argparse
 import json
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tableferry.functions.frames import local_frame
 from tableferry.operators.load import TABLES_IN_FLIGHT, load_table, run_manifest
 from tableferry.operators.setup import SETUP_COMPLETE, set_up
+from tableferry.operators.versions import VersionLog
 from tableferry.plans.manifest import FIELDS, check_manifest
 from tableferry.plans.specs import FAILED, LoadSpec, Target
 from tableferry.sinks import ParquetWarehouse, TableFormatWarehouse, Warehouse
@@ -93,6 +94,24 @@ def _unused(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _versions(spark: SparkSession, options: argparse.Namespace) -> int:
+    log = VersionLog(ParquetWarehouse(spark, options.root))
+    targets = list(map(Target.parse, options.targets))
+    log.record(targets)
+    for target in targets:
+        _print(log.versions(target))
+    return 0
+
+
+def _restore(spark: SparkSession, options: argparse.Namespace) -> int:
+    requests = (request.partition("=") for request in options.versions)
+    wanted = {Target.parse(name): int(version_no) for name, _, version_no in requests}
+    log = VersionLog(ParquetWarehouse(spark, options.root))
+    for target, version_no in log.restore(wanted).items():
+        print(json.dumps({"target": str(target), "version_no": version_no}))
+    return 0
+
+
 def _print(report: DataFrame) -> list[dict]:
     rows = [row.asDict() for row in report.collect()]
     for row in rows:
@@ -172,7 +191,15 @@ def _parser() -> argparse.ArgumentParser:
 
     command("count", _count, "count loaded tables", warehouse).add_argument("targets", nargs="+")
 
-    unused = command("unused", _unused, "list the superseded folders of Parquet tables")
-    unused.add_argument("--root", required=True)
+    stored = argparse.ArgumentParser(add_help=False)
+    stored.add_argument("--root", required=True, help="shared folder for Parquet tables")
+
+    unused = command("unused", _unused, "list the superseded folders of Parquet tables", stored)
     unused.add_argument("targets", nargs="+")
+
+    versions = command("versions", _versions, "record the current versions and list all", stored)
+    versions.add_argument("targets", nargs="+")
+
+    restore = command("restore", _restore, "make recorded versions current again", stored)
+    restore.add_argument("versions", nargs="+", metavar="TARGET=VERSION")
     return parser

@@ -21,6 +21,10 @@ class UnknownName(LookupError):
     """The source has no such table or column."""
 
 
+class UnknownVersion(LookupError):
+    """A table has no such version, or no longer has its files."""
+
+
 class SourceUnreachable(ConnectionError):
     """The source did not answer."""
 
