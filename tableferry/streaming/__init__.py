@@ -10,6 +10,7 @@ batch that has landed already is not read again.
 from tableferry.streaming.batches import read_extracts
 from tableferry.streaming.landing import append_stream, append_unseen_stream, upsert_stream
 from tableferry.streaming.progress import daily_progress, progress_stream
+from tableferry.streaming.replication import replicate_stream
 
 __all__ = [
     "append_stream",
@@ -17,5 +18,6 @@ __all__ = [
     "daily_progress",
     "progress_stream",
     "read_extracts",
+    "replicate_stream",
     "upsert_stream",
 ]
