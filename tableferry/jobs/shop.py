@@ -75,8 +75,9 @@ REVISION = "revision_number"
 CHANGED_AT = "modified_date"
 BY_ORDER_MONTH = ByMonth("order_date", "order_month")
 
-# The order headers as earlier nightly appends left them, and a table of further load requests.
+# The order headers and lines as earlier runs left them, and a table of further load requests.
 OLD_COPY = "old_sales_order_header"
+OLD_LINES = "old_sales_order_detail"
 MANIFEST = "load_specs"
 
 # The header columns that the old copy and the source share, in the source's order.
@@ -141,6 +142,10 @@ class Shop:
     def old_copy(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{OLD_COPY}.parquet")
 
+    @cached_property
+    def old_lines(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.folder}/{OLD_LINES}.parquet")
+
     @cached_property
     def manifest(self) -> DataFrame:
         return self.spark.read.parquet(f"{self.folder}/{MANIFEST}.parquet")
@@ -153,6 +158,10 @@ class Shop:
         """The whole source table of a spec."""
         return self.source.open(spec.source_schema, spec.source_table).read()
 
+    def change_log(self, spec: LoadSpec) -> DataFrame:
+        """The changes that an order table took after the extract was made."""
+        return self.spark.read.parquet(f"{self.folder}/log_{spec.target.table}.parquet")
+
     def tables(self, specs: Iterable[LoadSpec] = STANDARD_REFRESH) -> dict[str, DataFrame]:
         """The whole source tables of the specs, by name."""
         tables = self.source.open_all([(spec.source_schema, spec.source_table) for spec in specs])

@@ -8,10 +8,13 @@ import duckdb
 # Columns that the shop always fills, besides each table's first.
 ALWAYS_FILLED = {
     "address_id",
+    "committed_at",
     "modified_date",
+    "operation",
     "order_date",
     "product_description_id",
     "revision_number",
+    "sales_order_detail_id",
     "sales_order_id",
 }
 EXTREMES = {
@@ -68,6 +71,6 @@ def write_awkward_extract(original: Path, folder: Path) -> None:
 def _rewrite(original: Path, folder: Path, select: Callable[[str, list], str]) -> None:
     with connect(original) as connection:
         connection.execute(f"COPY load_specs TO '{folder}/load_specs.parquet'")
-        for path in [*original.glob("src_*.parquet"), *original.glob("old_*.parquet")]:
+        for path in (p for kind in ("src", "old", "log") for p in original.glob(f"{kind}_*")):
             columns = [row[:2] for row in connection.execute(f"DESCRIBE {path.stem}").fetchall()]
             connection.execute(f"COPY ({select(path.stem, columns)}) TO '{folder / path.name}'")

@@ -2,7 +2,16 @@
 
 import pytest
 
-from tableferry.jobs import audits, incremental, planning, refresh, shop, single_loads, write_modes
+from tableferry.jobs import (
+    audits,
+    incremental,
+    planning,
+    recovery,
+    refresh,
+    shop,
+    single_loads,
+    write_modes,
+)
 from tests.helpers import assert_matches_sql, bag, sql_rows
 
 JOBS_WITH_SQL = [
@@ -36,6 +45,7 @@ JOBS_WITH_SQL = [
     (incremental.compact_appended_copy, shop.NEWEST_OLD_HEADERS_SQL),
     (incremental.build_version_history, incremental.ORDER_HISTORY_SQL),
     (incremental.repair_drifted_months, incremental.MONTH_REPAIRS_SQL),
+    (recovery.roll_back_refresh, recovery.VERSIONS_AFTER_ROLLBACK_SQL),
     (audits.reconcile_counts_and_freshness, audits.SOURCE_AND_TARGET_EXTENTS_SQL),
     (audits.reconcile_content_by_month, audits.MONTH_DIFFERENCES_SQL),
     (audits.diff_copy_against_source, audits.ORDER_CHANGES_SQL),
