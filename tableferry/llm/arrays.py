@@ -1,4 +1,6 @@
-"""Small numpy idioms for the work inside tasks."""
+"""Small numpy and Arrow idioms for the work inside tasks."""
+
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -23,3 +25,8 @@ def joined_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     _, bounds, data = values.buffers()
     bounds = np.frombuffer(bounds, np.int64)[values.offset : values.offset + len(values) + 1]
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def row_groups(batch: pa.RecordBatch, size: int = 256) -> Iterator[list[dict]]:
+    """The rows as Python objects, a few at a time, since these take much more memory."""
+    return (batch.slice(start, size).to_pylist() for start in range(0, len(batch), size))

@@ -5,8 +5,9 @@ every state of the automaton to every other, a pass over those small tables fixe
 the joints, and each segment then repairs and renders itself. The total cost is still the least.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -14,9 +15,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tableferry.llm.arrays import row_groups
 from tableferry.llm.frames import broadcast_if_small, checkpointed
 from tableferry.llm.prefix_sums import PrefixSums
-from tableferry.llm.role_repair import START, Grammar, Repairer
+from tableferry.llm.role_repair import START, UNREACHED, Grammar, Repairer
 
 RENDERED = """segment long, text string, roles array<string>,
     loss_spans array<struct<start: int, end: int>>, n_turns int, n_merged int, n_relabelled int,
@@ -62,7 +64,8 @@ def format_chats(
     an empty result, and other columns are ignored. ``turns`` is read twice.
     """
     repairer = Repairer(grammar)
-    place = F.struct(F.isnull("turn").alias("last"), "turn", "role", F.xxhash64("text").alias("draw"))
+    is_last, draw = F.isnull("turn").alias("last"), F.xxhash64("text").alias("draw")
+    place = F.struct(is_last, "turn", "role", draw)
     turns = turns.select("conv_id", place.alias("place"), F.lit(1).alias("one"), "text")
     measured = checkpointed(turns.drop("text"))
     ranks = PrefixSums(measured, order=["place"], values=["one"], within="conv_id")
@@ -73,38 +76,44 @@ def format_chats(
         grouped = ranks.add_to(rows).groupBy("conv_id", segment.alias("segment"))
         return grouped.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
-    def keyed(columns: str) -> StructType:
-        return StructType().add("conv_id", turns.schema["conv_id"].dataType).add(
-            "result", StructType.fromDDL(columns)
-        )
-
     lengths = measured.groupBy(F.col("conv_id").alias("long_id")).count()
     is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
     long_turns = measured.join(lengths.where(F.col("count") > segment_turns), is_long, "left_semi")
-    crossings = _map_rows(segments(long_turns), lambda row: _crossings(repairer, row), keyed(CROSSINGS))
-
-    joint_rows = to_arrow_schema(keyed(JOINTS))
-    joints = crossings.groupBy("conv_id").applyInArrow(
-        lambda group: pa.Table.from_pylist(_joints(repairer, group.to_pylist()), joint_rows),
-        keyed(JOINTS),
-    )
-    joints = checkpointed(joints.select(F.col("conv_id").alias("long_id"), "result"))
-    joints = broadcast_if_small(joints, joints.count() * JOINT_ENTRY_BYTES)
-    planned = segments(turns, "text").join(
-        joints, is_long & (F.col("segment") == F.col("result.segment")), "left"
-    )
-    planned = planned.select("conv_id", "segment", "turns", F.col("result").alias("joint"))
-    rendered = _map_rows(planned, lambda row: _render(repairer, template, row), keyed(RENDERED))
+    joints = _plan_joints(repairer, segments(long_turns))
+
+    is_joint = is_long & (F.col("segment") == F.col("joint.segment"))
+    planned = segments(turns, "text").join(joints, is_joint, "left").drop("long_id")
+    rendered = _map_segments(planned, partial(_render, repairer, template), RENDERED)
     return rendered.select("conv_id", "result.*")
 
 
-def _map_rows(segments: DataFrame, work, schema: StructType) -> DataFrame:
+def _plan_joints(repairer: Repairer, segments: DataFrame) -> DataFrame:
+    """``long_id`` and a ``joint`` for each segment: the states in which it begins and ends."""
+    schema = _result_schema(segments, JOINTS)
+    in_arrow = to_arrow_schema(schema)
+
+    def chain(conversation: pa.Table) -> pa.Table:
+        return pa.Table.from_pylist(_joints(repairer, conversation.to_pylist()), in_arrow)
+
+    crossings = _map_segments(segments, partial(_crossings, repairer), CROSSINGS)
+    joints = crossings.groupBy("conv_id").applyInArrow(chain, schema)
+    joints = checkpointed(joints.toDF("long_id", "joint"))
+    return broadcast_if_small(joints, joints.count() * JOINT_ENTRY_BYTES)
+
+
+def _result_schema(segments: DataFrame, columns: str) -> StructType:
+    key = StructType().add("conv_id", segments.schema["conv_id"].dataType)
+    return key.add("result", StructType.fromDDL(columns))
+
+
+def _map_segments(segments: DataFrame, work: Callable[[dict], dict], columns: str) -> DataFrame:
+    """``conv_id`` and, as the struct ``result``, what ``work`` makes of each segment."""
+    schema = _result_schema(segments, columns)
     in_arrow = to_arrow_schema(schema)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, len(batch), 256):
-                rows = batch.slice(start, 256).to_pylist()
+            for rows in row_groups(batch):
                 results = [{"conv_id": row["conv_id"], "result": work(row)} for row in rows]
                 yield pa.RecordBatch.from_pylist(results, in_arrow)
 
@@ -127,15 +136,16 @@ def _joints(repairer: Repairer, rows: list[dict]) -> list[dict]:
     for row in sorted(rows, key=lambda row: row["result"]["segment"]):
         reached = {}
         for entry, exit_, cost in (crossing.values() for crossing in row["result"]["crossings"]):
-            if entry in best and (exit_ not in reached or best[entry][0] + cost < reached[exit_][0]):
-                reached[exit_] = (best[entry][0] + cost, (entry, exit_, best[entry][1]))
+            before, trail = best.get(entry, UNREACHED)
+            if before + cost < reached.get(exit_, UNREACHED)[0]:
+                reached[exit_] = (before + cost, (entry, exit_, trail))
         best = reached
 
     joints, trail = [], best[repairer.cheapest_end(best)][1]
     for segment in reversed(range(len(rows))):
         entry, exit_, trail = trail
-        joints.append({"conv_id": rows[0]["conv_id"], "result": (segment, entry, exit_, not joints)})
-    return joints
+        joints.append((segment, entry, exit_, not joints))
+    return [{"conv_id": rows[0]["conv_id"], "result": joint} for joint in joints]
 
 
 def _render(repairer: Repairer, template: Template, segment: dict) -> dict:

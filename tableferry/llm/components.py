@@ -41,7 +41,8 @@ def local_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a parent has only one, and no children."""
     roles = edges.select("node", F.lit(1).alias("parents")).union(edges.select("parent", F.lit(0)))
-    degrees = roles.groupBy("node").agg(F.sum("parents").alias("parents"), F.count("*").alias("all"))
+    counts = F.sum("parents").alias("parents"), F.count("*").alias("all")
+    degrees = roles.groupBy("node").agg(*counts)
     return degrees.where((F.col("parents") > 0) & (F.col("all") > 1)).count() == 0
 
 

@@ -1,5 +1,6 @@
 """Finding benchmark passages in training text by spaced seeds, with built-in functions only."""
 
+import re
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -34,7 +35,7 @@ class SpacedSeeds:
     substitutions: int = 2
 
     def __post_init__(self):
-        if any(set(mask) - {"0", "1"} or mask.strip("0") != mask or not mask for mask in self.masks):
+        if not all(re.fullmatch("1([01]*1)?", mask) for mask in self.masks):
             raise ValueError("a mask consists of 0 and 1, and begins and ends with 1")
         placements = [
             {start + offset for offset in _ones(mask)}

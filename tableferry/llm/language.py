@@ -50,8 +50,8 @@ def train_language_model(
     corpus. More than ``max_languages`` labels raise a ``ValueError``. Rows without a language or
     without letters teach nothing.
     """
-    labelled = docs.where(column(lang).isNotNull())
-    words = labelled.select(column(lang).alias("lang"), F.explode(_words(column(text))).alias("word"))
+    word = F.explode(_words(column(text))).alias("word")
+    words = docs.where(column(lang).isNotNull()).select(column(lang).alias("lang"), word)
     words = checkpointed(words.groupBy("lang", "word").count())
     sizes = words.groupBy("lang").agg(F.sum("count").alias("size"))
     commonest = sizes.orderBy(F.desc("size"), "lang").limit(max_languages + 1).collect()

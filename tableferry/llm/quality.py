@@ -1,6 +1,6 @@
 """Quality rules: a table of thresholds, compiled into one projection of built-in functions."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -148,7 +148,7 @@ def _words_in_repeated_windows(words: Column) -> Column:
     def window(start: Column) -> list[Column]:
         return [words[start + step] for step in steps]
 
-    def with_equal_neighbour(items: Column, key) -> Column:
+    def with_equal_neighbour(items: Column, key: Callable[[Column], Column]) -> Column:
         return let(
             F.sort_array(items),
             lambda ordered: F.filter(

@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from typing import NamedTuple
 
 START = ""
+UNREACHED = (math.inf, None)
 
 
 @dataclass(frozen=True)
@@ -53,6 +54,8 @@ class Step(NamedTuple):
 
 
 class Repairer:
+    """A grammar's cheapest moves between states, and the search for the best path along them."""
+
     def __init__(self, grammar: Grammar):
         self.grammar, self.states = grammar, list(grammar.follows)
         self._moves = {
@@ -62,7 +65,8 @@ class Repairer:
         # For each state from which a chat can end, the empty messages that end it.
         self.endings = {}
         for state in self.states:
-            ways = [(*self._bridges(state)[r], r) for r in grammar.last if r in self._bridges(state)]
+            bridges = self._bridges(state)
+            ways = [(*bridges[role], role) for role in grammar.last if role in bridges]
             if state in grammar.last or ways:
                 self.endings[state] = () if state in grammar.last else min(ways, key=len)
         if START not in self.endings:
@@ -81,7 +85,7 @@ class Repairer:
             reached = {}
             for state, (cost, trail) in best.items():
                 for step in self._moves[role][state]:
-                    if cost + step.cost < reached.get(step.role, (math.inf,))[0]:
+                    if cost + step.cost < reached.get(step.role, UNREACHED)[0]:
                         reached[step.role] = (cost + step.cost, (step, trail))
             best = reached
         return best

@@ -151,5 +151,6 @@ def _search(batches: Iterator[pa.RecordBatch], radius: int) -> Iterator[pa.Recor
     for batch in batches:
         for row in zip(*(batch[name] for name in names)):
             values, ids, edges, queries, query_ids = (cell.values.to_numpy() for cell in row)
-            query, node = search_tree(values.view(np.uint64), edges, queries.view(np.uint64), radius)
+            values, queries = values.view(np.uint64), queries.view(np.uint64)
+            query, node = search_tree(values, edges, queries, radius)
             yield pa.record_batch(list(local_stars(query_ids[query], ids[node])), ["a", "b"])

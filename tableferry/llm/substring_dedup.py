@@ -88,8 +88,8 @@ def remove_repeats(
     spans = repeats.groupBy(F.col("doc_ids").alias("doc_id"))
     spans = spans.agg(_merged(F.sort_array(F.collect_list(span))).alias("spans"))
 
-    cut = texts.join(spans, "doc_id", "left")
-    cut = cut.withColumn("spans", F.coalesce("spans", F.array().cast(spans.schema["spans"].dataType)))
+    no_spans = F.array().cast(spans.schema["spans"].dataType)
+    cut = texts.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", no_spans))
     cut = cut.withColumn("kept", _outside(F.col("bytes"), F.col("spans")))
     return cut.select(
         "doc_id",

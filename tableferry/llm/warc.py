@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tableferry.folders import Folders
+from tableferry.llm.arrays import row_groups
 from tableferry.llm.frames import broadcast_if_small, bytes_of, checkpointed
 from tableferry.llm.warc_format import GZIP, Record, decode_records, encode_record
 from tableferry.session import run_concurrently
@@ -20,6 +21,11 @@ RECORD = """archive string, offset long, length long, record_type string, record
     url string, captured_at string, page_id long, refers_to_id string, payload_bytes long,
     payload_digest string"""
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisits/identical-payload-digest"
+HTTP_HEADER = (
+    b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
+)
+DATE_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
+EPOCH = "1970-01-01T00:00:00Z"
 CHUNK_BYTES = 1024 * 1024
 BATCH_BYTES = 8 * 1024 * 1024
 RECORD_BYTES = 500
@@ -48,7 +54,7 @@ def write_archives(
     url = F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20")
     url = F.coalesce(url, F.concat_ws("", F.lit("urn:page:"), "page_id"))
     in_utc = F.convert_timezone(None, F.lit("UTC"), captured_at.cast("timestamp_ntz"))
-    date = F.coalesce(F.date_format(in_utc, "yyyy-MM-dd'T'HH:mm:ss'Z'"), F.lit("1970-01-01T00:00:00Z"))
+    date = F.coalesce(F.date_format(in_utc, DATE_FORMAT), F.lit(EPOCH))
     captures = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
         url.alias("url"),
@@ -78,7 +84,7 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
     """
     schema = StructType.fromDDL(RECORD + ", payload binary" * with_payload)
     in_arrow = to_arrow_schema(schema)
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.{warc,warc.gz}").load(folder)
+    files = spark.read.load(folder, "binaryFile", pathGlobFilter="*.{warc,warc.gz}")
     return files.select("path", "content").mapInArrow(lambda b: _rows(b, in_arrow), schema)
 
 
@@ -88,7 +94,9 @@ def resolve_revisits(records: DataFrame) -> DataFrame:
     Both stay null if the response is not among the records.
     """
     responses = records.where(F.col("record_type") == "response").groupBy("record_id")
-    responses = responses.agg(F.max("page_id").alias("refers_to"), F.max("payload_bytes").alias("size"))
+    responses = responses.agg(
+        F.max("page_id").alias("refers_to"), F.max("payload_bytes").alias("size")
+    )
     is_revisit = F.col("record_type") == "revisit"
     revisits = records.where(is_revisit).join(
         responses.withColumnRenamed("record_id", "refers_to_id"), "refers_to_id", "left"
@@ -115,14 +123,12 @@ def _originals(captures: DataFrame, min_bytes: int) -> DataFrame:
 
 def _chunks(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:
     members, size = [], 0
-    for batch in batches:
-        for start in range(0, len(batch), 256):
-            for capture in batch.slice(start, 256).to_pylist():
-                members.append(_encode(capture, level))
-                size += len(members[-1])
-                if size >= CHUNK_BYTES:
-                    yield _as_line(members)
-                    members, size = [], 0
+    for capture in (row for batch in batches for rows in row_groups(batch) for row in rows):
+        members.append(_encode(capture, level))
+        size += len(members[-1])
+        if size >= CHUNK_BYTES:
+            yield _as_line(members)
+            members, size = [], 0
     if members:
         yield _as_line(members)
 
@@ -155,16 +161,13 @@ def _encode(capture: dict, level: int) -> bytes:
             "WARC-Refers-To-Target-URI": original["url"],
             "WARC-Refers-To-Date": original["date"],
         }
-    http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
-    return encode_record(fields, http % len(payload) + (b"" if original else payload), level)
+    return encode_record(fields, HTTP_HEADER % len(payload) + (b"" if original else payload), level)
 
 
 def _name_as_archives(spark: SparkSession, folder: str) -> None:
     folders = Folders(spark, folder)
-    stems = [name[:-4] for name in folders.children(folder) if name.endswith(".txt")]
-    run_concurrently(
-        spark, lambda stem: folders.rename(f"{folder}/{stem}.txt", f"{folder}/{stem}.warc.gz"), stems
-    )
+    parts = [f"{folder}/{name}" for name in folders.children(folder) if name.endswith(".txt")]
+    run_concurrently(spark, lambda part: folders.rename(part, f"{part[:-4]}.warc.gz"), parts)
 
 
 def _rows(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
