@@ -27,6 +27,19 @@ N_SHARDS = 16
 MIN_REPEAT_BYTES = 100
 HELD_OUT_FOLDS = 5
 
+ARCHIVED_PAGES_SQL = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+        sha1(coalesce(html, '')) AS payload_digest,
+        max(page_id) OVER (PARTITION BY html) AS holder
+    FROM pages
+)
+SELECT page_id, payload_bytes, payload_digest,
+    if(payload_bytes >= 1000 AND page_id < holder, 'revisit', 'response') AS record_type,
+    if(payload_bytes >= 1000 AND page_id < holder, holder, NULL) AS refers_to
+FROM payloads
+"""
+
 
 def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
