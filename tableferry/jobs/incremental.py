@@ -1,4 +1,4 @@
-"""Jobs that take over the old copy of the order headers and update it without a full reload."""
+"""Jobs that take over the old copies of the order tables and update them without a full reload."""
 
 from dataclasses import replace
 from datetime import timedelta
@@ -12,6 +12,7 @@ from tableferry.jobs.shop import (
     CHANGED_AT,
     HEADER_SIDES_SQL,
     HEADERS,
+    LINES,
     ORDER_KEY,
     REVISION,
     SHARED_HEADER_COLUMNS_SQL,
@@ -29,6 +30,7 @@ from tableferry.operators.load import read_source
 from tableferry.operators.merge import compact_revisions, mirror_with_soft_deletes
 from tableferry.operators.monthly import repair_months
 from tableferry.plans.specs import LoadSpec, Target
+from tableferry.sinks import ByMonth
 
 LOOKBACK = timedelta(days=3)
 LOOKBACK_CANDIDATES = (0, 1, 3, 7, 30)
@@ -209,6 +211,39 @@ MONTH_REPAIRS_SQL = f"""
 """
 
 
+def repair_drifted_line_months(spark: SparkSession, folder: str) -> DataFrame:
+    """Reload only the months in which the old order lines differ from the source, and report each.
+
+    This also finds the quantities and prices that were corrected without a new modification time.
+    """
+    shop, layout = Shop(spark, folder), ByMonth(CHANGED_AT, "line_month")
+    shop.warehouse.overwrite(layout.gathered(shop.old_lines), LINES.target, layout.name)
+    spec = replace(LINES, columns=tuple(shop.old_lines.columns))
+    return repair_months(shop.source, shop.warehouse, spec, layout)
+
+
+LINE_MONTH_REPAIRS_SQL = """
+    WITH source AS (SELECT * EXCLUDE rowguid FROM src_sales_order_detail),
+    held AS (FROM old_sales_order_detail), entries AS (
+        SELECT modified_date, 'source' AS kind FROM source
+        UNION ALL SELECT modified_date, 'held' FROM held
+        UNION ALL SELECT modified_date, 'differs' FROM (FROM source EXCEPT ALL FROM held)
+        UNION ALL SELECT modified_date, 'differs' FROM (FROM held EXCEPT ALL FROM source)
+    )
+    SELECT line_month,
+           CASE WHEN rows_before = 0 THEN 'added' WHEN rows_after = 0 THEN 'removed'
+                WHEN differing = 0 THEN 'kept' ELSE 'replaced' END AS repair,
+           rows_before, rows_after
+    FROM (
+        SELECT date_trunc('month', modified_date)::DATE AS line_month,
+               count(*) FILTER (kind = 'held') AS rows_before,
+               count(*) FILTER (kind = 'source') AS rows_after,
+               count(*) FILTER (kind = 'differs') AS differing
+        FROM entries GROUP BY line_month
+    )
+"""
+
+
 def _shared_columns_of_headers(shop: Shop) -> LoadSpec:
     return replace(HEADERS, columns=tuple(shop.shared_header_schema.names))
 

@@ -1,20 +1,25 @@
-"""Jobs that undo a refresh of the order tables, or make further refreshes unnecessary."""
+"""Jobs that take the order tables back to an earlier state, or forward along their change logs."""
 
 from collections.abc import Callable
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.functions.frames import labelled, union_all
 from tableferry.jobs.shop import CHANGED_AT, HEADERS, LINE_KEY, LINES, ORDER_KEY, REVISION, Shop
+from tableferry.operators.change_log import audit_log, rows_as_of
 from tableferry.operators.load import load_tables
+from tableferry.operators.release import publish_release, read_release
 from tableferry.operators.versions import VersionLog
-from tableferry.plans.specs import LoadSpec
+from tableferry.plans.specs import LoadSpec, Target
 from tableferry.session import run_concurrently
-from tableferry.sinks import ParquetWarehouse
+from tableferry.sinks import ParquetWarehouse, Version
 
+ORDER_TABLES = (HEADERS, LINES)
 AMOUNTS = {HEADERS.target: "sub_total", LINES.target: "line_total"}
+RECOVERY_INSTANT = datetime(2026, 1, 1, 12)
 
 
 def roll_back_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,7 +30,7 @@ def roll_back_refresh(spark: SparkSession, folder: str) -> DataFrame:
     shop = Shop(spark, folder)
     shop.restore_old_copy()
     shop.warehouse.overwrite(shop.old_lines, LINES.target)
-    for result in VersionLog(shop.warehouse).refresh(shop.source, [HEADERS, LINES]):
+    for result in VersionLog(shop.warehouse).refresh(shop.source, ORDER_TABLES):
         result.raise_if_failed()
 
     # From here on only what the catalog and the warehouse's folder hold is used.
@@ -62,20 +67,93 @@ VERSIONS_AFTER_ROLLBACK_SQL = " UNION ALL ".join(
 )
 
 
+def recover_orders_to_instant(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild orders and lines as they were at noon of the logged day, and publish them together.
+
+    Returns every line with its header, and every header that has no line.
+    """
+    shop, release = Shop(spark, folder), Target("ops", "orders_release")
+
+    def stage(spec: LoadSpec) -> Version:
+        log, key = shop.change_log(spec), spec.partition_column
+        rows = rows_as_of(shop.rows(spec), log, key, RECOVERY_INSTANT)
+        return shop.warehouse.stage(rows, spec.target)
+
+    publish_release(shop.warehouse, run_concurrently(spark, stage, ORDER_TABLES), release)
+    tables = read_release(shop.warehouse, release)
+    return _orders_with_lines(tables[HEADERS.target], tables[LINES.target])
+
+
+def _orders_with_lines_sql(applied: str) -> str:
+    headers, lines = (
+        f"""
+        WITH log AS (SELECT * FROM log_{spec.target.table} WHERE {applied})
+        SELECT * FROM {spec.source_table} ANTI JOIN log USING ({spec.partition_column})
+        UNION ALL BY NAME
+        SELECT * EXCLUDE (change_id, committed_at, operation) FROM log
+        QUALIFY operation <> 'delete' AND 1 = row_number()
+            OVER (PARTITION BY {spec.partition_column} ORDER BY committed_at DESC, change_id DESC)
+        """
+        for spec in ORDER_TABLES
+    )
+    return f"""
+        SELECT sales_order_id, sales_order_detail_id, revision_number, order_status, sub_total,
+               product_id, order_qty, line_total
+        FROM ({lines}) FULL JOIN ({headers}) USING (sales_order_id)
+    """
+
+
+ORDERS_AT_INSTANT_SQL = _orders_with_lines_sql(f"committed_at <= TIMESTAMP '{RECOVERY_INSTANT}'")
+ORDERS_AFTER_ALL_CHANGES_SQL = _orders_with_lines_sql("true")
+
+
+def audit_change_logs(spark: SparkSession, folder: str) -> DataFrame:
+    """Count the signs of lost changes in both logs, before a replica is built on them."""
+    shop = Shop(spark, folder)
+    return union_all(
+        labelled(
+            audit_log(shop.rows(spec), shop.change_log(spec), spec.partition_column),
+            target=str(spec.target),
+        )
+        for spec in ORDER_TABLES
+    )
+
+
+LOG_GAPS_SQL = " UNION ALL ".join(
+    f"""
+    SELECT '{spec.target}' AS target, coalesce(sum(len(steps)), 0) AS changes,
+           count(*) AS changed_keys,
+           count(*) FILTER ((steps[1] = 'insert') = held) AS bad_starts,
+           count(*) FILTER (held::INT + balance <> (steps[-1] <> 'delete')::INT) AS unbalanced_keys
+    FROM (
+        SELECT list(operation ORDER BY committed_at, change_id) AS steps,
+               count_if(operation = 'insert') - count_if(operation = 'delete') AS balance,
+               {spec.partition_column} IN
+                   (SELECT {spec.partition_column} FROM {spec.source_table}) AS held
+        FROM log_{spec.target.table} GROUP BY {spec.partition_column}
+    )
+    """
+    for spec in ORDER_TABLES
+)
+
+
 def replicate_orders(shop: Shop, follow_log: Callable[[LoadSpec], None]) -> DataFrame:
     """Load orders and lines unless they are loaded, follow their logs, and match the two tables.
 
     ``follow_log`` runs ``replicate_stream`` for one table until it has caught up. The result has
     every line, with its header if there is one, and every header that has no line.
     """
-    specs = [replace(spec, mode="ignore") for spec in (HEADERS, LINES)]
+    specs = [replace(spec, mode="ignore") for spec in ORDER_TABLES]
     load_tables(shop.source, shop.warehouse, specs, raise_on_failure=True)
     run_concurrently(shop.spark, follow_log, specs)
+    return _orders_with_lines(*(shop.warehouse.read(spec.target) for spec in specs))
+
 
+def _orders_with_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
     header_columns = (REVISION, "order_status", "sub_total")
     line_columns = ("product_id", "order_qty", "line_total")
-    headers = shop.warehouse.read(HEADERS.target).select(ORDER_KEY, *header_columns)
-    lines = shop.warehouse.read(LINES.target).select(ORDER_KEY, LINE_KEY, *line_columns)
+    headers = headers.select(ORDER_KEY, *header_columns)
+    lines = lines.select(ORDER_KEY, LINE_KEY, *line_columns)
     # Spark can split the lines of a huge order in a left join, but not in a full one.
     bare = headers.join(lines.select(ORDER_KEY).distinct(), ORDER_KEY, "left_anti")
     matched = lines.join(headers, ORDER_KEY, "left").unionByName(bare, allowMissingColumns=True)

@@ -1,7 +1,5 @@
 """Keeping a fully loaded table level with its source from the source's change log."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -9,13 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from tableferry.functions.frames import newest_rows
 from tableferry.functions.joins import KeySet
 from tableferry.functions.names import column
+from tableferry.operators.change_log import LogColumns
 from tableferry.operators.merge import replace_keys
 from tableferry.plans.specs import Target
 from tableferry.sinks import ByMonth, ParquetWarehouse
 from tableferry.streaming.batches import for_each_batch
 
-DELETE = "delete"
-
 
 def replicate_stream(
     stream: DataFrame,
@@ -23,21 +20,20 @@ def replicate_stream(
     target: Target,
     checkpoint: str,
     key: str,
-    order: Sequence[str] = ("committed_at", "change_id"),
-    operation: str = "operation",
+    columns: LogColumns = LogColumns(),
     layout: ByMonth | None = None,
 ) -> DataStreamWriter:
     """Apply a log of whole-row changes, in whatever order and however often they arrive.
 
-    For each key, the change that is greatest in the ``order`` columns decides: ``delete`` removes
-    the row, and any other operation inserts or replaces it. Deleted rows really leave the target.
+    For each key, the change that takes effect last decides: ``delete`` removes the row, and any
+    other operation inserts or replaces it. Deleted rows really leave the target.
     What keeps a late change from reviving them is the table ``ledger_of(target)``, which gains the
     key and position of every applied change. With a ``layout`` only touched months are rewritten.
 
     A batch changes the target first and the ledger second. A replay after a stop in between finds
     the same changes new and applies them to the same effect.
     """
-    ledger, position = ledger_of(target), [column(name) for name in (key, *order)]
+    ledger, position = ledger_of(target), [column(name) for name in (key, *columns.order)]
     warehouse.create_if_missing(stream.select(*position).schema, ledger)
 
     def land(batch: DataFrame, load_id: str) -> None:
@@ -46,9 +42,10 @@ def replicate_stream(
         pooled = batch.withColumn("_applied", F.lit(False)).unionByName(
             applied.withColumn("_applied", F.lit(True)), allowMissingColumns=True
         )
-        deciding = newest_rows(pooled, [key], [*order, "_applied"]).where(~F.col("_applied"))
-        with warehouse.working_copy(deciding.drop("_applied"), target) as changes:
-            rows = changes.where(~column(operation).eqNullSafe(DELETE)).drop(operation, *order)
+        deciding = newest_rows(pooled, [key], [*columns.order, "_applied"])
+        deciding = deciding.where(~F.col("_applied")).drop("_applied")
+        with warehouse.working_copy(deciding, target) as changes:
+            rows = columns.rows_left_by(changes)
             replace_keys(warehouse, target, changes.select(column(key)), rows, key, layout)
             warehouse.append(changes.select(*position), ledger, load_id)
 

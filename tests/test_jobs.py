@@ -45,7 +45,10 @@ JOBS_WITH_SQL = [
     (incremental.compact_appended_copy, shop.NEWEST_OLD_HEADERS_SQL),
     (incremental.build_version_history, incremental.ORDER_HISTORY_SQL),
     (incremental.repair_drifted_months, incremental.MONTH_REPAIRS_SQL),
+    (incremental.repair_drifted_line_months, incremental.LINE_MONTH_REPAIRS_SQL),
     (recovery.roll_back_refresh, recovery.VERSIONS_AFTER_ROLLBACK_SQL),
+    (recovery.recover_orders_to_instant, recovery.ORDERS_AT_INSTANT_SQL),
+    (recovery.audit_change_logs, recovery.LOG_GAPS_SQL),
     (audits.reconcile_counts_and_freshness, audits.SOURCE_AND_TARGET_EXTENTS_SQL),
     (audits.reconcile_content_by_month, audits.MONTH_DIFFERENCES_SQL),
     (audits.diff_copy_against_source, audits.ORDER_CHANGES_SQL),
