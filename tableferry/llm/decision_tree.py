@@ -21,18 +21,27 @@ class Split:
 Tree = Split | bool
 
 
-def fit_tree(rows: np.ndarray, labels: np.ndarray, max_depth: int = 7, min_leaf: int = 8) -> Tree:
-    """Split greedily, into parts of at least ``min_leaf`` rows. Ties go to the first feature."""
-    majority = bool(2 * labels.sum() > len(labels))
-    if max_depth == 0 or labels.all() or not labels.any():
-        return majority
-    splits = (_best_split(values, labels, min_leaf) for values in rows.T)
-    impurity, feature, threshold = min((i, f, t) for f, (i, t) in enumerate(splits))
-    if np.isinf(impurity):
-        return majority
-    is_low = rows[:, feature] <= threshold
-    low, high = (fit_tree(rows[s], labels[s], max_depth - 1, min_leaf) for s in (is_low, ~is_low))
-    return low if low == high else Split(feature, threshold, low, high)
+def fit_tree(rows: np.ndarray, labels: np.ndarray, max_depth: int = 7, split_cost: int = 6) -> Tree:
+    """Split greedily, then prune: each split must put more than ``split_cost`` rows right.
+
+    Ties go to the first feature, so equal tables give equal trees.
+    """
+
+    def grow(rows: np.ndarray, labels: np.ndarray, depth: int) -> tuple[Tree, int]:
+        n_true = int(labels.sum())
+        leaf, errors = 2 * n_true > len(labels), min(n_true, len(labels) - n_true)
+        if depth == max_depth or errors <= split_cost:
+            return leaf, errors
+        splits = (_best_split(values, labels) for values in rows.T)
+        impurity, feature, threshold = min((i, f, t) for f, (i, t) in enumerate(splits))
+        if np.isinf(impurity):
+            return leaf, errors
+        is_low = rows[:, feature] <= threshold
+        (low, high), costs = zip(*(grow(rows[s], labels[s], depth + 1) for s in (is_low, ~is_low)))
+        cost = sum(costs) + split_cost
+        return (Split(feature, threshold, low, high), cost) if cost < errors else (leaf, errors)
+
+    return grow(rows, labels, 0)[0]
 
 
 def as_column(tree: Tree, feature: Callable[[int], Column]) -> Column:
@@ -43,12 +52,12 @@ def as_column(tree: Tree, feature: Callable[[int], Column]) -> Column:
     return F.when(is_low, as_column(tree.low, feature)).otherwise(as_column(tree.high, feature))
 
 
-def _best_split(values: np.ndarray, labels: np.ndarray, min_leaf: int) -> tuple[float, float]:
+def _best_split(values: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     order = np.argsort(values, kind="stable")
     values, n_low = values[order], np.arange(1, len(values))
     true_low = np.cumsum(labels[order])[:-1]
     n_high, true_high = len(values) - n_low, labels.sum() - true_low
     impurity = true_low * (1 - true_low / n_low) + true_high * (1 - true_high / n_high)
-    impurity[(values[1:] == values[:-1]) | (np.minimum(n_low, n_high) < min_leaf)] = np.inf
+    impurity[values[1:] == values[:-1]] = np.inf
     best = impurity.argmin()
     return float(impurity[best]), float(values[best] + values[best + 1]) / 2

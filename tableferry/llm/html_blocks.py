@@ -14,7 +14,9 @@ FEATURES = (
     "previous_link_density",
     "next_words",
     "next_link_density",
+    "is_subheading",
     "is_headline",
+    "heads_densest",
     "in_furniture",
     "in_densest",
     "in_article",
@@ -34,9 +36,10 @@ OVERLONG_REFERENCE = re.compile(r"&#\d{20,};?")
 
 # HTML elements by what they do to the text inside them.
 NO_TEXT = set("script style title textarea noscript template svg iframe select button".split())
-PARAGRAPHS = set(
-    """p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption address caption
-    table thead tbody tfoot tr th summary legend""".split()
+SUBHEADINGS = set("h2 h3 h4 h5 h6".split())
+PARAGRAPHS = SUBHEADINGS | set(
+    """p h1 ul ol li dl dt dd blockquote pre figure figcaption address caption table thead tbody
+    tfoot tr th summary legend""".split()
 )
 FURNITURE = set("nav header footer aside form menu dialog".split())
 CONTAINERS = set("html body main article section div td center details fieldset".split())
@@ -54,6 +57,10 @@ FURNITURE_NAMES = set(
 ARTICLE_NAMES = set("article entry post story".split())
 CONTENT_NAMES = set("content main".split())
 
+# How many blocks a headline may be from the start of its text, and how long those between may be.
+TITLE_REACH = 3
+BYLINE_WORDS = 10
+
 
 @dataclass
 class _Element:
@@ -74,6 +81,7 @@ def page_blocks(html: str) -> list[tuple[str, tuple[float, ...]]]:
     page = _Page(html)
     words = [len(text.split()) for text in page.texts]
     headlines = _covered(len(words), [e for e in page.elements if e.tag == "h1"])
+    subheadings = _covered(len(words), [e for e in page.elements if e.tag in SUBHEADINGS])
     furniture = _covered(len(words), _furniture(page.elements, words, headlines))
     prose = [
         0 if is_furniture else count * (1 - density)
@@ -81,6 +89,7 @@ def page_blocks(html: str) -> list[tuple[str, tuple[float, ...]]]:
     ]
     article = _article(page.elements, prose, headlines)
     densest = _densest(page.elements, prose, headlines, article)
+    title = _title(densest, prose, headlines) if densest else None
 
     shallow = [(0, 0.0), *zip(words, page.link_densities), (0, 0.0)]
     return [
@@ -90,7 +99,9 @@ def page_blocks(html: str) -> list[tuple[str, tuple[float, ...]]]:
                 *shallow[at + 1],
                 *shallow[at],
                 *shallow[at + 2],
+                subheadings[at],
                 headlines[at],
+                at == title,
                 furniture[at],
                 densest is not None and at in densest,
                 article is not None and at in article,
@@ -244,6 +255,19 @@ def _article(
     )
 
 
+def _title(element: _Element, prose: list[float], headlines: list[bool]) -> int | None:
+    """The headline near the top of an element, or just above it with at most a byline between."""
+    for at in range(element.first, min(element.first + TITLE_REACH, element.end)):
+        if headlines[at]:
+            return at
+    for at in reversed(range(max(element.first - TITLE_REACH, 0), element.first)):
+        if headlines[at]:
+            return at
+        if prose[at] > BYLINE_WORDS:
+            break
+    return None
+
+
 def _densest(
     elements: list[_Element], prose: list[float], headlines: list[bool], article: _Element | None
 ) -> _Element | None:
@@ -253,16 +277,16 @@ def _densest(
     best, best_weight = None, 0.0
     for element in elements:
         is_named = element.tag in ("main", "article") or element.names & CONTENT_NAMES
-        # An unnamed element around a single block is a paragraph in all but name.
-        is_paragraph = element.end - element.first == 1 and element.tag and not is_named
-        if is_paragraph or element.tag in PARAGRAPHS:
+        # An unnamed element around one block, or a section without a headline, is a mere part.
+        is_single = element.tag and element.end - element.first == 1
+        is_section = element.tag == "section" and not headlines_in(element)
+        if element.tag in PARAGRAPHS or ((is_single or is_section) and not is_named):
             continue
         weight = prose_in(element)
         while inner and inner[-1].first >= element.first:
             weight -= prose_in(inner.pop())
         inner.append(element)
-        has_headline = headlines_in(element) or (element.first and headlines[element.first - 1])
-        weight *= (4 if has_headline else 1) * (2 if is_named else 1)
+        weight *= (1 if _title(element, prose, headlines) is None else 4) * (2 if is_named else 1)
         if weight > best_weight and (article is None or element.first in article):
             best, best_weight = element, weight
     return best

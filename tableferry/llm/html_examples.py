@@ -15,9 +15,10 @@ SLOT = re.compile(r"\{([+-])(\d+)\}")
 OPTIONAL = re.compile(r"\[([^\[\]]*)\]")
 
 LINKS = "<ul>" + "<li><a href=/>{-4}</a>" * 3 + "</ul>"
+RELATED = "<h3>{-3}</h3>" + LINKS
 BODY = """<p>{+150}[<p>{+4}][<h2>{+8}</h2>]<p>{+60} <a href=/>{+4}</a> {+40}[<p>{+20}]
     [<p>{+3} <a href=/>{+9}</a>][<ul><li>{+10}<li>{+10}</ul>][<blockquote>{+30}</blockquote>]
-    <p>{+120}"""
+    <p>{+120}[<p>{+3}]"""
 SHORT_BODY = "<p>{+40}[<p>{+8}]"
 STORY = "<h1>{+12}</h1>" + BODY
 
@@ -29,12 +30,16 @@ LAYOUTS = (
     [<p>{{-40}}]""",
     # Furniture and comments inside the article.
     f"""[{LINKS}]<main><article>[<div class=notice>{{-30}}</div>]<header><h1>{{+12}}</h1></header>
-    {BODY}[<div class=advert>{{-60}}</div>]<p>{{+90}}[<aside>{{-50}}</aside>]<p>{{+5}}[{LINKS}]
+    {BODY}[<div class=advert>{{-60}}</div>]<p>{{+90}}[<aside>{{-50}}</aside>]<p>{{+70}}[{RELATED}]
     [<form><p>{{-25}}</form>][<footer>{{-9}}</footer>]
     <section id=comments><h2>{{-2}}</h2><article><p>{{-120}}</article></section></article>""",
     f"""[<nav>{LINKS}</nav>]<article><header><h1>{{+12}}</h1></header>[<p>{{+30}}]
     [<div class=share>{{-6}}</div>]<div>{BODY}</div>[{LINKS}][<div class=promo>{{-60}}</div>]
     <div class=comments><p>{{-3}}<p>{{-120}}</div></article>""",
+    f"""[<header><h1>{{-3}}</h1></header>]<article><header><h1>{{+12}}</h1></header>
+    <div><p>{{+6}}{SHORT_BODY}</div>[<aside>{{-40}}</aside>]<div>{BODY}</div>[{RELATED}]
+    <div><h2>{{+5}}</h2>{SHORT_BODY}</div></article>[{LINKS}][<div>{{-40}}</div>]""",
+    f"<article><header><h1>{{+12}}</h1></header><p>{{+6}}{BODY}</article>[{LINKS}]",
     # An article in sections, beside unnamed notices, teasers and comments.
     f"""[<div><p>{{-50}}</div>]<article><h1>{{+9}}</h1><p>{{+30}}<section>{BODY}</section>
     <section><h2>{{+5}}</h2>{SHORT_BODY}</section></article>
@@ -49,11 +54,14 @@ LAYOUTS = (
     <p>{{+50}}</div>[<div class=related>{LINKS}</div>][<div><p>{{-30}}<p>{{-6}}</div>]""",
     # No names at all.
     f"""[<h1><a href=/>{{-3}}</a></h1>][<div>{LINKS}</div>][<div>{{-30}}</div>]
-    <div>{STORY}[{LINKS}]</div>
+    <div>{STORY}[{RELATED}]</div>
     [<div><h3>{{-3}}</h3><div><p>{{-2}}<p>{{-70}}</div><div><p>{{-2}}<p>{{-40}}</div></div>]
     <div>{{-6}} <a href=/>{{-2}}</a> {{-12}}</div>""",
     f"""[<div><a href=/>{{-2}}</a> {{-1}} <a href=/>{{-2}}</a></div>]<h1>{{+10}}</h1>
-    <div>{BODY}</div>[<div><div>{{-3}}</div><div>{{-40}}</div>{LINKS}</div>]<div>{{-15}}</div>""",
+    [<div>{{-4}} <a href=/>{{-2}}</a></div>]<div>{BODY}</div>
+    [<div><div>{{-3}}</div><div>{{-40}}</div>{LINKS}</div>]<div>{{-15}}</div>""",
+    f"""<header><h1>{{-3}}</h1>[{{-6}}]</header>[<div class=banner>{{-70}}</div>]
+    <div><h2>{{+9}}</h2>{BODY}</div>[{LINKS}][<div>{{-9}}</div>]""",
     # A table as the layout, a bare page, and a page without an article.
     f"""<table>[<tr><td>{{-6}}]<tr><td>{LINKS}<td><h2>{{+9}}</h2>{{+160}}<br><br>{{+9}}<br><br>
     {{+90}}[<td>{{-20}}]<tr><td>{{-12}}</table>""",

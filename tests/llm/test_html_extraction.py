@@ -36,6 +36,12 @@ HELD_OUT = [
     f"""<div class="layout with-sidebar"><main><div class=post><h1 class=post-title>{TITLE}</h1>
     <div class=post-body>{TEXT}</div></div><ol class=comment-list><li><article><p>{TALK}</article>
     </ol></main><aside><article><p>{NOISE}</article></aside></div>""",
+    f"""<div>{MENU}</div><main><h1>{TITLE}</h1><section><p>{FIRST}<p>{SHORT}</section>
+    <section><p>{LAST}</section></main><div><p>{NOISE}<p>{MENU}</div>""",
+    f"""<div><h1>Site name</h1>{MENU}</div><div>{NOISE}</div><div><h1>{TITLE}</h1>
+    <div><a href=/ann>Ann Author</a></div><div>{TEXT}</div></div><div>{NOISE}</div>""",
+    f"<article><div><h1>{TITLE}</h1><p>{FIRST}</p></div><div><p>{SHORT}<p>{LAST}</div></article>",
+    f"<div><h1>{TITLE}</h1>{TEXT}<h4>See also</h4><p><a href=/1>{NOISE}</a><p><a href=/2>Two</a>",
 ]
 
 
@@ -81,10 +87,11 @@ def test_any_markup_gives_trimmed_blocks(pieces):
     assert all(text and text == text.strip() for text in texts_of(" ".join(pieces)))
 
 
-def test_the_tree_finds_the_rule_behind_its_labels():
+def test_the_tree_finds_the_rule_behind_its_labels_and_ignores_a_stray_one():
     rows = np.array([(a, b) for a in range(10) for b in range(10)], float)
-    tree = fit_tree(rows, (rows[:, 0] > 2) & (rows[:, 1] <= 4), min_leaf=1)
-    assert tree == Split(1, 4.5, Split(0, 2.5, False, True), False)
+    labels = (rows[:, 0] > 2) & (rows[:, 1] <= 4)
+    labels[-1] = True
+    assert fit_tree(rows, labels) == Split(1, 4.5, Split(0, 2.5, False, True), False)
 
 
 def test_a_tree_can_be_trained_on_labelled_pages(spark):
@@ -94,6 +101,12 @@ def test_a_tree_can_be_trained_on_labelled_pages(spark):
     assert {row.text for row in result.collect()} == {"more"}
 
 
+def test_a_short_last_paragraph_stays_although_links_follow(spark):
+    page = f"<div><h1>{TITLE}</h1><p>{FIRST}<p>End.</div><div>{MENU.replace('|', '')}</div>"
+    [row] = extract_main_text(frame(spark, [(1, page)], PAGES)).collect()
+    assert row.text.split("\n") == [TITLE, FIRST, "End."]
+
+
 def test_odd_rows(spark):
     long_page = "<article><h1>Long</h1>" + f"<p>{FIRST}" * 5000
     rows = [(1, None), (2, ""), (3, f"<nav>{MENU}</nav>"), (4, long_page), *[(None, TEXT)] * 2]
