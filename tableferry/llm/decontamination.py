@@ -66,8 +66,9 @@ def find_overlaps(
     where it lies. With a larger one the seeds of both sides are shuffled.
 
     An item shorter than the window must occur whole and unchanged, and one shorter than every
-    mask is too short to be evidence. Null and empty texts overlap nothing. Repeated rows give one
-    row, an empty table on either side gives none, and other columns are ignored.
+    mask is too short to be evidence. Null and empty texts overlap nothing. Rows with the same
+    id, even null, count as one document or item. An empty table on either side gives no row, and
+    other columns are ignored.
     """
     probes = checkpointed(_probes(benchmark, seeds))
     corpus = docs.select(column(id_column).alias("doc_id"), _tokens(column(text)).alias("tokens"))
@@ -75,7 +76,8 @@ def find_overlaps(
     if probes.count() * (PROBE_ENTRY_BYTES + 16 * seeds.window) <= broadcast_bytes:
         hits = seeded.join(F.broadcast(probes), "seed")
     else:
-        hits = seeded.drop("tokens").join(probes, "seed").join(corpus, "doc_id")
+        hits = seeded.drop("tokens").join(probes, "seed").withColumnRenamed("doc_id", "hit_id")
+        hits = hits.join(corpus, F.col("hit_id").eqNullSafe(F.col("doc_id")))
 
     return (
         _verified_windows(hits, seeds)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +16,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 ID_ENTRY_BYTES = 32
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_SETTINGS_LOCK = Lock()
 
 
 def words_of(text: Column) -> Column:
@@ -59,8 +61,10 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     folder = shared_folder(spark)
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
-    with _setting(spark, SHUFFLE_CLEANUP, "true"):
-        return rows.select("*").checkpoint()
+    # A DataFrame takes the setting when it is made, so the session has it only for a moment.
+    with _SETTINGS_LOCK, _setting(spark, SHUFFLE_CLEANUP, "true"):
+        rows = rows.select("*")
+    return rows.checkpoint()
 
 
 def broadcast_if_small(rows: DataFrame, n_bytes: int, limit: int = BROADCAST_BYTES) -> DataFrame:
@@ -73,7 +77,7 @@ def without_ids(rows: DataFrame, id_column: str, ids: DataFrame) -> DataFrame:
     name = _unused_name(rows.columns)
     ids = checkpointed(ids.toDF(name))
     ids = broadcast_if_small(ids, ids.count() * ID_ENTRY_BYTES)
-    return rows.join(ids, column(id_column) == F.col(name), "left_anti")
+    return rows.join(ids, column(id_column).eqNullSafe(F.col(name)), "left_anti")
 
 
 def _unused_name(names: list[str]) -> str:

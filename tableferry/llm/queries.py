@@ -81,7 +81,8 @@ def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
         F.count("*").alias("n_items"),
         F.max(F.col("end_token") - F.col("first_token")).alias("widest_overlap"),
     )
-    return docs.join(found, "doc_id", "left").select(
+    flagged = docs.select("doc_id").join(found, "doc_id", "left")
+    return flagged.select(
         "doc_id",
         F.isnotnull("n_items").alias("contaminated"),
         F.coalesce("n_items", F.lit(0)).alias("n_items"),

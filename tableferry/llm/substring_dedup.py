@@ -64,29 +64,19 @@ def remove_repeats(
     span cut in two.
 
     Null counts as empty, and texts shorter than ``min_bytes`` stay whole. Rows that repeat an id
-    are taken to repeat its text: they are one document, and each gets its result. Rows without an
-    id have no place in the order and are left out. An empty table gives an empty result, and
-    other columns are ignored. ``docs`` is read several times and must not change in between.
+    are one document, and each loses that document's spans. Rows without an id have no place in
+    the order, so they stay whole and cut no other. An empty table gives an empty result, and other
+    columns are ignored. ``docs`` is read several times and must not change in between.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")
     texts = docs.select(
         column(id_column).cast("long").alias("doc_id"), bytes_of(column(text)).alias("bytes")
-    ).where(F.isnotnull("doc_id"))
-    candidates = checkpointed(_candidates(texts, min_bytes, shard_bytes))
-    found = checkpointed(_search_shards(texts, candidates, min_bytes, shard_bytes))
-
-    runs = found.where(F.isnotnull("bucket")).groupBy("bucket")
-
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _merge_bucket(batches, min_bytes)
-
-    repeats = found.where(F.isnull("bucket")).union(runs.applyInArrow(merge, FINDINGS))
-    repeats = repeats.select(F.inline(F.arrays_zip("doc_ids", "starts", "n_windows")))
-    end = F.col("starts") + F.col("n_windows") + (min_bytes - 1)
-    span = F.struct(F.col("starts").cast("int").alias("start"), end.cast("int").alias("end"))
-    spans = repeats.groupBy(F.col("doc_ids").alias("doc_id"))
-    spans = spans.agg(_merged(F.sort_array(F.collect_list(span))).alias("spans"))
+    )
+    ordered = texts.where(F.isnotnull("doc_id"))
+    candidates = checkpointed(_candidates(ordered, min_bytes, shard_bytes))
+    found = checkpointed(_search_shards(ordered, candidates, min_bytes, shard_bytes))
+    spans = _spans(_merge_shards(found, min_bytes), min_bytes)
 
     no_spans = F.array().cast(spans.schema["spans"].dataType)
     cut = texts.join(spans, "doc_id", "left").withColumn("spans", F.coalesce("spans", no_spans))
@@ -128,7 +118,7 @@ def _search_shards(
     n_buckets = (n_spread or 0) * window // (MERGE_SHARDS * shard_bytes) + 1
 
     listed = texts.join(candidates, "doc_id").select("doc_id", "bytes", F.inline("passages"))
-    routed = listed.select(
+    routed = listed.where(F.col("start") + length <= F.length("bytes")).select(
         F.pmod("route", F.lit(n_shards)).alias("shard"),
         "doc_id",
         "start",
@@ -140,6 +130,25 @@ def _search_shards(
     )
 
 
+def _merge_shards(found: DataFrame, window: int) -> DataFrame:
+    """The repeats that shards found by themselves, and those that merging their runs reveals."""
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _merge_bucket(batches, window)
+
+    runs = found.where(F.isnotnull("bucket")).groupBy("bucket")
+    return found.where(F.isnull("bucket")).union(runs.applyInArrow(merge, FINDINGS))
+
+
+def _spans(repeats: DataFrame, window: int) -> DataFrame:
+    """Per document, the maximal spans of bytes that its repeated windows cover."""
+    repeats = repeats.select(F.inline(F.arrays_zip("doc_ids", "starts", "n_windows")))
+    end = F.col("starts") + F.col("n_windows") + (window - 1)
+    span = F.struct(F.col("starts").cast("int").alias("start"), end.cast("int").alias("end"))
+    per_document = repeats.groupBy(F.col("doc_ids").alias("doc_id"))
+    return per_document.agg(_merged(F.sort_array(F.collect_list(span))).alias("spans"))
+
+
 def _search_shard(shard: pa.Table, window: int, n_buckets: int) -> pa.Table:
     """The windows that repeat an earlier one in this shard, and runs for the spread anchors."""
     data, bounds = joined_bytes(shard["bytes"].combine_chunks())

@@ -36,7 +36,7 @@ def test_overlaps_match_brute_force_whether_broadcast_or_not(spark, broadcast_by
     choose = random.Random(1)
     items = {size: prose(size, size) for size in (3, 6, 7, 12, 13, 14, 30)}
     items |= {40: None, 41: "", 42: "la " * 20}
-    docs = {-1: None, -2: "", -3: "La, " * 15, -4: items[30].upper().replace(" ", "!\n")}
+    docs = {-1: None, -2: "", None: "La, " * 15, -4: items[30].upper().replace(" ", "!\n")}
     for doc_id in range(120):
         tokens = items[choose.choice((3, 6, 7, 12, 13, 14, 30))].split()
         for at in choose.sample(range(len(tokens)), choose.randint(0, len(tokens) // 3)):
@@ -68,10 +68,11 @@ def test_masks_that_could_miss_an_overlap_are_refused(masks):
 def test_long_texts_repeated_rows_and_clashing_columns(spark):
     item = prose(1, 20)
     rows = [(1, f"{prose(2, 200_000)} {item}"), (2, item), (2, item), (3, "clean"), (3, "clean")]
-    docs = with_clashing_columns(frame(spark, [*rows, (4, None)]), "tokens", "seed", "item_id")
+    rows += [(4, None), (None, item)]
+    docs = with_clashing_columns(frame(spark, rows), "tokens", "seed", "item_id")
     benchmark = with_clashing_columns(frame(spark, [(7, item), (7, item)], ITEMS), "doc_id")
 
-    expected = [(1, 7, 200_000, 200_020, 0), (2, 7, 0, 20, 0)]
+    expected = [(1, 7, 200_000, 200_020, 0), (2, 7, 0, 20, 0), (None, 7, 0, 20, 0)]
     assert bag(find_overlaps(docs, benchmark)) == bag(expected)
     assert bag(drop_contaminated(docs, benchmark)) == bag(docs.where("doc_id > 2"))
 

@@ -1,4 +1,5 @@
 import random
+import time
 from collections import Counter
 
 import pytest
@@ -33,8 +34,15 @@ def test_a_hot_group_is_spread_and_the_cuts_are_parsed_once(rows):
     assert "from_json" not in plan_of(located)
 
 
-def test_a_checkpoint_is_in_the_shared_folder_and_leaves_the_settings_alone(spark):
-    before = spark.conf.get(SHUFFLE_CLEANUP)
-    assert checkpointed(spark.range(10).repartition(3)).count() == 10
+def test_a_checkpoint_is_in_the_shared_folder_and_releases_its_shuffle(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+    before, blocks = spark.conf.get(SHUFFLE_CLEANUP), disk.getAllBlocks().size()
+    shuffled = spark.range(10, numPartitions=50).repartition(3)
+    rows = checkpointed(shuffled)
+    deadline = time.monotonic() + 10
+    while disk.getAllBlocks().size() > blocks:
+        assert time.monotonic() < deadline
+        time.sleep(0.1)
+    assert rows.count() == 10
     assert spark.conf.get("spark.checkpoint.dir") in spark.sparkContext.getCheckpointDir()
     assert spark.conf.get(SHUFFLE_CLEANUP) == before

@@ -117,10 +117,10 @@ def test_frequent_passages_are_merged_across_shards(spark, min_bytes, shard_byte
 
 def test_repeated_rows_are_one_document_and_other_columns_are_ignored(spark):
     text = prose(1, 40)
-    rows = frame(spark, [(1, text)] * 9 + [(2, text), (None, text)])
+    rows = frame(spark, [(1, text)] * 9 + [(1, "short"), (2, text), (None, text)])
     rows = with_clashing_columns(rows, "bytes", "spans", "start", "kept")
     result = remove_repeats(rows, shard_bytes=400).select("doc_id", "text")
-    assert bag(result) == bag([(1, text)] * 9 + [(2, "")])
+    assert bag(result) == bag([(1, text)] * 9 + [(1, "short"), (2, ""), (None, text)])
 
 
 def test_a_cut_character_stays_in_the_bytes_and_is_replaced_in_the_text(spark):
