@@ -8,13 +8,16 @@ import numpy as np
 
 from tableferry.llm.arrays import run_heads
 
-SYMBOL_BITS = 9
+STEPS_BETWEEN_SWEEPS = 16
 
 
 def terminated(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The passages' bytes plus 1, each followed by a 0, and the positions of those zeros."""
-    symbols = np.insert(data.astype(np.uint16) + 1, bounds[1:], 0)
-    return symbols, bounds[1:] + np.arange(len(bounds) - 1)
+    """The passages with a 0 after each, and where those zeros are.
+
+    The bytes that occur are numbered from 1 in their order, so that many fit into one number.
+    """
+    codes = np.cumsum(np.bincount(data, minlength=256) > 0).astype(np.int32)
+    return np.insert(codes.take(data), bounds[1:], 0), bounds[1:] + np.arange(len(bounds) - 1)
 
 
 def suffix_array(symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
@@ -24,29 +27,29 @@ def suffix_array(symbols: np.ndarray, ends: np.ndarray) -> np.ndarray:
     the unfinished groups, by the rank of what follows the agreed prefix, which doubles its length.
     """
     size = len(symbols)
-    bits = size.bit_length()
-    depth = (63 - bits) // SYMBOL_BITS
+    bits, symbol_bits = size.bit_length(), int(symbols.max()).bit_length()
+    depth = min((63 - bits) // symbol_bits, size)
     keys = np.zeros(size, np.int64)
-    for ahead in range(min(depth, size)):
-        keys <<= SYMBOL_BITS
+    for ahead in range(depth):
+        keys <<= symbol_bits
         keys[: size - ahead] |= symbols[ahead:]
-    depth = min(depth, size)
     for before in range(depth):
-        keys[ends[ends >= before] - before] &= -1 << (SYMBOL_BITS * (depth - 1 - before))
+        keys[ends[ends >= before] - before] &= -1 << (symbol_bits * (depth - 1 - before))
 
-    keys, suffixes = _sorted_pairs(keys, np.arange(size), depth * SYMBOL_BITS, bits)
-    has_ended = keys & (2**SYMBOL_BITS - 1) == 0
-    heads, slots = run_heads(keys) | has_ended, np.arange(size)
-    rank = np.empty(size, np.int32)
+    slots, rank = np.arange(size), np.empty(size, np.int32)
+    keys, suffixes = _sorted_pairs(keys, slots, depth * symbol_bits, bits)
+    has_ended = keys & (2**symbol_bits - 1) == 0
+    heads = run_heads(keys) | has_ended
     while True:
         groups = np.maximum.accumulate(slots * heads)
         rank[suffixes] = groups
-        is_open = ~heads
-        is_open[:-1] |= is_open[1:]
-        if not is_open.any():
+        heads[:-1] &= heads[1:]
+        unfinished = np.flatnonzero(~heads)
+        if not len(unfinished):
             break
-        suffixes, slots = suffixes[is_open], slots[is_open]
-        keys = groups[is_open] << bits | rank[depth:][suffixes]
+        keys, suffixes, slots = (values.take(unfinished) for values in (groups, suffixes, slots))
+        keys <<= bits
+        keys |= rank[depth:].take(suffixes)
         keys, suffixes = _sorted_pairs(keys, suffixes, 2 * bits, bits)
         heads, depth = run_heads(keys), 2 * depth
 
@@ -59,25 +62,26 @@ def common_prefixes(symbols: np.ndarray, ends: np.ndarray, order: np.ndarray) ->
     """For each suffix in ``order``, how many bytes it shares with the one before, after Kasai.
 
     Walking along a passage, a suffix shares at least one byte fewer than the previous one did,
-    so comparing resumes from there. All passages are walked side by side.
+    so comparing resumes at the byte that it had reached. All passages are walked side by side.
     """
-    previous = np.empty(len(order), np.int64)
-    previous[order] = np.roll(order, 1)
-    unique = symbols.astype(np.int32)
+    to_previous = np.empty(len(order), np.int32)
+    to_previous[order] = np.roll(order, 1) - order
+    unique = symbols.copy()
     unique[ends] = -np.arange(len(ends))
 
-    shared = np.zeros(len(order), np.int32)
+    reached = np.empty(len(order), np.int32)
+    reached[ends] = ends
     at = np.append(0, ends[:-1] + 1)
-    length = np.zeros(len(ends), np.int64)
+    reach = at.copy()
     while len(at):
+        for _ in range(STEPS_BETWEEN_SWEEPS):
+            reached[at] = reach
+            differs = unique.take(reach) != unique.take(reach + to_previous.take(at))
+            at = np.minimum(at + differs, ends)
+            reach = np.maximum(reach + ~differs, at)
         is_walking = at < ends
-        if not is_walking.all():
-            at, length, ends = at[is_walking], length[is_walking], ends[is_walking]
-        shared[at] = length
-        matches = unique[at + length] == unique[previous[at] + length]
-        at += ~matches
-        length = np.maximum(length + 2 * matches - 1, 0)
-    return shared[order]
+        at, reach, ends = at[is_walking], reach[is_walking], ends[is_walking]
+    return reached.take(order) - order
 
 
 def _sorted_pairs(
@@ -87,6 +91,7 @@ def _sorted_pairs(
     if key_bits + position_bits > 63:
         order = np.lexsort((positions, keys))
         return keys[order], positions[order]
-    pairs = keys << position_bits | positions
+    pairs = keys << position_bits
+    pairs |= positions
     pairs.sort()
     return pairs >> position_bits, pairs & (2**position_bits - 1)
