@@ -13,7 +13,7 @@ content, and each step is linear:
 Hashes only route. Whether two windows are equal is always decided by their bytes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -28,8 +28,10 @@ from tableferry.llm.arrays import expand_ranges, joined_bytes, run_heads
 from tableferry.llm.frames import bytes_of, checkpointed, let
 from tableferry.llm.suffix_array import common_prefixes, suffix_array, terminated
 
-SHARD_BYTES = 256 * 1024
-MERGE_SHARDS = 64
+SHARD_BYTES = 512 * 1024
+MERGE_SHARDS = 32
+# Passages join within stretches of 512 bytes. Longer ones would take more passes to sort.
+STRETCH_BITS = 9
 # A row either lists repeats, or, with a bucket, is a sorted run of windows still to be merged.
 FINDINGS = (
     "bucket long, windows binary, doc_ids array<long>, starts array<long>, n_windows array<long>"
@@ -91,40 +93,63 @@ def remove_repeats(
 
 
 def _candidates(texts: DataFrame, window: int, shard_bytes: int) -> DataFrame:
-    """Per document, the passages whose anchor occurs twice or more, each with a ``route``."""
+    """Per document, the passages whose anchor occurs twice or more, each with a ``route``.
+
+    All passages of an anchor follow its home, a stretch of one document that holds it. Along a
+    copied text neighbouring anchors have the same home, so their passages join into one and the
+    bytes in which they overlap travel once.
+    """
     cut = texts.mapInArrow(lambda batches: passages(batches, window), PASSAGE)
-    counts = cut.groupBy("anchor").agg(F.sum("n_anchors").alias("count"))
-    shared = cut.drop("n_anchors").join(counts.where(F.col("count") > 1), "anchor")
-    n_routes = F.ceil(F.col("count") / max(shard_bytes // (2 * window), 1))
+    stretch = F.shiftright("start", STRETCH_BITS)
+    home = F.shiftleft(F.xxhash64("doc_id"), 31 - STRETCH_BITS) + stretch
+    anchors = cut.groupBy("anchor").agg(
+        F.sum("n_anchors").alias("count"), F.min(home).alias("home")
+    )
+    shared = cut.drop("n_anchors").join(anchors.where(F.col("count") > 1), "anchor")
+
+    n_routes = F.ceil(F.col("count") / max(shard_bytes // (window + 2**STRETCH_BITS), 1))
+    share = F.pmod(F.xxhash64("doc_id", stretch), n_routes)
     passage = F.struct(
         "start",
-        "n_windows",
-        F.hash("anchor", F.pmod(F.xxhash64("doc_id", "start"), n_routes)).alias("route"),
+        (F.col("start") + F.col("n_windows")).alias("end"),
+        F.hash("home", n_routes, share).alias("route"),
         (n_routes > 1).alias("is_spread"),
     )
-    return shared.groupBy("doc_id").agg(F.collect_list(passage).alias("passages"))
+
+    def continues(left: Column, right: Column) -> Column:
+        stretches = [F.shiftright(side["start"], STRETCH_BITS) for side in (left, right)]
+        same_way = (left["route"] == right["route"]) & (left["is_spread"] == right["is_spread"])
+        return (left["end"] == right["start"]) & same_way & (stretches[0] == stretches[1])
+
+    joined = _joined(F.sort_array(F.collect_list(passage)), continues)
+    return shared.groupBy("doc_id").agg(joined.alias("passages"))
 
 
 def _search_shards(
     texts: DataFrame, candidates: DataFrame, window: int, shard_bytes: int
 ) -> DataFrame:
-    length = F.col("n_windows") + (window - 1)
+    n_windows = F.col("end") - F.col("start")
     n_bytes, n_spread = (
         candidates.select(F.inline("passages"))
-        .agg(F.sum(length), F.sum(F.when(F.col("is_spread"), F.col("n_windows"))))
+        .agg(F.sum(n_windows + (window - 1)), F.sum(F.when(F.col("is_spread"), n_windows)))
         .collect()[0]
     )
     n_shards = (n_bytes or 0) // shard_bytes + 1
     n_buckets = (n_spread or 0) * window // (MERGE_SHARDS * shard_bytes) + 1
 
-    listed = texts.join(candidates, "doc_id").select("doc_id", "bytes", F.inline("passages"))
-    routed = listed.where(F.col("start") + length <= F.length("bytes")).select(
-        F.pmod("route", F.lit(n_shards)).alias("shard"),
-        "doc_id",
-        "start",
-        "is_spread",
-        F.substring("bytes", F.col("start") + 1, length).alias("bytes"),
-    )
+    def cut_from(data: Column, passage: Column) -> Column:
+        length = passage["end"] - passage["start"] + (window - 1)
+        return F.struct(
+            F.pmod(passage["route"], F.lit(n_shards)).alias("shard"),
+            passage["start"].alias("start"),
+            passage["is_spread"].alias("is_spread"),
+            F.substring(data, passage["start"] + 1, length).alias("bytes"),
+        )
+
+    pieces = let(F.col("bytes"), lambda data: F.transform("passages", lambda p: cut_from(data, p)))
+    routed = texts.join(candidates, "doc_id").select("doc_id", F.inline(pieces))
+    # Only a row that shares its id with a longer text can yield a piece without a window.
+    routed = routed.where(F.length("bytes") >= window)
     return routed.groupBy("shard").applyInArrow(
         lambda shard: _search_shard(shard, window, n_buckets), FINDINGS
     )
@@ -145,8 +170,8 @@ def _spans(repeats: DataFrame, window: int) -> DataFrame:
     repeats = repeats.select(F.inline(F.arrays_zip("doc_ids", "starts", "n_windows")))
     end = F.col("starts") + F.col("n_windows") + (window - 1)
     span = F.struct(F.col("starts").cast("int").alias("start"), end.cast("int").alias("end"))
-    per_document = repeats.groupBy(F.col("doc_ids").alias("doc_id"))
-    return per_document.agg(_merged(F.sort_array(F.collect_list(span))).alias("spans"))
+    spans = _joined(F.sort_array(F.collect_list(span)), lambda a, b: a["end"] >= b["start"])
+    return repeats.groupBy(F.col("doc_ids").alias("doc_id")).agg(spans.alias("spans"))
 
 
 def _search_shard(shard: pa.Table, window: int, n_buckets: int) -> pa.Table:
@@ -241,20 +266,18 @@ def _merge_runs(new: Run, old: Run) -> tuple[Run, np.ndarray, np.ndarray]:
     return merged, *later
 
 
-def _merged(spans: Column) -> Column:
-    """Maximal spans from spans whose starts and ends both ascend."""
+def _joined(spans: Column, continues: Callable[[Column, Column], Column]) -> Column:
+    """Sorted structs with ``start`` and ``end``, where each that continues the last extends it."""
 
-    def merge(spans: Column) -> Column:
-        def is_apart(left: Column, right: Column) -> Column:
-            return F.coalesce(left["end"] < right["start"], F.lit(True))
+    def join(spans: Column) -> Column:
+        def are_apart(left: Column, right: Column) -> Column:
+            return F.coalesce(~continues(left, right), F.lit(True))
 
-        firsts = F.filter(spans, lambda span, at: is_apart(F.get(spans, at - 1), span))
-        lasts = F.filter(spans, lambda span, at: is_apart(span, F.get(spans, at + 1)))
-        return F.zip_with(
-            firsts, lasts, lambda a, b: F.struct(a["start"].alias("start"), b["end"].alias("end"))
-        )
+        firsts = F.filter(spans, lambda span, at: are_apart(F.get(spans, at - 1), span))
+        lasts = F.filter(spans, lambda span, at: are_apart(span, F.get(spans, at + 1)))
+        return F.zip_with(firsts, lasts, lambda first, last: first.withField("end", last["end"]))
 
-    return let(spans, merge)
+    return let(spans, join)
 
 
 def _outside(data: Column, spans: Column) -> Column:

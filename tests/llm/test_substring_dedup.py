@@ -105,7 +105,7 @@ def test_odd_documents_match_brute_force(spark):
     assert result[-3] == ([], passage.encode()) and result[13][0] == []
 
 
-@pytest.mark.parametrize(("min_bytes", "shard_bytes"), [(100, 600), (12, 100)])
+@pytest.mark.parametrize(("min_bytes", "shard_bytes"), [(100, 600), (100, 9000), (12, 2000)])
 def test_frequent_passages_are_merged_across_shards(spark, min_bytes, shard_bytes):
     choose, common, line = random.Random(5), prose(6, 30), prose(7, 14)
     docs = {
@@ -119,7 +119,7 @@ def test_repeated_rows_are_one_document_and_other_columns_are_ignored(spark):
     text = prose(1, 40)
     rows = frame(spark, [(1, text)] * 9 + [(1, "short"), (2, text), (None, text)])
     rows = with_clashing_columns(rows, "bytes", "spans", "start", "kept")
-    result = remove_repeats(rows, shard_bytes=400).select("doc_id", "text")
+    result = remove_repeats(rows, shard_bytes=1500).select("doc_id", "text")
     assert bag(result) == bag([(1, text)] * 9 + [(1, "short"), (2, ""), (None, text)])
 
 
