@@ -88,11 +88,16 @@ class PrefixSums:
         )
 
     def _carries_of(self, measured: DataFrame) -> DataFrame:
-        """For each range whose first group began in an earlier one, what that group sums to."""
+        """For each range but the first, the group that ended the one before and its sums so far."""
         totals = measured.groupBy(self._range_no.alias("range_no"), *self._groups)
         totals = totals.agg(*(F.sum(name).alias(name) for name in self._values))
-        earlier = Window.partitionBy(*self._groups).orderBy("range_no")
-        earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
-        sums = (F.sum(name).over(earlier).alias(name) for name in self._values)
-        carries = totals.select("range_no", F.struct(*self._groups, *sums).alias("carried"))
-        return carries.where(F.col("carried")[self._values[0]].isNotNull())
+        last_group = F.max(F.struct(*self._groups, *self._values)).alias("last")
+        # One row per range is left, however many groups there are, and one task can chain those.
+        ends = totals.groupBy("range_no").agg(last_group).repartition(1)
+        ends = ends.select("range_no", "last.*")
+
+        so_far = Window.partitionBy(*self._groups).orderBy("range_no")
+        sums = (F.sum(name).over(so_far).alias(name) for name in self._values)
+        following = F.lead("range_no").over(Window.orderBy("range_no")).alias("following")
+        carries = ends.select(following, F.struct(*self._groups, *sums).alias("carried"))
+        return carries.where(F.isnotnull("following")).withColumnRenamed("following", "range_no")
