@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -61,30 +61,48 @@ def format_chats(
     No turn is dropped. Null turn numbers go last, and ties go by role and a hash of the text, so
     reruns agree. A null or unknown role gets whichever fits best, a null text is empty, repeated
     rows are further turns, and a null id is a conversation like any other. An empty table gives
-    an empty result, and other columns are ignored. ``turns`` is read twice.
+    an empty result, and other columns are ignored. ``turns`` is read more than once.
     """
     repairer = Repairer(grammar)
     is_last, draw = F.isnull("turn").alias("last"), F.xxhash64("text").alias("draw")
-    place = F.struct(is_last, "turn", "role", draw)
-    turns = turns.select("conv_id", place.alias("place"), F.lit(1).alias("one"), "text")
-    measured = checkpointed(turns.drop("text"))
-    ranks = PrefixSums(measured, order=["place"], values=["one"], within="conv_id")
+    turns = turns.select("conv_id", F.struct(is_last, "turn", "role", draw).alias("place"), "text")
+
+    lengths = turns.groupBy(F.col("conv_id").alias("long_id")).count()
+    long_ids = checkpointed(lengths.where(F.col("count") > segment_turns).drop("count"))
+    n_long = long_ids.count()
+    long_ids = broadcast_if_small(long_ids, n_long * JOINT_ENTRY_BYTES)
+
+    short = turns.join(long_ids, _is_long(), "left_anti")
+    short = short.withColumn("segment", F.lit(0).cast("long"))
+    planned = _gathered(short, "text").withColumn("joint", F.lit(None).cast(f"struct<{JOINTS}>"))
+    if n_long:
+        long_turns = turns.join(long_ids, _is_long(), "left_semi")
+        planned = planned.unionByName(_long_segments(repairer, long_turns, segment_turns))
+    rendered = _map_segments(planned, partial(_render, repairer, template), RENDERED)
+    return rendered.select("conv_id", "result.*")
 
-    def segments(rows: DataFrame, *fields: str) -> DataFrame:
-        segment = F.call_function("div", F.col("one_before"), F.lit(segment_turns))
-        turn = F.struct("one_before", "place.role", *fields)
-        grouped = ranks.add_to(rows).groupBy("conv_id", segment.alias("segment"))
-        return grouped.agg(F.sort_array(F.collect_list(turn)).alias("turns"))
 
-    lengths = measured.groupBy(F.col("conv_id").alias("long_id")).count()
-    is_long = F.col("conv_id").eqNullSafe(F.col("long_id"))
-    long_turns = measured.join(lengths.where(F.col("count") > segment_turns), is_long, "left_semi")
-    joints = _plan_joints(repairer, segments(long_turns))
+def _is_long() -> Column:
+    return F.col("conv_id").eqNullSafe(F.col("long_id"))
 
-    is_joint = is_long & (F.col("segment") == F.col("joint.segment"))
-    planned = segments(turns, "text").join(joints, is_joint, "left").drop("long_id")
-    rendered = _map_segments(planned, partial(_render, repairer, template), RENDERED)
-    return rendered.select("conv_id", "result.*")
+
+def _gathered(turns: DataFrame, *fields: str) -> DataFrame:
+    """A row per segment, with its ``turns`` in order."""
+    in_order = F.sort_array(F.collect_list(F.struct("place", *fields)))
+    return turns.groupBy("conv_id", "segment").agg(in_order.alias("turns"))
+
+
+def _long_segments(repairer: Repairer, turns: DataFrame, segment_turns: int) -> DataFrame:
+    """Cut long conversations by the rank of their turns, and give each segment its ``joint``."""
+    turns = turns.withColumn("one", F.lit(1))
+    measured = checkpointed(turns.drop("text"))
+    ranks = PrefixSums(measured, order=["place"], values=["one"], within="conv_id")
+    segment = F.call_function("div", F.col("one_before"), F.lit(segment_turns))
+
+    roles = _gathered(ranks.add_to(measured).withColumn("segment", segment))
+    texts = _gathered(ranks.add_to(turns).withColumn("segment", segment), "text")
+    is_own = _is_long() & (F.col("segment") == F.col("joint.segment"))
+    return texts.join(_plan_joints(repairer, roles), is_own).drop("long_id")
 
 
 def _plan_joints(repairer: Repairer, segments: DataFrame) -> DataFrame:
@@ -121,7 +139,7 @@ def _map_segments(segments: DataFrame, work: Callable[[dict], dict], columns: st
 
 
 def _crossings(repairer: Repairer, segment: dict) -> dict:
-    roles = [repairer.known_role(turn["role"]) for turn in segment["turns"]]
+    roles = [repairer.known_role(turn["place"]["role"]) for turn in segment["turns"]]
     crossings = [
         (entry, exit_, cost)
         for entry in repairer.states
@@ -150,7 +168,7 @@ def _joints(repairer: Repairer, rows: list[dict]) -> list[dict]:
 
 def _render(repairer: Repairer, template: Template, segment: dict) -> dict:
     joint = segment["joint"] or {"entry": START, "exit": None, "is_last": True}
-    given = [repairer.known_role(turn["role"]) for turn in segment["turns"]]
+    given = [repairer.known_role(turn["place"]["role"]) for turn in segment["turns"]]
     steps = repairer.steps(given, joint["entry"], joint["exit"])
     ending = repairer.endings[steps[-1].role] if joint["is_last"] else ()
     parts, roles, spans, length = [], [], [], 0
