@@ -23,6 +23,7 @@ SOURCE_ENTRY_BYTES = 64
 
 
 def word_count(text: Column) -> Column:
+    """A text's size in words, 0 for null."""
     return F.size(words_of(text)).cast("long")
 
 
@@ -113,9 +114,15 @@ def plan_mix(
     )
 
 
-def mix(docs: DataFrame, weights: DataFrame, size: Column, **options) -> DataFrame:
+def mix(
+    docs: DataFrame,
+    weights: DataFrame,
+    size: Column,
+    id_column: str = "doc_id",
+    source: str = "source",
+    **options,
+) -> DataFrame:
     """Each document, unchanged, as often as ``plan_mix`` says for the same arguments."""
-    id_column, source = options.pop("id_column", "doc_id"), options.pop("source", "source")
     wrapped = packed(docs, doc_id=column(id_column), source=column(source), size=size)
     planned = plan_mix(wrapped, weights, F.col("size"), **options)
     return planned.select("row", F.explode(F.array_repeat(F.lit(0), "copies"))).select("row.*")
