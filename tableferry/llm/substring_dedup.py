@@ -26,6 +26,7 @@ from tableferry.functions.names import column
 from tableferry.llm.anchors import MIXER, PASSAGE, passages
 from tableferry.llm.arrays import expand_ranges, joined_bytes, run_heads
 from tableferry.llm.frames import bytes_of, checkpointed, let
+from tableferry.llm.salting import salted_join
 from tableferry.llm.suffix_array import common_prefixes, suffix_array, terminated
 
 SHARD_BYTES = 512 * 1024
@@ -103,11 +104,12 @@ def _candidates(texts: DataFrame, window: int, shard_bytes: int) -> DataFrame:
     stretch = F.shiftright("start", STRETCH_BITS)
     home = F.shiftleft(F.xxhash64("doc_id"), 31 - STRETCH_BITS) + stretch
     anchors = cut.groupBy("anchor").agg(
-        F.sum("n_anchors").alias("count"), F.min(home).alias("home")
+        F.sum("n_anchors").alias("n_rows"), F.min(home).alias("home")
     )
-    shared = cut.drop("n_anchors").join(anchors.where(F.col("count") > 1), "anchor")
+    anchors = checkpointed(anchors.where(F.col("n_rows") > 1))
+    shared = salted_join(cut.drop("n_anchors"), anchors, "anchor", anchors, ["doc_id", "start"])
 
-    n_routes = F.ceil(F.col("count") / max(shard_bytes // (window + 2**STRETCH_BITS), 1))
+    n_routes = F.ceil(F.col("n_rows") / max(shard_bytes // (window + 2**STRETCH_BITS), 1))
     share = F.pmod(F.xxhash64("doc_id", stretch), n_routes)
     passage = F.struct(
         "start",
