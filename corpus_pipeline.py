@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.llm.decontamination import drop_contaminated
+from tableferry.llm.frames import new_folder
 from tableferry.llm.mixing import cyclic_weights, mix, word_count
 from tableferry.llm.quality import filter_quality
 from tableferry.llm.queries import (
@@ -17,7 +18,6 @@ from tableferry.llm.queries import (
     N_SHARDS,
     SHINGLE_WORDS,
     SOURCE_WEIGHTS,
-    new_folder,
     read_table,
 )
 from tableferry.llm.sharding import assign_shards, line_bytes

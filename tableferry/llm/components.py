@@ -4,7 +4,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.llm.frames import checkpointed
+from tableferry.llm.frames import checkpointed, stored
+from tableferry.llm.salting import salted_join
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -12,15 +13,15 @@ def connected_components(links: DataFrame) -> DataFrame:
 
     That smallest node is the ``parent`` of all others in its component and gets no row itself.
     The steps needed grow with the logarithm of a component's size. Each is an aggregate and a
-    join, so no task has to hold a node's neighbours, and each ends in a checkpoint.
+    salted join, so no task receives all neighbours of a hub, and each ends in the shared folder.
     """
     left, right = links.columns
     edges = links.where(F.col(left) != F.col(right)).select(
         F.greatest(left, right).alias("node"), F.least(left, right).alias("parent")
     )
-    edges = checkpointed(edges.distinct())
-    while not _are_stars(edges):
-        edges = checkpointed(_small_star(checkpointed(_large_star(edges))))
+    edges = stored(edges.distinct(), "links")
+    while not _are_stars(nodes := checkpointed(_neighbourhoods(edges))):
+        edges = stored(_small_star(checkpointed(_large_star(edges, nodes))), "links")
     return edges
 
 
@@ -38,24 +39,41 @@ def local_stars(left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.nda
     return nodes[is_leaf], nodes[roots[is_leaf]]
 
 
-def _are_stars(edges: DataFrame) -> bool:
+def _neighbourhoods(edges: DataFrame) -> DataFrame:
+    """Each ``node`` with its ``smallest`` parent, if any, ``n_parents`` and ``n_children``."""
+    as_parent = edges.select(F.col("parent").alias("node"))
+    return (
+        edges.unionByName(as_parent, allowMissingColumns=True)
+        .groupBy("node")
+        .agg(
+            F.min("parent").alias("smallest"),
+            F.count("parent").alias("n_parents"),
+            F.count_if(F.isnull("parent")).alias("n_children"),
+        )
+    )
+
+
+def _are_stars(nodes: DataFrame) -> bool:
     """Whether every node that has a parent has only one, and no children."""
-    roles = edges.select("node", F.lit(1).alias("parents")).union(edges.select("parent", F.lit(0)))
-    counts = F.sum("parents").alias("parents"), F.count("*").alias("all")
-    degrees = roles.groupBy("node").agg(*counts)
-    return degrees.where((F.col("parents") > 0) & (F.col("all") > 1)).count() == 0
+    n_parents, n_children = F.col("n_parents"), F.col("n_children")
+    return nodes.where((n_parents > 0) & (n_parents + n_children > 1)).count() == 0
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """Hang every node under the smallest parent of each of its parents."""
-    above = edges.groupBy(F.col("node").alias("parent")).agg(F.min("parent").alias("smallest"))
-    hung = edges.join(above, "parent", "left")
-    return hung.select("node", F.coalesce("smallest", "parent").alias("parent")).distinct()
+    above = nodes.where(F.col("n_children") > 0).select(
+        F.col("node").alias("parent"),
+        F.coalesce("smallest", "node").alias("smallest"),
+        F.col("n_children").alias("n_rows"),
+    )
+    hung = salted_join(edges, above.drop("n_rows"), "parent", above, ["node"])
+    return hung.select("node", F.col("smallest").alias("parent")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang every node, and all its other parents, under its smallest parent."""
-    smallest = edges.groupBy("node").agg(F.min("parent").alias("smallest"))
-    hung = edges.join(smallest, "node")
+    smallest, n_rows = F.min("parent").alias("smallest"), F.count("*").alias("n_rows")
+    above = checkpointed(edges.groupBy("node").agg(smallest, n_rows))
+    hung = salted_join(edges, above.drop("n_rows"), "node", above, ["parent"])
     moved = F.when(F.col("parent") == F.col("smallest"), F.col("node")).otherwise(F.col("parent"))
     return hung.select(moved.alias("node"), F.col("smallest").alias("parent")).distinct()

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from threading import Lock
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -67,6 +68,22 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A folder for this run alone, which all executors share."""
+    return f"{shared_folder(spark)}/tableferry/{purpose}-{uuid4().hex}"
+
+
+def stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """The rows as a table in the shared folder, which is how a loop of joins must cut its lineage.
+
+    A checkpoint inherits Spark's size estimate, and every join multiplies those. In a loop the
+    number of digits grows exponentially until planning stalls. A table's size is measured anew.
+    """
+    folder = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def broadcast_if_small(rows: DataFrame, n_bytes: int, limit: int = BROADCAST_BYTES) -> DataFrame:
     """A join side that is broadcast if its measured size allows, and else shuffled."""
     return F.broadcast(rows) if n_bytes <= limit else rows

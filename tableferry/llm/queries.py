@@ -1,14 +1,12 @@
 """Each corpus operator applied to a whole table of an extract, with production settings."""
 
-from uuid import uuid4
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.llm.capture_index import capture_histories
 from tableferry.llm.chat import format_chats
 from tableferry.llm.decontamination import find_overlaps
-from tableferry.llm.frames import bytes_of, checkpointed
+from tableferry.llm.frames import bytes_of, checkpointed, new_folder
 from tableferry.llm.html_extraction import extract_main_text
 from tableferry.llm.language import identify_language, train_language_model
 from tableferry.llm.mixing import cyclic_weights, plan_mix, word_count
@@ -17,7 +15,6 @@ from tableferry.llm.sharding import assign_shards, line_bytes
 from tableferry.llm.simhash import near_duplicate_groups
 from tableferry.llm.substring_dedup import remove_repeats
 from tableferry.llm.warc import read_archives, resolve_revisits, write_archives
-from tableferry.session import shared_folder
 
 SHINGLE_WORDS = 3
 MAX_BIT_DISTANCE = 2
@@ -45,11 +42,6 @@ def read_table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{sf_dir}/{name}.parquet")
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A folder for this run alone, which all executors share."""
-    return f"{shared_folder(spark)}/tableferry/{purpose}-{uuid4().hex}"
-
-
 def repaired_chats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every conversation as ChatML, with the repairs that made its roles legal."""
     return format_chats(read_table(spark, sf_dir, "conversations"))

@@ -13,6 +13,7 @@ from tableferry.functions.names import column
 from tableferry.llm.bk_tree import build_tree, search_tree
 from tableferry.llm.components import connected_components, local_stars
 from tableferry.llm.frames import broadcast_if_small, bytes_of, checkpointed, without_ids
+from tableferry.llm.salting import salted_join
 
 HASH_SEED = 42
 TREE_SIZE = 1024
@@ -55,12 +56,14 @@ def near_duplicate_groups(
     """
     fingerprint = simhash(column(text), shingle_words).alias("fingerprint")
     marked = checkpointed(docs.select(column(id_column).cast("long").alias("doc_id"), fingerprint))
-    distinct = checkpointed(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    parents = connected_components(close_links(distinct, max_distance, **search))
+    first, n_rows = F.min("doc_id").alias("node"), F.count("*").alias("n_rows")
+    distinct = checkpointed(marked.groupBy("fingerprint").agg(first, n_rows))
+    parents = connected_components(close_links(distinct.drop("n_rows"), max_distance, **search))
     groups = distinct.join(parents, "node", "left").select(
         "fingerprint", F.coalesce("parent", "node").alias("component_id")
     )
-    return marked.join(groups, "fingerprint").select("doc_id", "fingerprint", "component_id")
+    members = salted_join(marked, groups, "fingerprint", distinct, ["doc_id"])
+    return members.select("doc_id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
