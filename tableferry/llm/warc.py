@@ -12,8 +12,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tableferry.folders import Folders
+from tableferry.functions.joins import BROADCAST_BYTES
 from tableferry.llm.arrays import row_groups
-from tableferry.llm.frames import broadcast_if_small, bytes_of, checkpointed
+from tableferry.llm.frames import bytes_of, checkpointed
+from tableferry.llm.salting import salted_join
 from tableferry.llm.warc_format import GZIP, Record, decode_records, encode_record
 from tableferry.session import run_concurrently
 
@@ -38,13 +40,15 @@ def write_archives(
     min_revisit_bytes: int = 1000,
     archive_mib: int = 64,
     level: int = 4,
+    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> None:
     """Write a record for each row of ``page_id``, ``url`` and ``html`` into a new folder.
 
     Among pages with equal payloads of at least ``min_revisit_bytes``, the one with the largest id
     is stored as a response and the others as revisits of it. Archives hold about ``archive_mib``
     MiB. They go through Spark's own writer, so any file system works and a retried task leaves
-    no second copy.
+    no second copy. Pages stay where they are if the list of repeated payloads fits into
+    ``broadcast_bytes``, and are otherwise shuffled, a much-repeated one over many tasks.
 
     Null HTML is an empty payload. A null URL becomes ``urn:page:<id>``, white space and control
     characters in a URL become ``%20``, and a null time is 1970. Repeated rows give repeated
@@ -60,11 +64,18 @@ def write_archives(
         url.alias("url"),
         date.alias("date"),
         bytes_of(F.col("html")).alias("payload"),
-    ).withColumns({"record_id": _record_id(), "content": F.unhex(F.sha2("payload", 256))})
+    )
+    is_large = F.length("payload") >= min_revisit_bytes
+    content = F.when(is_large, F.unhex(F.sha2("payload", 256)))
+    captures = captures.withColumns({"record_id": _record_id(), "content": content})
 
-    originals = checkpointed(_originals(captures, min_revisit_bytes))
+    repeated = checkpointed(_repeated_payloads(captures.where(is_large)))
+    originals = repeated.drop("n_rows")
     size = originals.agg(F.sum(F.octet_length("original.url") + RECORD_BYTES)).collect()[0][0]
-    planned = captures.join(broadcast_if_small(originals, size or 0), "content", "left")
+    if (size or 0) <= broadcast_bytes:
+        planned = captures.join(F.broadcast(originals), "content", "left")
+    else:
+        planned = salted_join(captures, originals, "content", repeated, ["record_id"], "left")
     is_revisit = F.col("page_id") != F.col("original.page_id")
     planned = planned.withColumn("original", F.when(is_revisit, F.col("original"))).drop("content")
 
@@ -91,19 +102,22 @@ def read_archives(spark: SparkSession, folder: str, with_payload: bool = True) -
 def resolve_revisits(records: DataFrame) -> DataFrame:
     """Give each revisit the ``payload_bytes`` of its response, and that page's id as ``refers_to``.
 
-    Both stay null if the response is not among the records.
+    Both stay null if the response is not among the records. ``records`` is read three times.
     """
-    responses = records.where(F.col("record_type") == "response").groupBy("record_id")
-    responses = responses.agg(
-        F.max("page_id").alias("refers_to"), F.max("payload_bytes").alias("size")
+    is_revisit = F.col("record_type").eqNullSafe("revisit")
+    is_response = F.col("record_type") == "response"
+    response_id = F.when(is_revisit, F.col("refers_to_id")).when(is_response, F.col("record_id"))
+    responses = records.groupBy(response_id.alias("refers_to_id")).agg(
+        F.max(F.when(is_response, F.col("page_id"))).alias("refers_to"),
+        F.max(F.when(is_response, F.col("payload_bytes"))).alias("payload_bytes"),
+        F.count_if(is_revisit).alias("n_rows"),
     )
-    is_revisit = F.col("record_type") == "revisit"
-    revisits = records.where(is_revisit).join(
-        responses.withColumnRenamed("record_id", "refers_to_id"), "refers_to_id", "left"
+    revisited = checkpointed(responses.where(F.col("n_rows") > 0))
+    revisits = records.where(is_revisit).drop("payload_bytes")
+    revisits = salted_join(
+        revisits, revisited.drop("n_rows"), "refers_to_id", revisited, ["record_id"], "left"
     )
-    revisits = revisits.withColumn("payload_bytes", F.col("size")).drop("size")
-    others = records.where(~is_revisit.eqNullSafe(True))
-    return others.unionByName(revisits, allowMissingColumns=True)
+    return records.where(~is_revisit).unionByName(revisits, allowMissingColumns=True)
 
 
 def _record_id() -> Column:
@@ -113,12 +127,11 @@ def _record_id() -> Column:
     return F.regexp_replace(digest, groups, "<urn:uuid:$1-$2-5$3-8$4-$5>")
 
 
-def _originals(captures: DataFrame, min_bytes: int) -> DataFrame:
-    """The capture that stores each large payload which occurs more than once."""
+def _repeated_payloads(captures: DataFrame) -> DataFrame:
+    """Each payload that occurs more than once, with the capture that stores it."""
     original = F.max(F.struct("page_id", "record_id", "url", "date")).alias("original")
-    large = captures.where(F.length("payload") >= min_bytes)
-    groups = large.groupBy("content").agg(original, F.count("*").alias("count"))
-    return groups.where(F.col("count") > 1).drop("count")
+    groups = captures.groupBy("content").agg(original, F.count("*").alias("n_rows"))
+    return groups.where(F.col("n_rows") > 1)
 
 
 def _chunks(batches: Iterator[pa.RecordBatch], level: int) -> Iterator[pa.RecordBatch]:

@@ -57,6 +57,25 @@ def test_round_trip_stores_each_large_payload_once(spark, folder):
     assert bag(records.select("captured_at").distinct()) == bag([("2025-07-01T12:00:00Z",)])
 
 
+def test_a_much_repeated_payload_is_stored_once_when_pages_are_shuffled(spark, tmp_path):
+    rows = [(n, "urn:page", (LARGE, LARGE, None, f"{LARGE}{n}")[n % 4]) for n in range(5000)]
+    folder = str(tmp_path / "archives")
+    write_archives(frame(spark, rows, PAGES), folder, F.lit(NOON), broadcast_bytes=0)
+    records = resolve_revisits(read_archives(spark, folder, with_payload=False))
+    assert bag(records.select("page_id", "refers_to", "payload_bytes")) == bag(
+        (n, 4997 if html == LARGE and n < 4997 else None, len((html or "").encode()))
+        for n, _, html in rows
+    )
+
+
+def test_a_revisit_without_its_response_stays_unresolved(spark):
+    rows = [("revisit", "a", "gone", 1, None), ("revisit", "b", None, 2, None)]
+    rows += [("response", None, None, 3, 7), (None, "gone", None, 4, 8)]
+    columns = "record_type string, record_id string, refers_to_id string"
+    records = resolve_revisits(frame(spark, rows, f"{columns}, page_id long, payload_bytes long"))
+    assert bag(records) == bag((*row, None) for row in rows)
+
+
 def test_archives_are_standard_gzip_and_each_record_can_be_read_alone(spark, folder):
     archives = {path.name: path.read_bytes() for path in Path(folder).glob("*.warc.gz")}
     assert sum(gzip.decompress(data).count(b"WARC-Record-ID") for data in archives.values()) == 11
