@@ -1,13 +1,16 @@
 """Rendering conversations for training, after the cheapest repair of their roles.
 
 A long conversation is handled in segments of bounded length. Each reports the least cost from
-every state of the automaton to every other, a pass over those small tables fixes the states at
-the joints, and each segment then repairs and renders itself. The total cost is still the least.
+every state of the automaton to every other. These small tables are combined block by block, level
+by level, until one block spans the conversation. The cheapest path through it is handed back down
+and fixes the states at all joints, and each segment then repairs and renders itself. The total
+cost is still the least, and no task holds more than a segment or a block.
 """
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -26,6 +29,9 @@ RENDERED = """segment long, text string, roles array<string>,
 CROSSINGS = "segment long, crossings array<struct<entry: string, exit: string, cost: long>>"
 JOINTS = "segment long, entry string, exit string, is_last boolean"
 JOINT_ENTRY_BYTES = 256
+SEGMENTS_PER_BLOCK = 32
+# The joint of a segment or block that is a whole conversation.
+WHOLE = {"entry": START, "exit": None, "is_last": True}
 
 
 @dataclass(frozen=True)
@@ -68,16 +74,17 @@ def format_chats(
     turns = turns.select("conv_id", F.struct(is_last, "turn", "role", draw).alias("place"), "text")
 
     lengths = turns.groupBy(F.col("conv_id").alias("long_id")).count()
-    long_ids = checkpointed(lengths.where(F.col("count") > segment_turns).drop("count"))
-    n_long = long_ids.count()
-    long_ids = broadcast_if_small(long_ids, n_long * JOINT_ENTRY_BYTES)
+    lengths = checkpointed(lengths.where(F.col("count") > segment_turns))
+    n_long, most_turns = lengths.agg(F.count("*"), F.max("count")).collect()[0]
+    long_ids = broadcast_if_small(lengths.select("long_id"), n_long * JOINT_ENTRY_BYTES)
 
     short = turns.join(long_ids, _is_long(), "left_anti")
     short = short.withColumn("segment", F.lit(0).cast("long"))
-    planned = _gathered(short, "text").withColumn("joint", F.lit(None).cast(f"struct<{JOINTS}>"))
+    planned = _as_whole(_gathered(short, "text"))
     if n_long:
         long_turns = turns.join(long_ids, _is_long(), "left_semi")
-        planned = planned.unionByName(_long_segments(repairer, long_turns, segment_turns))
+        segments = _long_segments(repairer, long_turns, segment_turns, most_turns)
+        planned = planned.unionByName(segments)
     rendered = _map_segments(planned, partial(_render, repairer, template), RENDERED)
     return rendered.select("conv_id", "result.*")
 
@@ -92,7 +99,13 @@ def _gathered(turns: DataFrame, *fields: str) -> DataFrame:
     return turns.groupBy("conv_id", "segment").agg(in_order.alias("turns"))
 
 
-def _long_segments(repairer: Repairer, turns: DataFrame, segment_turns: int) -> DataFrame:
+def _as_whole(segments: DataFrame) -> DataFrame:
+    return segments.withColumn("joint", F.lit(None).cast(f"struct<{JOINTS}>"))
+
+
+def _long_segments(
+    repairer: Repairer, turns: DataFrame, segment_turns: int, most_turns: int
+) -> DataFrame:
     """Cut long conversations by the rank of their turns, and give each segment its ``joint``."""
     turns = turns.withColumn("one", F.lit(1))
     measured = checkpointed(turns.drop("text"))
@@ -101,32 +114,39 @@ def _long_segments(repairer: Repairer, turns: DataFrame, segment_turns: int) ->
 
     roles = _gathered(ranks.add_to(measured).withColumn("segment", segment))
     texts = _gathered(ranks.add_to(turns).withColumn("segment", segment), "text")
-    is_own = _is_long() & (F.col("segment") == F.col("joint.segment"))
-    return texts.join(_plan_joints(repairer, roles), is_own).drop("long_id")
+    crossings = _map_segments(roles, partial(_crossings, repairer), CROSSINGS)
+    return _with_joints(repairer, texts, crossings, ceil(most_turns / segment_turns))
 
 
-def _plan_joints(repairer: Repairer, segments: DataFrame) -> DataFrame:
-    """``long_id`` and a ``joint`` for each segment: the states in which it begins and ends."""
-    schema = _result_schema(segments, JOINTS)
-    in_arrow = to_arrow_schema(schema)
-
-    def chain(conversation: pa.Table) -> pa.Table:
-        return pa.Table.from_pylist(_joints(repairer, conversation.to_pylist()), in_arrow)
+def _with_joints(
+    repairer: Repairer, segments: DataFrame, crossings: DataFrame, most_segments: int
+) -> DataFrame:
+    """The segments, each with a ``joint``: the states in which it begins and ends.
 
-    crossings = _map_segments(segments, partial(_crossings, repairer), CROSSINGS)
-    joints = crossings.groupBy("conv_id").applyInArrow(chain, schema)
+    A block of segments is itself a segment one level up, where it gets its joint the same way.
+    """
+    block = F.call_function("div", F.col("result.segment"), F.lit(SEGMENTS_PER_BLOCK))
+    blocks = crossings.groupBy("conv_id", block.alias("segment"))
+    blocks = blocks.agg(F.sort_array(F.collect_list("result")).alias("parts"))
+    if most_segments <= SEGMENTS_PER_BLOCK:
+        blocks = _as_whole(blocks)
+    else:
+        blocks = checkpointed(blocks)
+        combined = _map_segments(blocks, partial(_block_crossings, repairer), CROSSINGS)
+        blocks = _with_joints(repairer, blocks, combined, ceil(most_segments / SEGMENTS_PER_BLOCK))
+
+    joints = _map_segments(blocks, partial(_joints, repairer), f"joints array<struct<{JOINTS}>>")
+    joints = joints.select("conv_id", F.explode("result.joints"))
     joints = checkpointed(joints.toDF("long_id", "joint"))
-    return broadcast_if_small(joints, joints.count() * JOINT_ENTRY_BYTES)
-
-
-def _result_schema(segments: DataFrame, columns: str) -> StructType:
-    key = StructType().add("conv_id", segments.schema["conv_id"].dataType)
-    return key.add("result", StructType.fromDDL(columns))
+    joints = broadcast_if_small(joints, joints.count() * JOINT_ENTRY_BYTES)
+    is_own = _is_long() & (F.col("segment") == F.col("joint.segment"))
+    return segments.join(joints, is_own).drop("long_id")
 
 
 def _map_segments(segments: DataFrame, work: Callable[[dict], dict], columns: str) -> DataFrame:
     """``conv_id`` and, as the struct ``result``, what ``work`` makes of each segment."""
-    schema = _result_schema(segments, columns)
+    key = StructType().add("conv_id", segments.schema["conv_id"].dataType)
+    schema = key.add("result", StructType.fromDDL(columns))
     in_arrow = to_arrow_schema(schema)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,34 +160,48 @@ def _map_segments(segments: DataFrame, work: Callable[[dict], dict], columns: st
 
 def _crossings(repairer: Repairer, segment: dict) -> dict:
     roles = [repairer.known_role(turn["place"]["role"]) for turn in segment["turns"]]
+    return _least_costs(repairer, segment, partial(repairer.paths, roles))
+
+
+def _block_crossings(repairer: Repairer, block: dict) -> dict:
+    return _least_costs(repairer, block, partial(_block_paths, block["parts"]))
+
+
+def _least_costs(repairer: Repairer, segment: dict, paths_from: Callable[[str], dict]) -> dict:
     crossings = [
         (entry, exit_, cost)
         for entry in repairer.states
-        for exit_, (cost, _) in repairer.paths(roles, entry).items()
+        for exit_, (cost, _) in paths_from(entry).items()
     ]
     return {"segment": segment["segment"], "crossings": crossings}
 
 
-def _joints(repairer: Repairer, rows: list[dict]) -> list[dict]:
-    """The same recurrence as over turns, now over one conversation's segments."""
-    best = {START: (0, None)}
-    for row in sorted(rows, key=lambda row: row["result"]["segment"]):
+def _block_paths(parts: list[dict], state: str) -> dict[str, tuple[int, tuple | None]]:
+    """The same recurrence as over turns, now over the segments of a block."""
+    best = {state: (0, None)}
+    for part in parts:
         reached = {}
-        for entry, exit_, cost in (crossing.values() for crossing in row["result"]["crossings"]):
+        for entry, exit_, cost in (crossing.values() for crossing in part["crossings"]):
             before, trail = best.get(entry, UNREACHED)
             if before + cost < reached.get(exit_, UNREACHED)[0]:
                 reached[exit_] = (before + cost, (entry, exit_, trail))
         best = reached
+    return best
+
 
-    joints, trail = [], best[repairer.cheapest_end(best)][1]
-    for segment in reversed(range(len(rows))):
+def _joints(repairer: Repairer, block: dict) -> dict:
+    """The joints of a block's segments, along the cheapest path that fits the block's own."""
+    own = block["joint"] or WHOLE
+    best = _block_paths(block["parts"], own["entry"])
+    joints, trail = [], best[own["exit"] or repairer.cheapest_end(best)][1]
+    for part in reversed(block["parts"]):
         entry, exit_, trail = trail
-        joints.append((segment, entry, exit_, not joints))
-    return [{"conv_id": rows[0]["conv_id"], "result": joint} for joint in joints]
+        joints.append((part["segment"], entry, exit_, own["is_last"] and not joints))
+    return {"joints": joints}
 
 
 def _render(repairer: Repairer, template: Template, segment: dict) -> dict:
-    joint = segment["joint"] or {"entry": START, "exit": None, "is_last": True}
+    joint = segment["joint"] or WHOLE
     given = [repairer.known_role(turn["place"]["role"]) for turn in segment["turns"]]
     steps = repairer.steps(given, joint["entry"], joint["exit"])
     ending = repairer.endings[steps[-1].role] if joint["is_last"] else ()

@@ -72,7 +72,9 @@ def test_each_kind_of_repair(spark):
     assert [rows[4].text[start:end] for start, end in rows[4].loss_spans] == ["t1"]
 
 
-def test_segments_of_a_long_conversation_cost_what_the_whole_does(spark):
+@pytest.mark.parametrize("block", [100, 5], ids=["one level", "three levels"])
+def test_segments_of_a_long_conversation_cost_what_the_whole_does(spark, monkeypatch, block):
+    monkeypatch.setattr("tableferry.llm.chat.SEGMENTS_PER_BLOCK", block)
     patterns = ["uua?tsaaut?" * 20, "ua", "a?s?u?", "sssssu"]
     whole = by_id(format_chats(chats(spark, patterns)), "conv_id")
     segments = sorted(format_chats(chats(spark, patterns), segment_turns=3).collect())
