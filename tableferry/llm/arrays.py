@@ -13,6 +13,11 @@ def run_heads(values: np.ndarray) -> np.ndarray:
     return heads
 
 
+def bounds_of(lengths: np.ndarray) -> np.ndarray:
+    """The offsets, from 0 to the total, that bound consecutive ranges of these lengths."""
+    return np.append(0, np.cumsum(lengths, dtype=np.int64))
+
+
 def expand_ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """``start, start + 1, ...`` for each range, one range after the other."""
     ends = np.cumsum(lengths)
