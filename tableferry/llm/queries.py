@@ -1,19 +1,26 @@
 """Each corpus operator applied to a whole table of an extract, with production settings."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from hashlib import sha256
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.llm.capture_index import capture_histories
 from tableferry.llm.chat import format_chats
+from tableferry.llm.clustering import cluster_vectors, quantize
 from tableferry.llm.decontamination import find_overlaps
 from tableferry.llm.frames import bytes_of, checkpointed, new_folder
 from tableferry.llm.html_extraction import extract_main_text
 from tableferry.llm.language import identify_language, train_language_model
+from tableferry.llm.minhash import similar_groups
 from tableferry.llm.mixing import cyclic_weights, plan_mix, word_count
 from tableferry.llm.quality import quality_report
 from tableferry.llm.sharding import assign_shards, line_bytes
 from tableferry.llm.simhash import near_duplicate_groups
 from tableferry.llm.substring_dedup import remove_repeats
+from tableferry.llm.token_alignment import align_corpus
 from tableferry.llm.warc import read_archives, resolve_revisits, write_archives
 
 SHINGLE_WORDS = 3
@@ -23,6 +30,13 @@ MAX_COPIES = 3
 N_SHARDS = 16
 MIN_REPEAT_BYTES = 100
 HELD_OUT_FOLDS = 5
+ALIGNED_TOKENIZERS = ("byte_bpe_50k.json", "piece_bpe_32k.model")
+MINHASH_SHINGLE_WORDS = 4
+MIN_SIMILARITY = 0.8
+EMBEDDING_DIMENSIONS = 64
+N_CLUSTERS = 8
+CLUSTERING_ROUNDS = 10
+CLUSTERING_SEED = 3
 
 ARCHIVED_PAGES_SQL = """
 WITH payloads AS (
@@ -157,3 +171,36 @@ def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
         "url_key",
         "capture_no",
     )
+
+
+def aligned_tokenizations(
+    spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """How every document's byte-level tokens line up with its pieces, and how usual that is.
+
+    The two tokenizers are read from ``tokenizer_dir``, by default the one in ``TOKENIZER_DIR``.
+    """
+
+    def digest(groups: Column) -> Column:
+        return F.when(groups == "", "").otherwise(F.sha2(groups, 256))
+
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    files = (folder / name for name in ALIGNED_TOKENIZERS)
+    aligned = align_corpus(read_table(spark, sf_dir, "documents"), *files, keep_groups=digest)
+    return aligned.documents.withColumnRenamed("groups", "groups_sha256")
+
+
+def similar_document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document's group by shared shingles, and whether it is the one that the group keeps."""
+    docs = read_table(spark, sf_dir, "documents")
+    groups = similar_groups(docs, MINHASH_SHINGLE_WORDS, MIN_SIMILARITY)
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
+
+
+def embedding_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every sound embedding's cluster and distance, with a digest of the cluster's centroid."""
+    vectors = quantize(read_table(spark, sf_dir, "embeddings"), EMBEDDING_DIMENSIONS)
+    assigned, centroids = cluster_vectors(vectors, N_CLUSTERS, CLUSTERING_ROUNDS, CLUSTERING_SEED)
+    digests = [sha256(",".join(map(str, centroid)).encode()).hexdigest() for centroid in centroids]
+    by_cluster = F.lit(digests).cast("array<string>")
+    return assigned.withColumn("centroid_sha256", F.get(by_cluster, "cluster"))
