@@ -141,9 +141,11 @@ def _as_stars(links: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.Rec
 
 
 def _components(links: DataFrame) -> DataFrame:
-    """Many tasks find the same links. Uniting them per partition first saves global steps."""
+    """Uniting a bounded number of links per task first saves most of the global steps."""
 
     def united(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _as_stars((batch["a"].to_numpy(), batch["b"].to_numpy()) for batch in batches)
 
-    return connected_components(links.distinct().mapInArrow(united, LINKS))
+    links = stored(links, "links")
+    n_tasks = links.count() // LINKS_PER_STEP + 1
+    return connected_components(links.coalesce(n_tasks).mapInArrow(united, LINKS))
