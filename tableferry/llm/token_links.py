@@ -12,7 +12,8 @@ from tableferry.llm.vocabularies import Vocabulary
 
 # A pair of ids is one number with side A in the high bits, so sorted pairs are grouped by A.
 ID_BITS = 21
-WORDS_PER_CALL = 4096
+WORDS_PER_PHRASE = 32
+PHRASES_PER_CALL = 256
 SPACE = 0x20
 # In UTF-8, all white space beyond ASCII begins with one of these bytes.
 WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
@@ -57,39 +58,60 @@ class Aligner:
         A text that either side doesn't spell exactly has no tokens.
         """
         words, n_words = self._words(texts)
-        aligned, is_spelled = self._align_words(words.dictionary)
-        codes, owners = words.indices.to_numpy(), np.repeat(np.arange(len(texts)), n_words)
-        n_words[owners[~is_spelled[codes]]] = 0
+        aligned, places = self._align_words(words.dictionary)
+        codes, owners = places[words.indices.to_numpy()], np.repeat(np.arange(len(texts)), n_words)
+        n_words[owners[codes < 0]] = 0
         return aligned.joined(codes[n_words[owners] > 0], bounds_of(n_words))
 
+    def _cuts(self, data: np.ndarray) -> np.ndarray:
+        return _word_starts(data if self._cuts_words else data[:0])
+
     def _words(self, texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
         """The words of all texts, each with the space before it, and their number per text."""
         data, bounds = joined_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[bounds] = True
-        if self._cuts_words:
-            is_cut[_word_starts(data)] = True
+        is_cut[bounds] = is_cut[self._cuts(data)] = True
         cuts = np.flatnonzero(is_cut)
-        buffers = [None, pa.py_buffer(cuts), pa.py_buffer(data)]
-        words = pa.Array.from_buffers(pa.large_binary(), len(cuts) - 1, buffers)
-        return words.dictionary_encode(), np.diff(np.searchsorted(cuts, bounds))
+        return _slices(data, cuts).dictionary_encode(), np.diff(np.searchsorted(cuts, bounds))
 
     def _align_words(self, words: pa.Array) -> tuple[Aligned, np.ndarray]:
-        """The alignment of each word, and whether both sides spell it. If not, it has no token."""
-        texts = [word.decode(errors="replace") for word in words.to_pylist()]
-        encoded = [_encode(side, texts) for side in self._sides]
-        is_spelled = np.ones(len(words), bool)
-        for spelling, (ids, n_tokens) in zip(self._spellings, encoded):
-            spelled = _join(spelling.take(ids), bounds_of(n_tokens), "")
-            is_spelled &= pc.equal(spelled, words).to_numpy(zero_copy_only=False)
+        """The alignment of the words that both sides spell, and each word's place in it or -1.
 
-        ids_a, ids_b = (ids[np.repeat(is_spelled, n_tokens)] for ids, n_tokens in encoded)
+        A tokenizer takes less time per word if it is given several in a row. Only where such a
+        phrase isn't spelled right are its words encoded singly, to find the ones at fault.
+        """
+        data, bounds = joined_bytes(words)
+        is_cut = ~np.isin(bounds, self._cuts(data))
+        is_cut[::WORDS_PER_PHRASE] = True
+        phrase_ids, is_sound = self._spelled(_slices(data, bounds[is_cut]))
+        is_sound = np.repeat(is_sound, np.diff(np.flatnonzero(is_cut)))
+        doubtful = np.flatnonzero(~is_sound)
+        word_ids, is_spelled = self._spelled(words.take(doubtful))
+
+        spelled = np.append(np.flatnonzero(is_sound), doubtful[is_spelled])
+        places = np.full(len(words), -1)
+        places[spelled] = np.arange(len(spelled))
+        ids_a, ids_b = map(np.append, phrase_ids, word_ids)
         ends_a, ends_b = (
             np.cumsum(pc.binary_length(spelling).to_numpy()[ids])
             for spelling, ids in zip(self._spellings, (ids_a, ids_b))
         )
-        word_bounds = bounds_of(pc.binary_length(words).to_numpy() * is_spelled)
-        return _align(ids_a, ends_a, ids_b, ends_b, word_bounds), is_spelled
+        return _align(ids_a, ends_a, ids_b, ends_b, bounds_of(np.diff(bounds)[spelled])), places
+
+    def _spelled(self, texts: pa.Array) -> tuple[list[np.ndarray], np.ndarray]:
+        """Each side's ids for the texts that both spell exactly, and which texts those are."""
+        strings = [text.decode(errors="replace") for text in texts.to_pylist()]
+        encoded = [_encode(side, strings) for side in self._sides]
+        is_spelled = np.ones(len(texts), bool)
+        for spelling, (ids, n_tokens) in zip(self._spellings, encoded):
+            spelled = _join(spelling.take(ids), bounds_of(n_tokens), "")
+            is_spelled &= pc.equal(spelled, texts).to_numpy(zero_copy_only=False)
+        return [ids[np.repeat(is_spelled, n_tokens)] for ids, n_tokens in encoded], is_spelled
+
+
+def _slices(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
 
 
 def _word_starts(data: np.ndarray) -> np.ndarray:
@@ -101,7 +123,7 @@ def _word_starts(data: np.ndarray) -> np.ndarray:
 
 def _encode(side: Vocabulary, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, end to end, and their number per text."""
-    calls = (texts[at : at + WORDS_PER_CALL] for at in range(0, len(texts), WORDS_PER_CALL))
+    calls = (texts[at : at + PHRASES_PER_CALL] for at in range(0, len(texts), PHRASES_PER_CALL))
     lists = list(chain.from_iterable(map(side.encode, calls)))
     return np.fromiter(chain.from_iterable(lists), np.int64), np.fromiter(map(len, lists), np.int64)
 
