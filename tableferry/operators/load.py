@@ -4,7 +4,7 @@ import logging
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from contextlib import suppress
-from dataclasses import astuple, replace
+from dataclasses import replace
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
@@ -15,11 +15,12 @@ from tableferry.errors import InvalidSpec, LoadFailed, describe_error
 from tableferry.functions.frames import local_frame
 from tableferry.plans.manifest import PROBLEMS, check_manifest, spec_of
 from tableferry.plans.ranges import KeyRange
+from tableferry.plans.sampled import sampled_ranges
 from tableferry.plans.specs import DEFAULT_MODE, FAILED, SUCCESS, LoadResult, LoadSpec, Target
 from tableferry.session import run_concurrently
 from tableferry.sinks import Warehouse
 from tableferry.sources import Source, SourceTable
-from tableferry.sources.selection import select_rows
+from tableferry.sources.selection import prefiltered, select_rows
 
 TABLES_IN_FLIGHT = 5
 REPORT_COLUMNS = "target string, row_count bigint, status string, error string"
@@ -27,12 +28,25 @@ REPORT_COLUMNS = "target string, row_count bigint, status string, error string"
 log = logging.getLogger(__name__)
 
 
+def planned_ranges(table: SourceTable, spec: LoadSpec) -> list[KeyRange] | None:
+    """The ranges in which a spec has the table read as it is now, or None without a split."""
+    if not spec.is_split:
+        return None
+    if spec.sampled_key:
+        return sampled_ranges(table, spec.sampled_key, spec.num_partitions)
+    return table.equal_ranges(spec.partition_column, spec.num_partitions, spec.bounds)
+
+
 def read_table(
     table: SourceTable, spec: LoadSpec, ranges: Sequence[KeyRange] | None = None
 ) -> DataFrame:
     """The rows that a spec asks for, in the given ranges or else split as the spec says."""
-    if ranges is None and spec.is_split:
-        ranges = table.equal_ranges(spec.partition_column, spec.num_partitions, spec.bounds)
+    table = prefiltered(table, spec.matching, spec.where)
+    if ranges is None:
+        ranges = planned_ranges(table, spec)
+    plan = f"in {len(ranges)} ranges of {ranges[0].column}" if ranges else "without a split"
+    name = f"{spec.source_schema}.{spec.source_table}"
+    log.info("reading %s %s, %d rows per fetch", name, plan, spec.fetchsize)
     return select_rows(table.read(ranges, spec.fetchsize), spec.columns, spec.matching, spec.where)
 
 
@@ -56,6 +70,12 @@ def counted(warehouse: Warehouse, target: Target) -> LoadResult:
     return result
 
 
+def failed(target: Target, error: str) -> LoadResult:
+    result = LoadResult(str(target), 0, FAILED, error)
+    log.warning("%s", result.to_json())
+    return result
+
+
 def attempt_load(
     source: Source,
     warehouse: Warehouse,
@@ -81,10 +101,7 @@ def attempt_load(
         step = "count"
         return counted(warehouse, target)
     except Exception as error:
-        message = f"{step}: {describe_error(error, source.secrets)}"
-    result = LoadResult(str(target), 0, FAILED, message)
-    log.warning("%s", result.to_json())
-    return result
+        return failed(target, f"{step}: {describe_error(error, source.secrets)}")
 
 
 def load_table(source: Source, warehouse: Warehouse, spec: LoadSpec) -> LoadResult:
@@ -127,7 +144,8 @@ def load_tables(
 
     Each table commits on its own and a failure stops no other. With ``raise_on_failure`` an
     exception follows once all have finished. The source sees up to ``concurrency`` times the
-    ranges per table in connections, as far as the cluster has free cores.
+    ranges per table in connections, as far as the cluster has free cores; ``load_within_limits``
+    keeps them within a budget.
     """
     prepare_targets(warehouse, specs)
     load = partial(load_table, source, warehouse)
@@ -140,18 +158,22 @@ def load_tables(
 
 def load_report(spark: SparkSession, results: Iterable[LoadResult]) -> DataFrame:
     """Results as a DataFrame of ``target``, ``row_count``, ``status`` and ``error``."""
-    return local_frame(spark, map(astuple, results), REPORT_COLUMNS)
+    return local_frame(spark, map(_report_row, results), REPORT_COLUMNS)
 
 
 def run_manifest(
-    source: Source, warehouse: Warehouse, manifest: DataFrame, concurrency: int = TABLES_IN_FLIGHT
+    source: Source,
+    warehouse: Warehouse,
+    manifest: DataFrame,
+    concurrency: int = TABLES_IN_FLIGHT,
+    load: Callable[..., Sequence[LoadResult]] = load_tables,
 ) -> DataFrame:
-    """Check all hand-typed requests, load the sound ones, and report each by its ``spec_id``."""
+    """Check all hand-typed requests, ``load`` the sound ones, and report each by ``spec_id``."""
     # One row per requested load, each of which is about to become Spark jobs of its own.
     requests = check_manifest(manifest, source).collect()
     sound = [request for request in requests if request.problem is None]
-    results = load_tables(source, warehouse, [spec_of(request) for request in sound], concurrency)
-    loaded = [(request.spec_id, *astuple(result)) for request, result in zip(sound, results)]
+    results = load(source, warehouse, [spec_of(request) for request in sound], concurrency)
+    loaded = [(request.spec_id, *_report_row(result)) for request, result in zip(sound, results)]
     refused = [
         (request.spec_id, request.target, 0, FAILED, f"validate: {PROBLEMS[request.problem]}")
         for request in requests
@@ -159,3 +181,7 @@ def run_manifest(
     ]
     id_type = manifest.schema["spec_id"].dataType.simpleString()
     return local_frame(warehouse.spark, loaded + refused, f"spec_id {id_type}, {REPORT_COLUMNS}")
+
+
+def _report_row(result: LoadResult) -> tuple:
+    return result.table, result.row_count, result.status, result.error

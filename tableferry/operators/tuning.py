@@ -53,7 +53,7 @@ def tune_loads(
     choices = {"tables_in_flight": tables_in_flight, "ranges": ranges, "fetch_size": fetch_sizes}
 
     def connections(settings: Settings) -> int:
-        per_table = [settings.ranges if spec.partition_column else 1 for spec in specs]
+        per_table = [replace(spec, num_partitions=settings.ranges).n_reads for spec in specs]
         return sum(sorted(per_table, reverse=True)[: settings.tables_in_flight])
 
     def attempt(settings: Settings) -> Trial:

@@ -5,6 +5,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, datetime, timedelta, timezone
 from decimal import Context, Decimal
+from itertools import pairwise
 from typing import Any
 
 from pyspark.sql.types import (
@@ -27,13 +28,21 @@ class KeyRange:
 
     None leaves a side open, and a range that is open below also takes the rows without a value.
     ``part`` narrows the range further, by a range of another column.
+
+    For a tuple of columns both ends are tuples, which compare column by column with nulls first.
     """
 
-    column: str
+    column: str | tuple[str, ...]
     start: Any = None
     end: Any = None
     part: "KeyRange | None" = None
 
+    def edges(self) -> tuple[list[tuple[str, Any]], ...]:
+        """Start and end, each as its columns with their values. An open side has none."""
+        if isinstance(self.column, tuple):
+            return tuple(list(zip(self.column, edge or ())) for edge in (self.start, self.end))
+        return tuple([] if at is None else [(self.column, at)] for at in (self.start, self.end))
+
 
 def is_splittable(data_type: DataType) -> bool:
     return isinstance(data_type, SPLITTABLE_TYPES)
@@ -51,7 +60,12 @@ def as_key(field: StructField, value: object) -> object:
 
 def ranges_at(column: str, cuts: Iterable) -> list[KeyRange]:
     """The ranges on either side of the cuts. Every row is in exactly one, wherever they lie."""
-    edges = [None, *sorted(set(cuts)), None]
+    return ranges_between(column, sorted(set(cuts)))
+
+
+def ranges_between(column: str | tuple[str, ...], cuts: Sequence) -> list[KeyRange]:
+    """Like ``ranges_at``, for cuts that already ascend in the order of the source."""
+    edges = [None, *cuts, None]
     return [KeyRange(column, start, end) for start, end in zip(edges, edges[1:])]
 
 
@@ -68,6 +82,16 @@ def join_adjacent(ranges: Sequence[KeyRange]) -> list[KeyRange]:
     return joined
 
 
+def covering_ranges(ranges: Sequence[KeyRange], count: int) -> list[KeyRange]:
+    """At most ``count`` ranges around ascending, closed ranges of numbers, as tight as can be."""
+    ranges = join_adjacent(ranges)
+    if len(ranges) <= count:
+        return ranges
+    by_gap = sorted(range(1, len(ranges)), key=lambda at: ranges[at - 1].end - ranges[at].start)
+    firsts = [0, *sorted(by_gap[: count - 1]), len(ranges)]
+    return [replace(ranges[first], end=ranges[after - 1].end) for first, after in pairwise(firsts)]
+
+
 def integer_cuts(lo: int, hi: int, count: int) -> list[int]:
     """Where ranges 1 to ``count - 1`` start if [lo, hi] is divided into equal widths.
 

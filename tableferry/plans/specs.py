@@ -59,6 +59,9 @@ class LoadSpec:
     lie at equal distances between the column's least and greatest value, or between ``bounds``
     if given. Bounds only place the cuts: rows outside them arrive too.
 
+    ``sampled_key`` takes the place of ``partition_column`` for text, such as a GUID, or for several
+    columns. Its cuts are quantiles, which cost the source a count and two scans of those columns.
+
     ``columns``, ``matching`` and ``where`` narrow the copy; see ``sources.selection``. So does
     ``window``, a range that the source always applies itself, before the bounds are found.
     """
@@ -75,6 +78,7 @@ class LoadSpec:
     matching: Mapping[str, object] = field(default_factory=dict, hash=False)
     where: str | None = None
     window: KeyRange | None = None
+    sampled_key: tuple[str, ...] = ()
 
     def __post_init__(self):
         if self.mode not in SAVE_MODES:
@@ -83,10 +87,17 @@ class LoadSpec:
             raise InvalidSpec("fetchsize must be positive")
         if self.is_split and self.num_partitions < 1:
             raise InvalidSpec("num_partitions must be positive")
+        if self.sampled_key and (self.partition_column or self.bounds):
+            raise InvalidSpec("sampled_key excludes partition_column and bounds")
 
     @property
     def is_split(self) -> bool:
-        return bool(self.partition_column) and self.num_partitions is not None
+        return bool(self.partition_column or self.sampled_key) and self.num_partitions is not None
+
+    @property
+    def n_reads(self) -> int:
+        """The most reads that this load makes side by side."""
+        return self.num_partitions if self.is_split else 1
 
     @classmethod
     def from_parameters(

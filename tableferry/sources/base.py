@@ -11,20 +11,31 @@ from pyspark.sql.types import IntegerType, StructField, StructType
 from tableferry.errors import InvalidSpec, UnknownName, describe_error
 from tableferry.functions.frames import local_frame
 from tableferry.functions.names import match_name
-from tableferry.plans.ranges import KeyRange, as_key, equal_width_cuts, is_splittable, ranges_at
+from tableferry.plans.ranges import (
+    KeyRange,
+    as_key,
+    equal_width_cuts,
+    is_splittable,
+    join_adjacent,
+    ranges_at,
+)
 from tableferry.plans.specs import DEFAULT_FETCH_SIZE
 from tableferry.session import run_concurrently
 from tableferry.sources.dialects import Dialect
 
+SAMPLE_RANK = "_sample_rank"
+
 log = logging.getLogger(__name__)
 
 
 class SourceTable(ABC):
     """A table of a source, with the columns it had when it was opened."""
 
+    spark: SparkSession
     dialect: Dialect
-    # The most ranges that are worth reading side by side.
+    # The most ranges that a read is divided into, and the most that are under way at once.
     max_ranges: int
+    max_connections: int
 
     @property
     @abstractmethod
@@ -37,8 +48,16 @@ class SourceTable(ABC):
         """The rows of the given ranges, read in parallel, or all rows without a split."""
 
     @abstractmethod
-    def within(self, ranges: Sequence[KeyRange]) -> "SourceTable":
-        """The table narrowed, inside the source, to the rows in any of the ranges."""
+    def where(self, condition: str) -> "SourceTable":
+        """The table narrowed, inside the source, by a condition written in its dialect."""
+
+    @abstractmethod
+    def over_connections(self, count: int) -> "SourceTable":
+        """The same table, but no read has more than ``count`` ranges under way at once."""
+
+    @abstractmethod
+    def ranked_sample(self, names: Sequence[str], share: float) -> DataFrame:
+        """``SAMPLE_RANK``, from 1 in the source's order, and the columns of some random rows."""
 
     @abstractmethod
     def evaluate(self, distinct: bool = False, **expressions: str) -> DataFrame:
@@ -48,6 +67,10 @@ class SourceTable(ABC):
     def _first_rows(self, count: int) -> DataFrame:
         """A read that is cheap to take ``count`` rows from."""
 
+    def within(self, ranges: Sequence[KeyRange]) -> "SourceTable":
+        """The table narrowed, inside the source, to the rows in any of the ranges."""
+        return self.where(self.dialect.condition(join_adjacent(ranges)))
+
     def preview(self, count: int = 5) -> DataFrame:
         """Any ``count`` rows, numbered in ``row_no``, fetched without reading the rest."""
         rows = self._first_rows(count)

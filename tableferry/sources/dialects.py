@@ -10,13 +10,28 @@ from tableferry.plans.ranges import KeyRange
 
 @dataclass(frozen=True)
 class Dialect:
-    """Standard SQL, with JDBC escapes for what has no portable spelling."""
+    """Standard SQL, with JDBC escapes for what has no portable spelling.
+
+    ``text`` writes a value from its UTF-8 in ``hex``, from its ``plain`` form with doubled quotes,
+    or from the ``escaped`` one with doubled backslashes too. The last is safe in any product, but
+    means another value in those that take backslashes literally.
+    """
 
     quotes: str = '""'
-    count_rows: str = "COUNT(*)"
+    text: str = "'{escaped}'"
+    count: str = "COUNT"
+    random: str = "RANDOM()"
     first_rows: str = "SELECT * FROM {relation} FETCH FIRST {count} ROWS ONLY"
+    ranked_rows: str = "SELECT ROW_NUMBER() OVER (ORDER BY {order}) AS {rank}, {keys} FROM {rows}"
     list_tables: str = "SELECT TABLE_SCHEMA, TABLE_NAME FROM INFORMATION_SCHEMA.TABLES"
 
+    @property
+    def count_rows(self) -> str:
+        return f"{self.count}(*)"
+
+    def count_within(self, key_range: KeyRange) -> str:
+        return f"{self.count}(CASE WHEN {self._in_range(key_range)} THEN 1 END)"
+
     def quote(self, *parts: str) -> str:
         opening, closing = self.quotes
         return ".".join(opening + part.replace(closing, closing * 2) + closing for part in parts)
@@ -28,7 +43,11 @@ class Dialect:
         return f"{{fn {name}({argument})}}"
 
     def literal(self, value: object) -> str:
-        """A number, date or timestamp. Text is refused, so no value can carry SQL."""
+        """A number, date, timestamp or text, written so that no value can carry SQL."""
+        if isinstance(value, str):
+            plain = value.replace("'", "''")
+            forms = {"escaped": plain.replace("\\", "\\\\"), "hex": value.encode().hex()}
+            return self.text.format(plain=plain, **forms)
         if isinstance(value, datetime):
             return self._timestamp(value)
         if isinstance(value, date):
@@ -41,6 +60,16 @@ class Dialect:
             return str(value)
         raise TypeError(f"a key range cannot end at a {type(value).__name__}")
 
+    def keeps_text(self, value: str) -> bool:
+        """Whether the product is sure to read the ``literal`` of a text as that very text."""
+        has_control_code = any(sign < " " for sign in value)
+        return not has_control_code and ("\\" not in value or self.text != Dialect.text)
+
+    def key_order(self, names: Sequence[str]) -> str:
+        """The ORDER BY list that agrees with key ranges, in which nulls come first."""
+        keys = map(self.quote, names)
+        return ", ".join(f"CASE WHEN {key} IS NULL THEN 0 ELSE 1 END, {key}" for key in keys)
+
     def condition(self, ranges: Sequence[KeyRange]) -> str:
         """The WHERE clause for the rows in any of the ranges."""
         return " OR ".join(f"({self._in_range(key_range)})" for key_range in ranges) or "1 = 0"
@@ -49,11 +78,33 @@ class Dialect:
         if key_range.part:
             whole = self._in_range(replace(key_range, part=None))
             return f"({whole}) AND ({self._in_range(key_range.part)})"
-        name, start, end = self.quote(key_range.column), key_range.start, key_range.end
-        if start is None:
-            return "1 = 1" if end is None else f"{name} < {self.literal(end)} OR {name} IS NULL"
-        upper = "" if end is None else f" AND {name} < {self.literal(end)}"
-        return f"{name} >= {self.literal(start)}{upper}"
+        start, end = key_range.edges()
+        if not start:
+            return self._below(end) if end else "1 = 1"
+        if not end:
+            return self._reached(start)
+        if len(end) > 1 or start[0][1] is None:
+            return f"({self._reached(start)}) AND ({self._below(end)})"
+        [(name, value)] = end
+        return f"{self._reached(start)} AND {self.quote(name)} < {self.literal(value)}"
+
+    def _below(self, edge: Sequence[tuple[str, object]]) -> str:
+        """The keys before an edge. Few products can compare whole rows, and none with nulls."""
+        (name, value), *rest = edge
+        key = self.quote(name)
+        if value is None:
+            return f"{key} IS NULL AND ({self._below(rest)})" if rest else "1 = 0"
+        tie = f" OR {key} = {self.literal(value)} AND ({self._below(rest)})" if rest else ""
+        return f"{key} < {self.literal(value)} OR {key} IS NULL{tie}"
+
+    def _reached(self, edge: Sequence[tuple[str, object]]) -> str:
+        """Exactly the keys that are not ``_below`` the edge."""
+        (name, value), *rest = edge
+        key = self.quote(name)
+        if value is None:
+            return f"{key} IS NOT NULL OR ({self._reached(rest)})" if rest else "1 = 1"
+        tie = f" AND ({key} > {self.literal(value)} OR ({self._reached(rest)}))" if rest else ""
+        return f"{key} >= {self.literal(value)}{tie}"
 
     def _date(self, value: date) -> str:
         return f"{{d '{value.isoformat()}'}}"
@@ -71,6 +122,8 @@ class SparkDialect(Dialect):
     """Spark's own SQL, for tables that Spark reads itself."""
 
     quotes: str = "``"
+    # Spark substitutes ${...} even between quotes.
+    text: str = "CAST(X'{hex}' AS STRING)"
 
     def function(self, name: str, argument: str) -> str:
         return f"{name}({argument})"
@@ -84,23 +137,40 @@ class SparkDialect(Dialect):
 
 SPARK = SparkDialect()
 
-_MYSQL = Dialect(quotes="``", first_rows="SELECT * FROM {relation} LIMIT {count}")
+_MYSQL = Dialect(
+    quotes="``",
+    text="_utf8mb4 X'{hex}'",
+    random="RAND()",
+    first_rows="SELECT * FROM {relation} LIMIT {count}",
+)
 _BY_URL_SCHEME = {
     "derby": Dialect(
+        text="'{plain}'",
+        ranked_rows=(
+            "SELECT ROW_NUMBER() OVER () AS {rank}, {keys} "
+            "FROM (SELECT {keys} FROM {rows} ORDER BY {order}) o"
+        ),
         list_tables=(
-            "SELECT s.SCHEMANAME, t.TABLENAME "
+            # The cast lets a name from the system tables be compared under any collation.
+            "SELECT CAST(s.SCHEMANAME AS VARCHAR(128)) AS SCHEMANAME, t.TABLENAME "
             "FROM SYS.SYSTABLES t JOIN SYS.SYSSCHEMAS s ON s.SCHEMAID = t.SCHEMAID"
-        )
+        ),
     ),
     "mariadb": _MYSQL,
     "mysql": _MYSQL,
+    "postgresql": Dialect(text="E'{escaped}'"),
     "sqlserver": Dialect(
-        quotes="[]", count_rows="COUNT_BIG(*)", first_rows="SELECT TOP {count} * FROM {relation}"
+        quotes="[]",
+        text="N'{plain}'",
+        count="COUNT_BIG",
+        # RAND() alone is evaluated once per statement.
+        random="RAND(CHECKSUM(NEWID()))",
+        first_rows="SELECT TOP {count} * FROM {relation}",
     ),
 }
 
 
 def dialect_for(url: str) -> Dialect:
-    """The dialect of a JDBC URL. Unknown products, and PostgreSQL, get standard SQL."""
+    """The dialect of a JDBC URL. Unknown products get standard SQL."""
     scheme = url.lower().removeprefix("jdbc:").partition(":")[0]
     return _BY_URL_SCHEME.get(scheme, Dialect())

@@ -7,22 +7,20 @@ from dataclasses import dataclass, replace
 from fnmatch import fnmatchcase
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tableferry.folders import Folders
 from tableferry.functions.frames import union_all
-from tableferry.functions.names import quoted
-from tableferry.plans.ranges import KeyRange, join_adjacent
+from tableferry.functions.names import column, quoted
+from tableferry.plans.ranges import KeyRange
 from tableferry.plans.specs import DEFAULT_FETCH_SIZE
-from tableferry.sources.base import Source, SourceTable, as_subquery
+from tableferry.sources.base import SAMPLE_RANK, Source, SourceTable, as_subquery
 from tableferry.sources.dialects import SPARK
 
 SUFFIX = ".parquet"
-
-# A range is one more pass over the files, and Spark splits large files by itself. Only small
-# tables are therefore read in separate ranges, which lets an extract rehearse a database's cuts.
-SMALL_TABLE_BYTES = 16 * 1024 * 1024
-SMALL_TABLE_RANGES = 4
+# Each range is a scan of its own in the plan, and planning slows down with their number.
+MAX_RANGES = 256
 
 
 @dataclass(frozen=True)
@@ -30,9 +28,17 @@ class FrameTable(SourceTable):
     """Any DataFrame as a source table. It is scanned at most ``max_ranges`` times per read."""
 
     rows: DataFrame
-    max_ranges: int = 1
+    max_ranges: int = MAX_RANGES
     dialect = SPARK
 
+    @property
+    def spark(self) -> SparkSession:
+        return self.rows.sparkSession
+
+    @property
+    def max_connections(self) -> int:
+        return self.max_ranges
+
     @property
     def schema(self) -> StructType:
         return self.rows.schema
@@ -46,8 +52,16 @@ class FrameTable(SourceTable):
         groups = [ranges[first : first + size] for first in range(0, len(ranges), size)]
         return union_all(self.within(group).rows for group in groups or [[]])
 
-    def within(self, ranges: Sequence[KeyRange]) -> "FrameTable":
-        return replace(self, rows=self.rows.where(SPARK.condition(join_adjacent(ranges))))
+    def where(self, condition: str) -> "FrameTable":
+        return replace(self, rows=self.rows.where(condition))
+
+    def over_connections(self, count: int) -> "FrameTable":
+        return replace(self, max_ranges=min(count, self.max_ranges))
+
+    def ranked_sample(self, names: Sequence[str], share: float) -> DataFrame:
+        keys = self.rows.select(F.struct(*map(column, names)).alias("key")).sample(share, seed=0)
+        ranked = keys.select(F.posexplode(F.sort_array(F.collect_list("key"))))
+        return ranked.select((F.col("pos") + 1).alias(SAMPLE_RANK), "col.*")
 
     def evaluate(self, distinct: bool = False, **expressions: str) -> DataFrame:
         rows = self.rows.selectExpr(*SPARK.aliased(expressions))
@@ -61,12 +75,23 @@ class FileSource(Source):
     """The ``<table>.parquet`` entries of a folder.
 
     ``schemas`` maps each schema name to a glob pattern for the names of its tables.
+
+    Each range of a split read is a scan with its condition pushed down, which skips the row groups
+    of other ranges if the files are ordered by the split column. If they aren't, every range is a
+    whole pass; ``max_ranges=1`` then reads each table once, divided by Spark's own file splits.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, schemas: Mapping[str, str]):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        schemas: Mapping[str, str],
+        max_ranges: int = MAX_RANGES,
+    ):
         self.spark = spark
         self._folders = Folders(spark, folder)
         self._schemas = dict(schemas)
+        self._max_ranges = max_ranges
 
     def table_names(self, schema: str, limit: int | None = None) -> list[tuple[str, str]]:
         entries = self._folders.children(self._folders.root)
@@ -86,9 +111,7 @@ class FileSource(Source):
         return super().table(schema, table)
 
     def open(self, schema: str, table: str) -> FrameTable:
-        path = self._path(table)
-        is_small = self._folders.size(path) <= SMALL_TABLE_BYTES
-        return FrameTable(self.spark.read.parquet(path), SMALL_TABLE_RANGES if is_small else 1)
+        return FrameTable(self.spark.read.parquet(self._path(table)), self._max_ranges)
 
     def query(self, sql: str, fetchsize: int = DEFAULT_FETCH_SIZE) -> DataFrame:
         """Run Spark SQL in which the tables go by their bare names.

@@ -1,12 +1,50 @@
-"""Choosing rows and columns so that the source does the work but not the deciding."""
+"""Choosing rows and columns so that the source does the work but not the deciding.
+
+Spark trusts a database with the filters that it pushes down, but many databases ignore case or
+trailing spaces when they compare text. So the source first applies what can't lose a row under
+any collation, and Spark then compares text exactly. The result is that of a full copy filtered
+afterwards.
+"""
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime, timedelta
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import DecimalType, IntegralType, StringType, StructField, TimestampNTZType
 
 from tableferry.functions.names import column
+from tableferry.sources.base import SourceTable
+
+FILTER_TRANSLATOR = "org.apache.spark.sql.execution.datasources.DataSourceStrategy$"
+# Spark's data source filters that compare a column with constants, and their operators.
+COMPARISONS = {
+    "In": "=",
+    "EqualTo": "=",
+    "EqualNullSafe": "=",
+    "LessThan": "<",
+    "LessThanOrEqual": "<=",
+    "GreaterThan": ">",
+    "GreaterThanOrEqual": ">=",
+}
+# The years that every product's timestamps can hold, all in the same calendar.
+COMMON_YEARS = range(1753, 9999)
+
+
+def prefiltered(
+    table: SourceTable, matching: Mapping[str, object] | None = None, where: str | None = None
+) -> SourceTable:
+    """The table narrowed, inside the source, to at least the rows that ``select_rows`` chooses.
+
+    The source gets equalities and IN lists of text, and comparisons of exact numbers and zoneless
+    timestamps, also where AND and OR combine them.
+    """
+    if not matching and not where:
+        return table
+    implied = [_implied(table, test) for test in _source_filters(table, matching or {}, where)]
+    conditions = sorted(f"({condition})" for condition in implied if condition)
+    return table.where(" AND ".join(conditions)) if conditions else table
 
 
 def select_rows(
@@ -15,25 +53,71 @@ def select_rows(
     matching: Mapping[str, object] | None = None,
     where: str | None = None,
 ) -> DataFrame:
-    """The ``columns`` of the rows that equal the ``matching`` values and satisfy ``where``.
-
-    The result is that of a full copy filtered afterwards. Spark trusts a database with the
-    filters it pushes down, but many databases ignore case or trailing spaces when they compare
-    text. So text is always compared in Spark, and the source only gets the tests that can't
-    lose a row under any collation: those on other types, and ``matching`` as a pre-filter.
-    """
-    matching = matching or {}
+    """The ``columns`` of the rows that equal the ``matching`` values and satisfy ``where``."""
     if matching or where:
-        for name, value in matching.items():
-            # A database may convert other characters in a literal. BETWEEN is used because Spark
-            # would treat an equality as settled and drop the exact test below.
-            if isinstance(value, str) and value.isascii():
-                rows = rows.where(column(name).between(value, value))
         text = [field.name for field in rows.schema if isinstance(field.dataType, StringType)]
         # No filter can be pushed through a computed column.
         rows = rows.withColumns({name: F.concat(column(name), F.lit("")) for name in text})
-        for name, value in matching.items():
-            rows = rows.where(column(name).isNull() if value is None else column(name) == value)
-        if where:
-            rows = rows.where(where)
+        rows = _filtered(rows, matching or {}, where)
     return rows.select(*map(column, columns)) if columns else rows
+
+
+def _filtered(rows: DataFrame, matching: Mapping[str, object], where: str | None) -> DataFrame:
+    for name, value in matching.items():
+        rows = rows.where(column(name).isNull() if value is None else column(name) == value)
+    return rows.where(where) if where else rows
+
+
+def _source_filters(
+    table: SourceTable, matching: Mapping[str, object], where: str | None
+) -> list[JavaObject]:
+    """What Spark's optimizer knows of every chosen row, as the filters it offers data sources."""
+    stand_in = _filtered(table.spark.createDataFrame([], table.schema), matching, where)
+    facts = stand_in._jdf.queryExecution().optimizedPlan().constraints().toList()
+    strategy = getattr(getattr(table.spark._jvm, FILTER_TRANSLATOR), "MODULE$")
+    filters = (strategy.translateFilter(facts.apply(at), False) for at in range(facts.size()))
+    return [found.get() for found in filters if found.isDefined()]
+
+
+def _implied(table: SourceTable, test: JavaObject) -> str | None:
+    """A condition in the source's SQL that every row passing the test meets, if there is one."""
+    kind = test.productPrefix()
+    if kind in ("And", "Or"):
+        sides = [_implied(table, test.left()), _implied(table, test.right())]
+        if kind == "Or" and not all(sides):
+            return None
+        return f" {kind.upper()} ".join(f"({side})" for side in sides if side) or None
+    if kind == "IsNull":
+        return f"{table.dialect.quote(table.field(test.attribute()).name)} IS NULL"
+    if kind not in COMPARISONS:
+        return None
+    values = test.values() if kind == "In" else [test.value()]
+    values = [value for value in values if value is not None]
+    return _compared(table, table.field(test.attribute()), COMPARISONS[kind], values)
+
+
+def _compared(table: SourceTable, field: StructField, operator: str, values: list) -> str | None:
+    dialect, key = table.dialect, table.dialect.quote(field.name)
+    if not values:
+        return None
+    if isinstance(field.dataType, TimestampNTZType):
+        if any(value.getYear() not in COMMON_YEARS for value in values):
+            return None
+        # Whole seconds enclose a value however finely or coarsely the source stores it.
+        seconds = [datetime.fromisoformat(value.withNano(0).toString()) for value in values]
+        lower = f"{key} >= {dialect.literal(min(seconds))}"
+        upper = f"{key} < {dialect.literal(max(seconds) + timedelta(seconds=1))}"
+        return {">": lower, "<": upper, "=": f"{lower} AND {upper}"}[operator[0]]
+    if isinstance(field.dataType, StringType):
+        if not (operator == "=" and _takes_text(field) and all(map(dialect.keeps_text, values))):
+            return None
+    elif not isinstance(field.dataType, (IntegralType, DecimalType)):
+        return None
+    literals = ", ".join(sorted(map(dialect.literal, values)))
+    return f"{key} IN ({literals})" if len(values) > 1 else f"{key} {operator} {literals}"
+
+
+def _takes_text(field: StructField) -> bool:
+    """Large objects, XML and GUIDs arrive as text too, but comparing them can be an error."""
+    stored_as = field.metadata.get("jdbcClientType", "varchar").lower()
+    return "char" in stored_as and "long" not in stored_as

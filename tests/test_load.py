@@ -27,7 +27,7 @@ from tableferry.operators.subset import Take, copy_subset
 from tableferry.operators.tuning import tune_loads
 from tableferry.plans.manifest import check_manifest
 from tableferry.sinks.entries import CatalogEntry
-from tableferry.sources import files
+from tests.event_log import logged_tasks
 from tests.helpers import FrameSource, Killed, bag, breaking, fail_call, plan_of, spec_for
 
 RELEASE = Target("ops", "release")
@@ -119,19 +119,44 @@ def test_ignored_load_reports_the_stored_rows_without_touching_the_source(spark,
     assert json.loads(output) == {"table": "sales.t", "row_count": 4, "status": "success"}
 
 
-def test_large_files_are_read_once_and_without_a_shuffle(spark, tmp_path, monkeypatch):
-    spark.range(100).write.parquet(str(tmp_path / "t.parquet"))
-    source, spec = FileSource(spark, str(tmp_path), {"app": "*"}), spec_for("t", "id", 16)
-    rehearsal = read_source(source, spec)
-    monkeypatch.setattr(files, "SMALL_TABLE_BYTES", 0)
-    plan = plan_of(read_source(source, spec))
+@pytest.mark.parametrize("n_rows", [160, 3_200_000])
+def test_files_of_any_size_are_read_in_the_ranges_asked_for(spark, tmp_path, caplog, n_rows):
+    table = spark.range(n_rows, numPartitions=16).selectExpr("id", "xxhash64(id) AS noise")
+    table.write.parquet(str(tmp_path / "t.parquet"))
+    with caplog.at_level("INFO", "tableferry"):
+        rows = read_source(FileSource(spark, str(tmp_path), {"app": "*"}), spec_for("t", "id", 16))
+    with logged_tasks(spark, tmp_path) as tasks:
+        assert rows.count() == n_rows
+
+    plan = plan_of(rows)
+    assert plan.count("ReadSchema") == 16 and "Exchange" not in plan
+    assert f"GreaterThanOrEqual(id,{n_rows // 16}), LessThan(id,{n_rows // 8})" in plan
+    assert sum(task.rows_read for task in tasks) == n_rows
+    assert caplog.messages == ["reading app.t in 16 ranges of id, 10000 rows per fetch"]
 
-    assert plan_of(rehearsal).count("ReadSchema") == files.SMALL_TABLE_RANGES
-    assert bag(rehearsal) == bag(spark.range(100))
+
+def test_files_are_read_in_a_single_pass_on_request(spark, tmp_path):
+    spark.range(100).write.parquet(str(tmp_path / "t.parquet"))
+    source = FileSource(spark, str(tmp_path), {"app": "*"}, max_ranges=1)
+    plan = plan_of(read_source(source, spec_for("t", "id", 16)))
     assert plan.count("ReadSchema") == 1
     assert "Exchange" not in plan and "Filter " not in plan
 
 
+@pytest.mark.parametrize(
+    ("selection", "pushed"),
+    [
+        ({"where": "method = 'Courier'"}, "EqualTo(method,Courier)"),
+        ({"where": "METHOD IN ('Post', 'Air') AND length(method) > 3"}, "In(method, [Air,Post])"),
+        ({"matching": {"method": "Poşta"}}, "EqualTo(method,Poşta)"),
+    ],
+)
+def test_text_conditions_are_pushed_into_files(spark, tmp_path, selection, pushed):
+    spark.sql("SELECT 'Post' AS method").write.parquet(str(tmp_path / "t.parquet"))
+    rows = read_source(FileSource(spark, str(tmp_path), {"app": "*"}), spec_for("t", **selection))
+    assert pushed in plan_of(rows).partition("PushedFilters")[2].splitlines()[0]
+
+
 def test_extract_hides_what_lies_outside_its_schemas(spark, tmp_path):
     for name in ("src_a", "other"):
         spark.range(2).write.parquet(str(tmp_path / f"{name}.parquet"))

@@ -86,11 +86,25 @@ def test_dialects_quote_and_limit_in_their_own_way(url, name, first_rows):
     assert dialect.first_rows.format(relation="t", count=5) == first_rows
 
 
-def test_literals_are_portable_and_never_text():
+def test_literals_are_portable():
     dialect = Dialect()
     assert dialect.literal(date(2024, 2, 29)) == "{d '2024-02-29'}"
     assert dialect.literal(datetime(2024, 2, 29, 1, 2, 3, 7000)) == "{ts '2024-02-29 01:02:03.007'}"
     assert dialect.literal(Decimal("1E-8")) == "0.00000001"
     assert SPARK.literal(datetime(2024, 1, 1, tzinfo=timezone.utc)).endswith("00:00:00+00:00'")
     with pytest.raises(TypeError):
-        dialect.literal("1; DROP TABLE t")
+        dialect.literal(["1; DROP TABLE t"])
+
+
+@pytest.mark.parametrize(
+    "product, literal, is_exact",
+    [
+        ("sqlserver", r"N'é\''; --'", True),
+        ("mysql", "_utf8mb4 X'c3a95c273b202d2d'", True),
+        ("postgresql", r"E'é\\''; --'", True),
+        ("unknown", r"'é\\''; --'", False),
+    ],
+)
+def test_text_cannot_break_out_of_its_literal(product, literal, is_exact):
+    dialect, text = dialect_for(f"jdbc:{product}://db.example"), r"é\'; --"
+    assert (dialect.literal(text), dialect.keeps_text(text)) == (literal, is_exact)
