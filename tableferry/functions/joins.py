@@ -1,9 +1,10 @@
 """Matching a large table against a set of keys when one key may hold much of the table."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import AtomicType, DataType, IntegralType, LongType, StringType
 
+from tableferry.functions import bloom
 from tableferry.functions.frequency import frequent_values
 from tableferry.functions.names import column
 from tableferry.functions.rows import row_bytes
@@ -17,58 +18,92 @@ HOT_KEY_SHARE = 0.002
 class KeySet:
     """The non-null values of a one-column frame, measured once to choose how to join them.
 
-    A small set is broadcast, so the rows matched against it never move. A large one is joined
-    by a shuffle in which the rows of hot keys are spread over many tasks.
+    A small set is broadcast, so the rows matched against it never move. Of a large one only a
+    Bloom filter is, of at most ``filter_bytes``. The rows that pass it, and no others, are joined
+    exactly by a shuffle in which the rows of hot keys are spread over many tasks. Results are the
+    same either way.
     """
 
-    def __init__(self, keys: DataFrame, broadcast_bytes: int = BROADCAST_BYTES):
+    def __init__(
+        self,
+        keys: DataFrame,
+        broadcast_bytes: int = BROADCAST_BYTES,
+        filter_bytes: int = bloom.MAX_BYTES,
+    ):
         keys = keys.toDF("_key")
-        size, nulls, self._lo, self._hi = keys.agg(
+        size, n_keys, nulls, self._lo, self._hi = keys.agg(
             F.sum(row_bytes(keys.schema) + HASH_ENTRY_BYTES),
+            F.count("_key"),
             F.count_if(F.col("_key").isNull()),
             F.min("_key"),
             F.max("_key"),
         ).collect()[0]
         self.has_nulls, self.is_empty = nulls > 0, self._lo is None
-        self._keys = keys.where(F.col("_key").isNotNull())
+        self._keys, self._type = keys.where(F.col("_key").isNotNull()), keys.schema[0].dataType
         self.is_small = self.is_empty or size <= broadcast_bytes
+        self._filter = None
+        if not self.is_small and (hashed_as := _hashed_as(self._type)):
+            hashed = self._keys.select(F.col("_key").cast(hashed_as))
+            self._filter = bloom.BloomFilter(hashed, n_keys, filter_bytes)
 
     def keep(self, rows: DataFrame, key: str, is_unique: bool = False) -> DataFrame:
         """The rows whose ``key`` is in the set. If it ``is_unique``, no key can be hot."""
-        if self.is_empty:
-            return rows.limit(0)
-        return self._join(self._within_bounds(rows, key), key, "left_semi", is_unique)
+        narrowed = self.narrow(rows, key)
+        if self.is_small:
+            return narrowed
+        return self._shuffled_join(narrowed, key, "left_semi", _hot_keys(rows, key, is_unique))
 
     def narrow(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows that ``keep`` gives, and any others that only a shuffle could rule out."""
-        return self.keep(rows, key) if self.is_small else self._within_bounds(rows, key)
+        if self.is_empty:
+            return rows.limit(0)
+        if isinstance(self._type, IntegralType):
+            # Unlike a join, this reaches the scan and lets it skip row groups or use an index.
+            rows = rows.where(column(key).between(self._lo, self._hi))
+        if self.is_small:
+            return self._broadcast_join(rows, key, "left_semi")
+        value = self._filtered_value(rows, key)
+        return rows if value is None else self._filter.keep(rows, value)
 
-    def drop(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose ``key`` is null or not in the set."""
-        return rows if self.is_empty else self._join(rows, key, "left_anti")
+    def drop(self, rows: DataFrame, key: str, is_unique: bool = False) -> DataFrame:
+        """The rows whose ``key`` is null or not in the set.
+
+        Beside a large set the rows are scanned twice, so that those ruled out need no shuffle.
+        """
+        if self.is_small:
+            return rows if self.is_empty else self._broadcast_join(rows, key, "left_anti")
+        value, hot = self._filtered_value(rows, key), _hot_keys(rows, key, is_unique)
+        if value is None:
+            return self._shuffled_join(rows, key, "left_anti", hot)
+        doubtful = self._shuffled_join(self._filter.keep(rows, value), key, "left_anti", hot)
+        return self._filter.drop(rows, value).union(doubtful)
 
     def flag(self, rows: DataFrame, key: str, flag: str) -> DataFrame:
-        """All rows, with a boolean column that says whether their ``key`` is in the set."""
-        joined = self._join(rows, key, "left")
+        """All rows, from one scan, with a column that says whether their ``key`` is in the set."""
+        if self.is_small:
+            joined = self._broadcast_join(rows, key, "left")
+        else:
+            joined = self._shuffled_join(rows, key, "left", _hot_keys(rows, key))
         return joined.withColumn(flag, F.col("_key").isNotNull()).drop("_key")
 
-    def _within_bounds(self, rows: DataFrame, key: str) -> DataFrame:
-        """Unlike a join, this reaches the scan and lets it skip row groups or use an index."""
-        if isinstance(self._keys.schema[0].dataType, IntegralType):
-            return rows.where(column(key).between(self._lo, self._hi))
-        return rows
+    def _filtered_value(self, rows: DataFrame, key: str) -> Column | None:
+        """The key as the Bloom filter takes it, unless that is too full or of another type."""
+        hashed_as = _hashed_as(rows.select(column(key)).schema[0].dataType)
+        if self._filter and self._filter.is_selective and hashed_as == _hashed_as(self._type):
+            return column(key).cast(hashed_as)
+        return None
+
+    def _broadcast_join(self, rows: DataFrame, key: str, how: str) -> DataFrame:
+        keys = self._keys.distinct() if how == "left" else self._keys
+        return rows.join(F.broadcast(keys), column(key) == F.col("_key"), how)
 
-    def _join(self, rows: DataFrame, key: str, how: str, is_unique: bool = False) -> DataFrame:
+    def _shuffled_join(self, rows: DataFrame, key: str, how: str, hot: list | None) -> DataFrame:
         matches = column(key) == F.col("_key")
-        if self.is_small:
-            keys = self._keys.distinct() if how == "left" else self._keys
-            return rows.join(F.broadcast(keys), matches, how)
-        if is_unique:
+        if hot is None:
             return rows.join(self._keys.distinct(), matches, how)
 
         # Rows of a hot or null key are spread by the task that read them, which a retry repeats
         # exactly. On the other side, only the hot keys are copied to meet them.
-        hot = [row.key_value for row in frequent_values(rows, [key], HOT_KEY_SHARE).collect()]
         salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         is_spread = column(key).isNull() | column(key).isin(hot)
         salt = F.when(is_spread, F.spark_partition_id() % salts).otherwise(0)
@@ -76,3 +111,17 @@ class KeySet:
         keys = self._keys.distinct().withColumn("_copy", F.explode(F.sequence(F.lit(0), last_salt)))
         meets = matches & (F.col("_salt") == F.col("_copy"))
         return rows.withColumn("_salt", salt).join(keys, meets, how).drop("_salt", "_copy")
+
+
+def _hot_keys(rows: DataFrame, key: str, is_unique: bool = False) -> list | None:
+    if is_unique:
+        return None
+    return [row.key_value for row in frequent_values(rows, [key], HOT_KEY_SHARE).collect()]
+
+
+def _hashed_as(data_type: DataType) -> DataType | None:
+    """A type in which equal keys have equal hashes. Text under a collation has none."""
+    if isinstance(data_type, IntegralType):
+        return LongType()
+    is_collated = isinstance(data_type, StringType) and data_type != StringType()
+    return data_type if isinstance(data_type, AtomicType) and not is_collated else None

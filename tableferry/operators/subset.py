@@ -2,15 +2,16 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from tableferry.errors import InvalidSpec
 from tableferry.functions.frames import union_all
-from tableferry.functions.joins import KeySet
+from tableferry.functions.joins import BROADCAST_BYTES, KeySet
 from tableferry.functions.names import column
-from tableferry.operators.load import TABLES_IN_FLIGHT, prepare_targets, read_source
-from tableferry.plans.specs import LoadSpec
+from tableferry.operators.load import TABLES_IN_FLIGHT, attempt_load, prepare_targets, read_source
+from tableferry.plans.specs import LoadResult, LoadSpec
 from tableferry.session import run_concurrently
 from tableferry.sinks import ParquetWarehouse, Version
 from tableferry.sources import Source
@@ -28,6 +29,28 @@ class Take:
     named_by: Sequence[tuple[str, str]] = ()
 
 
+def load_by_keys(
+    source: Source,
+    warehouse: ParquetWarehouse,
+    spec: LoadSpec,
+    key: str,
+    keys: DataFrame,
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> LoadResult:
+    """Copy the rows whose ``key`` is in a one-column frame, which is evaluated once.
+
+    The keys may be far too many for an IN list or for ``broadcast_bytes``. A Bloom filter then
+    drops nearly all other rows where they are read, so the shuffle follows the matches.
+    """
+
+    def write(rows: DataFrame) -> None:
+        with warehouse.working_copy(keys.toDF("key").distinct(), spec.target) as wanted:
+            warehouse.write(KeySet(wanted, broadcast_bytes).keep(rows, key), spec.target, spec.mode)
+
+    read = partial(read_source, source, spec)
+    return attempt_load(source, warehouse, spec.target, spec.mode, read, write)
+
+
 def copy_subset(
     source: Source,
     warehouse: ParquetWarehouse,
