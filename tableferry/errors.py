@@ -41,6 +41,19 @@ class LoadFailed(RuntimeError):
     """At least one load failed and the caller asked to be told by an exception."""
 
 
+class DamagedCopy(RuntimeError):
+    """The files of a write don't hold the rows that went into it."""
+
+
+class DeadlineMissed(TimeoutError):
+    """Work was cancelled for taking too long. Unless it ``has_stopped``, it may still read."""
+
+    def __init__(self, seconds: float, has_stopped: bool = True):
+        outcome = "" if has_stopped else ", but its reads did not stop"
+        super().__init__(f"cancelled after {seconds:g} seconds{outcome}")
+        self.has_stopped = has_stopped
+
+
 def redact(text: str, secrets: Iterable[str] = ()) -> str:
     """Hide the given secrets, and anything that looks like a credential in a connection URL."""
     for secret in sorted(filter(None, secrets), key=len, reverse=True):

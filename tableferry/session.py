@@ -1,13 +1,17 @@
 """What the library needs from the Spark session it is given."""
 
 import tempfile
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from threading import Event
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from tableferry.folders import Folders
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -32,6 +36,26 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """The rows, computed once and kept in the shared folder, where they outlive any executor."""
+    folder, context = shared_folder(rows.sparkSession), rows.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return rows.checkpoint()
+
+
+@contextmanager
+def scratch_copy(rows: DataFrame) -> Iterator[DataFrame]:
+    """The rows as a table in a new part of the shared folder, until the block ends."""
+    spark = rows.sparkSession
+    folder = f"{shared_folder(spark)}/tableferry/scratch-{uuid4().hex}"
+    try:
+        rows.write.parquet(folder)
+        yield spark.read.schema(rows.schema).parquet(folder)
+    finally:
+        Folders(spark, folder).remove(folder)
+
+
 def run_concurrently(
     spark: SparkSession,
     work: Callable[[Item], Result],

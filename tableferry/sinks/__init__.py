@@ -1,8 +1,17 @@
 """Where tables land: catalog tables in plain Parquet, or in a transactional format."""
 
-from tableferry.sinks.entries import Version
 from tableferry.sinks.months import ByMonth
 from tableferry.sinks.parquet import ParquetWarehouse
+from tableferry.sinks.verification import Verification, Verifier
+from tableferry.sinks.version import Version
 from tableferry.sinks.warehouse import TableFormatWarehouse, Warehouse
 
-__all__ = ["ByMonth", "ParquetWarehouse", "TableFormatWarehouse", "Version", "Warehouse"]
+__all__ = [
+    "ByMonth",
+    "ParquetWarehouse",
+    "TableFormatWarehouse",
+    "Verification",
+    "Verifier",
+    "Version",
+    "Warehouse",
+]

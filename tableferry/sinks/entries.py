@@ -1,79 +1,72 @@
-"""The session catalog's entry for an external Parquet table, and how it moves to other files."""
+"""A table's name in the session catalog, and how it moves to other files in a single call.
+
+No single call changes an external table's types or several of its partitions, and exchanging two
+tables by renames leaves a moment without either. So the name that readers use is a view, and each
+version gets external tables of its own in a schema beside it. One ALTER VIEW switches rows, columns
+and partitions together. Nothing here touches a file.
+"""
 
 import json
-from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field, replace
+import re
+from collections.abc import Iterable
+from dataclasses import astuple, replace
 from urllib.parse import unquote
+from uuid import uuid4
 
-from pyspark.sql import SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import DataFrame, SparkSession
 
 from tableferry.errors import TargetExists
 from tableferry.functions.names import quoted, text_literal
 from tableferry.plans.specs import Target
 from tableferry.session import run_concurrently
 from tableferry.sinks.schemas import stored_schema
+from tableferry.sinks.version import BATCH_NO, IS_DELETED, Changes, Version
 
 SESSION_CATALOG = "spark_catalog"
+FILES_SUFFIX = "__ferry_files"
 LAYOUT_PROPERTY = "tableferry.layout"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-# Suffixes of the two entries that exist beside a table's own while it is exchanged.
-INCOMING = "__ferry_incoming"
-OUTGOING = "__ferry_outgoing"
-
-
-@dataclass(frozen=True)
-class Version:
-    """One state of a table, published or not: its schema and where its files are.
-
-    ``partitions`` maps each value of ``partition_column``, as text, to its folder.
-    """
-
-    target: Target
-    schema: StructType
-    folder: str
-    partition_column: str | None = None
-    partitions: Mapping[str | None, str] = field(default_factory=dict)
-
 
 class CatalogEntry:
-    """One target's entry. It is external, so renaming or dropping it touches no file."""
+    """One target's view, and the external tables behind it."""
 
     def __init__(self, spark: SparkSession, stored_schema_name: str, target: Target):
         self._spark, self._target = spark, target
-        self._name, self._incoming, self._outgoing = (
-            quoted(SESSION_CATALOG, stored_schema_name, target.table + suffix)
-            for suffix in ("", INCOMING, OUTGOING)
-        )
-
-    def visible_name(self) -> str | None:
-        """Where readers find the table: under the outgoing name in the middle of an exchange."""
-        return next(filter(self._spark.catalog.tableExists, (self._name, self._outgoing)), None)
+        self._view = quoted(SESSION_CATALOG, stored_schema_name, target.table)
+        self._files_schema = quoted(SESSION_CATALOG, stored_schema_name + FILES_SUFFIX)
+        self._prefix = f"{target.table.lower()}__"
+        self._main_pattern = f"({self._prefix}[0-9a-f]{{12}})"
 
     def describe(self) -> Version | None:
-        """The published version without its partitions, after undoing a broken-off exchange."""
-        visible = self.visible_name()
-        if visible is None:
+        """The published version, without its partitions."""
+        if not self._spark.catalog.tableExists(self._view):
             return None
-        if visible != self._name:
-            self._rename(visible, self._name)
-        details = self._details()
-        if LAYOUT_PROPERTY not in details.get("table_properties", {}):
-            raise TargetExists(f"{self._target} exists but is not a table of this warehouse")
-        self._spark.catalog.refreshTable(self._name)
-        schema = stored_schema(self._spark.table(self._name).schema)
-        partition_column = next(iter(details.get("partition_columns", [])), None)
-        return Version(self._target, schema, details["location"], partition_column)
+        main = self._qualified(self._main_table())
+        details = self._details(main)
+        kept, changes = json.loads(bytes.fromhex(details["table_properties"][LAYOUT_PROPERTY]))
+        return Version(
+            self._target,
+            stored_schema(self._spark.table(main).schema),
+            details["location"],
+            partition_column=next(iter(details.get("partition_columns", [])), None),
+            kept=kept,
+            changes=Changes(*changes) if changes else None,
+        )
+
+    def read_main_table(self) -> DataFrame:
+        """The rows in the published version's own folder or partitions."""
+        return self._spark.table(self._qualified(self._main_table()))
 
     def with_partitions(self, version: Version, skip: Iterable[str | None] = ()) -> Version:
         """The version, with the published partitions that it neither has nor skips added."""
-        listing = self._spark.sql(f"SHOW PARTITIONS {self._name}").collect()
+        main = self._qualified(self._main_table())
+        listing = self._spark.sql(f"SHOW PARTITIONS {main}").collect()
         published = {partition_value(partition) for (partition,) in listing}
         values = list(published - {*skip, *version.partitions})
 
         def folder_of(value: str | None) -> str:
-            return self._details(_partition_clause(version, value))["location"]
+            return self._details(f"{main} {_partition_clause(version, value)}")["location"]
 
         folders = dict(zip(values, run_concurrently(self._spark, folder_of, values)))
         return replace(version, partitions={**folders, **version.partitions})
@@ -81,58 +74,74 @@ class CatalogEntry:
     def point_at(self, version: Version | None, before: Version | None) -> None:
         """Change the entry from ``before`` to ``version``, where None stands for no table."""
         if version is None:
-            self._spark.sql(f"DROP TABLE {self._name}")
-        elif version.partition_column:
-            self._exchange(version, is_new=before is None)
+            self._spark.sql(f"DROP VIEW {self._view}")
         elif before is None:
-            self._register(self._name, version)
-        elif before.schema == version.schema and not before.partition_column:
-            self._spark.sql(f"ALTER TABLE {self._name} SET LOCATION {text_literal(version.folder)}")
+            self._define_view("CREATE", self._registered(version))
         else:
-            self._exchange(version, is_new=False)
+            self._drop_earlier_tables()
+            self._define_view("ALTER", self._registered(version))
 
-    def add_partitions(self, version: Version, name: str | None = None) -> None:
+    def add_partitions(self, version: Version, table: str | None = None) -> None:
         clauses = " ".join(
             f"{_partition_clause(version, value)} LOCATION {text_literal(folder)}"
             for value, folder in version.partitions.items()
         )
         if clauses:
-            self._spark.sql(f"ALTER TABLE {name or self._name} ADD IF NOT EXISTS {clauses}")
-
-    def _exchange(self, version: Version, is_new: bool) -> None:
-        """No single call changes types or moves several partitions, so a new entry takes over."""
-        for leftover in (self._incoming, self._outgoing):
-            self._spark.sql(f"DROP TABLE IF EXISTS {leftover}")
-        self._register(self._incoming, version)
-        if is_new:
-            self._rename(self._incoming, self._name)
-            return
-        self._rename(self._name, self._outgoing)
-        try:
-            self._rename(self._incoming, self._name)
-        except Exception:
-            self._rename(self._outgoing, self._name)
-            raise
-        self._spark.sql(f"DROP TABLE {self._outgoing}")
-
-    def _register(self, name: str, version: Version) -> None:
-        layout = (
+            name = self._qualified(table or self._main_table())
+            self._spark.sql(f"ALTER TABLE {name} ADD IF NOT EXISTS {clauses}")
+
+    def _define_view(self, verb: str, query: str) -> None:
+        self._spark.sql(f"{verb} VIEW {self._view} AS {query}")
+
+    def _registered(self, version: Version) -> str:
+        """Give the version's folders tables under unused names; return the query for its rows."""
+        main = self._prefix + uuid4().hex[:12]
+        query = f"SELECT * FROM {self._register(main, version)}"
+        for number, (folder, least) in enumerate(version.kept.items(), start=1):
+            kept = self._register(f"{main}_{number}", Version(self._target, version.schema, folder))
+            query += f" UNION ALL SELECT * FROM {kept} WHERE _metadata.file_size >= {least}"
+        if version.changes is None:
+            return query
+        return _with_changes(query, self._register(f"{main}_0", version.change_batches), version)
+
+    def _register(self, table: str, version: Version) -> str:
+        storage = (
             f"PARTITIONED BY ({quoted(version.partition_column)})"
             if version.partition_column
             else "OPTIONS (recursiveFileLookup 'true')"
         )
+        layout = json.dumps([dict(version.kept), version.changes and astuple(version.changes)])
+        # In hex, because Spark blanks out a property that holds a word such as "url" or "token".
         self._spark.sql(
-            f"CREATE TABLE {name} ({version.schema.toDDL()}) USING parquet {layout} "
-            f"LOCATION {text_literal(version.folder)} "
-            f"TBLPROPERTIES ('{LAYOUT_PROPERTY}' = 'versions')"
+            f"CREATE TABLE {self._qualified(table)} ({version.schema.toDDL()}) "
+            f"USING parquet {storage} LOCATION {text_literal(version.folder)} "
+            f"TBLPROPERTIES ('{LAYOUT_PROPERTY}' = '{layout.encode().hex()}')"
         )
-        self.add_partitions(version, name)
+        self.add_partitions(version, table)
+        return self._qualified(table)
+
+    def _drop_earlier_tables(self) -> None:
+        """Those of the present version stay, since a reader may be about to look them up."""
+        main = self._main_table()
+        listing = self._spark.sql(f"SHOW TABLES IN {self._files_schema} LIKE '{self._prefix}*'")
+        for table in (row.tableName for row in listing.collect()):
+            own = re.fullmatch(rf"{self._main_pattern}(_\d+)?", table)
+            if own and own[1] != main:
+                self._spark.sql(f"DROP TABLE {self._qualified(table)}")
+
+    def _main_table(self) -> str:
+        """The first table that the view reads."""
+        query = self._details(self._view).get("view_text", "")
+        found = re.search(rf"{re.escape(self._files_schema)}\.`{self._main_pattern}`", query)
+        if found is None:
+            raise TargetExists(f"{self._target} exists but is not a table of this warehouse")
+        return found[1]
 
-    def _rename(self, name: str, new_name: str) -> None:
-        self._spark.sql(f"ALTER TABLE {name} RENAME TO {new_name.partition('.')[2]}")
+    def _qualified(self, table: str) -> str:
+        return f"{self._files_schema}.{quoted(table)}"
 
-    def _details(self, partition: str = "") -> dict:
-        described = self._spark.sql(f"DESCRIBE TABLE EXTENDED {self._name} {partition} AS JSON")
+    def _details(self, name: str) -> dict:
+        described = self._spark.sql(f"DESCRIBE TABLE EXTENDED {name} AS JSON")
         return json.loads(described.collect()[0][0])
 
 
@@ -145,3 +154,14 @@ def partition_value(folder_name: str) -> str | None:
 def _partition_clause(version: Version, value: str | None) -> str:
     literal = "NULL" if value is None else text_literal(value)
     return f"PARTITION ({quoted(version.partition_column)} = {literal})"
+
+
+def _with_changes(stored: str, batches: str, version: Version) -> str:
+    """The stored rows that have no change, and each key's last change unless it deletes."""
+    key, columns = quoted(version.changes.key), ", ".join(map(quoted, version.schema.names))
+    return (
+        f"SELECT * FROM ({stored}) s LEFT ANTI JOIN {batches} c ON c.{key} = s.{key} "
+        f"UNION ALL SELECT {columns} FROM ("
+        f"SELECT *, max({BATCH_NO}) OVER (PARTITION BY {key}) AS _last FROM {batches}"
+        f") WHERE {BATCH_NO} = _last AND NOT {IS_DELETED}"
+    )

@@ -1,6 +1,6 @@
 """Storing a table by calendar month, so that a change rewrites months and not the table."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
@@ -34,15 +34,8 @@ class ByMonth:
         return rows.withColumn(self.name, month_of(self.date_column))
 
     def gathered(self, rows: DataFrame) -> DataFrame:
-        """Like ``add_to``, for rows that a shuffle has scattered over all tasks.
-
-        Without it every task would write a small file for every month. Each month is gathered in
-        a few slices, so that a busy one never fills a single task; Spark merges slices that are
-        small and splits those that are still too large.
-        """
-        spread = F.xxhash64(column(rows.columns[0]), column(self.date_column))
-        sliced = self.add_to(rows).withColumn("_slice", F.pmod(spread, F.lit(SLICES_PER_MONTH)))
-        return sliced.hint("rebalance", column(self.name), "_slice").drop("_slice")
+        """Like ``add_to``, for rows that a shuffle has scattered over all tasks."""
+        return gathered(self.add_to(rows), self.name, [rows.columns[0], self.date_column])
 
     def is_among(self, months: Collection[Month]) -> Column:
         # As text, because PySpark can't hand a date before the year 1000 to the JVM.
@@ -66,6 +59,17 @@ class ByMonth:
         )
 
 
+def gathered(rows: DataFrame, partition_column: str, spread_by: Sequence[str]) -> DataFrame:
+    """The rows, arranged so that not every task writes a small file for every partition.
+
+    Each partition is gathered in a few slices, so that a busy one never fills a single task; Spark
+    merges slices that are small and splits those that are still too large.
+    """
+    spread = F.pmod(F.xxhash64(*map(column, spread_by)), F.lit(SLICES_PER_MONTH))
+    sliced = rows.withColumn("_slice", spread)
+    return sliced.hint("rebalance", column(partition_column), "_slice").drop("_slice")
+
+
 def partition_values(months: Collection[Month]) -> list[str | None]:
     """Months as the catalog spells them."""
     return [month.isoformat() if month else None for month in months]

@@ -4,7 +4,7 @@ Spark's own Parquet overwrite drops the table before it has the new rows. Here r
 written where no reader looks, and one catalog call or one folder rename then makes them visible:
 
 * an overwrite fills a new folder and points the table at it;
-* an append fills a hidden subfolder of the table's folder and renames it;
+* an append, or a batch of changes, fills a hidden subfolder and renames it;
 * a change of some partitions registers their new folders together with the untouched old ones.
 
 Files that were ever visible are never changed or removed, so running readers are not disturbed
@@ -12,32 +12,37 @@ and a lost executor can re-read its input. Each table expects one writer at a ti
 appends to an existing table may overlap.
 """
 
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import ExitStack, contextmanager
+from copy import copy
 from dataclasses import replace
+from functools import partial
+from typing import Self
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tableferry.errors import InvalidSpec
 from tableferry.folders import Folders
+from tableferry.functions.frames import local_frame
 from tableferry.functions.names import quoted
 from tableferry.plans.specs import Target, check_name
 from tableferry.session import shared_folder
-from tableferry.sinks.entries import (
-    INCOMING,
-    OUTGOING,
-    SESSION_CATALOG,
-    CatalogEntry,
-    Version,
-    partition_value,
-)
+from tableferry.sinks.entries import FILES_SUFFIX, SESSION_CATALOG, CatalogEntry, partition_value
 from tableferry.sinks.schemas import fit_to, grown_schema, stored_schema
+from tableferry.sinks.version import BATCH_NO, FILE_BYTES, FILE_PATH, Changes, Version
 from tableferry.sinks.warehouse import Warehouse
 
+LOAD = "load-"
 # Readers skip folders whose name starts with an underscore.
 PENDING = "_pending-"
+EARLIER_LOADS = "_earlier/loads"
+
+# A guard is handed the rows of a write, their hidden folder, and the function that writes them
+# there. It has to call that function, and refuses the write by raising.
+Guard = Callable[[DataFrame, str, Callable[[DataFrame], None]], None]
 
 
 class ParquetWarehouse(Warehouse):
@@ -49,10 +54,11 @@ class ParquetWarehouse(Warehouse):
 
     def __init__(self, spark: SparkSession, root: str, schema_prefix: str = ""):
         super().__init__(spark)
-        self._folders = Folders(spark, root)
-        self.root = self._folders.root
+        self.folders = Folders(spark, root)
+        self.root = self.folders.root
         self.schema_prefix = schema_prefix
         self._unpublished: set[str] = set()
+        self._guards: tuple[Guard, ...] = ()
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "ParquetWarehouse":
@@ -60,22 +66,19 @@ class ParquetWarehouse(Warehouse):
         run = uuid4().hex[:12]
         return cls(spark, f"{shared_folder(spark)}/tableferry/{run}", f"run_{run}_")
 
+    def guarded(self, guard: Guard) -> Self:
+        """The same warehouse, but every write of rows passes the guard, around any earlier ones."""
+        guarded = copy(self)
+        guarded._guards = (*self._guards, guard)
+        return guarded
+
     def schema_name(self, schema: str, catalog: str = "") -> str:
         return quoted(SESSION_CATALOG, self._stored_schema_name(schema, catalog))
 
-    def exists(self, target: Target) -> bool:
-        return self._entry(target).visible_name() is not None
-
     def read(self, target: Target) -> DataFrame:
-        name = self._entry(target).visible_name() or self.name(target)
-        # A session remembers a table's files, but another process may have published since.
-        self.spark.catalog.refreshTable(name)
-        return self.spark.table(name)
-
-    def targets(self, schema: str, catalog: str = "") -> list[Target]:
-        entries = [entry.table for entry in super().targets(schema, catalog)]
-        tables = {entry.removesuffix(OUTGOING) for entry in entries if not entry.endswith(INCOMING)}
-        return [Target(schema, table, catalog) for table in sorted(tables)]
+        # A session remembers a table's files, but another process may have appended since.
+        self.spark.catalog.refreshTable(self.name(target))
+        return super().read(target)
 
     def create_if_missing(
         self, schema: StructType, target: Target, partition_column: str | None = None
@@ -99,7 +102,7 @@ class ParquetWarehouse(Warehouse):
         This makes an overwrite safe to repeat even if its rows are computed from the table.
         """
         before, part = self._entry(target).describe(), _part_name(load_id)
-        if before is None or not self._folders.exists(f"{before.folder}/{part}"):
+        if before is None or not self._has_landed(before, part):
             staged = self.stage(rows, target)
             self.publish(self.combine(target, staged.schema, {part: staged.folder}))
 
@@ -118,23 +121,32 @@ class ParquetWarehouse(Warehouse):
             self.overwrite_once(rows, target, load_id)
             return
         _expect_layout(before, None)
-        if self._folders.exists(f"{before.folder}/{part}"):
+        if self._has_landed(before, part):
             return
+        if before.changes:
+            raise InvalidSpec(f"{target} has changes that could hide these rows; fold them first")
 
         schema = grown_schema(before.schema, rows.schema) if grow_schema else before.schema
-        after, pending = replace(before, schema=schema), f"{before.folder}/{PENDING}{uuid4().hex}"
-        self._write_files(fit_to(rows, after.schema), pending)
-        try:
-            if after != before:
-                self.publish(after)
-            self._folders.rename(pending, f"{before.folder}/{part}")
-        except Exception:
-            if after != before and self._folders.exists(pending):
-                self.publish(before)
-            self._remove_unpublished(pending)
-            raise
-        self._unpublished.discard(pending)
-        self.spark.catalog.refreshTable(self.name(target))
+        after = replace(before, schema=schema)
+        self._add_part(fit_to(rows, schema), before.folder, part, before, after)
+
+    def add_changes(self, changes: DataFrame, before: Version, key: str) -> Version:
+        """Lay a batch of changes, one per key, over the ``current`` version without rewriting it.
+
+        The changes have the table's columns and ``IS_DELETED``. See ``operators.deferred``.
+        """
+        layer = before.changes or Changes(key, self._new_folder(before.target))
+        if layer.key != key:
+            raise InvalidSpec(f"{before.target} has changes by {layer.key}; fold them first")
+        after = replace(before, changes=layer)
+        batch_no = len(self.parts(before.change_batches)) if before.changes else 0
+        rows = fit_to(changes.withColumn(BATCH_NO, F.lit(batch_no)), after.change_batches.schema)
+        self._add_part(rows, layer.folder, f"{LOAD}{batch_no}", before, after)
+        return after
+
+    def has_changes(self, target: Target) -> bool:
+        version = self._entry(target).describe()
+        return bool(version and version.changes)
 
     def stage(
         self, rows: DataFrame, target: Target, partition_column: str | None = None
@@ -145,7 +157,7 @@ class ParquetWarehouse(Warehouse):
         schema = stored_schema(rows.schema)
         if partition_column is None:
             return Version(target, schema, folder)
-        children = [name for name in self._folders.children(folder) if "=" in name]
+        children = [name for name in self.folders.children(folder) if "=" in name]
         partitions = {partition_value(name): f"{folder}/{name}" for name in children}
         fields = sorted(schema, key=lambda column: column.name == partition_column)
         return Version(target, StructType(fields), folder, partition_column, partitions)
@@ -154,15 +166,34 @@ class ParquetWarehouse(Warehouse):
         """Move staged folders, under the given names, into one new version without a rewrite."""
         folder = self._new_folder(target)
         self._unpublished.add(folder)
-        self._folders.make(folder)
+        self.folders.make(folder)
         for name, staged in parts.items():
             if not {staged, staged.rpartition("/")[0]} & self._unpublished:
                 raise ValueError(f"{staged} was not staged by this run")
-            self._folders.rename(staged, f"{folder}/{name}")
+            self.folders.rename(staged, f"{folder}/{name}")
         return Version(target, stored_schema(schema), folder)
 
+    def parts(self, version: Version) -> list[str]:
+        """The subfolders that loads have added to a version's own folder."""
+        return [name for name in self.folders.children(version.folder) if name.startswith(LOAD)]
+
+    def inherit_loads(self, staged: Version, before: Version) -> None:
+        """Record in a staged version that it holds every load which ``before`` holds."""
+        loads = local_frame(self.spark, zip(self.parts(before)), "part string")
+        if (earlier := self._earlier_loads(before)) is not None:
+            loads = loads.union(earlier)
+        loads.coalesce(1).write.parquet(f"{staged.folder}/{EARLIER_LOADS}")
+
+    def read_unchanged(self, version: Version) -> DataFrame:
+        """The rows of the published version as they are stored, without its changes."""
+        if version.partition_column:
+            return self._entry(version.target).read_main_table()
+        return self.read_version(version)
+
     def read_version(self, version: Version) -> DataFrame:
-        """The rows of an unpartitioned version, published or not."""
+        """The rows in the files of an unpartitioned version, published or not."""
+        if version.kept:
+            return version.rows_by_file(self.spark).drop(FILE_PATH, FILE_BYTES)
         reader = self.spark.read.schema(version.schema).option("recursiveFileLookup", "true")
         return reader.parquet(version.folder)
 
@@ -181,7 +212,8 @@ class ParquetWarehouse(Warehouse):
 
     def publish(self, *versions: Version) -> None:
         """Make the versions current. If one can't be, those before it are taken back."""
-        self._unpublished.difference_update(version.folder for version in versions)
+        for version in versions:
+            self._unpublished -= _folders_of(version)
         with ExitStack() as undo:
             for version in versions:
                 target, entry = version.target, self._entry(version.target)
@@ -189,12 +221,16 @@ class ParquetWarehouse(Warehouse):
                 before = entry.describe() if version is versions[-1] else self.current(target)
                 if before is None:
                     self.create_schema(target.schema, target.catalog)
+                    self.create_schema(target.schema + FILES_SUFFIX, target.catalog)
                 entry.point_at(version, before)
                 undo.callback(entry.point_at, before, version)
             undo.pop_all()
 
     def replace_partitions(self, staged: Version, values: Collection[str | None]) -> None:
-        """Give the named partitions the staged rows, or none, and keep the others, in one step."""
+        """Give the named partitions the staged rows, or none, and keep the others, in one step.
+
+        Unfolded changes end with this, so the staged rows must include their effect.
+        """
         self.publish(self._entry(staged.target).with_partitions(staged, skip=values))
 
     def add_partitions(self, version: Version) -> None:
@@ -209,18 +245,20 @@ class ParquetWarehouse(Warehouse):
         return entry.with_partitions(version) if version and version.partition_column else version
 
     def unused_folders(self, target: Target) -> list[str]:
-        """The target's superseded or abandoned folders.
+        """The target's superseded or abandoned folders, and the small files that were merged.
 
         The library leaves them in place. Expire them once no reader or load can be using them.
         """
         table_folder = self._table_folder(target)
-        if not self._folders.exists(table_folder):
+        if not self.folders.exists(table_folder):
             return []
         version = self.current(target)
-        in_use = {version.folder, *version.partitions.values()} if version else set()
+        in_use, merged = _folders_of(version) if version else set(), []
+        if version and version.kept:
+            merged = [file.path for file in version.files(self.spark).where("NOT counts").collect()]
 
         def unused_below(parent: str) -> Iterator[str]:
-            for name in self._folders.children(parent):
+            for name in self.folders.children(parent):
                 folder = f"{parent}/{name}"
                 if name.startswith(PENDING) or ("=" in name and folder not in in_use):
                     yield folder
@@ -228,7 +266,7 @@ class ParquetWarehouse(Warehouse):
                     is_used = any(used.startswith(folder) for used in in_use)
                     yield from unused_below(folder) if is_used else [folder]
 
-        return list(unused_below(table_folder))
+        return [*unused_below(table_folder), *sorted(merged)]
 
     def _entry(self, target: Target) -> CatalogEntry:
         stored_name = self._stored_schema_name(target.schema, target.catalog)
@@ -247,23 +285,62 @@ class ParquetWarehouse(Warehouse):
     def _new_folder(self, target: Target) -> str:
         return f"{self._table_folder(target)}/v-{uuid4().hex}"
 
+    def _earlier_loads(self, version: Version) -> DataFrame | None:
+        folder, reader = f"{version.folder}/{EARLIER_LOADS}", self.spark.read.schema("part string")
+        return reader.parquet(folder) if self.folders.exists(folder) else None
+
+    def _has_landed(self, version: Version, part: str) -> bool:
+        if self.folders.exists(f"{version.folder}/{part}"):
+            return True
+        earlier = self._earlier_loads(version)
+        return earlier is not None and not earlier.where(F.col("part") == part).isEmpty()
+
+    def _add_part(
+        self, rows: DataFrame, folder: str, part: str, before: Version, after: Version
+    ) -> None:
+        """Show rows as a new subfolder, once the table is the version that has room for them."""
+        pending = f"{folder}/{PENDING}{uuid4().hex}"
+        self._write_files(rows, pending)
+        try:
+            if after != before:
+                self.publish(after)
+            self.folders.rename(pending, f"{folder}/{part}")
+        except Exception:
+            if after != before and self.folders.exists(pending):
+                self.publish(before)
+            self._remove_unpublished(pending)
+            raise
+        self._unpublished.discard(pending)
+        self.spark.catalog.refreshTable(self.name(before.target))
+
     def _write_files(self, rows: DataFrame, folder: str, partition_by: str | None = None) -> None:
+        def write(rows: DataFrame, guards: tuple[Guard, ...]) -> None:
+            if guards:
+                guards[-1](rows, folder, partial(write, guards=guards[:-1]))
+            else:
+                rows.write.parquet(folder, partitionBy=partition_by)
+
         self._unpublished.add(folder)
         try:
-            rows.write.parquet(folder, partitionBy=partition_by)
+            write(rows, self._guards)
         except Exception:
             self._remove_unpublished(folder)
             raise
 
     def _remove_unpublished(self, folder: str) -> None:
         if folder in self._unpublished:
-            self._folders.remove(folder)
+            self.folders.remove(folder)
             self._unpublished.discard(folder)
 
 
 def _part_name(load_id: str) -> str:
     """The subfolder of a load's files, whose presence is the record that the load has landed."""
-    return f"load-{check_name(load_id)}"
+    return LOAD + check_name(load_id)
+
+
+def _folders_of(version: Version) -> set[str]:
+    changes = [version.changes.folder] if version.changes else []
+    return {version.folder, *version.partitions.values(), *version.kept, *changes}
 
 
 def _expect_layout(version: Version, partition_column: str | None) -> None:

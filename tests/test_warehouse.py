@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from itertools import groupby
 from pathlib import Path
 from uuid import uuid4
 
@@ -13,7 +14,7 @@ from tableferry import ParquetWarehouse, TableFormatWarehouse, Target
 from tableferry.errors import InvalidSpec, SchemaMismatch, TargetExists
 from tableferry.folders import Folders
 from tableferry.functions.frames import local_frame
-from tableferry.sinks.entries import CatalogEntry
+from tableferry.sinks.entries import FILES_SUFFIX, CatalogEntry
 from tests.helpers import TARGET, Killed, bag, breaking, fail_call
 
 OLD = [(1, "a"), (1, "a"), (2, None)]
@@ -181,11 +182,32 @@ def test_failed_growth_restores_the_schema(warehouse, old, new, monkeypatch):
     assert bag(warehouse.read(TARGET)) == bag(OLD)
 
 
-@pytest.mark.parametrize("rename_no", [1, 2])
+@pytest.mark.parametrize("partition_column", [None, "k"])
+def test_plain_sql_finds_a_whole_table_after_every_catalog_call(
+    spark, warehouse, old, new, monkeypatch, partition_column
+):
+    warehouse.overwrite(old, TARGET)
+    reader, run, seen = spark.newSession(), spark.sql, []
+
+    def run_and_look(statement: str):
+        result = run(statement)
+        seen.append(bag(reader.sql(f"SELECT * FROM {warehouse.name(TARGET)}")))
+        return result
+
+    monkeypatch.setattr(spark, "sql", run_and_look)
+    versions = [new.selectExpr("0.5 AS w", "k"), old.select("v", "k"), new.select("v", "k")]
+    for rows in versions:
+        warehouse.overwrite(rows, TARGET, partition_column)
+
+    assert [rows for rows, _ in groupby(seen)] == list(map(bag, [old, *versions]))
+    assert run(f"SHOW TABLES IN {warehouse.schema_name('sales' + FILES_SUFFIX)}").count() == 2
+
+
+@pytest.mark.parametrize("step", ["_drop_earlier_tables", "_register", "_define_view"])
 @pytest.mark.parametrize("error", [OSError("catalog is away"), Killed()])
-def test_broken_exchange_keeps_the_old_table(warehouse, old, new, monkeypatch, rename_no, error):
+def test_broken_exchange_keeps_the_old_table(warehouse, old, new, monkeypatch, step, error):
     warehouse.overwrite(old, TARGET)
-    fail_call(monkeypatch, CatalogEntry, "_rename", rename_no, error)
+    fail_call(monkeypatch, CatalogEntry, step, 1, error)
     with pytest.raises(type(error)):
         warehouse.overwrite(new.drop("v"), TARGET)
 
