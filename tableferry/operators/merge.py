@@ -1,17 +1,19 @@
 """Changing stored rows by key. Each operation publishes its whole result or nothing."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.functions.frames import newest_rows, union_all
+from tableferry.functions.frames import newest_rows
 from tableferry.functions.joins import KeySet
 from tableferry.functions.names import column
+from tableferry.operators.deferred import Folding, defer_changes, fold_changes, rewrite
 from tableferry.plans.specs import Target
 from tableferry.sinks import ByMonth, ParquetWarehouse, Warehouse
-from tableferry.sinks.months import partition_values
 from tableferry.sinks.schemas import fit_to
+from tableferry.sinks.version import IS_DELETED
 
 # Among a key's rows of equal revision, the one with the highest rank survives.
 YIELDING, STORED, DELETING, WINNING = range(4)
@@ -40,6 +42,7 @@ def upsert(
     layout: ByMonth | None = None,
     revision: str | None = None,
     wins_ties: str | None = None,
+    folding: Folding | None = None,
 ) -> None:
     """Insert the rows of new keys and replace the stored rows of known ones, whole.
 
@@ -48,14 +51,15 @@ def upsert(
     ``wins_ties``, which is not stored, is true.
 
     With a ``layout`` only the months that hold or get a changed key are rewritten. They are found
-    from the stored keys alone, and the other months keep their files.
+    from the stored keys alone, and the other months keep their files. With ``folding`` even those
+    are rewritten only when enough changes have come together; see ``operators.deferred``.
     """
     create_for_upserts(warehouse, target, changes, layout, wins_ties)
     wins = column(wins_ties) if wins_ties else F.lit(revision is None)
     ranked = changes.withColumn("_rank", F.when(wins, WINNING).otherwise(YIELDING))
     if wins_ties:
         ranked = ranked.drop(wins_ties)
-    _merge(warehouse, target, ranked, key, layout, revision)
+    _merge(warehouse, target, ranked, key, layout, folding, revision)
 
 
 def replace_keys(
@@ -65,12 +69,14 @@ def replace_keys(
     rows: DataFrame,
     key: str,
     layout: ByMonth | None = None,
+    folding: Folding | None = None,
 ) -> None:
     """Like ``upsert``, but those of the one-column ``keys`` that have no row are deleted."""
     create_for_upserts(warehouse, target, rows, layout)
     deletions = keys.toDF(key).withColumn("_rank", F.lit(DELETING))
     ranked = rows.withColumn("_rank", F.lit(WINNING))
-    _merge(warehouse, target, ranked.unionByName(deletions, allowMissingColumns=True), key, layout)
+    ranked = ranked.unionByName(deletions, allowMissingColumns=True)
+    _merge(warehouse, target, ranked, key, layout, folding)
 
 
 def _merge(
@@ -79,40 +85,33 @@ def _merge(
     ranked: DataFrame,
     key: str,
     layout: ByMonth | None,
+    folding: Folding | None,
     revision: str | None = None,
 ) -> None:
+    if folding is None:
+        fold_changes(warehouse, target)
     stored = warehouse.read(target).withColumn("_rank", F.lit(STORED))
     columns = (stored.drop(layout.name) if layout else stored).schema
-    with warehouse.working_copy(fit_to(ranked, columns), target) as batch:
-        changed = KeySet(batch.select(column(key)))
-        if changed.has_nulls:
+    with ExitStack() as work:
+        batch, order = fit_to(ranked, columns), [revision, "_rank"] if revision else ["_rank"]
+        if revision:
+            batch = work.enter_context(warehouse.working_copy(batch, target))
+            # Of the stored rows, only key and revision are read to tell which changes lose.
+            rivals = stored.select(*map(column, [key, *order]))
+            rivals = KeySet(batch.select(column(key))).narrow(rivals, key)
+            batch = batch.unionByName(rivals, allowMissingColumns=True)
+        winners = newest_rows(batch, [key], order).where(F.col("_rank") != STORED)
+        changes = winners.withColumn(IS_DELETED, F.col("_rank") == DELETING).drop("_rank")
+        changes = layout.add_to(changes) if layout else changes
+        changes = work.enter_context(warehouse.working_copy(changes, target))
+
+        n_changes, n_keys = changes.agg(F.count("*"), F.count(column(key))).collect()[0]
+        if n_keys < n_changes:
             raise ValueError(f"a change has no {key}, so it can't be matched")
-        if changed.is_empty:
-            return
-        if layout is None:
-            warehouse.overwrite(_winners(stored, batch, changed, key, revision), target)
-            return
-        arriving = layout.add_to(batch.where(F.col("_rank") != DELETING))
-        leaving = changed.keep(stored, key, is_unique=True)
-        both = union_all(rows.select(column(layout.name)) for rows in (arriving, leaving))
-        months = [month for (month,) in both.distinct().collect()]
-        touched = stored.where(layout.is_among(months)).drop(layout.name)
-        rows = layout.gathered(_winners(touched, batch, changed, key, revision))
-        staged = warehouse.stage(rows, target, layout.name)
-        warehouse.replace_partitions(staged, partition_values(months))
-
-
-def _winners(
-    stored: DataFrame, batch: DataFrame, changed: KeySet, key: str, revision: str | None
-) -> DataFrame:
-    """Each key's surviving row. Beside a small batch, unchanged rows pass without a shuffle."""
-    order = [revision, "_rank"] if revision else ["_rank"]
-    if changed.is_small:
-        rivals = changed.keep(stored, key).unionByName(batch) if revision else batch
-        rows = changed.drop(stored, key).unionByName(newest_rows(rivals, [key], order))
-    else:
-        rows = newest_rows(stored.unionByName(batch), [key], order)
-    return rows.where(F.col("_rank") != DELETING).drop("_rank")
+        if n_changes and folding:
+            defer_changes(warehouse, target, changes, key, folding)
+        elif n_changes:
+            rewrite(warehouse, warehouse.current(target), changes, key)
 
 
 def mirror_with_soft_deletes(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tableferry.functions.frames import labelled, local_frame
 from tableferry.functions.names import column
 from tableferry.functions.rows import checksum, row_digest
+from tableferry.operators.deferred import fold_changes
 from tableferry.operators.load import open_table, read_table
 from tableferry.plans.specs import LoadSpec, Target
 from tableferry.sinks import ByMonth, ParquetWarehouse
@@ -30,6 +31,7 @@ def repair_months(
     table = open_table(source, spec)
     current = read_table(table, spec)
     warehouse.create_if_missing(layout.add_to(current).schema, spec.target, layout.name)
+    fold_changes(warehouse, spec.target)
     stored = warehouse.read(spec.target).drop(layout.name)
     sides = labelled(fit_to(current, stored.schema), _side="source").unionByName(
         labelled(stored, _side="target")
@@ -87,6 +89,7 @@ def backfill_months(
     table = open_table(source, spec)
     schema = layout.add_to(read_table(table, spec, ranges=[])).schema
     warehouse.create_if_missing(schema, spec.target, layout.name)
+    fold_changes(warehouse, spec.target)
     stored = warehouse.current(spec.target)
     committed = set(map(month_from, stored.partitions))
 

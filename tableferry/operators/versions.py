@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tableferry.errors import UnknownVersion
-from tableferry.folders import Folders
 from tableferry.functions.frames import local_frame, union_all
+from tableferry.operators.deferred import fold_changes
 from tableferry.operators.load import TABLES_IN_FLIGHT, load_tables
 from tableferry.plans.specs import LoadResult, LoadSpec, Target
 from tableferry.session import run_concurrently
@@ -57,12 +57,13 @@ class VersionLog:
     """The versions of a warehouse's tables, counted from 1. It expects one writer at a time.
 
     Nothing is held in memory between calls, so any later run can read or restore a version for as
-    long as its files have not been expired.
+    long as its files have not been expired. Deferred changes are folded in before a version is
+    recorded.
     """
 
     def __init__(self, warehouse: ParquetWarehouse, log: Target = VERSION_LOG):
         self._warehouse, self._log = warehouse, log
-        self._folders = Folders(warehouse.spark, warehouse.root)
+        self._folders = warehouse.folders
 
     def refresh(
         self, source: Source, specs: Sequence[LoadSpec], concurrency: int = TABLES_IN_FLIGHT
@@ -120,10 +121,14 @@ class VersionLog:
 
     def _with_current(self, entries: list[_Entry], targets: Iterable[Target]) -> list[_Entry]:
         last = {entry.target: entry.content for entry in entries}
-        current = run_concurrently(self._warehouse.spark, self._warehouse.current, set(targets))
+        current = run_concurrently(self._warehouse.spark, self._folded, set(targets))
         described = [self._describe(version, entries) for version in current if version]
         return entries + [entry for entry in described if entry.content != last.get(entry.target)]
 
+    def _folded(self, target: Target) -> Version | None:
+        fold_changes(self._warehouse, target)
+        return self._warehouse.current(target)
+
     def _describe(self, version: Version, entries: list[_Entry]) -> _Entry:
         """The entry that would record a version next."""
         name, paths = _name(version.target), self._paths(version)
@@ -143,6 +148,9 @@ class VersionLog:
     def _paths(self, version: Version) -> list[str]:
         if version.partition_column:
             return sorted(version.partitions.values())
+        if version.kept:
+            files = version.files(self._warehouse.spark).where("counts")
+            return sorted(file.path for file in files.collect())
         names = self._folders.children(version.folder)
         return [f"{version.folder}/{name}" for name in names if not name.startswith(("_", "."))]
 

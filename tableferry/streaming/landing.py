@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tableferry.functions.frames import newest_rows
 from tableferry.functions.joins import KeySet
 from tableferry.functions.names import column
+from tableferry.operators.deferred import Folding
 from tableferry.operators.merge import create_for_upserts, upsert
 from tableferry.plans.specs import Target
 from tableferry.sinks import ByMonth, ParquetWarehouse
@@ -64,15 +65,17 @@ def upsert_stream(
     revision: str,
     wins_ties: str | None = None,
     layout: ByMonth | None = None,
+    folding: Folding | None = Folding(),
 ) -> DataStreamWriter:
     """Keep each key's highest revision, in whatever order and however often versions arrive.
 
     ``wins_ties`` names a boolean column, not stored, that marks rows which also replace a row
-    of the same revision. With a ``layout`` a batch rewrites only the months that it touches.
+    of the same revision. A batch writes only its winning rows, until ``folding`` finds a rewrite
+    due. With a ``layout`` that covers only the touched months.
     """
     create_for_upserts(warehouse, target, stream, layout, wins_ties)
 
     def land(batch: DataFrame, load_id: str) -> None:
-        upsert(warehouse, target, batch, key, layout, revision, wins_ties)
+        upsert(warehouse, target, batch, key, layout, revision, wins_ties, folding)
 
     return for_each_batch(stream, land, checkpoint)

@@ -8,6 +8,7 @@ from tableferry.functions.frames import newest_rows
 from tableferry.functions.joins import KeySet
 from tableferry.functions.names import column
 from tableferry.operators.change_log import LogColumns
+from tableferry.operators.deferred import Folding
 from tableferry.operators.merge import replace_keys
 from tableferry.plans.specs import Target
 from tableferry.sinks import ByMonth, ParquetWarehouse
@@ -22,13 +23,15 @@ def replicate_stream(
     key: str,
     columns: LogColumns = LogColumns(),
     layout: ByMonth | None = None,
+    folding: Folding | None = Folding(),
 ) -> DataStreamWriter:
     """Apply a log of whole-row changes, in whatever order and however often they arrive.
 
     For each key, the change that takes effect last decides: ``delete`` removes the row, and any
-    other operation inserts or replaces it. Deleted rows really leave the target.
-    What keeps a late change from reviving them is the table ``ledger_of(target)``, which gains the
-    key and position of every applied change. With a ``layout`` only touched months are rewritten.
+    other operation inserts or replaces it. No reader sees a deleted row. What keeps a late change
+    from reviving it is the table ``ledger_of(target)``, which gains the key and position of every
+    applied change. A batch writes only its own rows, until ``folding`` finds a rewrite due. With a
+    ``layout`` that covers only the touched months.
 
     A batch changes the target first and the ledger second. A replay after a stop in between finds
     the same changes new and applies them to the same effect.
@@ -45,8 +48,8 @@ def replicate_stream(
         deciding = newest_rows(pooled, [key], [*columns.order, "_applied"])
         deciding = deciding.where(~F.col("_applied")).drop("_applied")
         with warehouse.working_copy(deciding, target) as changes:
-            rows = columns.rows_left_by(changes)
-            replace_keys(warehouse, target, changes.select(column(key)), rows, key, layout)
+            keys, rows = changes.select(column(key)), columns.rows_left_by(changes)
+            replace_keys(warehouse, target, keys, rows, key, layout, folding)
             warehouse.append(changes.select(*position), ledger, load_id)
 
     return for_each_batch(stream, land, checkpoint)
