@@ -4,11 +4,15 @@ import math
 import re
 from dataclasses import replace
 
+from pyspark.sql import DataFrame
+
 from tableferry.plans.ranges import is_splittable
 from tableferry.plans.specs import LoadSpec, Target
 from tableferry.session import run_concurrently
 from tableferry.sources import Source
 
+ROWS_PER_PROFILING_RANGE = 1_000_000
+
 
 def discover_specs(
     source: Source,
@@ -39,3 +43,17 @@ def discover_specs(
         return replace(spec, partition_column=key, num_partitions=ranges)
 
     return run_concurrently(source.spark, plan, source.table_names(source_schema), concurrency)
+
+
+def read_schema(source: Source, schema: str, concurrency: int = 5) -> dict[str, DataFrame]:
+    """Every table of a schema by its name, each split as ``discover_specs`` would load it."""
+
+    def read(spec: LoadSpec) -> DataFrame:
+        table = source.open(spec.source_schema, spec.source_table)
+        if not spec.is_split:
+            return table.read()
+        return table.read(table.equal_ranges(spec.partition_column, spec.num_partitions))
+
+    specs = discover_specs(source, schema, "any", ROWS_PER_PROFILING_RANGE, concurrency=concurrency)
+    tables = run_concurrently(source.spark, read, specs, concurrency)
+    return {spec.source_table: rows for spec, rows in zip(specs, tables)}
