@@ -12,6 +12,7 @@ from tableferry.jobs.shop import (
     HEADER_SIDES_SQL,
     HEADERS,
     INTENDED_KEYS,
+    LINE_KEY,
     LINES,
     MODEL_DESCRIPTIONS,
     OLD_COPY,
@@ -23,6 +24,7 @@ from tableferry.jobs.shop import (
     Shop,
 )
 from tableferry.operators.audit import mismatched_totals, orphans, repeated_keys
+from tableferry.operators.drift import WIDTHS, locate_drift
 from tableferry.operators.load import load_tables
 from tableferry.operators.profile import profile_columns
 from tableferry.operators.reconcile import (
@@ -114,6 +116,27 @@ ORDER_CHANGES_SQL = f"""
 """
 
 
+def locate_drift_by_key_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Narrow down, from wide ranges of ids to single lines, where the old copy of them is wrong."""
+    shop = Shop(spark, folder)
+    return locate_drift(shop.source, LINES, shop.old_lines, LINE_KEY)
+
+
+DRIFTED_LINE_RANGES_SQL = f"""
+    WITH source AS (SELECT * EXCLUDE rowguid FROM src_sales_order_detail), drifted AS (
+        (FROM source EXCEPT FROM old_sales_order_detail)
+        UNION (FROM old_sales_order_detail EXCEPT FROM source)
+    ), ids AS (
+        SELECT sales_order_detail_id AS id, true AS in_source FROM source
+        UNION ALL SELECT sales_order_detail_id, false FROM old_sales_order_detail
+    )
+    SELECT range_width, id >> log2(range_width)::INTEGER AS range_no,
+           count(*) FILTER (in_source) AS source_rows, count(*) FILTER (NOT in_source) AS copy_rows
+    FROM ids, unnest({[*WIDTHS, 1]}::BIGINT[]) widths(range_width)
+    GROUP BY 1, 2 HAVING bool_or(id IN (SELECT sales_order_detail_id FROM drifted))
+"""
+
+
 def schema_drift_report(spark: SparkSession, folder: str) -> DataFrame:
     """Show which header columns an overwrite would add, drop or retype, and the values at stake."""
     shop = Shop(spark, folder)
