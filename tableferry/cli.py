@@ -1,20 +1,29 @@
-"""The command line: set up, look at a source, load tables, count them and undo a load."""
+"""The command line: set up, look at a source, load tables, tend them and undo a load."""
 
 import argparse
 import json
 import os
 from collections.abc import Callable, Sequence
+from dataclasses import asdict, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tableferry.errors import InvalidSpec
 from tableferry.functions.frames import local_frame
+from tableferry.operators.compaction import MERGED_BYTES, SMALL_BYTES, compact_files
+from tableferry.operators.deferred import fold_changes
+from tableferry.operators.limits import Limits, load_within_limits
 from tableferry.operators.load import TABLES_IN_FLIGHT, load_table, run_manifest
 from tableferry.operators.setup import SETUP_COMPLETE, set_up
 from tableferry.operators.versions import VersionLog
+from tableferry.plans.keys import discover_keys
 from tableferry.plans.manifest import FIELDS, check_manifest
+from tableferry.plans.references import rank_references
 from tableferry.plans.specs import FAILED, LoadSpec, Target
-from tableferry.sinks import ParquetWarehouse, TableFormatWarehouse, Warehouse
+from tableferry.sinks import ParquetWarehouse, TableFormatWarehouse, Verifier, Warehouse
 from tableferry.sources import FileSource, JdbcSource, Source
+from tableferry.sources.files import MAX_RANGES
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -61,6 +70,17 @@ def _preview(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _keys(spark: SparkSession, options: argparse.Namespace) -> int:
+    _print(discover_keys(_source(spark, options), options.source_schema))
+    return 0
+
+
+def _references(spark: SparkSession, options: argparse.Namespace) -> int:
+    ranked = rank_references(_source(spark, options), options.source_schema)
+    _print(ranked.orderBy("child_table", "child_column", "choice_no"))
+    return 0
+
+
 def _check(spark: SparkSession, options: argparse.Namespace) -> int:
     checked = check_manifest(read_manifest(spark, options.manifest), _source(spark, options))
     report = _print(checked.select("spec_id", "target", "read_plan", "problem").orderBy("spec_id"))
@@ -69,6 +89,9 @@ def _check(spark: SparkSession, options: argparse.Namespace) -> int:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> int:
     spec = LoadSpec.from_parameters(**{name: getattr(options, name) for name in FIELDS})
+    if options.sampled and spec.is_split:
+        key = tuple(name.strip() for name in spec.partition_column.split(","))
+        spec = replace(spec, partition_column=None, sampled_key=key)
     result = load_table(_source(spark, options), _warehouse(spark, options), spec)
     print(result.to_json())
     return int(options.strict and result.failed)
@@ -77,7 +100,8 @@ def _load(spark: SparkSession, options: argparse.Namespace) -> int:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> int:
     source, warehouse = _source(spark, options), _warehouse(spark, options)
     manifest = read_manifest(spark, options.manifest)
-    report = _print(run_manifest(source, warehouse, manifest, options.concurrency))
+    load = partial(load_within_limits, limits=Limits(options.connections, options.deadline))
+    report = _print(run_manifest(source, warehouse, manifest, options.concurrency, load))
     return int(options.strict and any(result["status"] == FAILED for result in report))
 
 
@@ -94,6 +118,23 @@ def _unused(spark: SparkSession, options: argparse.Namespace) -> int:
     return 0
 
 
+def _compact(spark: SparkSession, options: argparse.Namespace) -> int:
+    warehouse = ParquetWarehouse(spark, options.root).guarded(Verifier())
+    for target in map(Target.parse, options.targets):
+        done = compact_files(warehouse, target, options.small_bytes, options.merged_bytes)
+        print(json.dumps({"target": str(target), **asdict(done)}))
+    return 0
+
+
+def _fold(spark: SparkSession, options: argparse.Namespace) -> int:
+    warehouse = ParquetWarehouse(spark, options.root)
+    targets = list(map(Target.parse, options.targets))
+    for target in targets:
+        fold_changes(warehouse, target)
+    _print(warehouse.row_counts(targets))
+    return 0
+
+
 def _versions(spark: SparkSession, options: argparse.Namespace) -> int:
     log = VersionLog(ParquetWarehouse(spark, options.root))
     targets = list(map(Target.parse, options.targets))
@@ -122,7 +163,7 @@ def _print(report: DataFrame) -> list[dict]:
 def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
     if options.extract:
         schema, _, folder = options.extract.partition("=")
-        return FileSource(spark, folder, {schema: "*"})
+        return FileSource(spark, folder, {schema: "*"}, 1 if options.single_pass else MAX_RANGES)
     password = os.environ[options.password_variable] if options.password_variable else None
     return JdbcSource(
         spark,
@@ -136,7 +177,10 @@ def _source(spark: SparkSession, options: argparse.Namespace) -> Source:
 
 def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
     if options.root:
-        return ParquetWarehouse(spark, options.root)
+        warehouse = ParquetWarehouse(spark, options.root)
+        return warehouse.guarded(Verifier()) if options.verify else warehouse
+    if options.verify:
+        raise InvalidSpec("--verify needs --root, where files can be checked before readers see them")
     return TableFormatWarehouse(spark, options.table_format)
 
 
@@ -149,11 +193,13 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--password-variable", help="environment variable that holds the password")
     source.add_argument("--driver", help="JDBC driver class, if the URL doesn't select it")
     source.add_argument("--max-connections", type=int, help="per table")
+    source.add_argument("--single-pass", action="store_true", help="read an extract without ranges")
 
     warehouse = argparse.ArgumentParser(add_help=False)
     storage = warehouse.add_mutually_exclusive_group(required=True)
     storage.add_argument("--root", help="shared folder for Parquet tables")
     storage.add_argument("--table-format", help="a transactional format instead, such as delta")
+    warehouse.add_argument("--verify", action="store_true", help="check files before publishing")
 
     loading = argparse.ArgumentParser(add_help=False, parents=[source, warehouse])
     loading.add_argument("--strict", action="store_true", help="exit with 1 if a load fails")
@@ -171,8 +217,11 @@ def _parser() -> argparse.ArgumentParser:
     setup.add_argument("--target-catalog", default="")
     setup.add_argument("--target-schema", action="append", required=True, help="may be repeated")
 
-    tables = command("tables", _tables, "list the tables of a source schema", source)
-    tables.add_argument("--source-schema", required=True)
+    schema = argparse.ArgumentParser(add_help=False, parents=[source])
+    schema.add_argument("--source-schema", required=True)
+    command("tables", _tables, "list the tables of a source schema", schema)
+    command("keys", _keys, "find the columns that identify each table's rows", schema)
+    command("references", _references, "find which id columns point to which keys", schema)
 
     preview = command("preview", _preview, "show a few rows of a source table", source)
     preview.add_argument("--source-schema", required=True)
@@ -184,10 +233,15 @@ def _parser() -> argparse.ArgumentParser:
     load = command("load", _load, "load one table", loading)
     for name in FIELDS:
         load.add_argument(f"--{name.replace('_', '-')}", default="")
+    load.add_argument(
+        "--sampled", action="store_true", help="cut at quantiles: of text, or of columns a,b"
+    )
 
     refresh = command("refresh", _refresh, "load every table of a manifest", loading)
     refresh.add_argument("manifest")
     refresh.add_argument("--concurrency", type=int, default=TABLES_IN_FLIGHT)
+    refresh.add_argument("--connections", type=int, help="for all tables together")
+    refresh.add_argument("--deadline", type=float, help="seconds after which a load is cancelled")
 
     command("count", _count, "count loaded tables", warehouse).add_argument("targets", nargs="+")
 
@@ -197,6 +251,14 @@ def _parser() -> argparse.ArgumentParser:
     unused = command("unused", _unused, "list the superseded folders of Parquet tables", stored)
     unused.add_argument("targets", nargs="+")
 
+    compact = command("compact", _compact, "merge the small files of Parquet tables", stored)
+    compact.add_argument("targets", nargs="+")
+    compact.add_argument("--small-bytes", type=int, default=SMALL_BYTES)
+    compact.add_argument("--merged-bytes", type=int, default=MERGED_BYTES)
+
+    fold = command("fold", _fold, "write the changes that streams deferred into tables", stored)
+    fold.add_argument("targets", nargs="+")
+
     versions = command("versions", _versions, "record the current versions and list all", stored)
     versions.add_argument("targets", nargs="+")
 

@@ -19,11 +19,14 @@ from tableferry.jobs.shop import (
     Shop,
 )
 from tableferry.operators.balanced import load_balanced, load_spread
-from tableferry.operators.load import load_from_parameters, load_query
+from tableferry.operators.load import load_from_parameters, load_query, read_source
 from tableferry.operators.quarantine import REASON, NotAmong, load_or_quarantine
-from tableferry.plans.specs import LoadResult, Target
+from tableferry.operators.subset import load_by_keys
+from tableferry.operators.traced import load_traced
+from tableferry.plans.specs import LoadResult, LoadSpec, Target
 
 STALE_BOUNDS_SINCE = date(2025, 1, 1)
+REJECTED_OR_CANCELLED = "order_status IN (4, 6)"
 
 
 def load_table_in_ranges(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,6 +88,26 @@ def load_split_on_decimal(spark: SparkSession, folder: str) -> DataFrame:
 ALL_PRODUCTS_SQL = "SELECT * FROM src_product"
 
 
+def load_split_on_text_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the order lines in 16 balanced ranges of their GUID, and tell which read brought each."""
+    shop, by_guid = Shop(spark, folder), _lines_by_sample("rowguid")
+    return load_traced(shop.source, shop.warehouse, by_guid).select(LINE_KEY, "rowguid", "read_no")
+
+
+def load_split_on_compound_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the order lines in ranges of product and line id, as an index on both would hold them.
+
+    A cut can fall among the lines of the best seller. Returns what each read delivered.
+    """
+    shop, by_product = Shop(spark, folder), _lines_by_sample("product_id", LINE_KEY)
+    reads = load_traced(shop.source, shop.warehouse, by_product).groupBy("read_no")
+    return reads.agg(
+        F.min("product_id").alias("first_product_id"),
+        F.max("product_id").alias("last_product_id"),
+        F.count("*").alias("row_count"),
+    )
+
+
 def load_with_stale_bounds(spark: SparkSession, folder: str) -> DataFrame:
     """Load the order headers with bounds from the old copy, and count the rows on each side.
 
@@ -152,6 +175,25 @@ COURIER_ORDERS_SQL = """
     FROM src_sales_order_header WHERE ship_method = 'Courier'
 """
 
+
+def load_lines_of_chosen_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Land the lines of all rejected and cancelled orders, and return them.
+
+    Those orders grow with the shop, so they always travel as a Bloom filter and never as a list.
+    """
+    shop, spec = Shop(spark, folder), replace(LINES, target=Target("sales", "lost_order_detail"))
+    chosen = replace(HEADERS, columns=(ORDER_KEY,), where=REJECTED_OR_CANCELLED)
+    orders = read_source(shop.source, chosen)
+    result = load_by_keys(shop.source, shop.warehouse, spec, ORDER_KEY, orders, broadcast_bytes=0)
+    result.raise_if_failed()
+    return shop.warehouse.read(spec.target)
+
+
+LINES_OF_LOST_ORDERS_SQL = f"""
+    SELECT * FROM src_sales_order_detail WHERE sales_order_id
+    IN (SELECT sales_order_id FROM src_sales_order_header WHERE {REJECTED_OR_CANCELLED})
+"""
+
 # Lines are summed per order and product before the join, so a huge order joins as few rows.
 PRODUCT_MONTH_QUERY = """
     SELECT line.product_id,
@@ -218,6 +260,10 @@ LINE_DESTINATIONS_SQL = """
 """
 
 
+def _lines_by_sample(*key: str) -> LoadSpec:
+    return replace(LINES, partition_column=None, sampled_key=key)
+
+
 def _run_task(shop: Shop, **parameters: str) -> DataFrame:
     """Load as a scheduler would, and read back the table that the JSON result names."""
     output = load_from_parameters(shop.source, shop.warehouse, **parameters)

@@ -10,6 +10,7 @@ from tableferry.jobs import (
     refresh,
     shop,
     single_loads,
+    structure,
     write_modes,
 )
 from tests.helpers import assert_matches_sql, bag, sql_rows
@@ -30,6 +31,7 @@ JOBS_WITH_SQL = [
     (single_loads.load_split_on_decimal, single_loads.ALL_PRODUCTS_SQL),
     (single_loads.load_with_stale_bounds, single_loads.ROWS_AROUND_BOUNDS_SQL),
     (single_loads.load_filtered_columns, single_loads.COURIER_ORDERS_SQL),
+    (single_loads.load_lines_of_chosen_orders, single_loads.LINES_OF_LOST_ORDERS_SQL),
     (single_loads.load_source_query, single_loads.SALES_BY_PRODUCT_MONTH_SQL),
     (single_loads.load_with_quarantine, single_loads.LINE_DESTINATIONS_SQL),
     (write_modes.overwrite_with_new_schema, write_modes.ALL_HEADERS_SQL),
@@ -52,6 +54,7 @@ JOBS_WITH_SQL = [
     (audits.reconcile_counts_and_freshness, audits.SOURCE_AND_TARGET_EXTENTS_SQL),
     (audits.reconcile_content_by_month, audits.MONTH_DIFFERENCES_SQL),
     (audits.diff_copy_against_source, audits.ORDER_CHANGES_SQL),
+    (audits.locate_drift_by_key_range, audits.DRIFTED_LINE_RANGES_SQL),
     (audits.schema_drift_report, audits.HEADER_COLUMN_DRIFT_SQL),
     (audits.audit_repeated_keys, audits.KEY_REPEATS_SQL),
     (audits.audit_orphans_after_load, audits.ORPHAN_COUNTS_SQL),
@@ -63,6 +66,7 @@ JOBS_WITH_SQL = [
     (planning.find_hot_split_keys, planning.HOT_KEYS_SQL),
     (planning.bisect_ranges_to_size, planning.BISECTED_RANGES_SQL),
     (planning.size_source_tables, planning.TABLE_SIZES_SQL),
+    (structure.discover_references, structure.RANKED_REFERENCES_SQL),
 ]
 
 
