@@ -1,6 +1,7 @@
 """Finding benchmark passages in training text by spaced seeds, with built-in functions only."""
 
 import re
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from itertools import combinations
@@ -9,12 +10,15 @@ from operator import add
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tableferry.functions import bloom
+from tableferry.functions.frames import union_all
 from tableferry.functions.names import column
 from tableferry.llm.frames import checkpointed, without_ids
+from tableferry.llm.salting import salted_join
 
 TOKEN = r"[\p{L}\p{M}\p{N}]+"
-BROADCAST_BYTES = 64 * 1024 * 1024
-PROBE_ENTRY_BYTES = 80
+# The corpus has far more seeds than hits, so the filter gets twice the usual room.
+FILTER_ROOM = 2
 
 
 def _ones(mask: str) -> list[int]:
@@ -47,13 +51,39 @@ class SpacedSeeds:
                 raise ValueError(f"the masks miss a window with substitutions at {changed}")
 
 
+# An item is searched with the first of these whose window it fills.
+DEFAULT_SEEDS = (
+    SpacedSeeds(),
+    SpacedSeeds(("1110111",), window=10, substitutions=1),
+    SpacedSeeds(("11011",), window=7, substitutions=1),
+    *(SpacedSeeds(("1" * size,), window=size, substitutions=0) for size in (4, 3, 2, 1)),
+)
+
+
+@dataclass(frozen=True)
+class Search:
+    """How items are searched for.
+
+    An item that is shorter than the longest window must occur whole, with as many substitutions as
+    its ``seeds`` allow. One of fewer than ``min_tokens`` is taken to be no evidence. The benchmark
+    reaches the corpus as a Bloom filter of at most ``filter_bytes``, which changes no result.
+    """
+
+    seeds: Sequence[SpacedSeeds] = DEFAULT_SEEDS
+    min_tokens: int = 4
+    filter_bytes: int = bloom.MAX_BYTES
+
+    @property
+    def window(self) -> int:
+        return max(seeds.window for seeds in self.seeds)
+
+
 def find_overlaps(
     docs: DataFrame,
     benchmark: DataFrame,
-    seeds: SpacedSeeds = SpacedSeeds(),
+    search: Search = Search(),
     id_column: str = "doc_id",
     text: str = "text",
-    broadcast_bytes: int = BROADCAST_BYTES,
 ) -> DataFrame:
     """One row for each document and each benchmark item (``item_id``, ``text``) that overlap.
 
@@ -62,40 +92,33 @@ def find_overlaps(
     are lower-cased runs of letters and digits, compared by 64-bit hashes, so case, punctuation
     and line breaks hide nothing.
 
-    A benchmark whose seeds fit into ``broadcast_bytes`` is broadcast, and the corpus is searched
-    where it lies. With a larger one the seeds of both sides are shuffled.
+    The corpus is read once, and only the seeds that pass the filter are shuffled, each with the
+    few tokens around it. So a text may be of any length. A frequent seed is spread over many tasks.
 
-    An item shorter than the window must occur whole and unchanged, and one shorter than every
-    mask is too short to be evidence. Null and empty texts overlap nothing. Rows with the same
-    id, even null, count as one document or item. An empty table on either side gives no row, and
-    other columns are ignored.
+    Null and empty texts overlap nothing. Rows with the same id, even null, count as one document
+    or item. An empty table on either side gives no row, and other columns are ignored.
     """
-    probes = checkpointed(_probes(benchmark, seeds))
-    corpus = docs.select(column(id_column).alias("doc_id"), _tokens(column(text)).alias("tokens"))
-    seeded = _with_seeds(corpus, seeds)
-    if probes.count() * (PROBE_ENTRY_BYTES + 16 * seeds.window) <= broadcast_bytes:
-        hits = seeded.join(F.broadcast(probes), "seed")
-    else:
-        hits = seeded.drop("tokens").join(probes, "seed").withColumnRenamed("doc_id", "hit_id")
-        hits = hits.join(corpus, F.col("hit_id").eqNullSafe(F.col("doc_id")))
-
-    return (
-        _verified_windows(hits, seeds)
-        .groupBy("doc_id", "item_id")
-        .agg(
-            F.min("start").alias("first_token"),
-            F.max(F.col("start") + F.col("width")).alias("end_token"),
-            F.min("substitutions").alias("substitutions"),
-        )
-    )
+    probes = checkpointed(_probes(benchmark, search))
+    windows = _matching_windows(docs, probes, search, id_column, text)
+    passages = _enclosed(windows, "passage")
+    items = probes.select("passage", "item_id").distinct()
+    return _enclosed(_spread_join(passages, items, "passage", ["doc_id"]), "item_id")
 
 
 def drop_contaminated(
-    docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", **options
+    docs: DataFrame,
+    benchmark: DataFrame,
+    search: Search = Search(),
+    id_column: str = "doc_id",
+    text: str = "text",
 ) -> DataFrame:
-    """The documents for which ``find_overlaps`` finds nothing, with their columns unchanged."""
-    overlaps = find_overlaps(docs, benchmark, id_column=id_column, **options)
-    return without_ids(docs, id_column, overlaps.select("doc_id").distinct())
+    """The documents for which ``find_overlaps`` finds nothing, with their columns unchanged.
+
+    A passage that many items share is compared once, and never expanded into those items.
+    """
+    probes = checkpointed(_probes(benchmark, search))
+    windows = _matching_windows(docs, probes, search, id_column, text)
+    return without_ids(docs, id_column, windows.select("doc_id").distinct())
 
 
 def _tokens(text: Column) -> Column:
@@ -103,7 +126,7 @@ def _tokens(text: Column) -> Column:
     return F.transform(tokens, lambda token: F.xxhash64(token))
 
 
-def _with_seeds(tokenized: DataFrame, seeds: SpacedSeeds) -> DataFrame:
+def _with_seeds(tokenized: DataFrame, masks: Collection[str]) -> DataFrame:
     """A row for each ``position`` and mask that fits there, with the hash ``seed``.
 
     Generated code hands the token array from one step to the next without copying it.
@@ -112,44 +135,89 @@ def _with_seeds(tokenized: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     hashes = [
         F.when(
             position + len(mask) <= F.size(tokens),
-            F.xxhash64(F.lit(number), *(F.get(tokens, position + at) for at in _ones(mask))),
+            F.xxhash64(F.lit(int(mask, 2)), *(F.get(tokens, position + at) for at in _ones(mask))),
         )
-        for number, mask in enumerate(seeds.masks)
+        for mask in masks
     ]
     positions = F.sequence(F.lit(0), F.greatest(F.size(tokens) - 1, F.lit(0)))
     seeded = tokenized.withColumn("position", F.explode(positions))
     return seeded.withColumn("seed", F.explode(F.array(*hashes))).where(F.isnotnull("seed"))
 
 
-def _probes(benchmark: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """The benchmark's seeds, each with the tokens that a window around it can reach."""
+def _context(window: int) -> tuple[Column, Column]:
+    """The tokens that a window over ``position`` can reach, and how many of them lie before it."""
+    before = F.least(F.col("position"), F.lit(window - 1))
+    return F.slice("tokens", F.col("position") - before + 1, before + window), before
+
+
+def _probes(benchmark: DataFrame, search: Search) -> DataFrame:
+    """The items' seeds. ``passage`` names the ``context`` of one, which other items may share."""
+    n_tokens, (context, before) = F.size("tokens"), _context(search.window)
+    fitting = (F.when(n_tokens >= seeds.window, at) for at, seeds in enumerate(search.seeds))
     items = benchmark.select("item_id", _tokens(F.col("text")).alias("tokens"))
-    before = F.least(F.col("position"), F.lit(seeds.window - 1))
-    context = F.slice("tokens", F.col("position") - before + 1, before + seeds.window)
-    probes = _with_seeds(items, seeds).select(
-        "seed",
-        "item_id",
-        context.alias("context"),
-        before.alias("before"),
-        F.least(F.size("tokens"), F.lit(seeds.window)).alias("width"),
-    )
-    return probes.distinct()
+    items = checkpointed(items).where(n_tokens >= search.min_tokens)
+    items = items.withColumn("seeds_no", F.coalesce(*fitting))
+
+    def probes(number: int, seeds: SpacedSeeds) -> DataFrame:
+        return _with_seeds(items.where(F.col("seeds_no") == number), seeds.masks).select(
+            "item_id",
+            "seeds_no",
+            "seed",
+            F.xxhash64(context).alias("passage"),
+            context.alias("context"),
+            before.alias("before"),
+            F.least(n_tokens, F.lit(search.window)).alias("width"),
+            F.lit(seeds.substitutions).alias("allowed"),
+        )
+
+    return union_all(probes(*numbered) for numbered in enumerate(search.seeds))
 
 
-def _verified_windows(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """The windows around each hit in which document and item differ by few enough tokens."""
+def _matching_windows(
+    docs: DataFrame, probes: DataFrame, search: Search, id_column: str, text: str
+) -> DataFrame:
+    """The windows around each hit in which a document and a passage differ in few enough tokens."""
+    used = [search.seeds[at] for (at,) in probes.select("seeds_no").distinct().collect()]
+    masks = sorted({mask for seeds in used or search.seeds[:1] for mask in seeds.masks})
+    n_keys = FILTER_ROOM * probes.count()
+    known = bloom.BloomFilter(probes.select("seed"), n_keys, search.filter_bytes)
+
+    corpus = docs.select(column(id_column).alias("doc_id"), _tokens(column(text)).alias("tokens"))
+    nearby, lead = _context(search.window)
+    hits = known.keep(_with_seeds(corpus, masks), F.col("seed"))
+    hits = hits.select("seed", "doc_id", "position", nearby.alias("nearby"), lead.alias("lead"))
+    passages = probes.drop("item_id", "seeds_no").distinct()
+    return _verified(_spread_join(hits, passages, "seed", ["doc_id", "position"]), search.window)
+
+
+def _verified(hits: DataFrame, window: int) -> DataFrame:
     width, shift, start = F.col("width"), F.col("shift"), F.col("start")
     shifts = F.sequence(F.lit(0), F.least(F.col("before"), F.size("context") - width))
     windows = hits.withColumn("shift", F.explode(shifts))
-    windows = windows.withColumn("start", F.col("position") - F.col("before") + shift)
+    windows = windows.withColumn("start", F.col("lead") - F.col("before") + shift)
 
     differences = (
-        F.when(F.get("tokens", start + at) != F.get("context", shift + at), 1).otherwise(0)
-        for at in range(seeds.window)
+        F.when(F.get("nearby", start + at) != F.get("context", shift + at), 1).otherwise(0)
+        for at in range(window)
     )
-    allowed = F.when(width == seeds.window, seeds.substitutions).otherwise(0)
+    first_token = F.col("position") - F.col("lead") + start
     return (
-        windows.where((start >= 0) & (start + width <= F.size("tokens")))
+        windows.where((start >= 0) & (start + width <= F.size("nearby")))
         .withColumn("substitutions", reduce(add, differences))
-        .where(F.col("substitutions") <= allowed)
+        .where(F.col("substitutions") <= F.col("allowed"))
+        .withColumns({"first_token": first_token, "end_token": first_token + width})
+    )
+
+
+def _enclosed(overlaps: DataFrame, key: str) -> DataFrame:
+    return overlaps.groupBy("doc_id", key).agg(
+        F.min("first_token").alias("first_token"),
+        F.max("end_token").alias("end_token"),
+        F.min("substitutions").alias("substitutions"),
     )
+
+
+def _spread_join(rows: DataFrame, table: DataFrame, key: str, spread_by: list[str]) -> DataFrame:
+    rows = checkpointed(rows)
+    counts = checkpointed(rows.groupBy(key).agg(F.count("*").alias("n_rows")))
+    return salted_join(rows, table, key, counts, spread_by)

@@ -4,15 +4,16 @@ from itertools import combinations
 
 import pytest
 
-from tableferry.llm.decontamination import SpacedSeeds, drop_contaminated, find_overlaps
+from tableferry.llm.decontamination import Search, SpacedSeeds, drop_contaminated, find_overlaps
 from tableferry.llm.queries import benchmark_contamination
+from tests.event_log import logged_tasks
 from tests.helpers import bag, plan_of
 from tests.llm.corpus import by_id, frame, prose, table_rows, with_clashing_columns
 
 ITEMS = "item_id long, text string"
 
 
-def brute_force(docs: dict, items: dict) -> list[tuple]:
+def brute_force(docs: dict, items: dict, min_tokens: int = 4) -> list[tuple]:
     """Compare every window of every document with every window of every item."""
     rows = []
     for doc_id, text in docs.items():
@@ -24,30 +25,31 @@ def brute_force(docs: dict, items: dict) -> list[tuple]:
                 for start in range(len(ours) - width + 1)
                 for at in range(len(theirs) - width + 1)
             ]
-            close = [w for w in windows if width >= 7 and w[1] <= (2 if width == 13 else 0)]
+            allowed = (width >= 7) + (width == 13)
+            close = [window for window in windows if width >= min_tokens and window[1] <= allowed]
             if close:
                 starts, substitutions = zip(*close)
                 rows.append((doc_id, item_id, min(starts), max(starts) + width, min(substitutions)))
     return rows
 
 
-@pytest.mark.parametrize("broadcast_bytes", [10**8, 0])
-def test_overlaps_match_brute_force_whether_broadcast_or_not(spark, broadcast_bytes):
-    choose = random.Random(1)
-    items = {size: prose(size, size) for size in (3, 6, 7, 12, 13, 14, 30)}
+@pytest.mark.parametrize("search", [Search(), Search(min_tokens=1, filter_bytes=0)])
+def test_overlaps_match_brute_force_whatever_the_filter_lets_pass(spark, search):
+    choose, sizes = random.Random(1), (1, 2, 3, 4, 6, 7, 9, 10, 12, 13, 14, 30)
+    items = {size: prose(size, size) for size in sizes}
     items |= {40: None, 41: "", 42: "la " * 20}
     docs = {-1: None, -2: "", None: "La, " * 15, -4: items[30].upper().replace(" ", "!\n")}
-    for doc_id in range(120):
-        tokens = items[choose.choice((3, 6, 7, 12, 13, 14, 30))].split()
+    for doc_id in range(300):
+        tokens = items[choose.choice(sizes)].split()
         for at in choose.sample(range(len(tokens)), choose.randint(0, len(tokens) // 3)):
             tokens[at] = "other"
         before, after = (prose(1000 + doc_id, choose.randint(0, 5)) for _ in range(2))
         docs[doc_id] = " ".join([before, *tokens[choose.randint(0, 1) :], after])
 
     tables = frame(spark, docs.items()), frame(spark, items.items(), ITEMS)
-    expected = brute_force(docs, items)
+    expected = brute_force(docs, items, search.min_tokens)
     assert {row[4] for row in expected} == {0, 1, 2}
-    assert bag(find_overlaps(*tables, broadcast_bytes=broadcast_bytes)) == bag(expected)
+    assert bag(find_overlaps(*tables, search)) == bag(expected)
 
 
 def test_two_substitutions_are_found_wherever_they_fall_and_three_never(spark):
@@ -77,6 +79,15 @@ def test_long_texts_repeated_rows_and_clashing_columns(spark):
     assert bag(drop_contaminated(docs, benchmark)) == bag(docs.where("doc_id > 2"))
 
 
+def test_clean_text_is_not_shuffled_and_a_shared_passage_is_compared_once(spark, tmp_path):
+    passage = prose(-1, 15)
+    docs = frame(spark, [(n, prose(n, 5000) + f" {passage}" * (n < 3)) for n in range(2, 60)])
+    items = frame(spark, [(number, passage) for number in range(3000)], ITEMS)
+    with logged_tasks(spark, tmp_path) as tasks:
+        assert drop_contaminated(docs, items).count() == 57
+    assert sum(task.shuffle_rows_read for task in tasks) < 1000
+
+
 def test_empty_tables(spark):
     docs, items = frame(spark, [(1, prose(1, 20))]), frame(spark, [(1, prose(1, 20))], ITEMS)
     assert find_overlaps(docs.limit(0), items).collect() == []
