@@ -32,6 +32,12 @@ def joined_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
+def sliced_bytes(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The reverse of ``joined_bytes``, also without a copy."""
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
+
+
 def row_groups(batch: pa.RecordBatch, size: int = 256) -> Iterator[list[dict]]:
     """The rows as Python objects, a few at a time, since these take much more memory."""
     return (batch.slice(start, size).to_pylist() for start in range(0, len(batch), size))

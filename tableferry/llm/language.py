@@ -3,7 +3,6 @@
 The method follows HeLI (Jauhiainen, Lindén and Jauhiainen, 2016).
 """
 
-import math
 from dataclasses import dataclass
 
 import numpy as np
@@ -13,76 +12,75 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tableferry.functions.names import column
+from tableferry.llm.arrays import bounds_of, expand_ranges, joined_bytes, sliced_bytes
 from tableferry.llm.frames import checkpointed, packed, unpacked
+from tableferry.llm.salting import salted_join
 
 UNDETERMINED = "und"
-# A longer run of letters, as in scripts without spaces, is read as several words.
-LETTERS = r"\p{L}[\p{L}\p{M}]{0,39}"
+LETTERS = r"\p{L}[\p{L}\p{M}]*"
 WHOLE_WORD = 0
-# A feature that a language lacks counts as this much rarer than the rarest one that is kept.
+# A feature that a language lacks counts as this much rarer than the rarest of its kind can be.
 UNSEEN_DISCOUNT = 5
 WORDS_PER_STEP = 1_000_000
+MAX_MODEL_BYTES = 128 * 1024 * 1024
+ENTRY_BYTES = 24
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The languages, commonest first, and one table for words and for each n-gram length.
+    """The ``languages``, commonest first, and the known ``features``: words, then each n-gram length.
 
-    A table holds its features and their log frequencies, with a column per language.
+    Features are numbered through all these lists. A language's ``entries`` are the numbers of those
+    that it has, and by how much their log frequency exceeds that of a feature it lacks.
     """
 
     languages: list[str]
-    tables: dict[int, tuple[pa.Array, np.ndarray]]
+    features: list[pa.Array]
+    entries: list[tuple[np.ndarray, np.ndarray]]
 
 
 def train_language_model(
     docs: DataFrame,
     max_n: int = 4,
-    min_share: float = 5e-6,
-    max_languages: int = 256,
+    max_rows: int = 10_000,
+    max_bytes: int = MAX_MODEL_BYTES,
     text: str = "text",
     lang: str = "lang",
 ) -> LanguageModel:
-    """Count words and n-grams of up to ``max_n`` characters in all rows that have a language.
+    """Count every word, and every n-gram of up to ``max_n`` characters, of the labelled rows.
 
-    The model keeps the features that make up at least ``min_share`` of their kind in a language.
-    It therefore has at most ``(max_n + 1) / min_share`` of them per language, however large the
-    corpus. More than ``max_languages`` labels raise a ``ValueError``. Rows without a language or
-    without letters teach nothing.
+    Of more than ``max_rows`` different rows, that many are drawn by a hash of their text, about
+    equally many per language. The model's size is measured before it is collected, and while that
+    exceeds ``max_bytes`` the rows are halved; a single row that does raises a ``ValueError``. Rows
+    without a language or without letters teach nothing, and repeated rows count once.
     """
-    word = F.explode(_words(column(text))).alias("word")
-    words = docs.where(column(lang).isNotNull()).select(column(lang).alias("lang"), word)
-    words = checkpointed(words.groupBy("lang", "word").count())
-    sizes = words.groupBy("lang").agg(F.sum("count").alias("size"))
-    commonest = sizes.orderBy(F.desc("size"), "lang").limit(max_languages + 1).collect()
-    if len(commonest) > max_languages:
-        raise ValueError(f"the labels name more than {max_languages} languages")
-    languages = [row.lang for row in commonest]
-
-    counts = checkpointed(_feature_counts(words, max_n))
-    totals = counts.groupBy("lang", "n").agg(F.sum("count").alias("total"))
-    share = F.col("count") / F.col("total")
-    frequent = counts.join(F.broadcast(totals), ["lang", "n"]).where(share >= min_share)
-    entries = frequent.select("lang", "n", "feature", F.log(share).alias("score")).toArrow()
-
-    unseen = math.log(min_share / UNSEEN_DISCOUNT)
-    tables = {
-        n: _table(entries.filter(pc.field("n") == n), languages, unseen) for n in range(max_n + 1)
-    }
-    return LanguageModel(languages, tables)
+    labelled = docs.select(column(lang).alias("lang"), column(text).alias("text"))
+    labelled = labelled.where(F.isnotnull("lang") & F.col("text").rlike(LETTERS))
+    labelled = labelled.withColumn("draw", F.xxhash64("lang", "text"))
+    draws = checkpointed(labelled.select("lang", "draw").distinct())
+    while max_rows > 0:
+        rows = labelled.join(F.broadcast(_drawn(draws, max_rows)), "draw", "semi").distinct()
+        counts = checkpointed(_feature_counts(rows, max_n))
+        n_bytes = F.sum(F.octet_length("lang") + F.octet_length("feature") + ENTRY_BYTES)
+        if (counts.agg(n_bytes).collect()[0][0] or 0) <= max_bytes:
+            return _model(counts.toArrow(), max_n)
+        max_rows = min(max_rows, draws.count()) // 2
+    raise ValueError(f"not one row gives a model of at most {max_bytes} bytes")
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
     """The documents with ``lang_pred`` and ``score``, its posterior probability, without a shuffle.
 
-    Every word of a text adds its log frequency in each language. A word that no language knows
-    adds the mean over its known n-grams of the greatest length at which it has any.
+    Every word of a text, however long either is, adds its log frequency in each language. A word
+    that no language knows adds the mean over its known n-grams of the greatest length at which it
+    has any.
 
     A null text, one without letters, and any text under a model without languages get ``und``
     and 0. Ties go to the commoner language. Repeated rows get the same answer, an empty table
     gives an empty result, and existing columns named like the added ones are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.languages, model.tables))
+    context = docs.sparkSession.sparkContext
+    shared = context.broadcast((model.languages, model.features, model.entries))
 
     @F.arrow_udf("struct<lang: string, score: double>")
     def predict(texts: pa.Array) -> pa.Array:
@@ -99,73 +97,95 @@ def _words(text: Column) -> Column:
     return F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(LETTERS), 0)
 
 
-def _feature_counts(words: DataFrame, max_n: int) -> DataFrame:
-    """The word counts, and from them those of the n-grams of each word between two spaces."""
-    padded, n = F.concat(F.lit(" "), F.col("word"), F.lit(" ")), F.col("n")
-    lengths = F.sequence(F.lit(1), F.least(F.length(padded), F.lit(max_n)))
-    grams = words.withColumn("n", F.explode(lengths))
-    grams = grams.withColumn("start", F.explode(F.sequence(F.lit(1), F.length(padded) - n + 1)))
-    grams = grams.groupBy("lang", "n", F.substring(padded, F.col("start"), n).alias("feature"))
-    grams = grams.agg(F.sum("count").alias("count")).where(F.col("feature") != " ")
-    whole = words.select("lang", F.lit(WHOLE_WORD).alias("n"), "word", "count")
-    return grams.unionByName(whole.withColumnRenamed("word", "feature"))
-
+def _drawn(draws: DataFrame, max_rows: int) -> DataFrame:
+    """The draws that rank first within their language, judging the rank by the draw's size."""
+    sizes = checkpointed(draws.groupBy("lang").agg(F.count("*").alias("n_rows")))
+    rank = (F.col("draw") / 2.0**64 + 0.5) * (F.col("n_rows") - 1)
+    ranked = salted_join(draws, sizes, "lang", sizes, ["draw"]).orderBy(rank, "draw")
+    return ranked.limit(max_rows).select("draw")
 
-def _table(entries: pa.Table, languages: list[str], unseen: float) -> tuple[pa.Array, np.ndarray]:
-    features = entries["feature"].combine_chunks().dictionary_encode()
-    columns = pc.index_in(entries["lang"], pa.array(languages, pa.string())).to_numpy()
-    scores = np.full((len(features.dictionary), len(languages)), unseen, np.float32)
-    scores[features.indices.to_numpy(), columns] = entries["score"].to_numpy()
-    return features.dictionary, scores
 
-
-def _predict(texts: pa.ListArray, languages: list[str], tables: dict) -> pa.StructArray:
+def _feature_counts(rows: DataFrame, max_n: int) -> DataFrame:
+    """The word counts, and from them those of the n-grams of each word between two spaces."""
+    words = rows.select("lang", F.explode(_words(F.col("text"))).alias("word"))
+    padded = F.concat(F.lit(" "), F.col("word"), F.lit(" "))
+    grams = (F.regexp_extract_all(padded, F.lit(f"(?=(.{{{n}}})).")) for n in range(1, max_n + 1))
+    kinds = F.posexplode(F.array(F.array("word"), *grams)).alias("n", "features")
+    return (
+        words.groupBy("lang", "word")
+        .count()
+        .select("lang", "count", kinds)
+        .withColumn("feature", F.explode("features"))
+        .where(F.col("feature") != " ")
+        .groupBy("lang", "n", "feature")
+        .agg(F.sum("count").alias("count"))
+    )
+
+
+def _model(counts: pa.Table, max_n: int) -> LanguageModel:
+    sizes = counts.filter(pc.field("n") == WHOLE_WORD).group_by("lang").aggregate([("count", "sum")])
+    languages = sizes.sort_by([("count_sum", "descending"), ("lang", "ascending")])["lang"]
+    owners, kinds = pc.index_in(counts["lang"], languages).to_numpy(), counts["n"].to_numpy()
+
+    features, numbers, gains = [], np.zeros(len(counts), np.int32), np.zeros(len(counts), "f4")
+    for own in (np.flatnonzero(kinds == n) for n in range(max_n + 1)):
+        known = counts["feature"].take(own).combine_chunks().dictionary_encode()
+        numbers[own] = sum(map(len, features)) + known.indices.to_numpy()
+        features.append(known.dictionary.cast(pa.large_binary()))
+        times = counts["count"].to_numpy()[own]
+        totals = np.bincount(owners[own], times, minlength=1)
+        gains[own] = np.log(times / totals[owners[own]] * totals.max() * UNSEEN_DISCOUNT)
+
+    order, bounds = np.argsort(owners), bounds_of(np.bincount(owners))
+    rows = (order[start:end] for start, end in zip(bounds, bounds[1:]))
+    return LanguageModel(languages.to_pylist(), features, [(numbers[at], gains[at]) for at in rows])
+
+
+def _predict(texts: pa.ListArray, languages: list, features: list, entries: list) -> pa.StructArray:
+    """Languages are scored one after the other, so memory doesn't grow with their number."""
     lengths = pc.list_value_length(texts).to_numpy()
-    labels, posterior = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-    if languages and lengths.any():
-        words = texts.flatten().dictionary_encode()
-        owners, codes = np.repeat(np.arange(len(texts)), lengths), words.indices.to_numpy()
-        totals = _sum_rows(_word_scores(words.dictionary, tables), codes, owners, len(texts))
-        totals = totals[lengths > 0]
-        labels[lengths > 0] = np.array(languages, object)[totals.argmax(axis=1)]
-        posterior[lengths > 0] = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
+    words = texts.flatten().dictionary_encode()
+    owners, codes = np.repeat(np.arange(len(texts)), lengths), words.indices.to_numpy()
+    word_nos, feature_nos, weights = _evidence(words.dictionary.cast(pa.large_binary()), features)
+
+    labels = np.full(len(texts), UNDETERMINED, object)
+    best, total = np.full((2, len(texts)), -np.inf)
+    for language, (numbers, values) in zip(languages, entries):
+        gains = np.zeros(sum(map(len, features)), np.float32)
+        gains[numbers] = values
+        word_scores = np.bincount(word_nos, gains[feature_nos] * weights, len(words.dictionary))
+        scores = np.bincount(owners, word_scores[codes], len(texts))
+        labels[(scores > best) & (lengths > 0)] = language
+        best, total = np.maximum(best, scores), np.logaddexp(total, scores)
+
+    posterior = np.exp(best - total) * (lengths > 0) if languages else np.zeros(len(texts))
     columns = [pa.array(labels, pa.string()), pa.array(posterior)]
     return pa.StructArray.from_arrays(columns, ["lang", "score"])
 
 
-def _word_scores(words: pa.Array, tables: dict) -> np.ndarray:
-    """A row of scores for each distinct word, all 0 if not even one of its letters is known."""
-    scores = np.zeros((len(words), tables[WHOLE_WORD][1].shape[1]))
-    unknown = np.arange(len(words))
-    for n in (WHOLE_WORD, *range(max(tables), 0, -1)):
-        known, log_frequencies = tables[n]
-        features, owners = _features(words.take(unknown), n)
-        rows = pc.index_in(features, known).fill_null(-1).to_numpy()
+def _evidence(words: pa.Array, features: list[pa.Array]) -> list[np.ndarray]:
+    """The known features by which the words are scored: each one's word, number and weight."""
+    firsts, unknown, found = bounds_of(list(map(len, features))), np.arange(len(words)), []
+    for n in (WHOLE_WORD, *range(len(features) - 1, 0, -1)):
+        parts, owners = _features(words.take(unknown), n)
+        rows = pc.index_in(parts, features[n]).fill_null(-1).to_numpy()
         rows, owners = rows[rows >= 0], owners[rows >= 0]
-        found = np.bincount(owners, minlength=len(unknown))
-        sums = _sum_rows(log_frequencies, rows, owners, len(unknown))
-        scores[unknown] = sums / np.maximum(found, 1)[:, None]
-        unknown = unknown[found == 0]
-        if not len(unknown):
-            break
-    return scores
+        n_known = np.bincount(owners, minlength=len(unknown))
+        found.append((unknown[owners], firsts[n] + rows, 1 / n_known[owners]))
+        unknown = unknown[n_known == 0]
+    return list(map(np.concatenate, zip(*found)))
 
 
 def _features(words: pa.Array, n: int) -> tuple[pa.Array, np.ndarray]:
     """The words themselves or all their n-grams, and the word that each comes from."""
     if n == WHOLE_WORD:
         return words, np.arange(len(words))
-    space, nothing = (pa.scalar(value, words.type) for value in (" ", ""))
-    padded = pc.binary_join_element_wise(space, words, space, nothing)
-    lengths = pc.utf8_length(padded).to_numpy()
-    owners = [np.flatnonzero(lengths >= start + n) for start in range(lengths.max())]
-    grams = [
-        pc.utf8_slice_codeunits(padded.take(long_enough), start, start + n)
-        for start, long_enough in enumerate(owners)
-    ]
-    return pa.concat_arrays(grams), np.concatenate(owners)
-
-
-def _sum_rows(matrix: np.ndarray, rows: np.ndarray, owners: np.ndarray, size: int) -> np.ndarray:
-    """For each of ``size`` owners, the sum of the matrix rows that it owns."""
-    return np.column_stack([np.bincount(owners, values[rows], size) for values in matrix.T])
+    space, nothing = (pa.scalar(value, words.type) for value in (b" ", b""))
+    data, bounds = joined_bytes(pc.binary_join_element_wise(space, words, space, nothing))
+    # In UTF-8 a character begins at every byte that is not 10xxxxxx.
+    characters = np.append(np.flatnonzero(data >> 6 != 2), len(data))
+    starts, ends = characters[:-n], characters[n:]
+    owners = np.searchsorted(bounds, starts, "right") - 1
+    fits = ends <= bounds[owners + 1]
+    sizes = (ends - starts)[fits]
+    return sliced_bytes(data[expand_ranges(starts[fits], sizes)], bounds_of(sizes)), owners[fits]

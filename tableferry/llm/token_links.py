@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tableferry.llm.arrays import bounds_of, expand_ranges, joined_bytes
+from tableferry.llm.arrays import bounds_of, expand_ranges, joined_bytes, sliced_bytes
 from tableferry.llm.vocabularies import Vocabulary
 
 # A pair of ids is one number with side A in the high bits, so sorted pairs are grouped by A.
@@ -72,7 +72,7 @@ class Aligner:
         is_cut = np.zeros(len(data) + 1, bool)
         is_cut[bounds] = is_cut[self._cuts(data)] = True
         cuts = np.flatnonzero(is_cut)
-        return _slices(data, cuts).dictionary_encode(), np.diff(np.searchsorted(cuts, bounds))
+        return sliced_bytes(data, cuts).dictionary_encode(), np.diff(np.searchsorted(cuts, bounds))
 
     def _align_words(self, words: pa.Array) -> tuple[Aligned, np.ndarray]:
         """The alignment of the words that both sides spell, and each word's place in it or -1.
@@ -83,7 +83,7 @@ class Aligner:
         data, bounds = joined_bytes(words)
         is_cut = ~np.isin(bounds, self._cuts(data))
         is_cut[::WORDS_PER_PHRASE] = True
-        phrase_ids, is_sound = self._spelled(_slices(data, bounds[is_cut]))
+        phrase_ids, is_sound = self._spelled(sliced_bytes(data, bounds[is_cut]))
         is_sound = np.repeat(is_sound, np.diff(np.flatnonzero(is_cut)))
         doubtful = np.flatnonzero(~is_sound)
         word_ids, is_spelled = self._spelled(words.take(doubtful))
@@ -109,11 +109,6 @@ class Aligner:
         return [ids[np.repeat(is_spelled, n_tokens)] for ids, n_tokens in encoded], is_spelled
 
 
-def _slices(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
-    return pa.Array.from_buffers(pa.large_binary(), len(bounds) - 1, buffers)
-
-
 def _word_starts(data: np.ndarray) -> np.ndarray:
     """Where a single space stands before a character that is certainly no white space."""
     spaces = np.flatnonzero(data[1:-1] == SPACE) + 1

@@ -1,20 +1,22 @@
 import math
+import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import product
 
 import pytest
 
 from tableferry.llm.language import identify_language, train_language_model
 from tableferry.llm.queries import predicted_languages
 from tests.helpers import bag
-from tests.llm.corpus import by_id, frame, table_rows, with_clashing_columns
+from tests.llm.corpus import by_id, frame, prose, table_rows, with_clashing_columns
 
 LABELLED = "lang string, text string"
 # Sentences made up for the test.
 TRAINING = [
     ("en", "the quick brown fox is thinking about the weather and nothing else at all"),
     ("de", "der schnelle braune Fuchs denkt über die Ordnung nach"),
-    ("ru", "быстрая лиса думает о погоде"),
+    ("ru", "быстрая лиса думает о погоде 𠀀𠀁𠀂"),
     (None, "zzz zzz zzz"),
     ("xx", None),
 ]
@@ -25,37 +27,49 @@ def model(spark):
     return train_language_model(frame(spark, TRAINING, LABELLED))
 
 
-def plain_scores(text: str) -> dict[str, float]:
-    """Back off word by word, with dictionaries."""
+class PlainModel:
+    """Backs off word by word, with dictionaries."""
 
+    def __init__(self, rows):
+        self.counts = defaultdict(Counter)
+        for (lang, text), n in product({row for row in rows if row[0]}, range(5)):
+            for word in self.words(text):
+                self.counts[lang, n].update(self.features(word, n))
+        self.totals = {key: counts.total() for key, counts in self.counts.items()}
+        languages = {lang for lang, _ in self.counts}
+        self.languages = sorted(languages, key=lambda lang: -self.totals[lang, 0])
+
+    @staticmethod
+    def words(text: str | None) -> list[str]:
+        return re.findall(r"[^\W\d_]+", (text or "").lower())
+
+    @staticmethod
     def features(word: str, n: int) -> list[str]:
         grams = [f" {word} "[at : at + n] for at in range(len(word) + 3 - n)]
         return [gram for gram in grams if gram != " "] if n else [word]
 
-    counts = {
-        (lang, n): Counter(f for word in sample.lower().split() for f in features(word, n))
-        for lang, sample in TRAINING[:3]
-        for n in range(5)
-    }
-    scores = dict.fromkeys(("en", "de", "ru"), 0.0)
-    for word in text.split():
-        for n in (0, 4, 3, 2, 1):
-            known = [f for f in features(word, n) if any(counts[lang, n][f] for lang in scores)]
-            for lang in scores:
-                shares = [counts[lang, n][f] / counts[lang, n].total() or 1e-6 for f in known]
-                scores[lang] += sum(map(math.log, shares)) / max(len(known), 1)
-            if known:
-                break
-    return scores
+    def predict(self, text: str | None) -> tuple[str, float]:
+        scores, counts = dict.fromkeys(self.languages, 0.0), self.counts
+        if not self.words(text):
+            return "und", 0.0
+        for word in self.words(text):
+            for n in (0, 4, 3, 2, 1):
+                known = [f for f in self.features(word, n) if any(counts[at, n][f] for at in scores)]
+                unseen = 1 / (5 * max(self.totals[lang, n] for lang in scores))
+                for lang in scores:
+                    shares = [counts[lang, n][f] / self.totals[lang, n] or unseen for f in known]
+                    scores[lang] += sum(map(math.log, shares)) / max(len(known), 1)
+                if known:
+                    break
+        best = max(scores, key=scores.get)
+        return best, 1 / sum(math.exp(score - scores[best]) for score in scores.values())
 
 
 def test_scores_match_a_plain_backoff(spark, model):
-    texts = ["the", "der", "thing", "zeitung", "погода", "oe", "a e", "ne ra", "über all"]
+    texts = ["the", "der", "thing", "zeitung", "погода", "oe", "a e", "ne ra", "über all", "𠀁𠀂"]
     for row in identify_language(frame(spark, enumerate(texts)), model).collect():
-        scores = plain_scores(row.text)
-        assert row.lang_pred == max(scores, key=scores.get)
-        total = sum(math.exp(score - scores[row.lang_pred]) for score in scores.values())
-        assert row.score == pytest.approx(1 / total, rel=1e-4)
+        lang, score = PlainModel(TRAINING).predict(row.text)
+        assert (row.lang_pred, row.score) == (lang, pytest.approx(score, rel=1e-4))
 
 
 def test_odd_texts(spark, model):
@@ -74,12 +88,23 @@ def test_empty_tables_and_repeated_rows(spark, model):
     assert bag(result) == bag([(1, "the", "und", 0.0)] * 2)
 
 
-def test_the_model_is_bounded(spark):
-    training = frame(spark, TRAINING, LABELLED)
-    small = train_language_model(training, min_share=0.1)
-    assert all(len(features) <= 3 * 10 for features, _ in small.tables.values())
+def test_the_model_knows_every_word_of_its_rows_in_any_number_of_languages(spark):
+    rows = [(f"language {number}", prose(number, 9)) for number in range(300)]
+    rows += [("long", "z" * 5000), ("frequent", "often " * 500_000 + "once")]
+    model = train_language_model(frame(spark, rows, LABELLED))
+    assert set(model.features[0].to_pylist()) == {w for _, t in rows for w in t.encode().split()}
+    predicted = identify_language(frame(spark, [*rows[:-1], ("frequent", "once")], LABELLED), model)
+    assert all(row.lang_pred == row.lang for row in predicted.collect())
+
+
+def test_the_rows_are_bounded_but_a_rare_language_keeps_its_share(spark):
+    names = ["".join(letters) for letters in product("abcdefghij", repeat=3)]
+    training = frame(spark, [("rare", "z"), *(("common", name) for name in names * 2)], LABELLED)
+    model = train_language_model(training, max_n=1, max_rows=40)
+    assert (model.languages, len(model.features[0])) == (["common", "rare"], 40)
+    assert len(train_language_model(training, 1, max_rows=40, max_bytes=1200).features[0]) == 20
     with pytest.raises(ValueError):
-        train_language_model(training, max_languages=2)
+        train_language_model(training, max_rows=1, max_bytes=1)
 
 
 def test_query_is_accurate_on_the_held_out_fifth(spark, corpus_dir):

@@ -30,8 +30,8 @@ ODD_TEXTS = [
     "a ",
     "  two  spaces   \n\n and\ttabs \r\n",
     "it's <|endoftext|> or <s> </s> <unk> <0x41> 've",
-    "naïve 日本語 🙂🙂 \x00 é",
-    "no\xa0 \xa0break  wide　 　x \x85 y",
+    "naïve 日本語 🙂🙂 \x00 e\u0301",
+    "no\xa0 \xa0break \u2003wide\u3000 \u3000x \x85 y",
     "lost ▁ marker",
     "x" * 3000,
 ]
@@ -104,9 +104,8 @@ def plain_corpus(rows) -> tuple[list[tuple], list[tuple]]:
     return documents, [(*pair, count, is_best[pair]) for pair, count in counts.items()]
 
 
-SIGNS = st.sampled_from([*"   \n\t\xa0 　\x85\x1c.,'sé1日", "the", "'ll"]) | st.characters(
-    codec="utf-8"
-)
+COMMON_SIGNS = [*"   \n\t\xa0\u2003\u3000\x85\x1c.,'sé1日▁", "the", "'ll"]
+SIGNS = st.sampled_from(COMMON_SIGNS) | st.characters(codec="utf-8")
 
 
 @settings(deadline=None, max_examples=300)
