@@ -23,7 +23,7 @@ from tableferry.llm.frames import broadcast_if_small, checkpointed
 from tableferry.llm.prefix_sums import PrefixSums
 from tableferry.llm.role_repair import START, UNREACHED, Grammar, Repairer
 
-RENDERED = """segment long, text string, roles array<string>,
+RENDERED = """segment long, continues boolean, text string, roles array<string>,
     loss_spans array<struct<start: int, end: int>>, n_turns int, n_merged int, n_relabelled int,
     n_inserted int, cost long"""
 CROSSINGS = "segment long, crossings array<struct<entry: string, exit: string, cost: long>>"
@@ -59,10 +59,12 @@ def format_chats(
 ) -> DataFrame:
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as legal chats.
 
-    A conversation of up to ``segment_turns`` turns gives one row. A longer one gives a row per
-    ``segment``, whose texts in order are the whole chat. Each row has the ``roles`` of the
-    messages that open in it, the number of edits of each kind and their ``cost``, and
-    ``loss_spans``: the code points, from 0 and without the end, that the learned role wrote.
+    A conversation has a row for each ``segment`` of up to ``segment_turns`` turns, so a row is a
+    whole chat if ``n_segments`` is 1. Its ``text`` begins at code point ``text_offset`` of the chat.
+    A message is closed in the row in which it ends, and a row ``continues`` one if it begins with
+    a merged turn. Each row has the ``roles`` of the messages that open in it, the number of edits
+    of each kind and their ``cost``, and ``loss_spans``: the code points, from 0 and without the
+    end, of what the learned role wrote, closing marker included. A turn may be of any length.
 
     No turn is dropped. Null turn numbers go last, and ties go by role and a hash of the text, so
     reruns agree. A null or unknown role gets whichever fits best, a null text is empty, repeated
@@ -76,17 +78,38 @@ def format_chats(
     lengths = turns.groupBy(F.col("conv_id").alias("long_id")).count()
     lengths = checkpointed(lengths.where(F.col("count") > segment_turns))
     n_long, most_turns = lengths.agg(F.count("*"), F.max("count")).collect()[0]
-    long_ids = broadcast_if_small(lengths.select("long_id"), n_long * JOINT_ENTRY_BYTES)
-
-    short = turns.join(long_ids, _is_long(), "left_anti")
-    short = short.withColumn("segment", F.lit(0).cast("long"))
-    planned = _as_whole(_gathered(short, "text"))
-    if n_long:
-        long_turns = turns.join(long_ids, _is_long(), "left_semi")
-        segments = _long_segments(repairer, long_turns, segment_turns, most_turns)
-        planned = planned.unionByName(segments)
-    rendered = _map_segments(planned, partial(_render, repairer, template), RENDERED)
-    return rendered.select("conv_id", "result.*")
+    lengths = broadcast_if_small(lengths, n_long * JOINT_ENTRY_BYTES)
+
+    def rendered(segments: DataFrame) -> DataFrame:
+        results = _map_segments(segments, partial(_render, repairer, template), RENDERED)
+        return results.select("conv_id", "result.*")
+
+    zero = F.lit(0).cast("long")
+    short = turns.join(lengths, _is_long(), "left_anti").withColumn("segment", zero)
+    chats = rendered(_as_whole(_gathered(short, "text")))
+    chats = chats.withColumns({"n_segments": zero + 1, "text_offset": zero})
+    if not n_long:
+        return chats
+
+    long_turns = turns.join(lengths, _is_long(), "left_semi")
+    segments = rendered(_long_segments(repairer, long_turns, segment_turns, most_turns))
+    n_segments = F.ceil(F.col("count") / segment_turns).alias("n_segments")
+    segments = segments.join(lengths, _is_long()).select(*segments.columns, n_segments)
+    return chats.unionByName(_fitted_together(checkpointed(segments), len(template.closing)))
+
+
+def _fitted_together(segments: DataFrame, closing_length: int) -> DataFrame:
+    """Reopen each last message that the next segment continues, and add ``text_offset``."""
+    reopened = segments.where("continues").select(
+        F.col("conv_id").alias("long_id"), (F.col("segment") - 1).alias("reopened")
+    )
+    marked = segments.join(reopened, _is_long() & (F.col("segment") == F.col("reopened")), "left")
+    unwanted, size = F.when(F.isnull("reopened"), 0).otherwise(closing_length), F.col("size")
+    spans = F.transform("loss_spans", lambda span: span.withField("end", F.least(span.end, size)))
+    fitted = marked.withColumn("size", F.length("text") - unwanted)
+    fitted = checkpointed(fitted.withColumns({"text": F.left("text", size), "loss_spans": spans}))
+    placed = PrefixSums(fitted, order=["segment"], values=["size"], within="conv_id").add_to(fitted)
+    return placed.select(*segments.columns, F.col("size_before").alias("text_offset"))
 
 
 def _is_long() -> Column:
@@ -205,39 +228,29 @@ def _render(repairer: Repairer, template: Template, segment: dict) -> dict:
     given = [repairer.known_role(turn["place"]["role"]) for turn in segment["turns"]]
     steps = repairer.steps(given, joint["entry"], joint["exit"])
     ending = repairer.endings[steps[-1].role] if joint["is_last"] else ()
-    parts, roles, spans, length = [], [], [], 0
-
-    def write(text: str) -> None:
-        nonlocal length
-        parts.append(text)
-        length += len(text)
-
-    def open_message(role: str) -> None:
-        if roles or joint["entry"] != START:
-            write(template.closing)
-        write(template.opening.format(role=role))
-        roles.append(role)
 
+    # Each message as its role and its texts. The first may have been opened by an earlier segment.
+    continues = steps[0].merges
+    messages = [(steps[0].role, [""])] if continues else []
     for step, turn in zip(steps, segment["turns"]):
-        for role in step.inserted:
-            open_message(role)
-        if step.merges:
-            write(template.joiner)
-        else:
-            open_message(step.role)
-        start = length
-        write(template.defuse(turn["text"] or ""))
-        if step.role == template.learned_role and length > start:
-            spans.append((start, length))
-    for role in ending:
-        open_message(role)
-    if joint["is_last"]:
-        write(template.closing)
+        messages += [] if step.merges else [(role, []) for role in (*step.inserted, step.role)]
+        messages[-1][1].append(template.defuse(turn["text"] or ""))
+    messages += [(role, []) for role in ending]
+
+    parts, spans, length = [], [], 0
+    for role, texts in messages:
+        is_open = continues and not parts
+        opening = "" if is_open else template.opening.format(role=role)
+        parts.append(opening + template.joiner.join(texts) + template.closing)
+        if role == template.learned_role and (is_open or any(texts)):
+            spans.append((length + len(opening), length + len(parts[-1])))
+        length += len(parts[-1])
 
     return {
         "segment": segment["segment"],
+        "continues": continues,
         "text": "".join(parts),
-        "roles": roles,
+        "roles": [role for role, _ in messages[continues:]],
         "loss_spans": spans,
         "n_turns": len(steps),
         "n_merged": sum(step.merges for step in steps),
