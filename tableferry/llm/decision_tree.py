@@ -21,7 +21,9 @@ class Split:
 Tree = Split | bool
 
 
-def fit_tree(rows: np.ndarray, labels: np.ndarray, max_depth: int = 7, split_cost: int = 6) -> Tree:
+def fit_tree(
+    rows: np.ndarray, labels: np.ndarray, max_depth: int = 12, split_cost: int = 6
+) -> Tree:
     """Split greedily, then prune: each split must put more than ``split_cost`` rows right.
 
     Ties go to the first feature, so equal tables give equal trees.

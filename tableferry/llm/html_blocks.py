@@ -1,27 +1,9 @@
-"""Flattening a page into blocks of text, with the features that tell an article from the rest."""
+"""Flattening a page into blocks of text, and the elements that enclose them."""
 
 import re
 from collections import Counter
-from collections.abc import Callable
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from html import unescape
-from itertools import accumulate
-
-FEATURES = (
-    "words",
-    "link_density",
-    "previous_words",
-    "previous_link_density",
-    "next_words",
-    "next_link_density",
-    "is_subheading",
-    "is_headline",
-    "heads_densest",
-    "in_furniture",
-    "in_densest",
-    "in_article",
-    "page_has_article",
-)
 
 # A comment, a declaration or a tag. No part gives back what it took, so broken markup stays linear.
 MARKUP = re.compile(
@@ -31,95 +13,63 @@ MARKUP = re.compile(
 )
 NAMING = re.compile(r"""(?:^|\s)(?:class|id|role|itemprop)\s*=\s*("[^"]*|'[^']*|[^\s>]*)""", re.I)
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-INVISIBLE = re.compile(r"(?:^|\s)hidden(?:\s*$|=)|display\s*:\s*none", re.I)
+# Class names that tell an element's state or topic, and not what it is.
+MODIFIER = re.compile(r"(?<![\w-])(?:has|with|without|no|is|category|tag|topic)[-_A-Z][\w-]*")
+QUOTED = re.compile(r"""(?:"[^"]*"|'[^']*')""")
+HIDDEN = re.compile(r"(?:^|\s)hidden(?![^\s=/])", re.I)
+UNDISPLAYED = re.compile(r"display\s*:\s*none", re.I)
 OVERLONG_REFERENCE = re.compile(r"&#\d{20,};?")
 
 # HTML elements by what they do to the text inside them.
 NO_TEXT = set("script style title textarea noscript template svg iframe select button".split())
-SUBHEADINGS = set("h2 h3 h4 h5 h6".split())
-PARAGRAPHS = SUBHEADINGS | set(
-    """p h1 ul ol li dl dt dd blockquote pre figure figcaption address caption table thead tbody
+HEADING_RANKS = {"h1": 3, "h2": 2, "h3": 1, "h4": 1, "h5": 1, "h6": 1}
+PARAGRAPHS = set(HEADING_RANKS) | set(
+    """p ul ol li dl dt dd blockquote pre figure figcaption address caption table thead tbody
     tfoot tr th summary legend""".split()
 )
-FURNITURE = set("nav header footer aside form menu dialog".split())
+FURNITURE = set("nav footer aside form menu dialog".split())
 CONTAINERS = set("html body main article section div td center details fieldset".split())
-BLOCKS = PARAGRAPHS | FURNITURE | CONTAINERS
+BLOCKS = PARAGRAPHS | FURNITURE | CONTAINERS | {"header"}
 CLOSED_BY_SIBLING = set("li dt dd td th tr".split())
 
-# Words that sites use in class names, ids and roles.
+# Words that sites use in class names, ids and roles. Those of the second list also name wrappers
+# around an article, or sections of it.
 FURNITURE_NAMES = set(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment
-    comments complementary consent contentinfo cookie cookies dialog disqus footer gdpr header
-    login masthead menu modal nav navbar navigation newsletter notice pager pagination popup promo
-    recommended related replies reply search share sharing sidebar signup social sponsor sponsored
-    subscribe toolbar topbar widget""".split()
+    """ad ads advert adverts advertisement advertising breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies disqus footer gdpr login masthead menu modal
+    nav navbar newsletter notice pager pagination popup promo replies share signup sponsor sponsored
+    subscribe toolbar topbar""".split()
+)
+MAYBE_FURNITURE_NAMES = set(
+    """alert banner dialog header navigation recommended related reply search sharing sidebar
+    social widget""".split()
 )
 ARTICLE_NAMES = set("article entry post story".split())
-CONTENT_NAMES = set("content main".split())
 
-# How many blocks a headline may be from the start of its text, and how long those between may be.
-TITLE_REACH = 3
-BYLINE_WORDS = 10
+# How doubtful it is that an element holds the page's text, if its tag or name may mean something
+# else, if they usually do, and if it is not shown.
+SOME_DOUBT, STRONG_DOUBT, UNSEEN = 1, 3, 5
 
 
 @dataclass
-class _Element:
+class Element:
     """A block-level element and the span of blocks inside it."""
 
     tag: str
     first: int
-    names: set[str] = field(default_factory=set)
-    is_furniture: bool = False
+    doubt: int = 0
+    is_article: bool = False
     end: int = 0
 
-    def __contains__(self, block: int) -> bool:
-        return self.first <= block < self.end
-
-
-def page_blocks(html: str) -> list[tuple[str, tuple[float, ...]]]:
-    """The text of each block, in page order, with its values for ``FEATURES``."""
-    page = _Page(html)
-    words = [len(text.split()) for text in page.texts]
-    headlines = _covered(len(words), [e for e in page.elements if e.tag == "h1"])
-    subheadings = _covered(len(words), [e for e in page.elements if e.tag in SUBHEADINGS])
-    furniture = _covered(len(words), _furniture(page.elements, words, headlines))
-    prose = [
-        0 if is_furniture else count * (1 - density)
-        for count, density, is_furniture in zip(words, page.link_densities, furniture)
-    ]
-    article = _article(page.elements, prose, headlines)
-    densest = _densest(page.elements, prose, headlines, article)
-    title = _title(densest, prose, headlines) if densest else None
 
-    shallow = [(0, 0.0), *zip(words, page.link_densities), (0, 0.0)]
-    return [
-        (
-            text,
-            (
-                *shallow[at + 1],
-                *shallow[at],
-                *shallow[at + 2],
-                subheadings[at],
-                headlines[at],
-                at == title,
-                furniture[at],
-                densest is not None and at in densest,
-                article is not None and at in article,
-                article is not None,
-            ),
-        )
-        for at, text in enumerate(page.texts)
-    ]
-
-
-class _Page:
+class Page:
     """A page's blocks and, children first, the elements that hold any."""
 
     def __init__(self, html: str):
         self.texts: list[str] = []
         self.link_densities: list[float] = []
-        self.elements: list[_Element] = []
-        self._open, self._open_tags = [_Element("", 0)], Counter()
+        self.elements: list[Element] = []
+        self._open, self._open_tags = [Element("", 0)], Counter()
         self._pieces, self._link_pieces, self._link_depth = [], [], None
         self._read(html)
         while self._open:
@@ -179,7 +129,7 @@ class _Page:
         last = [piece for piece in self._pieces[-2:] if piece is None or piece.strip()]
         return bool(last) and last[-1] is None
 
-    def _close(self) -> _Element:
+    def _close(self) -> Element:
         self._end_block()
         element = self._open.pop()
         self._open_tags[element.tag] -= 1
@@ -197,96 +147,24 @@ class _Page:
         if words:
             self.texts.append(" ".join(words))
             linked = len(" ".join(self._link_pieces).split())
-            self.link_densities.append(min(linked / len(words), 1.0))
+            # The bars and dots between the links of a menu are no words.
+            counted = linked and sum(any(map(str.isalnum, word)) for word in words)
+            self.link_densities.append(linked / max(counted, linked, 1))
         self._pieces, self._link_pieces = [], []
 
 
-def _describe(tag: str, attributes: str, first: int) -> _Element:
-    if not attributes or tag in ("html", "body"):
-        return _Element(tag, first, is_furniture=tag in FURNITURE)
-    names = {part.lower() for part in NAME_PART.findall(" ".join(NAMING.findall(attributes)))}
-    is_furniture = tag in FURNITURE or names & FURNITURE_NAMES or INVISIBLE.search(attributes)
-    return _Element(tag, first, names, bool(is_furniture))
-
-
-def _covered(n_blocks: int, elements: list[_Element]) -> list[bool]:
-    """For each block, whether any of the elements holds it."""
-    changes = [0] * (n_blocks + 1)
-    for element in elements:
-        changes[element.first] += 1
-        changes[element.end] -= 1
-    return [depth > 0 for depth in accumulate(changes[:-1])]
-
-
-def _totals(values: list) -> Callable[[_Element], float]:
-    """A function that sums the values of the blocks in an element."""
-    sums = [0, *accumulate(values)]
-    return lambda element: sums[element.end] - sums[element.first]
-
-
-def _furniture(elements: list[_Element], words: list[int], headlines: list[bool]) -> list[_Element]:
-    """Elements named as furniture, but no wrapper, such as a form, around most of the page."""
-    words_in, headlines_in, half = _totals(words), _totals(headlines), sum(words) / 2
-    return [
-        element
-        for element in elements
-        if element.is_furniture
-        and not (
-            element.tag in ("div", "form", "main", "article", "section")
-            and headlines_in(element)
-            and words_in(element) > half
-        )
-    ]
-
-
-def _article(
-    elements: list[_Element], prose: list[float], headlines: list[bool]
-) -> _Element | None:
-    """The element marked as an article that has a headline or much of the prose, if any."""
-    prose_in, headlines_in, quarter = _totals(prose), _totals(headlines), sum(prose) / 4
-    marked = [
-        element
-        for element in elements
-        if (element.tag == "article" or element.tag in CONTAINERS and element.names & ARTICLE_NAMES)
-        and (prose_in(element) > quarter or headlines_in(element) and prose_in(element))
-    ]
-    return max(
-        marked, key=lambda e: (e.tag == "article", headlines_in(e) > 0, prose_in(e)), default=None
-    )
-
-
-def _title(element: _Element, prose: list[float], headlines: list[bool]) -> int | None:
-    """The headline near the top of an element, or just above it with at most a byline between."""
-    for at in range(element.first, min(element.first + TITLE_REACH, element.end)):
-        if headlines[at]:
-            return at
-    for at in reversed(range(max(element.first - TITLE_REACH, 0), element.first)):
-        if headlines[at]:
-            return at
-        if prose[at] > BYLINE_WORDS:
-            break
-    return None
-
-
-def _densest(
-    elements: list[_Element], prose: list[float], headlines: list[bool], article: _Element | None
-) -> _Element | None:
-    """The container whose own paragraphs hold the most prose. A headline or a name adds weight."""
-    prose_in, headlines_in = _totals(prose), _totals(headlines)
-    inner: list[_Element] = []
-    best, best_weight = None, 0.0
-    for element in elements:
-        is_named = element.tag in ("main", "article") or element.names & CONTENT_NAMES
-        # An unnamed element around one block, or a section without a headline, is a mere part.
-        is_single = element.tag and element.end - element.first == 1
-        is_section = element.tag == "section" and not headlines_in(element)
-        if element.tag in PARAGRAPHS or ((is_single or is_section) and not is_named):
-            continue
-        weight = prose_in(element)
-        while inner and inner[-1].first >= element.first:
-            weight -= prose_in(inner.pop())
-        inner.append(element)
-        weight *= (1 if _title(element, prose, headlines) is None else 4) * (2 if is_named else 1)
-        if weight > best_weight and (article is None or element.first in article):
-            best, best_weight = element, weight
-    return best
+def _describe(tag: str, attributes: str, first: int) -> Element:
+    doubt = STRONG_DOUBT if tag in FURNITURE else SOME_DOUBT * (tag == "header")
+    is_article = tag in ("article", "main")
+    if attributes and tag not in ("html", "body"):
+        naming = MODIFIER.sub("", " ".join(NAMING.findall(attributes)))
+        names = {part.lower() for part in NAME_PART.findall(naming)}
+        if HIDDEN.search(QUOTED.sub("", attributes)) or UNDISPLAYED.search(attributes):
+            doubt = UNSEEN
+        elif names & FURNITURE_NAMES:
+            doubt = STRONG_DOUBT
+        elif names & MAYBE_FURNITURE_NAMES:
+            doubt = max(doubt, SOME_DOUBT)
+        elif tag in CONTAINERS and names & ARTICLE_NAMES:
+            is_article = True
+    return Element(tag, first, doubt, is_article)

@@ -2,25 +2,29 @@
 
 The layouts are made up after common ways to build a page. ``{+n}`` stands for up to n words of
 the article, ``{-n}`` for up to n words of anything else, and a part in brackets may be missing.
-Each layout is filled several times, so that the tree can't learn lengths or neighbours by heart.
+Each layout is filled several times, so that the tree can't learn lengths or neighbours by heart,
+and some fillings get a misleading name around the whole page, or end with their article.
 """
 
 import random
 import re
+from functools import partial
 
-from tableferry.llm.html_blocks import page_blocks
+from tableferry.llm.html_features import page_blocks
 
-FILLINGS = 24
+FILLINGS = 96
+FILLERS = {"+": "yes ", "-": "no "}
 SLOT = re.compile(r"\{([+-])(\d+)\}")
 OPTIONAL = re.compile(r"\[([^\[\]]*)\]")
 
 LINKS = "<ul>" + "<li><a href=/>{-4}</a>" * 3 + "</ul>"
 RELATED = "<h3>{-3}</h3>" + LINKS
-BODY = """<p>{+150}[<p>{+4}][<h2>{+8}</h2>]<p>{+60} <a href=/>{+4}</a> {+40}[<p>{+20}]
+BODY = """<p>{+150}[<p>{+4}][<h2>{+8}</h2>]<p>{+60}[<a href=/>{+4}</a> {+40}][<p>{+20}]
     [<p>{+3} <a href=/>{+9}</a>][<ul><li>{+10}<li>{+10}</ul>][<blockquote>{+30}</blockquote>]
     <p>{+120}[<p>{+3}]"""
 SHORT_BODY = "<p>{+40}[<p>{+8}]"
 STORY = "<h1>{+12}</h1>" + BODY
+WRAPPERS = ("", "", "", "", "<div>", "<form>", "<div class=sidebar-layout>")
 
 LAYOUTS = (
     # Semantic elements.
@@ -28,6 +32,10 @@ LAYOUTS = (
     <article>{STORY}</article>[<aside><h3>{{-3}}</h3><p>{{-90}}</aside>]<footer>{{-30}}</footer>""",
     f"""[<nav>{LINKS}</nav>][<div>{{-30}}</div>]<article><h1>{{+9}}</h1>{SHORT_BODY}</article>
     [<p>{{-40}}]""",
+    f"""[<nav>{LINKS}</nav>][<div class=promo>{{-20}}</div>]<article>[<h1>{{+2}}</h1>]<p>{{+3}}
+    </article>[<footer>{{-20}}</footer>]""",
+    f"""<main><div class=entry><h1>{{+9}}</h1>{BODY}[<form>{{-40}}</form>]</div>
+    <ul class=replies><li><article><p>{{-200}}</article></ul></main>[<aside>{{-40}}</aside>]""",
     # Furniture and comments inside the article.
     f"""[{LINKS}]<main><article>[<div class=notice>{{-30}}</div>]<header><h1>{{+12}}</h1></header>
     {BODY}[<div class=advert>{{-60}}</div>]<p>{{+90}}[<aside>{{-50}}</aside>]<p>{{+70}}[{RELATED}]
@@ -45,6 +53,13 @@ LAYOUTS = (
     <section><h2>{{+5}}</h2>{SHORT_BODY}</section></article>
     [<div><h3>{{-3}}</h3><div><p>{{-2}}<p>{{-140}}</div><div><p>{{-2}}<p>{{-60}}</div></div>]
     [<article><h2><a href=/>{{-9}}</a></h2><p>{{-30}}</article>]""",
+    # Text in several divisions, and sections whose names mislead.
+    f"""[<nav>{LINKS}</nav>]<main><div>[<h1>{{+9}}</h1>]{BODY}</div>[<div class=advert>{{-40}}</div>]
+    <div>{SHORT_BODY}<p>{{+70}}</div>[<div>{RELATED}</div>]</main>[<div>{{-20}}</div>]""",
+    f"""[{LINKS}]<article><h2>{{+9}}</h2>{BODY}<section id=search-methods><h2>{{+4}}</h2><p>{{+90}}
+    [<p>{{+40}}]</section>[<section id=social-costs><p>{{+70}} {{+70}}</section>]
+    [<section class=related>{RELATED}</section>][<div class=share>{{-12}}</div>]</article>
+    [<div class=sidebar><h3>{{-3}}</h3><p>{{-60}}</div>][<div id=comments><p>{{-400}}<p>{{-9}}</div>]""",
     # Named divisions, with the headline above the text.
     f"""[<div class=cookie-notice>{{-50}}</div>][<div id=masthead><h1>{{-3}}</h1>{{-8}}</div>]
     [<div class=menu>{LINKS}</div>]<div id=content><h1>{{+12}}</h1>
@@ -62,11 +77,21 @@ LAYOUTS = (
     [<div><div>{{-3}}</div><div>{{-40}}</div>{LINKS}</div>]<div>{{-15}}</div>""",
     f"""<header><h1>{{-3}}</h1>[{{-6}}]</header>[<div class=banner>{{-70}}</div>]
     <div><h2>{{+9}}</h2>{BODY}</div>[{LINKS}][<div>{{-9}}</div>]""",
+    f"""<div><h1>{{-3}}</h1>{LINKS}</div>[<div>{{-30}}</div>]
+    <div><h1>{{+10}}</h1><p><a href=/>{{-3}}</a><div>{BODY}</div></div>[<div>{{-30}}</div>]""",
+    # Nothing but paragraphs, where only words and links tell the text from the rest.
+    f"""<p><a href=/>{{-9}}</a>[<p>{{-1}} <a href=/>{{-9}}</a>][{LINKS}]{STORY}<p>{{+60}}{RELATED}
+    [<p><a href=/>{{-30}}</a>]{LINKS}[<p>{{-7}}]""",
+    f"""[{LINKS}]<div>{STORY}<h4>{{-3}}</h4><p><a href=/>{{-30}}</a><p><a href=/>{{-6}}</a>
+    [<p>{{-3}}{LINKS}]</div>""",
+    "<p>{+6}[<p>{+90}][<p>{+60}]",
+    BODY,
     # A table as the layout, a bare page, and a page without an article.
     f"""<table>[<tr><td>{{-6}}]<tr><td>{LINKS}<td><h2>{{+9}}</h2>{{+160}}<br><br>{{+9}}<br><br>
     {{+90}}[<td>{{-20}}]<tr><td>{{-12}}</table>""",
     f"[<header><h1>{{-3}}</h1><p>{{-9}}</header>][{LINKS}]{STORY}[<footer>{{-20}}</footer>]",
     f"[<header><h1>{{-3}}</h1></header>][{LINKS}][<aside>{{-60}}</aside>]<footer>{{-20}}</footer>",
+    f"[<nav>{LINKS}</nav>][<div class=cookies>{{-90}}</div>][<footer><p>{{-60}}<p>{{-9}}</footer>]",
 )
 
 
@@ -74,9 +99,16 @@ def example_blocks() -> list[tuple[tuple[float, ...], bool]]:
     """The features of each example block, and whether it belongs to the article."""
     choose = random.Random(0)
 
+    def filler(slot: re.Match, brevity: int) -> str:
+        most = int(slot[2])
+        return FILLERS[slot[1]] * choose.randint(1, max(most // brevity, min(most, 9)))
+
     def fill(layout: str) -> str:
-        page = OPTIONAL.sub(lambda part: choose.choice((part[1], part[1], "")), layout)
-        return SLOT.sub(lambda slot: " ".join(slot[1] * choose.randint(1, int(slot[2]))), page)
+        page = choose.choice(WRAPPERS) + layout
+        page = OPTIONAL.sub(lambda part: choose.choice((part[1], part[1], "")), page)
+        if choose.random() < 0.2:
+            page = page[: page.find("}", page.rfind("{+")) + 1]
+        return SLOT.sub(partial(filler, brevity=choose.choice((1, 1, 2, 5))), page)
 
     pages = (fill(layout) for layout in LAYOUTS for _ in range(FILLINGS))
-    return [(values, text[0] == "+") for page in pages for text, values in page_blocks(page)]
+    return [(values, "yes" in text) for page in pages for text, values in page_blocks(page)]

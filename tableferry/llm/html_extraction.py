@@ -8,12 +8,12 @@ from pyspark.sql import functions as F
 from tableferry.functions.names import column
 from tableferry.llm.decision_tree import Tree, as_column, fit_tree
 from tableferry.llm.frames import packed, unpacked
-from tableferry.llm.html_blocks import page_blocks
+from tableferry.llm.html_features import page_blocks
 from tableferry.llm.html_examples import example_blocks
 
 
 def text_blocks(html: Column) -> Column:
-    """A page's blocks as an array of their ``text`` and ``features`` (see ``html_blocks``)."""
+    """A page's blocks as an array of their ``text`` and ``features`` (see ``html_features``)."""
     block = pa.struct({"text": pa.string(), "features": pa.list_(pa.float64())})
 
     @F.arrow_udf("array<struct<text: string, features: array<double>>>")

@@ -7,8 +7,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tableferry.llm.decision_tree import Split, fit_tree
-from tableferry.llm.html_blocks import FEATURES, page_blocks
-from tableferry.llm.html_extraction import extract_main_text, train_tree
+from tableferry.llm.html_features import FEATURES, page_blocks
+from tableferry.llm.html_extraction import default_tree, extract_main_text, train_tree
 from tableferry.llm.queries import page_main_texts
 from tests.helpers import bag, plan_of
 from tests.llm.corpus import by_id, frame, prose, table_rows, with_clashing_columns
@@ -42,6 +42,17 @@ HELD_OUT = [
     <div><a href=/ann>Ann Author</a></div><div>{TEXT}</div></div><div>{NOISE}</div>""",
     f"<article><div><h1>{TITLE}</h1><p>{FIRST}</p></div><div><p>{SHORT}<p>{LAST}</div></article>",
     f"<div><h1>{TITLE}</h1>{TEXT}<h4>See also</h4><p><a href=/1>{NOISE}</a><p><a href=/2>Two</a>",
+    # Names and wrappers that mislead, and a text in two halves.
+    f'<div class="layout has-sidebar"><article><h2>{TITLE}</h2>{TEXT}</article><aside>{NOISE}',
+    f'<div class="content-sidebar-wrap">{MENU}<article><h2>{TITLE}</h2>{TEXT}</article></div>',
+    f"""<article class="post category-social"><h1>{TITLE}</h1>{TEXT}</article>
+    <div id=comments><p>{TALK}<p>{TALK}</div>""",
+    f"<form><nav>{MENU}</nav><article><h2>{TITLE}</h2>{TEXT}</article><footer>{NOISE}</footer></form>",
+    f"""<main><div><h1>{TITLE}</h1><p>{FIRST}</div><div class=ad>{NOISE}</div>
+    <div><p>{SHORT}<p>{LAST}</div></main>""",
+    f"""<article><h1>{TITLE}</h1><p>{FIRST}<section id=related-work><h2>{SHORT}</h2><p>{LAST}
+    </section><section id=related-posts><h2>More</h2><p>{MENU}</section></article>""",
+    f"<article><h1>{TITLE}</h1><div hidden class=x>{NOISE}</div><div title='not hidden'>{TEXT}</div>",
 ]
 
 
@@ -54,6 +65,18 @@ def test_layouts_that_the_tree_never_saw(spark):
     assert {n: row.text.split("\n") for n, row in rows.items()} == dict.fromkeys(rows, ARTICLE)
 
 
+@pytest.mark.parametrize("blanked", [FEATURES[:2], FEATURES[2:6]], ids=["own", "neighbours"])
+def test_the_tree_depends_on_words_and_links_of_a_block_and_its_neighbours(blanked):
+    def is_kept(tree, values: tuple) -> bool:
+        while isinstance(tree, Split):
+            value = 0 if FEATURES[tree.feature] in blanked else values[tree.feature]
+            tree = tree.low if value <= tree.threshold else tree.high
+        return tree
+
+    tree, pages = default_tree(), map(page_blocks, HELD_OUT)
+    assert any([text for text, values in page if is_kept(tree, values)] != ARTICLE for page in pages)
+
+
 @pytest.mark.parametrize(
     ("html", "blocks"),
     [
@@ -110,21 +133,24 @@ def test_a_short_last_paragraph_stays_although_links_follow(spark):
 def test_odd_rows(spark):
     long_page = "<article><h1>Long</h1>" + f"<p>{FIRST}" * 5000
     rows = [(1, None), (2, ""), (3, f"<nav>{MENU}</nav>"), (4, long_page), *[(None, TEXT)] * 2]
+    rows.append((5, f"<div class=ad>{NOISE}</div><article></article><footer>{NOISE}</footer>"))
     pages = with_clashing_columns(frame(spark, rows, PAGES), "text", "blocks")
     whole, plain = "\n".join(["Long", *[FIRST] * 5000]), "\n".join(ARTICLE[1:])
     assert bag(extract_main_text(pages).select("page_id", "text")) == bag(
-        [(1, ""), (2, ""), (3, ""), (4, whole), (None, plain), (None, plain)]
+        [(1, ""), (2, ""), (3, ""), (4, whole), (5, ""), (None, plain), (None, plain)]
     )
     assert extract_main_text(pages.limit(0)).collect() == []
 
 
-def test_query_returns_every_article_without_a_shuffle(spark, corpus_dir):
-    def article(html: str) -> str:
-        inside = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
-        blocks = (" ".join(unescape(b).split()) for b in re.split("</?(?:h1|p|br|b)>", inside))
-        return "\n".join(filter(None, blocks))
+def article_of(html: str) -> str:
+    """The main text of a page in the layout of the given tables."""
+    inside = re.search("<article>(.*)</article>", html, re.DOTALL)[1]
+    blocks = (" ".join(unescape(b).split()) for b in re.split("</?(?:h1|p|br|b)>", inside))
+    return "\n".join(filter(None, blocks))
+
 
+def test_query_returns_every_article_without_a_shuffle(spark, corpus_dir):
     result, pages = page_main_texts(spark, corpus_dir), table_rows(corpus_dir, "pages")
-    expected = [(page["page_id"], page["url"], article(page["html"])) for page in pages]
+    expected = [(page["page_id"], page["url"], article_of(page["html"])) for page in pages]
     assert "Exchange" not in plan_of(result)
     assert bag(result) == bag((*row, len(row[2])) for row in expected)
