@@ -1,7 +1,8 @@
 """Near-duplicate detection by SimHash fingerprints (Charikar, 2002), searched in BK-trees."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import combinations, repeat
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -9,15 +10,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from tableferry.functions.frames import newest_rows, union_all
 from tableferry.functions.names import column
 from tableferry.llm.bk_tree import build_tree, search_tree
 from tableferry.llm.components import connected_components, local_stars
-from tableferry.llm.frames import broadcast_if_small, bytes_of, checkpointed, without_ids
+from tableferry.llm.frames import broadcast_if_small, bytes_of, checkpointed, stored, without_ids
 from tableferry.llm.salting import salted_join
 
 HASH_SEED = 42
 TREE_SIZE = 1024
 TREE_NODE_BYTES = 24
+# A masked value that would fill more trees than this is divided on further bits, so many times.
+CROWDED_TREES = 8
+MAX_DIVISIONS = 3
 BROADCAST_BYTES = 8 * 1024 * 1024
 TREE = "bucket long, part long, values array<long>, ids array<long>, edges array<long>"
 
@@ -49,10 +54,10 @@ def near_duplicate_groups(
     Documents are linked if their fingerprints differ in at most ``max_distance`` bits. Copies
     collapse into one fingerprint before the search, so no group is expanded into pairs.
 
-    Ids are integers. Null and empty texts have fingerprint 0 and are linked like any other. Rows
-    that repeat an id are taken to repeat its text, and each gets that document's result. A null
-    id joins its group but doesn't name it. An empty table gives an empty result, and other
-    columns are ignored.
+    Ids are integers. Null and empty texts have fingerprint 0 and are linked like any other, and a
+    very long one is hashed whole. Rows that repeat an id are taken to repeat its text, and each
+    gets that document's result. A null id joins its group but doesn't name it. An empty table
+    gives an empty result, and other columns are ignored.
     """
     fingerprint = simhash(column(text), shingle_words).alias("fingerprint")
     marked = checkpointed(docs.select(column(id_column).cast("long").alias("doc_id"), fingerprint))
@@ -66,19 +71,22 @@ def near_duplicate_groups(
     return members.select("doc_id", "fingerprint", "component_id")
 
 
-def drop_near_duplicates(docs: DataFrame, id_column: str = "doc_id", **options) -> DataFrame:
+def drop_near_duplicates(
+    docs: DataFrame, id_column: str = "doc_id", text: str = "text", **options
+) -> DataFrame:
     """One row of each group of ``near_duplicate_groups``: the one with the smallest id.
 
-    The columns are unchanged. Rows with a null id can't be told apart and all stay.
+    The columns are unchanged. Of rows that share this id, the one whose text sorts last stays.
+    Rows with a null id can't be told apart and all stay.
     """
-    groups = checkpointed(near_duplicate_groups(docs, id_column=id_column, **options))
+    groups = checkpointed(near_duplicate_groups(docs, id_column=id_column, text=text, **options))
     is_first = F.col("doc_id") == F.col("component_id")
     kept = without_ids(docs, id_column, groups.where(~is_first).select("doc_id"))
     repeated = groups.where(is_first).groupBy("doc_id").count().where(F.col("count") > 1)
     if repeated.count() == 0:
         return kept
     has_id = column(id_column).isNotNull()
-    return kept.where(has_id).dropDuplicates([id_column]).union(kept.where(~has_id))
+    return newest_rows(kept.where(has_id), [id_column], [text]).union(kept.where(~has_id))
 
 
 def close_links(
@@ -90,23 +98,17 @@ def close_links(
     """Links that connect every two of the ``node`` ids whose ``fingerprint`` values are close.
 
     Two close fingerprints agree under at least one of a few bit masks, so each is filed under
-    every masked value and searched for only in the trees of those buckets. A crowded bucket is
-    divided among several trees of about ``tree_size`` nodes, and the nodes of each are searched
-    for in all earlier ones, so nothing is lost. Trees are broadcast if together they fit into
-    ``broadcast_bytes``, and otherwise shuffled to their queries.
+    every masked value and searched for only in the trees of those buckets. A value that very many
+    share is divided by longer masks. A bucket then gets several trees of about ``tree_size`` nodes
+    if need be, and the nodes of each are searched for in all earlier ones, so nothing is lost.
+    Trees are broadcast if together they fit into ``broadcast_bytes``, and otherwise shuffled.
     """
-    masks = _agreement_masks(max_distance)
-    n_entries = nodes.count() * len(masks)
-    n_buckets = 2 * n_entries // tree_size + 1
-    masked = (
-        F.xxhash64(F.lit(number), F.col("fingerprint").bitwiseAND(F.lit(mask)))
-        for number, mask in enumerate(masks)
-    )
-    buckets = F.array_distinct(F.array(*(F.pmod(key, F.lit(n_buckets)) for key in masked)))
-    filed = nodes.where(F.isnotnull("node")).withColumn("bucket", F.explode(buckets))
-    parts = filed.groupBy("bucket").agg(F.ceil(F.count("*") / tree_size).alias("n_parts"))
-    part = F.pmod(F.xxhash64("fingerprint"), F.col("n_parts"))
-    shards = filed.join(parts, "bucket").select("bucket", part.alias("part"), "fingerprint", "node")
+    filed, n_entries = _filed(nodes.where(F.isnotnull("node")), max_distance, tree_size)
+    filed = filed.withColumn("bucket", F.pmod("key", F.lit(2 * n_entries // tree_size + 1)))
+    sizes = checkpointed(filed.groupBy("bucket").agg(F.count("*").alias("n_rows")))
+    part = F.pmod(F.xxhash64("fingerprint"), F.ceil(F.col("n_rows") / tree_size)).alias("part")
+    shards = salted_join(filed, sizes, "bucket", sizes, ["fingerprint"])
+    shards = shards.select("bucket", part, "fingerprint", "node")
     trees = checkpointed(shards.groupBy("bucket", "part").applyInArrow(_plant, TREE))
 
     queries = trees.select(
@@ -120,6 +122,34 @@ def close_links(
     return searches.mapInArrow(lambda batches: _search(batches, max_distance), "a long, b long")
 
 
+def _filed(nodes: DataFrame, max_distance: int, tree_size: int) -> tuple[DataFrame, int]:
+    """The nodes under such values of ``key`` that close ones share one, and the number of entries.
+
+    A mask grows by each of ``max_distance + 1`` blocks of bits in turn. The differing bits leave
+    one block untouched, so two that agreed under the mask agree under one of the longer ones.
+    """
+
+    def under(rows: DataFrame, masks: list[int]) -> DataFrame:
+        longer = F.explode(F.array(*(F.col("mask").bitwiseOR(F.lit(mask)) for mask in masks)))
+        rows = rows.select("node", "fingerprint", longer.alias("mask"))
+        return rows.withColumn("key", F.expr("xxhash64(mask, fingerprint & mask)"))
+
+    masks, settled = _agreement_masks(max_distance), []
+    filed, n_entries = under(nodes.withColumn("mask", F.lit(0)), masks), nodes.count() * len(masks)
+    for division in range(MAX_DIVISIONS):
+        sizes = filed.groupBy("key").agg(F.count("*").alias("n_rows"))
+        crowded = checkpointed(sizes.where(F.col("n_rows") > CROWDED_TREES * tree_size))
+        n_crowded = crowded.agg(F.sum("n_rows")).collect()[0][0]
+        if not n_crowded:
+            break
+        marked = stored(salted_join(filed, crowded, "key", crowded, ["node"], "left"), "buckets")
+        settled.append(marked.where(F.isnull("n_rows")).drop("n_rows"))
+        blocks = _blocks(Random(division).sample(range(64), 64), max_distance + 1)
+        filed = under(marked.where(F.isnotnull("n_rows")), blocks)
+        n_entries += n_crowded * max_distance
+    return union_all([*settled, filed]), n_entries
+
+
 def _fingerprint(text: bytes, shingle_words: int) -> int:
     words = text.lower().split()
     if not words:
@@ -135,9 +165,12 @@ def _agreement_masks(max_distance: int) -> list[int]:
     """All pairs of ``max_distance + 2`` blocks of bits: the differing bits leave two untouched."""
     if not 0 <= max_distance <= 16:
         raise ValueError("max_distance must be between 0 and 16")
-    n_blocks = max_distance + 2
-    blocks = [sum(1 << bit for bit in range(first, 64, n_blocks)) for first in range(n_blocks)]
-    masks = (one | other for one, other in combinations(blocks, 2))
+    return [one | other for one, other in combinations(_blocks(range(64), max_distance + 2), 2)]
+
+
+def _blocks(bits: Sequence[int], n_blocks: int) -> list[int]:
+    """The bits, dealt in turn into masks that are signed like Spark's longs."""
+    masks = (sum(1 << bit for bit in bits[first::n_blocks]) for first in range(n_blocks))
     return [int.from_bytes(mask.to_bytes(8), signed=True) for mask in masks]
 
 
