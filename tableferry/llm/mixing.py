@@ -80,7 +80,8 @@ def plan_mix(
     ``weights`` has the columns ``source`` and ``weight``. Null is a source like any other. A
     source with no positive weight or no size gives nothing, and a null size counts as 0. Repeated
     rows are separate documents, an empty table gives an empty result, and existing columns named
-    like the added ones are replaced. ``docs`` is read twice and must not change in between.
+    like the added ones are replaced. A document is taken whole or not at all, however long it is.
+    ``docs`` is read twice and must not change in between.
     """
     sized = packed(
         docs,

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tableferry.llm.frames import bytes_of, checkpointed, packed, unpacked
@@ -47,6 +47,21 @@ def assign_shards(
     return unpacked(placed, shard=F.col("shard"), slot=F.col("one_before") - F.col("first_row"))
 
 
+def assign_shuffled_shards(
+    rows: DataFrame, n_shards: int, size: Column, identity: Sequence[Column], seed: int = 0
+) -> DataFrame:
+    """Like ``assign_shards``, in a random order that equal seeds repeat.
+
+    Rows of equal ``identity``, such as the few copies that a mix makes, are numbered first, which
+    costs a second shuffle. So they too lie far apart, and no batch sees a document twice in a row.
+    """
+    drawn = packed(rows, size=size, draw=F.xxhash64(F.lit(seed), *identity))
+    copy_no = F.row_number().over(Window.partitionBy("draw").orderBy("size"))
+    numbered = drawn.withColumn("place", F.xxhash64("draw", copy_no))
+    placed = assign_shards(numbered, n_shards, F.col("size"), [F.col("place")])
+    return unpacked(placed, shard=F.col("shard"), slot=F.col("slot"))
+
+
 def write_shards(sharded: DataFrame, folder: str) -> None:
     """Store each shard as a Parquet folder ``shard=N`` whose files are ordered by slot."""
     sharded.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(folder)

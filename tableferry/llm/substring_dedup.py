@@ -69,7 +69,8 @@ def remove_repeats(
     Null counts as empty, and texts shorter than ``min_bytes`` stay whole. Rows that repeat an id
     are one document, and each loses that document's spans. Rows without an id have no place in
     the order, so they stay whole and cut no other. An empty table gives an empty result, and other
-    columns are ignored. ``docs`` is read several times and must not change in between.
+    columns are ignored. A very long text is searched whole, and has to fit into one task's memory.
+    ``docs`` is read several times and must not change in between.
     """
     if min_bytes < 1:
         raise ValueError("min_bytes must be positive")

@@ -52,8 +52,8 @@ def write_archives(
 
     Null HTML is an empty payload. A null URL becomes ``urn:page:<id>``, white space and control
     characters in a URL become ``%20``, and a null time is 1970. Repeated rows give repeated
-    records, an empty table gives no record, and other columns are ignored. ``pages`` is read
-    twice and must not change in between.
+    records, an empty table gives no record, and other columns are ignored. A very long page is
+    one record all the same. ``pages`` is read twice and must not change in between.
     """
     url = F.regexp_replace("url", r"[\x00-\x20\x7F]", "%20")
     url = F.coalesce(url, F.concat_ws("", F.lit("urn:page:"), "page_id"))
