@@ -3,6 +3,9 @@
 Every stage takes the session, the documents that the previous stage kept and the folder of the
 extract. Its result is written to the shared folder and read again, so a lost executor costs at
 most part of one stage, and each stage's output can be inspected.
+
+Every stage reads a text whole, however long it is, and gives no rows for no rows. Extra columns
+pass through under any name, except that the last stage replaces ``shard`` and ``slot``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +23,7 @@ from tableferry.llm.queries import (
     SOURCE_WEIGHTS,
     read_table,
 )
-from tableferry.llm.sharding import assign_shards, line_bytes
+from tableferry.llm.sharding import assign_shuffled_shards, line_bytes
 from tableferry.llm.simhash import drop_near_duplicates
 
 
@@ -46,8 +49,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def cut_into_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``shard`` and ``slot`` in the order of the ids. Each copy takes a slot of its own."""
-    return assign_shards(docs, N_SHARDS, line_bytes(F.col("text")), [F.col("doc_id")])
+    """Add ``shard`` and ``slot``, in a seeded random order in which each copy has its own place."""
+    text = F.col("text")
+    return assign_shuffled_shards(docs, N_SHARDS, line_bytes(text), [F.col("doc_id"), text])
 
 
 STAGES = [
@@ -60,7 +64,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the extract's documents. Extra columns pass through, as do no rows."""
+    """Apply all stages to the extract's documents."""
     folder, docs = new_folder(spark, "corpus"), read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
