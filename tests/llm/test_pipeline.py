@@ -1,4 +1,5 @@
 from collections import Counter
+from itertools import pairwise
 
 import pytest
 
@@ -83,3 +84,7 @@ def test_the_given_corpus_fills_all_shards(spark, corpus_dir):
     rows = corpus_pipeline.run(spark, corpus_dir).collect()
     assert {row.shard for row in rows} == set(range(16))
     assert len({row.text for row in rows}) == len(ids(rows))
+
+    in_order = [row.doc_id for row in sorted(rows, key=lambda row: (row.shard, row.slot))]
+    n_adjacent = sum(one == other for one, other in pairwise(in_order))
+    assert n_adjacent < (len(rows) - len(ids(rows))) / 20

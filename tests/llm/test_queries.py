@@ -1,27 +1,42 @@
 """Every query on tables with nulls everywhere and extra columns, and on empty tables."""
 
+import math
+import re
+import zlib
+from collections import Counter, defaultdict
+from decimal import Decimal
+from hashlib import sha1, sha256
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tableferry.llm import queries
+from tableferry.llm.quality import STOP_WORDS
+from tests.helpers import bag
+from tests.llm import (
+    test_chat,
+    test_clustering,
+    test_decontamination,
+    test_html_extraction,
+    test_language,
+    test_mixing,
+    test_quality,
+    test_token_alignment,
+)
+from tests.llm.corpus import table_rows, words
 
-TABLES = ("documents", "pages", "conversations", "benchmark")
+TABLES = ("documents", "pages", "conversations", "benchmark", "embeddings")
 # Names that the queries give to their own columns.
 CLASHING = """row size count words tokens seed n_items kept held_out score fingerprint component_id
     shard slot copies target weight bytes spans payload segment blocks one last""".split()
 QUERIES = {
-    queries.repaired_chats: None,
-    queries.quality_verdicts: "documents",
-    queries.benchmark_contamination: "documents",
-    queries.predicted_languages: "documents",
-    queries.page_main_texts: "pages",
-    queries.mixed_sources: "documents",
     queries.balanced_shards: "documents",
     queries.repeated_passage_removal: "documents",
     queries.near_duplicate_components: "documents",
-    queries.archived_pages: "pages",
+    queries.similar_document_components: "documents",
     corpus_pipeline.run: None,
 }
 
@@ -51,3 +66,120 @@ def test_query_answers_for_every_row(spark, folder, query):
     n_rows = len(query(spark, str(folder)).collect())
     table = pq.read_table(folder / f"{QUERIES[query] or 'documents'}.parquet")
     assert n_rows == len(table) if QUERIES[query] else bool(n_rows) == bool(len(table))
+
+
+def test_chats_have_every_turn_at_the_least_cost(spark, folder):
+    chats = defaultdict(list)
+    for turn in table_rows(folder, "conversations"):
+        chats[turn["conv_id"]].append((turn["turn"] is None, turn["turn"], turn["role"] or ""))
+    rendered = queries.repaired_chats(spark, str(folder)).collect()
+
+    assert {row.conv_id: row.n_turns for row in rendered} == {n: len(c) for n, c in chats.items()}
+    assert all(test_chat.is_legal(row.text) and row.n_segments == 1 for row in rendered)
+    # Trying every repair takes time exponential in the turns.
+    for row in (row for row in rendered if row.n_turns <= 4):
+        pattern = "".join(role[:1] or "?" for *_, role in sorted(chats[row.conv_id]))
+        assert row.cost == test_chat.brute_force_cost(pattern)
+
+
+def test_quality_verdicts_follow_the_thresholds(spark, folder):
+    def is_kept(text: str) -> bool:
+        n_words, chars, symbols, dup_lines, repeats = test_quality.plain_counts(text)
+        lines = [line for line in text.split("\n") if words(line)]
+        spellings = {form for w in STOP_WORDS for form in (w, w.capitalize(), w.upper())}
+        return n_words >= 50 and (
+            3 <= chars / n_words <= 10
+            and symbols / n_words <= 0.1
+            and sum(map(str.isupper, text)) / chars <= 0.4
+            and sum(word in spellings for word in words(text)) / n_words >= 0.02
+            and repeats / n_words <= 0.5
+            and dup_lines / len(lines) <= 0.4
+            and sum(bool(re.match(r"\s*[-*•‣◦·]\s", line)) for line in lines) / len(lines) <= 0.9
+            and sum(line.rstrip().endswith(("...", "…")) for line in lines) / len(lines) <= 0.3
+        )
+
+    assert bag(queries.quality_verdicts(spark, str(folder)).select("doc_id", "kept")) == bag(
+        (doc["doc_id"], is_kept(doc["text"] or "")) for doc in table_rows(folder, "documents")
+    )
+
+
+def test_contamination_equals_comparing_all_windows(spark, folder):
+    def triples(text: str | None) -> set:
+        tokens = re.findall(r"[^\W_]+", (text or "").lower())
+        return set(zip(tokens, tokens[1:], tokens[2:]))
+
+    docs, spans = table_rows(folder, "documents"), defaultdict(lambda: defaultdict(list))
+    items = [(item, triples(item["text"])) for item in table_rows(folder, "benchmark")]
+    for doc in docs:
+        # Every overlap has three unchanged tokens in a row.
+        own = triples(doc["text"])
+        for item in (item for item, theirs in items if own & theirs):
+            for row in test_decontamination.brute_force({0: doc["text"]}, {0: item["text"]}):
+                spans[doc["doc_id"]][item["item_id"]] += row[2:4]
+
+    widths = ([max(ends) - min(ends) for ends in spans[doc["doc_id"]].values()] for doc in docs)
+    assert bag(queries.benchmark_contamination(spark, str(folder))) == bag(
+        (doc["doc_id"], bool(own), len(own), max(own, default=0)) for doc, own in zip(docs, widths)
+    )
+
+
+def test_languages_equal_a_plain_backoff(spark, folder):
+    docs = table_rows(folder, "documents")
+    folds = [zlib.crc32(b"" if d["doc_id"] is None else b"%d" % d["doc_id"]) % 5 for d in docs]
+    model = test_language.PlainModel((d["lang"], d["text"]) for d, fold in zip(docs, folds) if fold)
+    predicted = queries.predicted_languages(spark, str(folder)).drop("score")
+    assert bag(predicted) == bag(
+        (doc["doc_id"], fold == 0, model.predict(doc["text"])[0]) for doc, fold in zip(docs, folds)
+    )
+
+
+def test_main_texts_are_the_articles(spark, folder):
+    assert bag(queries.page_main_texts(spark, str(folder)).select("page_id", "text")) == bag(
+        (page["page_id"], test_html_extraction.article_of(page["html"]) if page["html"] else "")
+        for page in table_rows(folder, "pages")
+    )
+
+
+def test_the_mix_takes_a_copy_for_each_boundary_crossed(spark, folder):
+    docs = queries.read_table(spark, str(folder), "documents")
+    draws = (F.xxhash64(name, F.lit(0)) for name in ("doc_id", "source"))
+    sources, offsets = defaultdict(list), {}
+    for doc_id, text, source, draw, offset in docs.select("doc_id", "text", "source", *draws).collect():
+        sources[source].append((len(words(text)), draw, doc_id))
+        offsets[source] = Decimal(offset % 10**9) / 10**9
+    sizes = {source: sum(size for size, *_ in own) for source, own in sources.items()}
+    in_order = sorted(sources, key=lambda source: (source is None, source))
+    targets = test_mixing.plain_targets(sizes, {s: 1 + n % 3 for n, s in enumerate(in_order)})
+
+    expected = []
+    for source, own in sources.items():
+        rate = round(Decimal(targets[source] / (sizes[source] or 1)), 12)
+        for number, (size, _, doc_id) in enumerate(sorted(own)):
+            start = offsets[source] + number * rate
+            expected.append((doc_id, size * (math.floor(start + rate) - math.floor(start))))
+    assert bag(queries.mixed_sources(spark, str(folder)).select("doc_id", "taken")) == bag(expected)
+
+
+def test_equal_payloads_are_revisits_from_1000_bytes_on(spark, tmp_path):
+    pages = [None, "", *["x" * 999] * 2, *["é" * 500] * 3, "y" * 1000]
+    table = pa.table({"page_id": range(8), "url": ["http://a.example/"] * 8, "html": pages})
+    pq.write_table(table, tmp_path / "pages.parquet")
+    payloads = [(html or "").encode() for html in pages]
+    assert bag(row[:5] for row in queries.archived_pages(spark, str(tmp_path)).collect()) == bag(
+        (n, len(data), sha1(data).hexdigest(), *(("revisit", 6) if n in (4, 5) else ("response", None)))
+        for n, data in enumerate(payloads)
+    )
+
+
+def test_alignments_equal_plain_counting(spark, folder):
+    rows = [(doc["doc_id"], doc["text"]) for doc in table_rows(folder, "documents")]
+    assert bag(queries.aligned_tokenizations(spark, str(folder))) == bag(
+        (*numbers, groups and sha256(groups.encode()).hexdigest())
+        for *numbers, groups in test_token_alignment.plain_corpus(rows)[0]
+    )
+
+
+def test_clusters_equal_plain_k_means(spark, folder):
+    rows = [(row["vec_id"], row["embedding"]) for row in table_rows(folder, "embeddings")]
+    expected, _ = test_clustering.plain_clusters(rows, 64, 8, 10, seed=3)
+    assert bag(queries.embedding_clusters(spark, str(folder)).drop("centroid_sha256")) == bag(expected)
