@@ -60,7 +60,7 @@ def format_chats(
     """Render rows of ``conv_id``, ``turn``, ``role`` and ``text`` as legal chats.
 
     A conversation has a row for each ``segment`` of up to ``segment_turns`` turns, so a row is a
-    whole chat if ``n_segments`` is 1. Its ``text`` begins at code point ``text_offset`` of the chat.
+    whole chat if ``n_segments`` is 1. Its ``text`` begins at ``text_offset`` within the chat.
     A message is closed in the row in which it ends, and a row ``continues`` one if it begins with
     a merged turn. Each row has the ``roles`` of the messages that open in it, the number of edits
     of each kind and their ``cost``, and ``loss_spans``: the code points, from 0 and without the

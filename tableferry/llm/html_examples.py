@@ -54,12 +54,14 @@ LAYOUTS = (
     [<div><h3>{{-3}}</h3><div><p>{{-2}}<p>{{-140}}</div><div><p>{{-2}}<p>{{-60}}</div></div>]
     [<article><h2><a href=/>{{-9}}</a></h2><p>{{-30}}</article>]""",
     # Text in several divisions, and sections whose names mislead.
-    f"""[<nav>{LINKS}</nav>]<main><div>[<h1>{{+9}}</h1>]{BODY}</div>[<div class=advert>{{-40}}</div>]
-    <div>{SHORT_BODY}<p>{{+70}}</div>[<div>{RELATED}</div>]</main>[<div>{{-20}}</div>]""",
+    f"""[<nav>{LINKS}</nav>]<main><div>[<h1>{{+9}}</h1>]{BODY}</div>
+    [<div class=advert>{{-40}}</div>]<div>{SHORT_BODY}<p>{{+70}}</div>[<div>{RELATED}</div>]</main>
+    [<div>{{-20}}</div>]""",
     f"""[{LINKS}]<article><h2>{{+9}}</h2>{BODY}<section id=search-methods><h2>{{+4}}</h2><p>{{+90}}
     [<p>{{+40}}]</section>[<section id=social-costs><p>{{+70}} {{+70}}</section>]
     [<section class=related>{RELATED}</section>][<div class=share>{{-12}}</div>]</article>
-    [<div class=sidebar><h3>{{-3}}</h3><p>{{-60}}</div>][<div id=comments><p>{{-400}}<p>{{-9}}</div>]""",
+    [<div class=sidebar><h3>{{-3}}</h3><p>{{-60}}</div>]
+    [<div id=comments><p>{{-400}}<p>{{-9}}</div>]""",
     # Named divisions, with the headline above the text.
     f"""[<div class=cookie-notice>{{-50}}</div>][<div id=masthead><h1>{{-3}}</h1>{{-8}}</div>]
     [<div class=menu>{LINKS}</div>]<div id=content><h1>{{+12}}</h1>

@@ -44,7 +44,7 @@ def page_blocks(html: str) -> list[tuple[str, tuple[float, ...]]]:
 
     A share compares weighted words: those of the block's group or stretch with the weightiest
     one's, and those of an article or main element around it with the page's. ``doubt`` is summed
-    over the block's elements, and ``added_doubt`` is by how much it exceeds the weightiest stretch's.
+    over the block's elements, and ``added_doubt`` is its excess over the weightiest stretch's.
     """
     page = Page(html)
     if not (size := len(page.texts)):
@@ -62,7 +62,8 @@ def page_blocks(html: str) -> list[tuple[str, tuple[float, ...]]]:
     groups = list(_groups(e for e in elements if _is_container(e, article_shares[e.first] > 0)))
     group_weights, group_values = [0.0] * size, [()] * size
     for _, own in groups:
-        n_words, n_unlinked, weight = (sum(of[at] for at in own) for of in (words, unlinked, weights))
+        sums = (sum(values[at] for at in own) for values in (words, unlinked, weights))
+        n_words, n_unlinked, weight = sums
         for at in own:
             group_weights[at] = weight
             group_values[at] = n_unlinked, 1 - n_unlinked / n_words, ranks[own[0]]
@@ -83,7 +84,7 @@ def page_blocks(html: str) -> list[tuple[str, tuple[float, ...]]]:
 
 
 def _is_container(element: Element, is_in_article: bool) -> bool:
-    """An unmarked element around one block is a mere paragraph, and an article's header is its top."""
+    """Neither an unmarked element around one block is, nor the header of an article."""
     if element.tag == "header" or element.tag in HEADING_RANKS:
         return element.tag == "header" and not is_in_article
     if element.doubt or element.is_article or not element.tag:

@@ -28,7 +28,7 @@ ENTRY_BYTES = 24
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The ``languages``, commonest first, and the known ``features``: words, then each n-gram length.
+    """The ``languages``, commonest first, and the known ``features``: words, then n-grams by n.
 
     Features are numbered through all these lists. A language's ``entries`` are the numbers of those
     that it has, and by how much their log frequency exceeds that of a feature it lacks.
@@ -123,7 +123,8 @@ def _feature_counts(rows: DataFrame, max_n: int) -> DataFrame:
 
 
 def _model(counts: pa.Table, max_n: int) -> LanguageModel:
-    sizes = counts.filter(pc.field("n") == WHOLE_WORD).group_by("lang").aggregate([("count", "sum")])
+    words = counts.filter(pc.field("n") == WHOLE_WORD)
+    sizes = words.group_by("lang").aggregate([("count", "sum")])
     languages = sizes.sort_by([("count_sum", "descending"), ("lang", "ascending")])["lang"]
     owners, kinds = pc.index_in(counts["lang"], languages).to_numpy(), counts["n"].to_numpy()
 

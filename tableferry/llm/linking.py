@@ -56,8 +56,8 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, matches: Matcher
     unsettled = stored(_unsettled_groups(crowded), "groups")
     if unsettled.isEmpty():
         return parents
-    links = _links(_outsiders_with_all(crowded, unsettled, payloads), "outsiders", "members", matches)
-    return _components(links.union(parents))
+    paired = _outsiders_with_all(crowded, unsettled, payloads)
+    return _components(_links(paired, "outsiders", "members", matches).union(parents))
 
 
 def _dealt(n_blocks: Column, deal: int) -> Column:
@@ -106,7 +106,8 @@ def _links(blocks: DataFrame, left: str, right: str, matches: Matcher) -> DataFr
 
     def matched(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         for batch in batches:
-            for (ids, block), (other_ids, other) in zip(_opened(batch[left]), _opened(batch[right])):
+            sides = _opened(batch[left]), _opened(batch[right])
+            for (ids, block), (other_ids, other) in zip(*sides):
                 rows, columns = np.nonzero(matches(block, other) & (ids[:, None] != other_ids))
                 yield ids[rows], other_ids[columns]
 

@@ -1,6 +1,7 @@
 """Shingle sets, their b-bit MinHash signatures (Li and König, 2010), and how both are compared."""
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -124,10 +125,12 @@ def _intersection_sizes(left: Payloads, right: Payloads) -> np.ndarray:
     return sizes.astype(np.int64)
 
 
-def _incidence(shingles: np.ndarray, bounds: np.ndarray, common: np.ndarray):
+def _incidence(
+    shingles: np.ndarray, bounds: np.ndarray, common: np.ndarray
+) -> Iterator[np.ndarray]:
     """For each step of the ascending ``common`` shingles, a matrix of which set holds which."""
-    order = np.argsort(shingles)
-    shingles, owners = shingles[order], np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[order]
+    order, owners = np.argsort(shingles), np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    shingles, owners = shingles[order], owners[order]
     for start in range(0, len(common), SHINGLES_PER_STEP):
         step = common[start : start + SHINGLES_PER_STEP]
         span = slice(shingles.searchsorted(step[0]), shingles.searchsorted(step[-1], "right"))

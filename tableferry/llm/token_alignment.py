@@ -13,7 +13,7 @@ shuffle as rows, so they are counted as in an external sort:
 
 import math
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 from pathlib import Path
 
 import numpy as np
@@ -104,7 +104,7 @@ def align_corpus(
     repeated. An empty table gives empty results, and other columns are ignored.
     """
     files = VocabularyFile.read(tokenizer_a), VocabularyFile.read(tokenizer_b)
-    shared = docs.sparkSession.sparkContext.broadcast([(file.suffix, file.content) for file in files])
+    shared = docs.sparkSession.sparkContext.broadcast(list(map(astuple, files)))
 
     def spill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner, task = None, TaskContext.get().partitionId()
@@ -175,9 +175,9 @@ def _scores(runs: DataFrame, totals: DataFrame, n_shares: int) -> DataFrame:
     every_share = F.sequence(F.lit(0).cast("long"), F.lit(n_shares - 1))
     totals = totals.withColumn("share", F.explode(every_share))
     paired = runs.groupBy("radix", "share").cogroup(totals.groupBy("radix", "share"))
-    parts = paired.applyInArrow(_score_runs, "spill long, n_best array<long>, count_sum array<long>")
     return (
-        parts.repartition("spill")
+        paired.applyInArrow(_score_runs, "spill long, n_best array<long>, count_sum array<long>")
+        .repartition("spill")
         .select("spill", F.posexplode(F.arrays_zip(*SCORES)).alias("position", "part"))
         .groupBy("spill", F.col("position").cast("long").alias("position"))
         .agg(*(F.sum(f"part.{name}").alias(name) for name in SCORES))

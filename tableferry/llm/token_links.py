@@ -21,7 +21,7 @@ WIDE_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
 
 @dataclass(frozen=True)
 class Aligned:
-    """Per text ``n_a``, ``n_b``, ``n_groups``, ``n_links`` and ``groups``; and every link's pair."""
+    """Per text ``n_a``, ``n_b``, ``n_groups``, ``n_links`` and ``groups``; per link its pair."""
 
     counts: dict[str, np.ndarray]
     groups: pa.Array

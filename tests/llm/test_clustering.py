@@ -16,7 +16,8 @@ def plain_clusters(rows, dimensions: int, n_clusters: int, n_rounds: int, seed:
     vectors = [
         (vec_id, [math.floor(1024 * x) for x in values])
         for vec_id, values in rows
-        if len(values or ()) == dimensions and all(x is not None and math.isfinite(x) for x in values)
+        if len(values or ()) == dimensions
+        and all(x is not None and math.isfinite(x) for x in values)
     ]
 
     def draw(row):
@@ -54,7 +55,8 @@ def test_unsound_vectors_go_and_null_or_repeated_ids_stay(spark):
 
 
 def test_ties_go_to_the_smaller_number_and_empty_centroids_stay(spark):
-    assert_like_plain(spark, [(number, [-0.3, 0.7]) for number in range(6)] + [(9, [1.0, 1.0])], 2, 4)
+    copies = [(number, [-0.3, 0.7]) for number in range(6)]
+    assert_like_plain(spark, [*copies, (9, [1.0, 1.0])], 2, 4)
     between = frame(spark, [(1, [0])], "vec_id long, vector array<long>")
     assert bag(assign_clusters(between, [[9], [2], [-2]]).drop("vector")) == bag([(1, 1, 4)])
 

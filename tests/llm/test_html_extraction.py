@@ -47,12 +47,14 @@ HELD_OUT = [
     f'<div class="content-sidebar-wrap">{MENU}<article><h2>{TITLE}</h2>{TEXT}</article></div>',
     f"""<article class="post category-social"><h1>{TITLE}</h1>{TEXT}</article>
     <div id=comments><p>{TALK}<p>{TALK}</div>""",
-    f"<form><nav>{MENU}</nav><article><h2>{TITLE}</h2>{TEXT}</article><footer>{NOISE}</footer></form>",
+    f"""<form><nav>{MENU}</nav><article><h2>{TITLE}</h2>{TEXT}</article>
+    <footer>{NOISE}</footer></form>""",
     f"""<main><div><h1>{TITLE}</h1><p>{FIRST}</div><div class=ad>{NOISE}</div>
     <div><p>{SHORT}<p>{LAST}</div></main>""",
     f"""<article><h1>{TITLE}</h1><p>{FIRST}<section id=related-work><h2>{SHORT}</h2><p>{LAST}
     </section><section id=related-posts><h2>More</h2><p>{MENU}</section></article>""",
-    f"<article><h1>{TITLE}</h1><div hidden class=x>{NOISE}</div><div title='not hidden'>{TEXT}</div>",
+    f"""<article><h1>{TITLE}</h1><div hidden class=x>{NOISE}</div>
+    <div title='not hidden'>{TEXT}</div>""",
 ]
 
 
@@ -74,7 +76,8 @@ def test_the_tree_depends_on_words_and_links_of_a_block_and_its_neighbours(blank
         return tree
 
     tree, pages = default_tree(), map(page_blocks, HELD_OUT)
-    assert any([text for text, values in page if is_kept(tree, values)] != ARTICLE for page in pages)
+    texts = ([text for text, values in page if is_kept(tree, values)] for page in pages)
+    assert any(text != ARTICLE for text in texts)
 
 
 @pytest.mark.parametrize(

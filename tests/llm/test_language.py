@@ -54,7 +54,8 @@ class PlainModel:
             return "und", 0.0
         for word in self.words(text):
             for n in (0, 4, 3, 2, 1):
-                known = [f for f in self.features(word, n) if any(counts[at, n][f] for at in scores)]
+                features = self.features(word, n)
+                known = [f for f in features if any(counts[lang, n][f] for lang in scores)]
                 unseen = 1 / (5 * max(self.totals[lang, n] for lang in scores))
                 for lang in scores:
                     shares = [counts[lang, n][f] / self.totals[lang, n] or unseen for f in known]

@@ -3,7 +3,7 @@
 import math
 import re
 import zlib
-from collections import Counter, defaultdict
+from collections import defaultdict
 from decimal import Decimal
 from hashlib import sha1, sha256
 
@@ -144,7 +144,8 @@ def test_the_mix_takes_a_copy_for_each_boundary_crossed(spark, folder):
     docs = queries.read_table(spark, str(folder), "documents")
     draws = (F.xxhash64(name, F.lit(0)) for name in ("doc_id", "source"))
     sources, offsets = defaultdict(list), {}
-    for doc_id, text, source, draw, offset in docs.select("doc_id", "text", "source", *draws).collect():
+    drawn = docs.select("doc_id", "text", "source", *draws).collect()
+    for doc_id, text, source, draw, offset in drawn:
         sources[source].append((len(words(text)), draw, doc_id))
         offsets[source] = Decimal(offset % 10**9) / 10**9
     sizes = {source: sum(size for size, *_ in own) for source, own in sources.items()}
@@ -165,9 +166,9 @@ def test_equal_payloads_are_revisits_from_1000_bytes_on(spark, tmp_path):
     table = pa.table({"page_id": range(8), "url": ["http://a.example/"] * 8, "html": pages})
     pq.write_table(table, tmp_path / "pages.parquet")
     payloads = [(html or "").encode() for html in pages]
+    kinds = [("revisit", 6) if number in (4, 5) else ("response", None) for number in range(8)]
     assert bag(row[:5] for row in queries.archived_pages(spark, str(tmp_path)).collect()) == bag(
-        (n, len(data), sha1(data).hexdigest(), *(("revisit", 6) if n in (4, 5) else ("response", None)))
-        for n, data in enumerate(payloads)
+        (n, len(data), sha1(data).hexdigest(), *kinds[n]) for n, data in enumerate(payloads)
     )
 
 
@@ -182,4 +183,5 @@ def test_alignments_equal_plain_counting(spark, folder):
 def test_clusters_equal_plain_k_means(spark, folder):
     rows = [(row["vec_id"], row["embedding"]) for row in table_rows(folder, "embeddings")]
     expected, _ = test_clustering.plain_clusters(rows, 64, 8, 10, seed=3)
-    assert bag(queries.embedding_clusters(spark, str(folder)).drop("centroid_sha256")) == bag(expected)
+    clustered = queries.embedding_clusters(spark, str(folder))
+    assert bag(clustered.drop("centroid_sha256")) == bag(expected)
