@@ -180,7 +180,7 @@ def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
         warehouse = ParquetWarehouse(spark, options.root)
         return warehouse.guarded(Verifier()) if options.verify else warehouse
     if options.verify:
-        raise InvalidSpec("--verify needs --root, where files can be checked before readers see them")
+        raise InvalidSpec("--verify needs --root, where files are checked before readers see them")
     return TableFormatWarehouse(spark, options.table_format)
 
 

@@ -89,7 +89,7 @@ ALL_PRODUCTS_SQL = "SELECT * FROM src_product"
 
 
 def load_split_on_text_key(spark: SparkSession, folder: str) -> DataFrame:
-    """Load the order lines in 16 balanced ranges of their GUID, and tell which read brought each."""
+    """Load the lines in 16 balanced ranges of their GUID, and tell which read brought each."""
     shop, by_guid = Shop(spark, folder), _lines_by_sample("rowguid")
     return load_traced(shop.source, shop.warehouse, by_guid).select(LINE_KEY, "rowguid", "read_no")
 

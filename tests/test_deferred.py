@@ -76,7 +76,7 @@ def change(spark, warehouse):
 
 
 @pytest.mark.parametrize("error", [OSError("storage is away"), Killed()])
-def test_a_batch_that_breaks_off_is_unseen_and_can_be_repeated(warehouse, change, monkeypatch, error):
+def test_a_broken_batch_is_unseen_and_can_be_repeated(warehouse, change, monkeypatch, error):
     fail_call(monkeypatch, Folders, "rename", 1, error)
     with pytest.raises(type(error)):
         change(1, "b")

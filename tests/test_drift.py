@@ -40,7 +40,8 @@ def test_a_database_is_asked_again_only_around_the_drift(
     spark, database, tmp_path, changed, rows_read
 ):
     database.fill("APP", "T", spark.range(10_000).withColumn("q", F.lit(0)))
-    copy = local_frame(spark, [(key, int(key == changed)) for key in range(10_000)], "id long, q int")
+    rows = [(key, int(key == changed)) for key in range(10_000)]
+    copy = local_frame(spark, rows, "id long, q int")
     spec = LoadSpec("APP", "T", TARGET)
     with logged_tasks(spark, tmp_path) as tasks:
         found = locate_drift(database.source, spec, copy, "id", (1000, 10)).collect()

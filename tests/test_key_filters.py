@@ -18,7 +18,8 @@ from tests.helpers import bag, plan_of, spec_for
 def test_a_filter_loses_no_key_and_stays_within_its_bytes(spark, max_bytes, most_false):
     bloom = BloomFilter(spark.range(0, 200_000, 10), 20_000, max_bytes)
     rows, value = spark.range(200_000), F.col("id")
-    n_passed, n_true = bloom.keep(rows, value).agg(F.count("*"), F.count_if(value % 10 == 0)).first()
+    passed = bloom.keep(rows, value)
+    n_passed, n_true = passed.agg(F.count("*"), F.count_if(value % 10 == 0)).first()
 
     assert n_true == 20_000 and n_passed - n_true <= most_false * 180_000
     assert bloom.drop(rows, value).count() == 200_000 - n_passed
@@ -49,11 +50,12 @@ def test_the_shuffle_follows_the_matches(spark, tmp_path, method, n_rows):
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     rows = session.range(100_000).withColumn("payload", F.sha2(F.col("id").cast("string"), 512))
     rows.write.parquet(str(tmp_path / "rows"))
+    rows = session.read.parquet(str(tmp_path / "rows"))
 
     def shuffled_bytes(**limits: int) -> int:
         with logged_tasks(spark, tmp_path) as tasks:
             keys = KeySet(session.range(0, 100_000, 100), broadcast_bytes=0, **limits)
-            chosen = method(keys, session.read.parquet(str(tmp_path / "rows")), "id", is_unique=True)
+            chosen = method(keys, rows, "id", is_unique=True)
             assert chosen.agg(F.count("*"), F.max("payload")).first()[0] == n_rows
         return sum(task.shuffle_bytes_written for task in tasks)
 

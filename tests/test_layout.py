@@ -60,7 +60,7 @@ def test_statistics_let_lookups_in_either_column_skip_most_files(spark, warehous
 
 
 @pytest.mark.parametrize(("n_rows", "n_tiles"), [(0, 4), (5, 64), (100, 64), (700, 7), (9, 1)])
-def test_tiles_are_equally_full_with_nulls_text_and_repeated_rows(spark, warehouse, n_rows, n_tiles):
+def test_tiles_are_equally_full_with_nulls_text_and_repeats(spark, warehouse, n_rows, n_tiles):
     choose = random.Random(n_rows)
     values = [None, "", "same", "same", "same", "x" * 500]
     rows = [(choose.choice(values), choose.choice([None, 1.5, math.inf])) for _ in range(n_rows)]
@@ -86,7 +86,8 @@ def test_clustered_lines_are_whole_and_waste_little(spark, extract):
     assert bag(row[:3] for row in landed) == bag(sql_rows(extract, sql))
     assert all(0 <= no < 64 and len(rows) <= len(landed) / 32 + 1 for no, rows in files.items())
     for name in layout.LOOKUP_COLUMNS:
-        assert mean_waste([[row[name] for row in rows] for rows in files.values()]) <= len(landed) / 4
+        values = [[row[name] for row in rows] for rows in files.values()]
+        assert mean_waste(values) <= len(landed) / 4
 
 
 @pytest.fixture
@@ -138,7 +139,9 @@ def test_loads_are_remembered_through_several_merges_and_a_wider_schema(spark, w
     assert (warehouse.read(TARGET).count(), warehouse.current(TARGET).kept) == (15_001, {})
 
 
-@pytest.mark.parametrize("step", [(ParquetWarehouse, "inherit_loads"), (CatalogEntry, "_define_view")])
+@pytest.mark.parametrize(
+    "step", [(ParquetWarehouse, "inherit_loads"), (CatalogEntry, "_define_view")]
+)
 def test_a_failed_merge_leaves_the_table_as_it_was(warehouse, deliver, monkeypatch, step):
     before = files_of(warehouse)
     fail_call(monkeypatch, *step, 1, OSError("away"))

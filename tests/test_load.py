@@ -27,6 +27,7 @@ from tableferry.operators.subset import Take, copy_subset
 from tableferry.operators.tuning import tune_loads
 from tableferry.plans.manifest import check_manifest
 from tableferry.sinks.entries import CatalogEntry
+from tableferry.sources import FrameTable
 from tests.event_log import logged_tasks
 from tests.helpers import FrameSource, Killed, bag, breaking, fail_call, plan_of, spec_for
 
@@ -325,7 +326,7 @@ def test_tuning_never_chooses_what_the_source_refuses_and_publishes_nothing(spar
         def open(self, schema, table):
             return FussyTable(self.tables[table], 4)
 
-    class FussyTable(files.FrameTable):
+    class FussyTable(FrameTable):
         def read(self, ranges=None, fetchsize=0):
             if fetchsize < 100:
                 raise ConnectionError("too many requests")

@@ -56,7 +56,8 @@ def damaging(damage):
     ("kind", "mode"), [*((kind, "overwrite") for kind in DAMAGE), ("between rows", "append")]
 )
 def test_a_damaged_copy_is_refused_and_blocks_no_later_one(spark, warehouse, kind, mode):
-    source, spec = FrameSource(orders=local_frame(spark, NEW, COLUMNS)), spec_for("orders", mode=mode)
+    source = FrameSource(orders=local_frame(spark, NEW, COLUMNS))
+    spec = spec_for("orders", mode=mode)
     warehouse.overwrite(local_frame(spark, OLD, COLUMNS), TARGET)
     damage, message = DAMAGE[kind]
     result = load_table(source, warehouse.guarded(damaging(damage)).guarded(Verifier()), spec)
