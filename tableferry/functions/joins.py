@@ -31,14 +31,13 @@ class KeySet:
         filter_bytes: int = bloom.MAX_BYTES,
     ):
         keys = keys.toDF("_key")
-        size, n_keys, nulls, self._lo, self._hi = keys.agg(
+        size, n_keys, self._lo, self._hi = keys.agg(
             F.sum(row_bytes(keys.schema) + HASH_ENTRY_BYTES),
             F.count("_key"),
-            F.count_if(F.col("_key").isNull()),
             F.min("_key"),
             F.max("_key"),
         ).collect()[0]
-        self.has_nulls, self.is_empty = nulls > 0, self._lo is None
+        self.is_empty = n_keys == 0
         self._keys, self._type = keys.where(F.col("_key").isNotNull()), keys.schema[0].dataType
         self.is_small = self.is_empty or size <= broadcast_bytes
         self._filter = None

@@ -118,7 +118,7 @@ ORDER_CHANGES_SQL = f"""
 
 def locate_drift_by_key_range(spark: SparkSession, folder: str) -> DataFrame:
     """Narrow down, from wide ranges of ids to single lines, where the old copy of them is wrong."""
-    shop = Shop(spark, folder)
+    shop = Shop(spark, folder, single_pass=True)
     return locate_drift(shop.source, LINES, shop.old_lines, LINE_KEY)
 
 

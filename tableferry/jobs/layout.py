@@ -11,9 +11,10 @@ from tableferry.functions.rows import month_of
 from tableferry.jobs.shop import CHANGED_AT, LINE_KEY, LINES, ORDER_KEY, Shop
 from tableferry.operators.clustered import load_clustered
 from tableferry.operators.compaction import compact_files
-from tableferry.operators.load import TABLES_IN_FLIGHT, open_table
+from tableferry.operators.load import TABLES_IN_FLIGHT
 from tableferry.session import checkpointed, run_concurrently
 from tableferry.sinks import ByMonth
+from tableferry.sinks.months import month_from
 from tableferry.sinks.version import FILE_BYTES, FILE_PATH
 
 LOOKUP_COLUMNS = (ORDER_KEY, "product_id")
@@ -26,7 +27,7 @@ def load_clustered_for_skipping(spark: SparkSession, folder: str) -> DataFrame:
 
     Returns the ``file_no`` in which each line is stored.
     """
-    shop = Shop(spark, folder)
+    shop = Shop(spark, folder, single_pass=True)
     result = load_clustered(shop.source, shop.warehouse, LINES, LOOKUP_COLUMNS, CLUSTERED_FILES)
     result.raise_if_failed()
     file_no = F.regexp_extract(F.input_file_name(), r"/part-(\d+)[^/]*$", 1).cast("int")
@@ -41,14 +42,16 @@ def merge_small_files(spark: SparkSession, folder: str) -> DataFrame:
     every file with rows that the table had before or has after, and its ``fate``.
     """
     shop, months = Shop(spark, folder), ByMonth(CHANGED_AT, "load_month")
-    table = open_table(shop.source, LINES)
-    shop.warehouse.create_if_missing(table.schema, LINES.target)
+    lines = shop.rows(LINES)
+    shop.warehouse.create_if_missing(lines.schema, LINES.target)
+    # Files can't seek to a month, so one pass sorts the lines into all of them.
+    sorted_out = shop.warehouse.stage(months.add_to(lines), LINES.target, months.name)
 
     def deliver(month: date) -> None:
-        rows = months.narrow(table, [month]).read(fetchsize=LINES.fetchsize)
+        rows = spark.read.schema(lines.schema).parquet(sorted_out.partitions[month.isoformat()])
         shop.warehouse.append(rows, LINES.target, f"month_{month.year}_{month.month}")
 
-    run_concurrently(spark, deliver, table.months(CHANGED_AT), TABLES_IN_FLIGHT)
+    run_concurrently(spark, deliver, map(month_from, sorted_out.partitions), TABLES_IN_FLIGHT)
     before = checkpointed(_stored_files(shop))
     totals = F.count("*"), F.sum("file_bytes"), F.min_by("month", "file_bytes")
     n_files, n_bytes, smallest_month = before.agg(*totals).collect()[0]
@@ -57,6 +60,7 @@ def merge_small_files(spark: SparkSession, folder: str) -> DataFrame:
         small_bytes = math.ceil(n_bytes / n_files)
         compact_files(shop.warehouse, LINES.target, small_bytes, merged_bytes, least_files=1)
         deliver(smallest_month)
+    shop.warehouse.discard(sorted_out)
 
     both = labelled(before, was_held=True).union(labelled(_stored_files(shop), was_held=False))
     was_held, is_held = F.bool_or("was_held"), ~F.bool_and("was_held")

@@ -13,6 +13,7 @@ from tableferry.plans.specs import LoadSpec, Target
 from tableferry.sinks import ByMonth, ParquetWarehouse
 from tableferry.sinks.schemas import project_to, shared_schema
 from tableferry.sources import FileSource
+from tableferry.sources.files import MAX_RANGES
 
 SOURCE_SCHEMA = "shop"
 SOURCE_PREFIX = "src_"
@@ -127,12 +128,16 @@ TABLE_COLUMNS_SQL = """
 
 
 class Shop:
-    """An extract of the shop's database, and a scratch warehouse to load it into."""
+    """An extract of the shop's database, and a scratch warehouse to load it into.
 
-    def __init__(self, spark: SparkSession, folder: str):
+    A job that has no use for key ranges asks for a ``single_pass`` over the files instead.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, single_pass: bool = False):
         self.spark = spark
         self.folder = folder
-        self.source = FileSource(spark, folder, {SOURCE_SCHEMA: f"{SOURCE_PREFIX}*"})
+        schemas = {SOURCE_SCHEMA: f"{SOURCE_PREFIX}*"}
+        self.source = FileSource(spark, folder, schemas, 1 if single_pass else MAX_RANGES)
 
     @cached_property
     def warehouse(self) -> ParquetWarehouse:

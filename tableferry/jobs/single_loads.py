@@ -181,7 +181,8 @@ def load_lines_of_chosen_orders(spark: SparkSession, folder: str) -> DataFrame:
 
     Those orders grow with the shop, so they always travel as a Bloom filter and never as a list.
     """
-    shop, spec = Shop(spark, folder), replace(LINES, target=Target("sales", "lost_order_detail"))
+    shop = Shop(spark, folder, single_pass=True)
+    spec = replace(LINES, target=Target("sales", "lost_order_detail"))
     chosen = replace(HEADERS, columns=(ORDER_KEY,), where=REJECTED_OR_CANCELLED)
     orders = read_source(shop.source, chosen)
     result = load_by_keys(shop.source, shop.warehouse, spec, ORDER_KEY, orders, broadcast_bytes=0)

@@ -10,12 +10,12 @@ from tableferry.plans.references import rank_references
 
 def discover_table_keys(spark: SparkSession, folder: str) -> DataFrame:
     """List every minimal key of every source table, also those that hold only by chance."""
-    return discover_keys(Shop(spark, folder).source, SOURCE_SCHEMA)
+    return discover_keys(Shop(spark, folder, single_pass=True).source, SOURCE_SCHEMA)
 
 
 def discover_references(spark: SparkSession, folder: str) -> DataFrame:
     """Rank, for each 64-bit id column of the source, the keys that it may point to."""
-    ranked = rank_references(Shop(spark, folder).source, SOURCE_SCHEMA, LongType)
+    ranked = rank_references(Shop(spark, folder, single_pass=True).source, SOURCE_SCHEMA, LongType)
     return ranked.drop("child_is_key")
 
 

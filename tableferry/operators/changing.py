@@ -58,7 +58,8 @@ def load_settled(
     Rows without a key land as the second pass saw them. If keys still move after ``max_passes``,
     nothing is published, unless ``allow_unsettled`` accepts their rows as last read.
     """
-    if max_passes < 2 or not all(spec.is_split and spec.mode == "overwrite" for spec in specs):
+    fit = (spec.is_split and spec.partition_column and spec.mode == "overwrite" for spec in specs)
+    if max_passes < 2 or not all(fit):
         raise InvalidSpec("settling needs two passes, and overwriting specs split on a shared key")
     prepare_targets(warehouse, specs)
     complete_release(warehouse, release)
