@@ -57,12 +57,12 @@ def similar_groups(
     )
     sketch = partial(_sketches, shingle_words=shingle_words, minhash=minhash)
     sketches = stored(texts.mapInArrow(sketch, SKETCH), "sketches")
+    sketched = (F.first(name).alias(name) for name in ("signature", "bands"))
     first, n_rows = F.min("doc_id").alias("node"), F.count("*").alias("n_rows")
-    distinct = sketches.where(F.isnotnull("digest")).groupBy("digest").agg(first, n_rows)
-    distinct = stored(distinct, "sets")
+    distinct = sketches.where(F.isnotnull("digest")).groupBy("digest").agg(first, n_rows, *sketched)
+    distinct = stored(distinct, "sketches")
 
-    nodes = sketches.withColumnRenamed("doc_id", "node").join(distinct, ["node", "digest"], "semi")
-    candidates = _candidates(stored(nodes, "sketches"), minhash, threshold, block_rows)
+    candidates = _candidates(distinct.where(F.isnotnull("node")), minhash, threshold, block_rows)
     parents = _confirmed(candidates, texts, shingle_words, threshold, block_rows)
 
     groups = distinct.join(parents, "node", "left")
@@ -121,10 +121,9 @@ def _confirmed(
 
     texts = KeySet(candidates.select("node")).narrow(texts, "doc_id")
     sets = texts.select(F.col("doc_id").alias("node"), sets_of("text").alias("payload"))
-    n_bytes = F.length("payload")
-    sets = sets.withColumn("load", F.greatest(n_bytes / BLOCK_BYTES, F.lit(1 / block_rows)))
-    sets = stored(sets, "sets").where(n_bytes > 0)
+    sets = sets.groupBy("node").agg(F.max("payload").alias("payload")).join(candidates, "node")
+    load = F.greatest(F.length("payload") / BLOCK_BYTES, F.lit(1 / block_rows))
+    sets = stored(sets.withColumn("load", load), "sets")
 
-    members = candidates.join(sets.select("node", "load"), "node")
     are_similar = partial(reach_similarity, threshold=Fraction(threshold).limit_denominator())
-    return link_within_groups(members, sets.drop("load"), are_similar)
+    return link_within_groups(sets.drop("payload"), sets.select("node", "payload"), are_similar)
