@@ -3,8 +3,9 @@
 A group is cut into blocks that fit a task. A task compares a block with itself or with one other,
 and hands on only enough links to connect what matched.
 
-1. A group that fits into one block is settled at once. A larger one is dealt into blocks twice,
-   in different ways, which ties a family of near copies together at a cost linear in its size.
+1. A group that fits into one block is settled at once. A larger one is dealt into blocks twice, in
+   different ways, and its most central member joins every block of one deal. That ties a family of
+   near copies together at a cost linear in its size.
 2. What then lies outside the largest component of such a group is compared with all of the group.
    No match is lost, at a cost of the group's size times the number of those outsiders.
 """
@@ -16,12 +17,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tableferry.llm.arrays import joined_bytes
 from tableferry.llm.components import connected_components, local_stars
 from tableferry.llm.frames import stored
 from tableferry.llm.salting import salted_join
 
-# The payloads of a block as 64-bit words, end to end, and the offsets that bound each payload.
+# The payloads of a block end to end, and the offsets that bound each payload.
 Payloads = tuple[np.ndarray, np.ndarray]
 # Says for each payload of one block, and each of another, whether they match.
 Matcher = Callable[[Payloads, Payloads], np.ndarray]
@@ -33,21 +33,13 @@ LINKS_PER_STEP = 1_000_000
 def link_within_groups(members: DataFrame, payloads: DataFrame, matches: Matcher) -> DataFrame:
     """``node`` and ``parent`` as in ``connected_components``, if a group's matches are linked.
 
-    ``members`` has ``group``, ``node`` and ``load``, the share of a block that the node fills.
-    ``payloads`` has ``node`` and the binary ``payload`` to compare. Both are read several times.
+    ``members`` has ``group``, ``node``, its ``centrality``, and its ``load``, the share of a block
+    that it fills. ``payloads`` has ``node`` and the ``payload`` to compare, an array of longs. Both
+    are read several times.
     """
-    sizes = members.groupBy("group").agg(F.count("*").alias("n_rows"), F.sum("load").alias("load"))
-    sizes = sizes.where(F.col("n_rows") > 1).withColumn("n_blocks", F.ceil("load")).drop("load")
-    sizes = stored(sizes, "groups")
-    placed = stored(salted_join(members, sizes.drop("n_rows"), "group", sizes, ["node"]), "members")
-
-    n_blocks = F.col("n_blocks")
-    two_deals = F.array(_dealt(n_blocks, 0), n_blocks + _dealt(n_blocks, 1))
-    block = F.explode(F.when(n_blocks > 1, two_deals).otherwise(F.array(n_blocks)))
-    dealt = placed.select("group", "node", F.col("node").alias("component"), block.alias("block"))
-    parents = _components(_links(_blocks(dealt, payloads), "members", "members", matches))
-
-    crowded = placed.where(n_blocks > 1)
+    placed = sized_groups(members)
+    parents = components_of(links_within_blocks(placed, payloads, matches))
+    crowded = placed.where(F.col("n_blocks") > 1)
     if crowded.isEmpty():
         return parents
     crowded = crowded.join(parents, "node", "left").select(
@@ -57,7 +49,39 @@ def link_within_groups(members: DataFrame, payloads: DataFrame, matches: Matcher
     if unsettled.isEmpty():
         return parents
     paired = _outsiders_with_all(crowded, unsettled, payloads)
-    return _components(_links(paired, "outsiders", "members", matches).union(parents))
+    return components_of(_links(paired, "outsiders", "members", matches).union(parents))
+
+
+def sized_groups(members: DataFrame) -> DataFrame:
+    """The members that aren't alone in their group, with its ``n_blocks`` and its ``centre``."""
+    sizes = members.groupBy("group").agg(
+        F.count("*").alias("n_rows"),
+        F.ceil(F.sum("load")).alias("n_blocks"),
+        F.max_by("node", "centrality").alias("centre"),
+    )
+    sizes = stored(sizes.where(F.col("n_rows") > 1), "groups")
+    return stored(salted_join(members, sizes.drop("n_rows"), "group", sizes, ["node"]), "members")
+
+
+def links_within_blocks(placed: DataFrame, payloads: DataFrame, matches: Matcher) -> DataFrame:
+    """The first step for ``sized_groups``, which finds all that there is in those of one block."""
+    n_blocks = F.col("n_blocks")
+    is_everywhere = (n_blocks == 1) | (F.col("node") == F.col("centre"))
+    two_deals = F.array(_dealt(n_blocks, 0), n_blocks + _dealt(n_blocks, 1))
+    blocks = F.when(is_everywhere, F.sequence(F.lit(0), n_blocks - 1)).otherwise(two_deals)
+    dealt = placed.withColumn("block", F.explode(blocks)).withColumn("component", F.col("node"))
+    return _links(_blocks(dealt, payloads), "members", "members", matches)
+
+
+def components_of(links: DataFrame) -> DataFrame:
+    """Like ``connected_components``, but each task first unites a bounded number of the links."""
+
+    def united(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _as_stars((batch["a"].to_numpy(), batch["b"].to_numpy()) for batch in batches)
+
+    links = stored(links, "links")
+    n_tasks = links.count() // LINKS_PER_STEP + 1
+    return connected_components(links.coalesce(n_tasks).mapInArrow(united, LINKS))
 
 
 def _dealt(n_blocks: Column, deal: int) -> Column:
@@ -117,8 +141,8 @@ def _links(blocks: DataFrame, left: str, right: str, matches: Matcher) -> DataFr
 
 def _opened(blocks: pa.ListArray) -> Iterator[tuple[np.ndarray, Payloads]]:
     members, firsts = blocks.values, blocks.offsets.to_numpy()
-    ids, (data, bounds) = members.field(0).to_numpy(), joined_bytes(members.field(1))
-    words, bounds = data.view("<u8"), bounds // 8
+    ids, payloads = members.field(0).to_numpy(), members.field(1)
+    words, bounds = payloads.values.to_numpy().view(np.uint64), payloads.offsets.to_numpy()
     for start, end in zip(firsts, firsts[1:]):
         offsets = bounds[start : end + 1]
         yield ids[start:end], (words[offsets[0] : offsets[-1]], offsets - offsets[0])
@@ -139,14 +163,3 @@ def _as_stars(links: Iterator[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.Rec
             held, n_held = [], 0
     if held:
         yield stars(held)
-
-
-def _components(links: DataFrame) -> DataFrame:
-    """Uniting a bounded number of links per task first saves most of the global steps."""
-
-    def united(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return _as_stars((batch["a"].to_numpy(), batch["b"].to_numpy()) for batch in batches)
-
-    links = stored(links, "links")
-    n_tasks = links.count() // LINKS_PER_STEP + 1
-    return connected_components(links.coalesce(n_tasks).mapInArrow(united, LINKS))

@@ -1,9 +1,11 @@
 """Near-duplicate detection by b-bit MinHash, with every link confirmed on whole shingle sets.
 
 1. Documents with equal sets collapse into one node.
-2. Nodes that share a band of minima are compared by their packed signatures. Those with a high
-   enough estimate are connected into clusters of candidates. No text has moved so far.
-3. The sets of these candidates alone are computed again, and compared within their cluster.
+2. Nodes that share a band of minima are candidates if their packed signatures give a high enough
+   estimate. No text has moved so far.
+3. A band that more nodes share than fit into a block would have too many pairs for that. Its nodes
+   get their candidates from an exact filter on their rarest shingles instead.
+4. The sets of connected candidates, and no others, are compared with each other.
 """
 
 from collections.abc import Iterator
@@ -20,13 +22,20 @@ from tableferry.functions.joins import KeySet
 from tableferry.functions.names import column
 from tableferry.llm.arrays import row_groups
 from tableferry.llm.frames import bytes_of, stored
-from tableferry.llm.linking import Payloads, link_within_groups
+from tableferry.llm.linking import (
+    Payloads,
+    components_of,
+    link_within_groups,
+    links_within_blocks,
+    sized_groups,
+)
+from tableferry.llm.prefix_filter import prefix_links, rarest_shingles
 from tableferry.llm.salting import salted_join
 from tableferry.llm.signatures import BitMinHash, reach_similarity, shingle_set
 
 BLOCK_ROWS = 256
-BLOCK_BYTES = 4 * 1024 * 1024
-SKETCH = "doc_id long, n_shingles long, digest binary, signature binary, bands array<long>"
+BLOCK_SHINGLES = 500_000
+SKETCH = "doc_id long, n_shingles long, digest binary, signature array<long>, bands array<long>"
 
 
 def similar_groups(
@@ -62,8 +71,10 @@ def similar_groups(
     distinct = sketches.where(F.isnotnull("digest")).groupBy("digest").agg(first, n_rows, *sketched)
     distinct = stored(distinct, "sketches")
 
-    candidates = _candidates(distinct.where(F.isnotnull("node")), minhash, threshold, block_rows)
-    parents = _confirmed(candidates, texts, shingle_words, threshold, block_rows)
+    nodes = distinct.where(F.isnotnull("node"))
+    likely, crowded = _candidates(nodes, minhash, threshold, block_rows)
+    sets = _whole_sets(texts, likely, crowded, shingle_words)
+    parents = _confirmed(sets, likely, Fraction(threshold).limit_denominator(), block_rows)
 
     groups = distinct.join(parents, "node", "left")
     groups = groups.select("digest", F.coalesce("parent", "node").alias("component_id"))
@@ -85,7 +96,7 @@ def _sketches(
                 "doc_id": pa.array([row["doc_id"] for row in rows], pa.int64()),
                 "n_shingles": [len(shingles) for shingles in sets],
                 "digest": pa.array(digests, pa.binary()),
-                "signature": [words.tobytes() for words in minhash.signatures(minima)],
+                "signature": list(minhash.signatures(minima).view(np.int64)),
                 "bands": list(minhash.band_keys(minima)),
             }
         )
@@ -93,8 +104,8 @@ def _sketches(
 
 def _candidates(
     nodes: DataFrame, minhash: BitMinHash, threshold: float, block_rows: int
-) -> DataFrame:
-    """Each ``node`` that may have a link, with a ``group`` that holds all that it may reach."""
+) -> tuple[DataFrame, DataFrame]:
+    """Links between the nodes that seem similar, and the nodes with a crowded band."""
     least = minhash.least_estimate(threshold)
 
     def seem_similar(left: Payloads, right: Payloads) -> np.ndarray:
@@ -103,27 +114,46 @@ def _candidates(
 
     load = F.lit(1 / block_rows).alias("load")
     filed = nodes.select(F.explode("bands").alias("group"), "node", load)
+    placed = sized_groups(filed.withColumn("centrality", F.lit(0)))
     signatures = nodes.select("node", F.col("signature").alias("payload"))
-    parents = link_within_groups(filed, signatures, seem_similar)
-    both_ends = F.explode(F.array("node", "parent")).alias("node")
-    return stored(parents.select(F.col("parent").alias("group"), both_ends).distinct(), "members")
+    links = links_within_blocks(placed.where(F.col("n_blocks") == 1), signatures, seem_similar)
+    return stored(links, "links"), placed.where(F.col("n_blocks") > 1).select("node")
 
 
-def _confirmed(
-    candidates: DataFrame, texts: DataFrame, shingle_words: int, threshold: float, block_rows: int
+def _whole_sets(
+    texts: DataFrame, likely: DataFrame, crowded: DataFrame, shingle_words: int
 ) -> DataFrame:
-    """``node`` and ``parent`` for the links that hold on whole sets."""
+    """``node``, ``is_crowded``, ``shingles`` and ``n_shingles`` of these nodes, read again."""
 
-    @F.arrow_udf("binary")
+    @F.arrow_udf("array<long>")
     def sets_of(texts: pa.Array) -> pa.Array:
-        sets = (shingle_set(text.as_py(), shingle_words).tobytes() for text in texts)
-        return pa.array(sets, pa.binary())
+        sets = [shingle_set(text.as_py(), shingle_words).view(np.int64) for text in texts]
+        return pa.array(sets, pa.list_(pa.int64()))
+
+    linked = likely.select(F.explode(F.array("a", "b")), F.lit(False))
+    wanted = crowded.withColumn("is_crowded", F.lit(True)).union(linked)
+    texts = KeySet(wanted.select("node")).narrow(texts, "doc_id")
+    sets = texts.select(F.col("doc_id").alias("node"), sets_of("text").alias("shingles"))
+    # One aggregate pairs the nodes with their sets and collapses repeated rows.
+    pooled = wanted.unionByName(sets, allowMissingColumns=True).groupBy("node")
+    sets = pooled.agg(*(F.max(name).alias(name) for name in ("is_crowded", "shingles")))
+    sets = sets.where(F.isnotnull("is_crowded")).withColumn("n_shingles", F.size("shingles"))
+    return stored(sets, "sets")
 
-    texts = KeySet(candidates.select("node")).narrow(texts, "doc_id")
-    sets = texts.select(F.col("doc_id").alias("node"), sets_of("text").alias("payload"))
-    sets = sets.groupBy("node").agg(F.max("payload").alias("payload")).join(candidates, "node")
-    load = F.greatest(F.length("payload") / BLOCK_BYTES, F.lit(1 / block_rows))
-    sets = stored(sets.withColumn("load", load), "sets")
 
-    are_similar = partial(reach_similarity, threshold=Fraction(threshold).limit_denominator())
-    return link_within_groups(sets.drop("payload"), sets.select("node", "payload"), are_similar)
+def _confirmed(
+    sets: DataFrame, likely: DataFrame, threshold: Fraction, block_rows: int
+) -> DataFrame:
+    """``node`` and ``parent`` for the links that hold on whole sets."""
+    prefixes = stored(rarest_shingles(sets.where("is_crowded"), threshold), "prefixes")
+    clusters = components_of(likely.union(prefix_links(prefixes)))
+    members = sets.join(clusters, "node", "left").join(prefixes, "node", "left")
+    members = members.select(
+        F.coalesce("parent", "node").alias("group"),
+        "node",
+        F.greatest(F.col("n_shingles") / BLOCK_SHINGLES, F.lit(1 / block_rows)).alias("load"),
+        F.coalesce("centrality", F.lit(0)).alias("centrality"),
+    )
+    payloads = sets.select("node", F.col("shingles").alias("payload"))
+    are_similar = partial(reach_similarity, threshold=threshold)
+    return link_within_groups(stored(members, "members"), payloads, are_similar)
