@@ -3,9 +3,7 @@
 import re
 from collections.abc import Collection, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -187,23 +185,22 @@ def _matching_windows(
     hits = known.keep(_with_seeds(corpus, masks), F.col("seed"))
     hits = hits.select("seed", "doc_id", "position", nearby.alias("nearby"), lead.alias("lead"))
     passages = probes.drop("item_id", "seeds_no").distinct()
-    return _verified(_spread_join(hits, passages, "seed", ["doc_id", "position"]), search.window)
+    return _verified(_spread_join(hits, passages, "seed", ["doc_id", "position"]))
 
 
-def _verified(hits: DataFrame, window: int) -> DataFrame:
+def _verified(hits: DataFrame) -> DataFrame:
     width, shift, start = F.col("width"), F.col("shift"), F.col("start")
+    offset = F.col("lead") - F.col("before")
+    equal = F.transform("context", lambda token, at: token == F.get("nearby", offset + at))
     shifts = F.sequence(F.lit(0), F.least(F.col("before"), F.size("context") - width))
-    windows = hits.withColumn("shift", F.explode(shifts))
-    windows = windows.withColumn("start", F.col("lead") - F.col("before") + shift)
+    windows = hits.withColumn("equal", equal).withColumn("shift", F.explode(shifts))
+    windows = windows.withColumn("start", offset + shift)
 
-    differences = (
-        F.when(F.get("nearby", start + at) != F.get("context", shift + at), 1).otherwise(0)
-        for at in range(window)
-    )
+    substitutions = F.size(F.array_remove(F.slice("equal", shift + 1, width), True))
     first_token = F.col("position") - F.col("lead") + start
     return (
         windows.where((start >= 0) & (start + width <= F.size("nearby")))
-        .withColumn("substitutions", reduce(add, differences))
+        .withColumn("substitutions", substitutions)
         .where(F.col("substitutions") <= F.col("allowed"))
         .withColumns({"first_token": first_token, "end_token": first_token + width})
     )
