@@ -64,7 +64,7 @@ def sized_groups(members: DataFrame) -> DataFrame:
 
 
 def links_within_blocks(placed: DataFrame, payloads: DataFrame, matches: Matcher) -> DataFrame:
-    """The first step for ``sized_groups``, which finds all that there is in those of one block."""
+    """The first step for ``sized_groups``. In groups of one block it finds every link."""
     n_blocks = F.col("n_blocks")
     is_everywhere = (n_blocks == 1) | (F.col("node") == F.col("centre"))
     two_deals = F.array(_dealt(n_blocks, 0), n_blocks + _dealt(n_blocks, 1))
@@ -81,7 +81,8 @@ def components_of(links: DataFrame) -> DataFrame:
 
     links = stored(links, "links")
     n_tasks = links.count() // LINKS_PER_STEP + 1
-    return connected_components(links.coalesce(n_tasks).mapInArrow(united, LINKS))
+    stars = links.coalesce(n_tasks).mapInArrow(united, LINKS).toDF("node", "parent")
+    return connected_components(stars) if n_tasks > 1 else stored(stars, "links")
 
 
 def _dealt(n_blocks: Column, deal: int) -> Column:

@@ -112,12 +112,12 @@ def _candidates(
         signatures = (words.reshape(len(bounds) - 1, -1) for words, bounds in (left, right))
         return minhash.estimates(*signatures) >= least
 
-    load = F.lit(1 / block_rows).alias("load")
-    filed = nodes.select(F.explode("bands").alias("group"), "node", load)
-    placed = sized_groups(filed.withColumn("centrality", F.lit(0)))
+    filed = nodes.select(F.explode("bands").alias("group"), "node")
+    filed = filed.withColumns({"load": F.lit(1 / block_rows), "centrality": F.lit(0)})
+    placed, fits = sized_groups(filed), F.col("n_blocks") == 1
     signatures = nodes.select("node", F.col("signature").alias("payload"))
-    links = links_within_blocks(placed.where(F.col("n_blocks") == 1), signatures, seem_similar)
-    return stored(links, "links"), placed.where(F.col("n_blocks") > 1).select("node")
+    links = links_within_blocks(placed.where(fits), signatures, seem_similar)
+    return stored(links, "links"), placed.where(~fits).select("node")
 
 
 def _whole_sets(
@@ -132,7 +132,7 @@ def _whole_sets(
 
     linked = likely.select(F.explode(F.array("a", "b")), F.lit(False))
     wanted = crowded.withColumn("is_crowded", F.lit(True)).union(linked)
-    texts = KeySet(wanted.select("node")).narrow(texts, "doc_id")
+    texts = KeySet(wanted.select("node").distinct()).narrow(texts, "doc_id")
     sets = texts.select(F.col("doc_id").alias("node"), sets_of("text").alias("shingles"))
     # One aggregate pairs the nodes with their sets and collapses repeated rows.
     pooled = wanted.unionByName(sets, allowMissingColumns=True).groupBy("node")
@@ -156,4 +156,4 @@ def _confirmed(
     )
     payloads = sets.select("node", F.col("shingles").alias("payload"))
     are_similar = partial(reach_similarity, threshold=threshold)
-    return link_within_groups(stored(members, "members"), payloads, are_similar)
+    return link_within_groups(members, payloads, are_similar)
