@@ -1,6 +1,7 @@
 """Split planning and key matching, against brute force on keys that are hard to handle."""
 
 import random
+import re
 from collections import Counter
 from contextlib import contextmanager
 from datetime import date, timedelta
@@ -138,7 +139,8 @@ def test_a_large_key_set_is_not_broadcast_and_spreads_a_hot_key(spark):
         kept = key_set.keep(rows, "k")
         plan, sizes = plan_of(kept), task_sizes(kept)
 
-    assert "Broadcast" not in plan
+    [broadcast] = re.findall(r"\) BroadcastExchange\nInput (.*)", plan)
+    assert "_bloom_block" in broadcast and "_key" not in broadcast
     assert sum(sizes) == 48_000
     assert max(sizes) < 48_000 / 4
 
