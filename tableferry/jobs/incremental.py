@@ -12,12 +12,14 @@ from tableferry.jobs.shop import (
     CHANGED_AT,
     HEADER_SIDES_SQL,
     HEADERS,
+    LINE_KEY,
     LINES,
     ORDER_KEY,
     REVISION,
     SHARED_HEADER_COLUMNS_SQL,
     Shop,
 )
+from tableferry.operators.drift import repair_drift
 from tableferry.operators.history import version_history
 from tableferry.operators.incremental import (
     append_missing_keys,
@@ -244,6 +246,34 @@ LINE_MONTH_REPAIRS_SQL = """
 """
 
 
+def repair_drifted_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Mend the old order lines one by one where checksums show drift, instead of month by month.
+
+    Returns every line that the target now holds, and the id of every deleted one, with its
+    ``repair``.
+    """
+    shop = Shop(spark, folder, single_pass=True)
+    shop.warehouse.overwrite(shop.old_lines, LINES.target)
+    repairs = repair_drift(shop.source, shop.warehouse, LINES, LINE_KEY)
+    lines = shop.warehouse.read(LINES.target).join(repairs, LINE_KEY, "full")
+    return lines.fillna("kept", "repair")
+
+
+REPAIRED_LINES_SQL = """
+    WITH source AS (SELECT * EXCLUDE rowguid FROM src_sales_order_detail),
+    held AS (SELECT sales_order_detail_id, true AS is_held FROM old_sales_order_detail),
+    sound AS (
+        SELECT sales_order_detail_id, true AS is_sound
+        FROM (FROM source INTERSECT FROM old_sales_order_detail)
+    )
+    SELECT * EXCLUDE (is_current, is_held, is_sound),
+           CASE WHEN is_sound THEN 'kept' WHEN is_current AND is_held THEN 'updated'
+                WHEN is_held THEN 'deleted' ELSE 'inserted' END AS repair
+    FROM (SELECT *, true AS is_current FROM source)
+    FULL JOIN held USING (sales_order_detail_id) LEFT JOIN sound USING (sales_order_detail_id)
+"""
+
+
 def _shared_columns_of_headers(shop: Shop) -> LoadSpec:
     return replace(HEADERS, columns=tuple(shop.shared_header_schema.names))
 

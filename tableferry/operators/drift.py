@@ -2,7 +2,8 @@
 
 Both sides are summed up in wide ranges of the key, each to a count and a checksum. Only the ranges
 that differ are summed up again in narrower ones, and only those of the narrowest that still differ
-are compared row by row. What is shuffled follows the drift and not the table.
+are compared row by row. What is shuffled, and what a repair writes, follows the drift and not the
+table.
 """
 
 from collections.abc import Sequence
@@ -12,15 +13,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from tableferry.errors import InvalidSpec
+from tableferry.errors import InvalidSpec, LoadFailed, SchemaMismatch
 from tableferry.functions.frames import labelled, union_all
 from tableferry.functions.joins import KeySet
-from tableferry.functions.names import column, quoted
+from tableferry.functions.names import column, match_name, quoted
 from tableferry.functions.rows import checksum, row_digest
+from tableferry.operators.deferred import Folding
 from tableferry.operators.load import open_table, read_table
+from tableferry.operators.merge import replace_keys
 from tableferry.plans.ranges import KeyRange, covering_ranges
 from tableferry.plans.specs import LoadSpec
 from tableferry.session import checkpointed
+from tableferry.sinks import ByMonth, ParquetWarehouse
 from tableferry.sinks.schemas import project_to, shared_schema
 from tableferry.sources import FrameTable, Source, SourceTable
 
@@ -43,6 +47,57 @@ def locate_drift(
     Spark computes the checksums, since databases share no hash function with it. A database
     therefore hands over all rows once, and after that only those around the differing ranges.
     """
+    levels, drifted = _descend(source, spec, copy, key, widths)
+    return union_all([*levels, _level(drifted, 1)])
+
+
+def repair_drift(
+    source: Source,
+    warehouse: ParquetWarehouse,
+    spec: LoadSpec,
+    key: str,
+    layout: ByMonth | None = None,
+    folding: Folding | None = Folding(),
+    widths: Sequence[int] = WIDTHS,
+) -> DataFrame:
+    """Make a spec's target equal its source again by changing only the keys that have drifted.
+
+    Returns each such ``key``, as a bigint, with its ``repair``: 'inserted', 'updated' or 'deleted'.
+    The read that finds a key also supplies its row, so the source is asked for no more than by
+    ``locate_drift``. All changes become visible at once; ``layout`` and ``folding`` are as for
+    ``upsert``. Without drift the target is left alone.
+
+    A key that the target repeats ends with one row, rows without a key stay as they are, and
+    columns that only the source has are ignored. Nothing changes if the source repeats a drifted
+    key (``LoadFailed``), or if it has dropped or widened a stored column (``SchemaMismatch``).
+    """
+    stored = warehouse.read(spec.target)
+    copy = stored.drop(layout.name) if layout else stored
+    offered = spec.columns or open_table(source, spec).schema.names
+    if dropped := [name for name in copy.columns if not match_name(name, offered)]:
+        raise SchemaMismatch(f"repaired rows would lose their {', '.join(dropped)}")
+
+    field = FrameTable(copy).field(key)
+    _, drifted = _descend(source, spec, copy, key, widths)
+    drifted = checkpointed(drifted)
+    if repeated := drifted.where("source_rows > 1").select("range_no").first():
+        raise LoadFailed(f"the source has several rows with {field.name} {repeated.range_no}")
+
+    keys = drifted.select(F.col("range_no").cast(field.dataType))
+    rows = drifted.where("source_rows = 1").select("source_row.*")
+    replace_keys(warehouse, spec.target, keys, rows, field.name, layout, folding)
+    repair = (
+        F.when(F.col("copy_rows") == 0, "inserted")
+        .when(F.col("source_rows") == 0, "deleted")
+        .otherwise("updated")
+    )
+    return drifted.select(F.col("range_no").alias(field.name), repair.alias("repair"))
+
+
+def _descend(
+    source: Source, spec: LoadSpec, copy: DataFrame, key: str, widths: Sequence[int]
+) -> tuple[list[DataFrame], DataFrame]:
+    """The differing ranges of each width, and the ``_differing_keys`` inside the narrowest."""
     table, copied = open_table(source, spec), FrameTable(copy)
     key = table.field(key).name
     if not isinstance(table.schema[key].dataType, IntegralType):
@@ -58,7 +113,7 @@ def locate_drift(
             table, copied = open_table(source, spec).within(cover), FrameTable(copy).within(cover)
         rows = _both_sides(table, spec, copied, key).withColumn("_range_no", _range_no(key, width))
         rows = KeySet(differing.select("range_no")).narrow(rows, "_range_no").drop("_range_no")
-    return union_all([*levels, _differing_keys(rows, key)])
+    return levels, _differing_keys(rows, key)
 
 
 def _range_no(key: str, width: int) -> Column:
@@ -84,14 +139,18 @@ def _differing_ranges(rows: DataFrame, key: str, width: int) -> DataFrame:
 
 
 def _differing_keys(rows: DataFrame, key: str) -> DataFrame:
-    """The values themselves are compared here, so no hash decides which key is named."""
-    values = F.struct(*map(column, rows.columns[1:]))
+    """Each drifted key as ``range_no``, with both sides' counts and its ``source_row``, if any.
+
+    The values themselves are compared here, so no hash decides which key is named.
+    """
+    values = F.struct(*map(column, rows.columns[1:])).alias("row")
     variants = rows.groupBy(_range_no(key, 1).alias("range_no"), values).agg(*_side_counts())
     keys = variants.groupBy("range_no").agg(
         *(F.sum(side).alias(side) for side in ("source_rows", "copy_rows")),
         F.bool_or(F.col("source_rows") != F.col("copy_rows")).alias("differs"),
+        F.first(F.when(F.col("source_rows") > 0, F.col("row")), True).alias("source_row"),
     )
-    return _level(keys.where("differs"), 1)
+    return keys.where("differs")
 
 
 def _side_counts() -> tuple[Column, Column]:

@@ -1,15 +1,16 @@
-"""Narrowing down, by checksums of key ranges, where a copy differs from its source."""
+"""Narrowing down, by checksums of key ranges, where a copy differs from its source, and repairs."""
 
 from collections import Counter
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
-from tableferry import LoadSpec
-from tableferry.errors import InvalidSpec
+from tableferry import ByMonth, LoadSpec
+from tableferry.errors import InvalidSpec, LoadFailed, SchemaMismatch
 from tableferry.functions.frames import local_frame
 from tableferry.operators import drift
-from tableferry.operators.drift import locate_drift
+from tableferry.operators.drift import locate_drift, repair_drift
 from tableferry.plans.ranges import KeyRange, covering_ranges
 from tests.event_log import logged_tasks
 from tests.helpers import MAX_LONG, MIN_LONG, TARGET, FrameSource, bag, spec_for
@@ -61,3 +62,64 @@ def test_covering_ranges_leave_out_the_widest_gaps():
     ranges = [KeyRange("k", start, start + 1) for start in (0, 1, 5, 50, 52, 900)]
     covers = [(cover.start, cover.end) for cover in covering_ranges(ranges, 3)]
     assert covers == [(0, 6), (50, 53), (900, 901)]
+
+
+def test_a_repair_levels_the_copy_and_a_second_finds_nothing(spark, warehouse):
+    source = FrameSource(orders=local_frame(spark, CURRENT, COLUMNS).withColumn("extra", F.lit(1)))
+    keyless, stray = (None, 0, 0), (SAME[1][0], 9, 9)
+    warehouse.overwrite(local_frame(spark, [*COPY, keyless, stray], COLUMNS.upper()), TARGET)
+    repairs = repair_drift(source, warehouse, spec_for("orders"), "id", widths=(10,))
+
+    assert dict(repairs.collect()) == {
+        **dict.fromkeys([MIN_LONG, MAX_LONG], "inserted"),
+        **dict.fromkeys([SAME[0][0], stray[0], -1, 1000, 1001], "updated"),
+        MAX_LONG - 1: "deleted",
+    }
+    assert bag(warehouse.read(TARGET)) == bag([*CURRENT, keyless])
+    repaired = warehouse.current(TARGET)
+    assert repair_drift(source, warehouse, spec_for("orders"), "id", widths=(10,)).isEmpty()
+    assert warehouse.current(TARGET) == repaired
+
+
+def test_a_repair_shuffles_and_writes_a_small_share_of_the_table(spark, warehouse, tmp_path):
+    rows = spark.range(200_000).withColumn("noise", F.xxhash64("id"))
+    warehouse.overwrite(rows.where("id != 7").replace(123_456, -5, "id"), TARGET)
+    loaded = warehouse.current(TARGET).folder
+    with logged_tasks(spark, tmp_path) as tasks:
+        repair_drift(FrameSource(orders=rows), warehouse, spec_for("orders"), "id", widths=(256,))
+
+    assert bag(warehouse.read(TARGET)) == bag(rows)
+    assert warehouse.current(TARGET).folder == loaded
+    n_bytes = warehouse.folders.size(loaded)
+    assert sum(task.bytes_written for task in tasks) < n_bytes / 100
+    assert sum(task.shuffle_bytes_written for task in tasks) < n_bytes / 10
+
+
+def test_a_repaired_row_moves_to_its_month_and_other_months_stay(spark, warehouse):
+    layout, columns = ByMonth("day", "month"), "id int, day date"
+    held = [(key, date(2025, key % 3 + 1, 9)) for key in range(6)]
+    current = [(0, None), *held[1:]]
+    warehouse.overwrite(layout.add_to(local_frame(spark, held, columns)), TARGET, layout.name)
+    before = warehouse.current(TARGET).partitions
+    source = FrameSource(orders=local_frame(spark, current, columns))
+    repair_drift(source, warehouse, spec_for("orders"), "id", layout, folding=None, widths=(2,))
+
+    assert bag(warehouse.read(TARGET).drop(layout.name)) == bag(current)
+    rewritten = warehouse.current(TARGET).partitions.items() - before.items()
+    assert {month for month, _ in rewritten} == {None, "2025-01-01"}
+
+
+@pytest.mark.parametrize(
+    ("rows", "columns", "error"),
+    [
+        ([(1, 1, 1), (1, 2, 2)], COLUMNS, LoadFailed),
+        ([(1, 2)], "id bigint, a int", SchemaMismatch),
+        ([(1, 2, MAX_LONG)], "id bigint, a int, b bigint", SchemaMismatch),
+    ],
+)
+def test_a_repair_that_would_lose_values_is_refused(spark, warehouse, rows, columns, error):
+    warehouse.overwrite(local_frame(spark, [(1, 1, 1)], COLUMNS), TARGET)
+    source = FrameSource(orders=local_frame(spark, rows, columns))
+    with pytest.raises(error):
+        repair_drift(source, warehouse, spec_for("orders"), "id", widths=())
+    assert bag(warehouse.read(TARGET)) == bag([(1, 1, 1)])

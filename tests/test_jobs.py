@@ -48,6 +48,7 @@ JOBS_WITH_SQL = [
     (incremental.build_version_history, incremental.ORDER_HISTORY_SQL),
     (incremental.repair_drifted_months, incremental.MONTH_REPAIRS_SQL),
     (incremental.repair_drifted_line_months, incremental.LINE_MONTH_REPAIRS_SQL),
+    (incremental.repair_drifted_lines, incremental.REPAIRED_LINES_SQL),
     (recovery.roll_back_refresh, recovery.VERSIONS_AFTER_ROLLBACK_SQL),
     (recovery.recover_orders_to_instant, recovery.ORDERS_AT_INSTANT_SQL),
     (recovery.audit_change_logs, recovery.LOG_GAPS_SQL),
