@@ -1,5 +1,6 @@
 """Telling from their values which dropped and added columns are one column under a new name."""
 
+import logging
 from collections.abc import Sequence
 from fractions import Fraction
 
@@ -10,9 +11,17 @@ from pyspark.sql.types import DataType, DecimalType, IntegralType, StructField
 from tableferry.functions.frames import local_frame
 from tableferry.functions.names import column, match_name
 from tableferry.functions.rows import has_variable_width
+from tableferry.operators.load import attempt_load, read_source
+from tableferry.plans.specs import LoadResult, LoadSpec
+from tableferry.sinks import Warehouse
+from tableferry.sources import Source
 
 # A longer text is compared by its SHA-256, whose 64 digits no shorter one can equal.
 LONGEST_COMPARED = 63
+# A load acts on a match that nobody has looked at, so it asks for more than a report does.
+FOLLOWED_AGREEMENT = 0.9
+
+log = logging.getLogger(__name__)
 
 
 def match_renames(
@@ -47,6 +56,38 @@ def match_renames(
     return local_frame(current.sparkSession, report, columns)
 
 
+def load_following_renames(
+    source: Source,
+    warehouse: Warehouse,
+    spec: LoadSpec,
+    keys: Sequence[str],
+    least_agreement: float = FOLLOWED_AGREEMENT,
+) -> LoadResult:
+    """Like ``load_table``, but a column that the source has renamed keeps its name in the target.
+
+    Queries on the target thus outlast the rename, and an append fills the column that it always
+    filled. Each rename is logged as a warning. All else is up to the spec's mode: an overwrite
+    still adds, drops and retypes the other columns, and an append still refuses new ones.
+
+    The renames are found anew by each load, with ``match_renames``. If there is a candidate, that
+    takes one more read of the ``keys`` and the added columns. Without rows that share their keys,
+    nothing is renamed. Two columns that nearly always hold one and the same value, such as flags
+    that are rarely set, agree by chance; raise ``least_agreement`` for tables that have those.
+    """
+
+    def read() -> DataFrame:
+        rows = read_source(source, spec)
+        if not warehouse.exists(spec.target):
+            return rows
+        report = match_renames(rows, warehouse.read(spec.target), keys, least_agreement).collect()
+        names = {pair.new_name: pair.old_name for pair in report if pair.drift == "renamed"}
+        for new, old in names.items():
+            log.warning("%s keeps the name %r for the source's column %r", spec.target, old, new)
+        return rows.toDF(*(names.get(name, name) for name in rows.columns))
+
+    return attempt_load(source, warehouse, spec.target, spec.mode, read)
+
+
 def _agreements(
     current: DataFrame,
     stored: DataFrame,
