@@ -1,9 +1,10 @@
 """Jobs that arrange the files of the order lines for their readers."""
 
 import math
+from dataclasses import replace
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tableferry.functions.frames import labelled
@@ -11,7 +12,7 @@ from tableferry.functions.rows import month_of
 from tableferry.jobs.shop import CHANGED_AT, LINE_KEY, LINES, ORDER_KEY, Shop
 from tableferry.operators.clustered import load_clustered
 from tableferry.operators.compaction import compact_files
-from tableferry.operators.load import TABLES_IN_FLIGHT
+from tableferry.operators.load import TABLES_IN_FLIGHT, read_source
 from tableferry.session import checkpointed, run_concurrently
 from tableferry.sinks import ByMonth
 from tableferry.sinks.months import month_from
@@ -71,11 +72,36 @@ def merge_small_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("file_name", "fate", "load_month", "file_bytes", "row_count", "amount")
 
 
+def merge_small_month_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the lines by month from ranges of products, and merge the files that this scatters.
+
+    Every read leaves a file in every month. Returns each ``line_month`` with its number of files
+    before and after the merge, and the rows and the amount that it holds afterwards.
+    """
+    shop, months = Shop(spark, folder), ByMonth(CHANGED_AT, "line_month")
+    lines = read_source(shop.source, replace(LINES, partition_column="product_id"))
+    shop.warehouse.overwrite(months.add_to(lines), LINES.target, months.name)
+
+    def stored_months(n_files: str) -> DataFrame:
+        rows = shop.warehouse.read(LINES.target).withColumn("file", F.input_file_name())
+        return rows.groupBy(months.name).agg(
+            F.count_distinct("file").alias(n_files), F.count("*").alias("row_count"), _amount()
+        )
+
+    before = checkpointed(stored_months("files_before").select(months.name, "files_before"))
+    compact_files(shop.warehouse, LINES.target)
+    return before.join(stored_months("files_after"), months.name, "full")
+
+
+def _amount() -> Column:
+    return F.coalesce(F.sum("line_total"), F.lit(0)).cast("decimal(31,6)").alias("amount")
+
+
 def _stored_files(shop: Shop) -> DataFrame:
     rows = shop.warehouse.current(LINES.target).rows_by_file(shop.spark)
     name, size = F.substring_index(FILE_PATH, "/", -2), F.col(FILE_BYTES)
     return rows.groupBy(name.alias("file_name"), size.alias("file_bytes")).agg(
         F.min(month_of(CHANGED_AT)).alias("month"),
         F.count("*").alias("row_count"),
-        F.coalesce(F.sum("line_total"), F.lit(0)).cast("decimal(31,6)").alias("amount"),
+        _amount(),
     )

@@ -2,16 +2,20 @@
 
 from dataclasses import dataclass, replace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tableferry.errors import InvalidSpec, LoadFailed
+from tableferry.functions.frames import union_all
 from tableferry.plans.specs import Target
 from tableferry.sinks import ParquetWarehouse
-from tableferry.sinks.version import FILE_BYTES, FILE_PATH
+from tableferry.sinks.version import FILE_BYTES, FILE_PATH, Version
 
 SMALL_BYTES = 64 * 1024 * 1024
 MERGED_BYTES = 256 * 1024 * 1024
+# A partition is rewritten only if small files hold at least this share of its bytes.
+LEAST_SMALL_SHARE = 0.5
 
 
 @dataclass(frozen=True)
@@ -28,18 +32,24 @@ def compact_files(
     merged_bytes: int = MERGED_BYTES,
     least_files: int = 2,
 ) -> Compaction:
-    """Replace an unpartitioned table's files under ``small_bytes`` by ones of ``merged_bytes``.
+    """Replace a table's files under ``small_bytes`` by ones of ``merged_bytes``.
 
     The small files are packed, largest first, into bins of at most that size, and each bin is
     copied by one task without a shuffle. Larger files are neither opened nor moved. Readers see
     the same rows throughout, and an append whose load id was merged still does nothing when it is
     repeated. With fewer than ``least_files`` small files, or after any failure, nothing changes.
+
+    A partition is one folder and can only be replaced whole. That happens if it has ``least_files``
+    small files and they hold at least half of its bytes, so a run copies at most twice the bytes of
+    the small files. The other partitions keep their folders. Deferred changes stay deferred.
     """
     before = warehouse.current(target)
-    if before is None or before.partition_column:
-        raise InvalidSpec(f"{target} is no unpartitioned table")
+    if before is None:
+        raise InvalidSpec(f"{target} doesn't exist")
     if not 0 < small_bytes <= merged_bytes:
         raise InvalidSpec("small_bytes must be positive and at most merged_bytes")
+    if before.partition_column:
+        return _compact_partitions(warehouse, before, small_bytes, merged_bytes, least_files)
 
     loads, is_small = warehouse.parts(before), F.col("bytes") < small_bytes
     files = before.files(warehouse.spark).where("counts").withColumn("is_small", is_small)
@@ -67,11 +77,55 @@ def compact_files(
     return Compaction(n_small, sum(n_bytes for _, small, _, n_bytes in groups if small), n_new)
 
 
+def _compact_partitions(
+    warehouse: ParquetWarehouse,
+    before: Version,
+    small_bytes: int,
+    merged_bytes: int,
+    least_files: int,
+) -> Compaction:
+    due = _fragmented_folders(warehouse.spark, before, small_bytes, least_files)
+    if not due:
+        return Compaction()
+
+    session, (*fields, partition) = _packing_session(warehouse.spark, merged_bytes), before.schema
+
+    def scan(value: str | None, folder: str) -> DataFrame:
+        rows = session.read.schema(StructType(fields)).parquet(folder)
+        return rows.withColumn(partition.name, F.lit(value).cast(partition.dataType))
+
+    # A scan per partition keeps a bin from mixing partitions, which would split it up again.
+    scans = (scan(value, folder) for value, folder in before.partitions.items() if folder in due)
+    kept = {value: folder for value, folder in before.partitions.items() if folder not in due}
+    staged = warehouse.stage(union_all(scans), before.target, partition.name)
+    try:
+        n_new = staged.files(warehouse.spark).count() if staged.partitions else 0
+        if warehouse.current(before.target) != before:
+            raise LoadFailed(f"{before.target} was written to while its files were merged")
+        partitions = {**kept, **staged.partitions}
+        warehouse.publish(replace(staged, partitions=partitions, changes=before.changes))
+    finally:
+        warehouse.discard(staged)
+    n_files, n_bytes = map(sum, zip(*due.values()))
+    return Compaction(n_files, n_bytes, n_new)
+
+
+def _fragmented_folders(
+    spark: SparkSession, version: Version, small_bytes: int, least_files: int
+) -> dict[str, tuple[int, int]]:
+    """The number of files and of bytes in each partition's folder that is worth rewriting."""
+    if not version.partitions:
+        return {}
+    small = F.when(F.col("bytes") < small_bytes, F.col("bytes"))
+    is_due = (F.count(small) >= least_files) & (F.sum(small) >= LEAST_SMALL_SHARE * F.sum("bytes"))
+    folders = version.files(spark).groupBy("folder").agg(is_due, F.count("*"), F.sum("bytes"))
+    return {folder: (n_files, size) for folder, due, n_files, size in folders.collect() if due}
+
+
 def _packing_session(spark: SparkSession, bin_bytes: int) -> SparkSession:
     """A session whose scans pack files by their bytes alone. The caller's keeps its settings."""
-    session = spark.newSession()
-    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
-        session.conf.set(name, value)
+    # Unlike a new session, a clone also inherits the settings that Spark refuses to have set.
+    session = SparkSession(spark.sparkContext, spark._jsparkSession.cloneSession())
     session.conf.set("spark.sql.files.maxPartitionBytes", bin_bytes)
     session.conf.set("spark.sql.files.openCostInBytes", 0)
     session.conf.set("spark.sql.files.minPartitionNum", 1)

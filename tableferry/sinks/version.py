@@ -42,7 +42,9 @@ class Version:
 
     @property
     def least_bytes(self) -> dict[str, int]:
-        """Each folder of an unpartitioned version, with the least size of the files that count."""
+        """Each folder with the version's rows, with the least size of the files that count."""
+        if self.partition_column:
+            return dict.fromkeys(self.partitions.values(), 0)
         return {self.folder: 0, **self.kept}
 
     @property

@@ -162,6 +162,21 @@ def test_an_append_during_a_merge_is_not_lost(warehouse, deliver):
         compact_files(warehouse, TARGET, MERGED, SMALL)
 
 
+def test_a_merge_works_under_the_callers_settings_and_changes_none(spark, tmp_path):
+    own, protection = spark.newSession(), "spark.sql.legacy.setCommandRejectsSparkCoreConfs"
+    own.conf.set(protection, "false")
+    own.conf.set("spark.checkpoint.dir", str(tmp_path))
+    own.conf.unset(protection)
+    own.conf.set("spark.sql.parquet.compression.codec", "gzip")
+    warehouse = ParquetWarehouse.scratch(own)
+    warehouse.append(own.range(4, numPartitions=2), TARGET)
+    compact_files(warehouse, TARGET, SMALL, MERGED)
+
+    [merged] = files_of(warehouse)
+    assert merged.name.endswith(".gz.parquet")
+    assert own.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
 def test_a_merged_version_can_be_restored(spark, warehouse, deliver):
     compact_files(warehouse, TARGET, SMALL, MERGED)
     rows, log = bag(warehouse.read(TARGET)), VersionLog(warehouse)
