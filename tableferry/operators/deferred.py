@@ -5,12 +5,14 @@ for every reader. Once they have grown to a share of the table, they are folded
 A stream of small batches therefore writes a small multiple of what it changes.
 """
 
+from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tableferry.functions.frames import newest_rows, union_all
+from tableferry.functions.frames import newest_rows
 from tableferry.functions.joins import KeySet
 from tableferry.functions.names import column
 from tableferry.plans.specs import Target
@@ -33,14 +35,40 @@ class Folding:
     max_batches: int = 64
 
 
+class NoChanges(Exception):
+    """A batch of changes proved empty as it was written, so nothing was published."""
+
+
+def checking_changes(warehouse: ParquetWarehouse, key: str) -> ParquetWarehouse:
+    """The same warehouse, but it refuses a write of no rows, or of a row without a ``key``.
+
+    The rows are counted as they pass into the write, so the check needs no scan of its own.
+    """
+
+    def check(rows: DataFrame, folder: str, write: Callable[[DataFrame], None]) -> None:
+        passing = Observation()
+        write(rows.observe(passing, F.count("*").alias("rows"), F.count(column(key)).alias("keys")))
+        counts = passing.get
+        if counts["keys"] < counts["rows"]:
+            raise ValueError(f"a change has no {key}, so it can't be matched")
+        if not counts["rows"]:
+            raise NoChanges
+
+    return warehouse.guarded(check)
+
+
 def defer_changes(
-    warehouse: ParquetWarehouse, target: Target, changes: DataFrame, key: str, folding: Folding
+    warehouse: ParquetWarehouse, before: Version, changes: DataFrame, key: str, folding: Folding
 ) -> None:
-    """Publish changes, one per key with ``IS_DELETED``, and then rewrite what is due."""
-    version = warehouse.add_changes(changes, warehouse.current(target), key)
+    """Publish changes, one per key with ``IS_DELETED``, and then rewrite what is due.
+
+    They are evaluated once, straight into their batch beside the ``current`` version. If there
+    are none, ``NoChanges`` is raised.
+    """
+    version = checking_changes(warehouse, key).add_changes(changes, before, key)
     n_bytes = warehouse.folders.size(version.changes.folder)
     if n_bytes > folding.max_share * _stored_bytes(warehouse, version):
-        fold_changes(warehouse, target)
+        fold_changes(warehouse, version.target)
     elif len(warehouse.parts(version.change_batches)) > folding.max_batches:
         _merge_batches(warehouse, version)
 
@@ -49,7 +77,7 @@ def fold_changes(warehouse: ParquetWarehouse, target: Target) -> None:
     """Write a table's deferred changes, if it has any, into its files. Its rows stay the same."""
     if warehouse.has_changes(target):
         version = warehouse.current(target)
-        with warehouse.working_copy(_last_changes(warehouse, version), target) as changes:
+        with _one_per_key(warehouse, version) as changes:
             rewrite(warehouse, version, changes, version.changes.key)
 
 
@@ -60,21 +88,45 @@ def rewrite(warehouse: ParquetWarehouse, version: Version, changes: DataFrame, k
     without a change go from their old files to the new ones without a shuffle.
     """
     target, partition = version.target, version.partition_column
-    stored, changed = warehouse.read_unchanged(version), KeySet(changes.select(column(key)))
     arriving = changes.where(~F.col(IS_DELETED)).drop(IS_DELETED)
+    if not warehouse.has_files(version):
+        rows = gathered(arriving, partition, [key]) if partition else arriving
+        warehouse.overwrite(rows, target, partition)
+        return
+
+    stored, changed = warehouse.read_unchanged(version), KeySet(changes.select(column(key)))
     if partition is None:
         warehouse.overwrite(changed.drop(stored, key, is_unique=True).unionByName(arriving), target)
         return
 
-    value, leaving = column(partition).cast("string"), changed.keep(stored, key, is_unique=True)
-    touched = union_all(rows.select(value) for rows in (arriving, leaving)).distinct()
-    values = [text for (text,) in touched.collect()]
-    is_touched = value.isin(values) | (value.isNull() & F.lit(None in values))
-    staying = changed.drop(stored.where(is_touched), key, is_unique=True)
+    # A partition that gets a row is rewritten anyway, so only the others are searched for keys.
+    values = _partitions_of(arriving, partition)
+    if others := version.partitions.keys() - values:
+        leaving = changed.keep(stored.where(_is_among(partition, others)), key, is_unique=True)
+        values |= _partitions_of(leaving, partition)
+    staying = changed.drop(stored.where(_is_among(partition, values)), key, is_unique=True)
     rows = staying.unionByName(gathered(arriving, partition, [key]))
     warehouse.replace_partitions(warehouse.stage(rows, target, partition), values)
 
 
+def _partitions_of(rows: DataFrame, partition: str) -> set[str | None]:
+    return {text for (text,) in rows.select(column(partition).cast("string")).distinct().collect()}
+
+
+def _is_among(partition: str, values: set[str | None]) -> Column:
+    value = column(partition).cast("string")
+    return value.isin(values) | (value.isNull() & F.lit(None in values))
+
+
+def _one_per_key(
+    warehouse: ParquetWarehouse, version: Version
+) -> AbstractContextManager[DataFrame]:
+    """Each key's last change, read from files. A single batch is already stored that way."""
+    if len(warehouse.parts(version.change_batches)) == 1:
+        return nullcontext(warehouse.read_version(version.change_batches).drop(BATCH_NO))
+    return warehouse.working_copy(_last_changes(warehouse, version), version.target)
+
+
 def _last_changes(warehouse: ParquetWarehouse, version: Version) -> DataFrame:
     batches = warehouse.read_version(version.change_batches)
     return newest_rows(batches, [version.changes.key], [BATCH_NO]).drop(BATCH_NO)

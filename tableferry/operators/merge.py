@@ -1,7 +1,7 @@
 """Changing stored rows by key. Each operation publishes its whole result or nothing."""
 
 from collections.abc import Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 from tableferry.functions.frames import newest_rows
 from tableferry.functions.joins import KeySet
 from tableferry.functions.names import column
-from tableferry.operators.deferred import Folding, defer_changes, fold_changes, rewrite
+from tableferry.operators.deferred import (
+    Folding,
+    NoChanges,
+    checking_changes,
+    defer_changes,
+    fold_changes,
+    rewrite,
+)
 from tableferry.plans.specs import Target
 from tableferry.sinks import ByMonth, ParquetWarehouse, Warehouse
 from tableferry.sinks.schemas import fit_to
@@ -90,11 +97,12 @@ def _merge(
 ) -> None:
     if folding is None:
         fold_changes(warehouse, target)
+    version = warehouse.current(target)
     stored = warehouse.read(target).withColumn("_rank", F.lit(STORED))
     columns = (stored.drop(layout.name) if layout else stored).schema
-    with ExitStack() as work:
+    with ExitStack() as work, suppress(NoChanges):
         batch, order = fit_to(ranked, columns), [revision, "_rank"] if revision else ["_rank"]
-        if revision:
+        if revision and (version.changes or warehouse.has_files(version)):
             batch = work.enter_context(warehouse.working_copy(batch, target))
             # Of the stored rows, only key and revision are read to tell which changes lose.
             rivals = stored.select(*map(column, [key, *order]))
@@ -103,15 +111,11 @@ def _merge(
         winners = newest_rows(batch, [key], order).where(F.col("_rank") != STORED)
         changes = winners.withColumn(IS_DELETED, F.col("_rank") == DELETING).drop("_rank")
         changes = layout.add_to(changes) if layout else changes
-        changes = work.enter_context(warehouse.working_copy(changes, target))
-
-        n_changes, n_keys = changes.agg(F.count("*"), F.count(column(key))).collect()[0]
-        if n_keys < n_changes:
-            raise ValueError(f"a change has no {key}, so it can't be matched")
-        if n_changes and folding:
-            defer_changes(warehouse, target, changes, key, folding)
-        elif n_changes:
-            rewrite(warehouse, warehouse.current(target), changes, key)
+        if folding:
+            defer_changes(warehouse, version, changes, key, folding)
+        else:
+            with checking_changes(warehouse, key).working_copy(changes, target) as checked:
+                rewrite(warehouse, version, checked, key)
 
 
 def mirror_with_soft_deletes(

@@ -96,3 +96,47 @@ def test_other_writers_keep_fold_or_refuse_deferred_changes(warehouse, change):
 
     expected = bag([(1, None, "b"), (2, None, "c"), (3, None, "d")])
     assert visible(warehouse) == bag(VersionLog(warehouse).read(TARGET, 1)) == expected
+
+
+def test_a_batch_is_read_once_and_folded_without_a_copy(spark, warehouse, tmp_path):
+    warehouse.overwrite(spark.range(1000), TARGET)
+    with logged_tasks(spark, tmp_path) as tasks:
+        upsert(warehouse, TARGET, spark.range(950, 1050), "id", folding=NEVER)
+    assert sum(task.rows_read for task in tasks) == 100
+
+    with logged_tasks(spark, tmp_path) as tasks:
+        fold_changes(warehouse, TARGET)
+    # The batch's keys are measured and broadcast, and then it is written with the stored rows.
+    assert sum(task.rows_read for task in tasks) <= 3 * 100 + 1000
+    assert bag(warehouse.read(TARGET)) == bag(zip(range(1050)))
+
+
+def test_an_empty_table_and_months_that_get_rows_are_not_searched(spark, warehouse, tmp_path):
+    def rows_read_by(revision: int, *keys: int) -> int:
+        day = F.make_date(F.lit(2025), F.col("id") % 2 + 1, F.lit(9))
+        rows = spark.range(*keys).withColumns({"day": day, "revision": F.lit(revision)})
+        order = "revision" if revision == 1 else None
+        with logged_tasks(spark, tmp_path) as tasks:
+            upsert(warehouse, TARGET, rows, "id", ByMonth("day", "month"), order)
+        return sum(task.rows_read for task in tasks)
+
+    assert rows_read_by(1, 1000) == 2 * 1000
+    assert rows_read_by(2, 0, 1000, 333) < 1100
+    assert bag(warehouse.read(TARGET).groupBy("revision").count()) == bag([(1, 996), (2, 4)])
+
+
+@pytest.mark.parametrize("folding", [None, NEVER])
+def test_empty_losing_and_keyless_batches_leave_no_trace(spark, warehouse, folding):
+    def merge(*rows: tuple) -> None:
+        batch = local_frame(spark, rows, COLUMNS)
+        upsert(warehouse, TARGET, batch, "id", revision="day", folding=folding)
+
+    merge()
+    assert not warehouse.has_changes(TARGET) and not warehouse.unused_folders(TARGET)
+    merge((1, DAYS[2], None), (1, DAYS[2], None), (1, None, "no revision"), (2, None, ""))
+    before = warehouse.current(TARGET), warehouse.unused_folders(TARGET)
+    merge((1, DAYS[1], "older"), (2, None, "tie"))
+    with pytest.raises(ValueError, match="has no id"):
+        merge((None, DAYS[3], "keyless"), (1, DAYS[3], "newer"))
+    assert (warehouse.current(TARGET), warehouse.unused_folders(TARGET)) == before
+    assert visible(warehouse) == bag([(1, DAYS[2], None), (2, None, "")])
