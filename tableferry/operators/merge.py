@@ -77,13 +77,17 @@ def replace_keys(
     key: str,
     layout: ByMonth | None = None,
     folding: Folding | None = None,
+    is_unique: bool = False,
 ) -> None:
-    """Like ``upsert``, but those of the one-column ``keys`` that have no row are deleted."""
+    """Like ``upsert``, but those of the one-column ``keys`` that have no row are deleted.
+
+    If each key ``is_unique`` in ``keys`` and ``rows`` taken together, they are not grouped by it.
+    """
     create_for_upserts(warehouse, target, rows, layout)
     deletions = keys.toDF(key).withColumn("_rank", F.lit(DELETING))
     ranked = rows.withColumn("_rank", F.lit(WINNING))
     ranked = ranked.unionByName(deletions, allowMissingColumns=True)
-    _merge(warehouse, target, ranked, key, layout, folding)
+    _merge(warehouse, target, ranked, key, layout, folding, is_unique=is_unique)
 
 
 def _merge(
@@ -94,6 +98,7 @@ def _merge(
     layout: ByMonth | None,
     folding: Folding | None,
     revision: str | None = None,
+    is_unique: bool = False,
 ) -> None:
     if folding is None:
         fold_changes(warehouse, target)
@@ -108,7 +113,8 @@ def _merge(
             rivals = stored.select(*map(column, [key, *order]))
             rivals = KeySet(batch.select(column(key))).narrow(rivals, key)
             batch = batch.unionByName(rivals, allowMissingColumns=True)
-        winners = newest_rows(batch, [key], order).where(F.col("_rank") != STORED)
+        newest = batch if is_unique else newest_rows(batch, [key], order)
+        winners = newest.where(F.col("_rank") != STORED)
         changes = winners.withColumn(IS_DELETED, F.col("_rank") == DELETING).drop("_rank")
         changes = layout.add_to(changes) if layout else changes
         if folding:

@@ -10,7 +10,7 @@ from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from operator import itemgetter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
     AtomicType,
@@ -67,12 +67,14 @@ def minimal_keys(rows: DataFrame, first_rows: int = FIRST_ROWS) -> TableKeys:
     """
     cells = [_cell(field).alias(f"c{number}") for number, field in enumerate(rows.schema)]
     distinct = rows.select(*cells).distinct().withColumn("row_no", F.monotonically_increasing_id())
-    with scratch_copy(distinct) as table:
-        *n_values, n_rows = table.agg(*map(F.count, table.columns)).collect()[0]
+    passing, counts = Observation(), [F.count(name).alias(name) for name in distinct.columns]
+    with scratch_copy(distinct.observe(passing, *counts)) as table:
+        *n_values, n_rows = itemgetter(*distinct.columns)(passing.get)
         filled = frozenset(number for number, count in enumerate(n_values) if 0 < count == n_rows)
         candidates = {frozenset([number]) for number in filled}
         candidates = _refined(candidates, filled, table.take(first_rows))
-        proven: set[ColumnSet] = set()
+        # If the first rows are all the rows, no pass can find a further pair.
+        proven = set(candidates) if n_rows <= first_rows else set()
         while untested := sorted(candidates - proven, key=sorted)[:CANDIDATES_PER_PASS]:
             candidates = _refined(candidates, filled, _clashing_rows(table, untested))
             proven |= candidates.intersection(untested)

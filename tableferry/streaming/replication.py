@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tableferry.functions.frames import newest_rows
 from tableferry.functions.joins import KeySet
 from tableferry.functions.names import column
-from tableferry.operators.change_log import LogColumns
+from tableferry.operators.change_log import DELETE, LogColumns
 from tableferry.operators.deferred import Folding
 from tableferry.operators.merge import replace_keys
 from tableferry.plans.specs import Target
@@ -40,16 +40,19 @@ def replicate_stream(
     warehouse.create_if_missing(stream.select(*position).schema, ledger)
 
     def land(batch: DataFrame, load_id: str) -> None:
-        applied = KeySet(batch.select(column(key))).narrow(warehouse.read(ledger), key)
+        pooled, recorded = batch.withColumn("_applied", F.lit(False)), warehouse.current(ledger)
+        if recorded.changes or warehouse.has_files(recorded):
+            applied = KeySet(batch.select(column(key))).narrow(warehouse.read(ledger), key)
+            pooled = pooled.unionByName(
+                applied.withColumn("_applied", F.lit(True)), allowMissingColumns=True
+            )
         # One aggregate finds each key's last change, and whether the ledger has it or a later one.
-        pooled = batch.withColumn("_applied", F.lit(False)).unionByName(
-            applied.withColumn("_applied", F.lit(True)), allowMissingColumns=True
-        )
         deciding = newest_rows(pooled, [key], [*columns.order, "_applied"])
         deciding = deciding.where(~F.col("_applied")).drop("_applied")
         with warehouse.working_copy(deciding, target) as changes:
-            keys, rows = changes.select(column(key)), columns.rows_left_by(changes)
-            replace_keys(warehouse, target, keys, rows, key, layout, folding)
+            deleted = changes.where(columns.is_a(DELETE)).select(column(key))
+            rows = columns.rows_left_by(changes)
+            replace_keys(warehouse, target, deleted, rows, key, layout, folding, is_unique=True)
             warehouse.append(changes.select(*position), ledger, load_id)
 
     return for_each_batch(stream, land, checkpoint)

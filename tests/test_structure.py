@@ -15,6 +15,7 @@ from tableferry.operators.renames import match_renames
 from tableferry.plans import keys
 from tableferry.plans.keys import TableKeys, discover_keys, minimal_keys
 from tableferry.plans.references import likely_references, rank_references
+from tests.event_log import logged_tasks
 from tests.helpers import FrameSource, bag, plan_of, sql_rows
 
 
@@ -63,6 +64,22 @@ def test_tables_with_no_row_one_row_or_no_key(spark, rows):
     assert minimal_keys(local_frame(spark, rows, "a int, b int")) == plain_keys(rows, ["a", "b"])
 
 
+@pytest.mark.parametrize("first_rows", [0, 100])
+def test_neither_counts_nor_known_rows_cost_a_scan(spark, tmp_path, first_rows):
+    rows = spark.range(100).selectExpr("id", "nullif(id, 7) AS gap")
+    with logged_tasks(spark, tmp_path) as tasks:
+        assert minimal_keys(rows, first_rows) == TableKeys(100, [("id",)])
+    # The rows are read once, and their copy once: as the first rows, or else in a pass.
+    assert sum(task.rows_read for task in tasks) == 2 * 100
+
+
+@pytest.mark.parametrize("first_rows", [3, 4, 5])
+def test_nulls_and_repeats_when_the_first_rows_are_nearly_or_just_all(spark, first_rows):
+    rows = [(1, "a", None), (1, "", "x"), (2, "a", "y"), (3, "b", "z")] * 2
+    found = minimal_keys(local_frame(spark, rows, "a int, b string, c string"), first_rows)
+    assert found == TableKeys(4, [("a", "b")])
+
+
 def test_the_shops_keys_equal_those_of_trying_every_set(spark, extract):
     expected = []
     for table in (spec.source_table for spec in STANDARD_REFRESH):
